@@ -1,0 +1,15 @@
+"""Keeping costly expressions from being evaluated more than once per row."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_once(rows: DataFrame, keep: Sequence[str], computed: Sequence[Column]) -> DataFrame:
+    """Select `keep` and the aliased `computed` columns so that later filters reuse the results.
+
+    A filter on a plain projection is pushed below it with its own copy of every expression it
+    mentions, which would parse a message once per condition. It cannot pass a generator.
+    """
+    return rows.select(*keep, F.inline(F.array(F.struct(*computed))))
