@@ -1,12 +1,13 @@
-"""Reports that count each order once, in its latest version: totals, sellers and carriers."""
+"""Reports on orders rather than on messages: totals, sellers, status changes and carriers."""
 
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import strict_date
+from tillhouse.functions.dates import micros_between, strict_date
 from tillhouse.functions.values import is_filled
+from tillhouse.maintenance.orders import status_periods
 from tillhouse.operators.quantiles import position_of
 from tillhouse.plans.sales import dated, latest_versions, sales
 from tillhouse.sources.inputs import bronze_history, delivery_reports
@@ -55,6 +56,29 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_scores(bronze_history(spark, data_dir))
 
 
+def status_transitions(orders: DataFrame) -> DataFrame:
+    """Per change of status: how often it happens, its share of that status's exits, and how soon.
+
+    The case of a status is ignored. Changes such as delivered to pending reveal disordered clocks.
+    """
+    periods = status_periods(orders.withColumn("order_status", F.lower("order_status")))
+    exits = F.sum("change_count").over(Window.partitionBy("order_status"))
+    return (
+        periods.where(~F.col("is_current"))
+        .groupBy("order_status", "next_status")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.avg(micros_between("valid_from", "valid_to")).alias("mean_wait_micros"),
+        )
+        .withColumn("share", F.col("change_count") / exits)
+    )
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the orders of the history move from one status to the next."""
+    return status_transitions(bronze_history(spark, data_dir))
+
+
 def carrier_performance(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per carrier and country: mean and 90th-percentile days to delivery, and mean feedback.
 

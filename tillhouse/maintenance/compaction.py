@@ -17,18 +17,28 @@ class CompactionMismatch(RuntimeError):
     """The rewritten files do not hold as many rows as the files they should replace."""
 
 
-def compact_silver(lake: Lake, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+def compact_silver(
+    lake: Lake, file_bytes: int = DEFAULT_FILE_BYTES, *, into: Lake | None = None
+) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for.
 
     Readers get the new files only after their rows have been counted, so an interruption or a
     mismatch leaves the table as it was. Returns each partition's contents and its number of files
     before and after.
+
+    A streamed layer is a log that the next stream follows, and cannot change. It is compacted
+    `into` another lake, also while the stream runs; only partitions that have grown are copied.
     """
-    silver = lake.silver
+    source, silver = lake.silver, (into or lake).silver
     partition = silver.partition_of_row()
-    inventory = _inventory(silver)
+    stored = _with_files(source)
+    inventory = _inventory(stored, partition)
     needed = {month.name: math.ceil(month.bytes / file_bytes) for month in inventory}
-    expected = {month.name: month.rows for month in inventory if month.files > needed[month.name]}
+    if into:
+        copied = {month.name: month.rows for month in _inventory(_with_files(silver), partition)}
+        expected = {m.name: m.rows for m in inventory if m.rows != copied.get(m.name)}
+    else:
+        expected = {m.name: m.rows for m in inventory if m.files > needed[m.name]}
 
     def verify(rewritten: DataFrame) -> None:
         counts = rewritten.groupBy(*SILVER_PARTITIONS).count()
@@ -37,11 +47,11 @@ def compact_silver(lake: Lake, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFram
             raise CompactionMismatch(f"expected {expected} but wrote {found}")
 
     if expected:
-        rows = silver.read().where(partition.isin(*expected))
+        rows = stored.where(partition.isin(*expected))
         dealt = _one_task_per_file(rows, partition, {name: needed[name] for name in expected})
         silver.replace_partitions(dealt, expected, arranged=True, verify=verify)
     return (
-        silver.read("_metadata.file_path")
+        _with_files(silver)
         .groupBy(*SILVER_PARTITIONS)
         .agg(
             F.count("*").alias("row_count"),
@@ -53,13 +63,16 @@ def compact_silver(lake: Lake, file_bytes: int = DEFAULT_FILE_BYTES) -> DataFram
     )
 
 
-def _inventory(silver: Table) -> list[Row]:
+def _with_files(silver: Table) -> DataFrame:
+    return silver.read("_metadata.file_path", "_metadata.file_size")
+
+
+def _inventory(stored: DataFrame, partition: Column) -> list[Row]:
     """The name, files, bytes and rows of each partition: one row per calendar month."""
     return (
-        silver.read("_metadata.file_path", "_metadata.file_size")
-        .groupBy(*SILVER_PARTITIONS, "file_path", "file_size")
+        stored.groupBy(*SILVER_PARTITIONS, "file_path", "file_size")
         .count()
-        .groupBy(silver.partition_of_row().alias("name"))
+        .groupBy(partition.alias("name"))
         .agg(
             F.count("*").alias("files"),
             F.sum("file_size").alias("bytes"),

@@ -49,7 +49,8 @@ def status_periods(bronze: DataFrame) -> DataFrame:
     def periods(reports: DataFrame, scan: Scan) -> DataFrame:
         status = F.col("order_status")
         changes = scan(reports, before=previous(status)).where(~status.eqNullSafe(F.col("before")))
-        return scan(changes, earlier=rows_before(), valid_to=following(F.col("kafka_timestamp")))
+        ending = dict(valid_to=following(F.col("kafka_timestamp")), next_status=following(status))
+        return scan(changes, earlier=rows_before(), **ending)
 
     reports = bronze.where(is_filled("order_id") & F.col("order_status").isNotNull())
     reports = reports.select("order_id", "order_status", *SEND_ORDER)
@@ -60,12 +61,13 @@ def status_periods(bronze: DataFrame) -> DataFrame:
         F.col("kafka_timestamp").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
+        "next_status",
     )
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status periods of every order in the history."""
-    return status_periods(bronze_history(spark, data_dir))
+    return status_periods(bronze_history(spark, data_dir)).drop("next_status")
 
 
 def best_reports(deliveries: DataFrame) -> DataFrame:

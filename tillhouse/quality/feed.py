@@ -3,6 +3,7 @@
 A topic has few partitions, so none of these ever sorts a whole partition in one task.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tillhouse.sources.inputs import bronze_history, messages_to_decode, order_t
 
 # A slice spans 2 ** 16 consecutive offsets, or as many words of 64 offsets.
 SLICE_BITS = 16
+CANDIDATE_ALLOWANCES = (0, 1, 2, 5, 10, 20, 30, 60, 120, 240)
 
 
 def offset_gaps(messages: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
@@ -64,29 +66,47 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_gaps(stored.union(order_topic(spark, data_dir).read(spark).select(*MESSAGE_ID)))
 
 
-def late_messages(messages: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
-    """The messages whose gold window had closed, by the newest timestamp before them."""
+def arrival_lateness(messages: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
+    """Each message with its window's end and the newest timestamp before it in its partition."""
     arrivals = messages.select(
         *MESSAGE_ID, "kafka_timestamp", F.shiftright("kafka_offset", slice_bits).alias(SLICE)
     )
     newest = max_before(F.col("kafka_timestamp"))
+    scanned = scan_slices(arrivals, ["kafka_partition"], ["kafka_offset"], newest_before=newest)
     window_end = floor_time("kafka_timestamp", WINDOW_MINUTES * MINUTE) + minutes(WINDOW_MINUTES)
-    return (
-        scan_slices(arrivals, ["kafka_partition"], ["kafka_offset"], newest_before=newest)
-        .where(window_end + minutes(ALLOWANCE_MINUTES) <= F.col("newest_before"))
-        .select(
-            *MESSAGE_ID,
-            "kafka_timestamp",
-            window_end.alias("window_end"),
-            "newest_before",
-            micros_between("kafka_timestamp", "newest_before").alias("behind_micros"),
-        )
+    return scanned.select(
+        *MESSAGE_ID,
+        "kafka_timestamp",
+        window_end.alias("window_end"),
+        "newest_before",
+        micros_between("kafka_timestamp", "newest_before").alias("behind_micros"),
     )
 
 
+def is_too_late(allowance_minutes: int = ALLOWANCE_MINUTES) -> Column:
+    """Whether the window of a row of `arrival_lateness` had closed when the message arrived."""
+    return F.col("window_end") + minutes(allowance_minutes) <= F.col("newest_before")
+
+
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages that came too late for gold, judged within their own partition."""
-    return late_messages(order_topic(spark, data_dir).read(spark))
+    return arrival_lateness(order_topic(spark, data_dir).read(spark)).where(is_too_late())
+
+
+def lateness_allowance_report(
+    spark: SparkSession, data_dir: str, allowances: Sequence[int] = CANDIDATE_ALLOWANCES
+) -> DataFrame:
+    """How many of the topic's messages each allowance would lose, to weigh against gold's delay."""
+    losses = [
+        F.struct(F.lit(n).alias("allowance_minutes"), F.count_if(is_too_late(n)).alias("late_count"))
+        for n in allowances
+    ]
+    return (
+        arrival_lateness(order_topic(spark, data_dir).read(spark))
+        .agg(F.array(*losses).alias("losses"), F.count("*").alias("message_count"))
+        .select(F.inline("losses"), "message_count")
+        .withColumn("late_share", F.try_divide("late_count", "message_count"))
+    )
 
 
 def ingestion_lag(bronze: DataFrame) -> DataFrame:

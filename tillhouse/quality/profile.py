@@ -10,6 +10,7 @@ from tillhouse.schemas import ORDER_COLUMNS, ORDER_FIELDS, TEXT
 from tillhouse.sources.inputs import bronze_history
 
 KEY_COLUMNS = ("customer_id", "product_id", "seller_id")
+LABEL_COLUMNS = ("category", "brand", "payment_method", "order_status", "city", "state", "country")
 
 
 def field_profile(bronze: DataFrame) -> DataFrame:
@@ -77,3 +78,22 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], percent: float = 1)
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and sellers that each hold 1% or more of the history."""
     return dominant_values(bronze_history(spark, data_dir), KEY_COLUMNS)
+
+
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ only in case or padding from a more common one, and from which."""
+    same_word = Window.partitionBy("field_name", F.lower(F.trim("spelling")))
+    usual = F.first("spelling").over(same_word.orderBy(F.desc("row_count"), "spelling"))
+    return (
+        rows.unpivot([], list(columns), "field_name", "spelling")
+        .dropna()
+        .groupBy("field_name", "spelling")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("usual_spelling", usual)
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
+def dimension_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split the groups of gold and of the reports."""
+    return spelling_variants(bronze_history(spark, data_dir), LABEL_COLUMNS)

@@ -9,6 +9,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.layers import to_silver
 from tillhouse.plans.sales import once_per_message
 from tillhouse.schemas import MESSAGE_ID, SEND_ORDER, SILVER, SILVER_PARTITIONS
+from tillhouse.sources.catalog import SILVER_TABLE, Catalog
 from tillhouse.sources.inputs import bronze_history
 from tillhouse.sources.lake import Lake
 
@@ -64,6 +65,16 @@ def silver_month_csv_export(
     return read_export(spark, lake.folder("export"))
 
 
+def silver_month_detail(
+    spark: SparkSession, data_dir: str, year: int = 2020, month: int = 1, limit: int = EXPORT_ROWS
+) -> DataFrame:
+    """Build and declare silver, and return the dashboard's detail table through the catalog."""
+    catalog = Catalog(Lake.for_run(spark, "silver_month_detail"), "datalake_detail")
+    rebuild_silver(bronze_history(spark, data_dir), catalog.lake)
+    catalog.declare_silver()
+    return month_records(catalog.read(SILVER_TABLE), year, month, limit)
+
+
 def monthly_sample(silver: DataFrame, size: int = SAMPLE_ROWS, seed: int = 0) -> DataFrame:
     """A uniform sample of `size` different messages from each month, and from the undated ones.
 

@@ -105,7 +105,9 @@ class Table(_Committed):
         """The rows appended to the folder, as a stream from its beginning."""
         self._require_plain_folder()
         storage.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.format(self.format).schema(self.schema)
+        # Batches bring their partition columns last, and a stream matches columns by position.
+        columns = sorted(self.schema, key=lambda column: column.name in self.partition_by)
+        reader = self.spark.readStream.format(self.format).schema(StructType(columns))
         return reader.load(self.path).select(*self.schema.names)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:

@@ -21,7 +21,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.topics import DEFAULT_TOPIC, open_topic
 from tillhouse.streaming import layers
 from tillhouse.streaming.closeout import close_out
-from tillhouse.streaming.runtime import stop_all, watch
+from tillhouse.streaming.runtime import run_together
 
 log = logging.getLogger(__name__)
 
@@ -52,25 +52,16 @@ class MedallionJob:
     def run(self) -> None:
         """Follow the topic until interrupted. If a layer fails, stop the others and raise."""
         intervals = self.bronze_interval, self.silver_interval, self.gold_interval
-        streams = {}
+        starters = zip(self._starters().items(), intervals)
         try:
-            for (layer, begin), interval in zip(self._starters().items(), intervals):
-                streams[layer] = begin(interval)
-                log.info("%s is streaming every %s below %s", layer, interval, self.lake_root)
-            watch(streams, poll_seconds=1)
+            run_together((layer, begin(interval)) for (layer, begin), interval in starters)
         except KeyboardInterrupt:
-            log.info("interrupted; stopping the streams")
-        finally:
-            stop_all(streams.values())
+            log.info("interrupted; all three streams have stopped")
 
     def catch_up(self) -> None:
         """Carry what the topic holds now through all three layers, then stop."""
         for layer, begin in self._starters().items():
-            stream = begin(None)
-            try:
-                watch({layer: stream})
-            finally:
-                stream.stop()
+            run_together([(layer, begin(None))])
 
     def close_out(self) -> None:
         """Write the gold windows that are still open. The job must not be running."""

@@ -80,3 +80,12 @@ def topic_paced_replay(
         F.max("kafka_offset").alias("last_offset"),
         F.sum(payload_bytes()).alias("payload_bytes"),
     )
+
+
+def topic_replay_progress(
+    spark: SparkSession, data_dir: str, max_per_batch: int | None = None
+) -> DataFrame:
+    """Replay the topic and return each batch's number of messages with the running total."""
+    lake = Lake.for_run(spark, "topic_replay_progress")
+    replay(order_topic(spark, data_dir), lake, max_per_batch)
+    return replay_progress(lake).read()

@@ -5,14 +5,19 @@ None it handles what its source holds now and ends, which suits backfills and sc
 resume from the same checkpoint.
 """
 
+import logging
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.tables import KeyedTable, Table
 
+log = logging.getLogger(__name__)
+
+_POLL_SECONDS = 0.05
+
 
 class StreamFailed(RuntimeError):
     """One of several streams that run together has failed; `name` says which."""
@@ -49,20 +54,26 @@ def start_upserting(
     return start(writer, checkpoint, interval)
 
 
-def watch(streams: Mapping[str, StreamingQuery], poll_seconds: float = 0.02) -> None:
-    """Wait until all the named streams have ended; raise `StreamFailed` as soon as one fails."""
-    running = dict(streams)
-    while running:
-        time.sleep(poll_seconds)
-        for name in [name for name, stream in running.items() if not stream.isActive]:
-            if failure := running.pop(name).exception():
-                raise StreamFailed(name) from failure
+def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> None:
+    """Wait for named streams to end, and leave none running on a failure or an interrupt.
 
-
-def stop_all(streams: Iterable[StreamingQuery]) -> None:
-    """Stop streams. A batch that is cut short is repeated at the next start."""
-    for stream in streams:
-        stream.stop()
+    As soon as one fails, the others are stopped and `StreamFailed` is raised. Given a generator
+    that starts them, that also holds for a failure to start. A batch that is cut short is repeated
+    at the next start.
+    """
+    running = {}
+    try:
+        running.update(streams)
+        log.info("streaming: %s", ", ".join(running))
+        while running:
+            time.sleep(_POLL_SECONDS)
+            for name in [name for name, stream in running.items() if not stream.isActive]:
+                if failure := running[name].exception():
+                    raise StreamFailed(name) from failure
+                running.pop(name).awaitTermination()
+    finally:
+        for stream in running.values():
+            stream.stop()
 
 
 def dropped_as_late(stream: StreamingQuery) -> int:
