@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
-from tillhouse.functions.values import cents, is_filled
+from tillhouse.functions.values import by_id, cents, is_filled
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.ordered import Scan, over_groups, previous, rows_before, sum_before
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.plans.sales import once_per_message, purchases
+from tillhouse.plans.sales import purchases
 from tillhouse.schemas import MESSAGE_ID, SEND_ORDER
 from tillhouse.session import materialize
 from tillhouse.sources.inputs import bronze_history, delivery_reports
@@ -72,7 +72,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
         .agg(F.sum("total_amount").alias("revenue"))
     )
-    customer = Window.partitionBy(F.xxhash64("customer_id"), "customer_id")
+    customer = Window.partitionBy(*by_id("customer_id"))
     cohort = Window.partitionBy("cohort_month")
     age = (month_number("month") - month_number("cohort_month")).alias("months_since")
     return (
@@ -107,9 +107,8 @@ def running_spend(orders: DataFrame) -> DataFrame:
             spent=sum_before(F.col("total_amount")),
         )
 
-    columns = "customer_id", "order_date", "kafka_timestamp", "total_amount"
-    bought = once_per_message(purchases(orders), *columns)
     order = ["order_date", *SEND_ORDER]
+    bought = purchases(orders).select("customer_id", *order, "total_amount")
     return over_groups(bought, "customer_id", order, histories, keys_like=orders).select(
         *MESSAGE_ID,
         "customer_id",
@@ -142,7 +141,7 @@ def identity_groups(deliveries: DataFrame) -> DataFrame:
         reports.select("node", F.explode(ways).alias("contact")).dropna().distinct()
     )
     shared = (
-        contacts.groupBy(F.xxhash64("contact"), "contact")
+        contacts.groupBy(*by_id("contact"))
         .agg(F.min("node").alias("other"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
         .select("contact", "other")

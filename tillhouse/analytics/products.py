@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import cents, is_filled
+from tillhouse.functions.values import by_id, cents, is_filled
 from tillhouse.operators.cooccurrence import co_occurrences
 from tillhouse.operators.ordered import cut_into_slices, rows_before, scan_slices, sum_before
 from tillhouse.operators.ranking import top_per_group
@@ -29,7 +29,7 @@ def best_sellers(orders: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
             F.sum("quantity").alias("units"),
             F.sum("total_amount").alias("total_revenue"),
         )
-        .groupBy(F.xxhash64(*product), *product)
+        .groupBy(*by_id(*product))
         .agg(
             F.min(name_rank)["product_name"].alias("product_name"),
             F.sum("units").alias("units"),
@@ -87,7 +87,7 @@ def brand_links(orders: DataFrame) -> DataFrame:
     """
     baskets = materialize(
         sales(orders.dropna(subset=["brand"]).where(is_filled("customer_id")))
-        .groupBy(F.xxhash64("customer_id"), "customer_id")
+        .groupBy(*by_id("customer_id"))
         .agg(F.collect_set("brand").alias("brands"))
         .select("brands")
     )

@@ -15,7 +15,7 @@ from tillhouse.ingest.publish import counts_per_file, publish
 from tillhouse.jobs import all_jobs
 from tillhouse.maintenance.compaction import DEFAULT_FILE_BYTES, compact_silver
 from tillhouse.maintenance.partitions import backfill_year
-from tillhouse.maintenance.rebuild import catalog_totals, rebuild_gold, rebuild_silver
+from tillhouse.maintenance.rebuild import catalog_totals, rebuild_layers
 from tillhouse.quality.peek import first_bronze_rows, first_messages
 from tillhouse.serving.dashboard import refresh
 from tillhouse.serving.samples import EXPORT_ROWS, export_month
@@ -136,8 +136,7 @@ def export_command(spark: SparkSession, args: Namespace) -> None:
 def rebuild_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the lake's silver and gold by recomputing them from a bronze history."""
     history, lake = _history(spark, args.history or args.lake), Lake(spark, args.lake)
-    rebuild_silver(history, lake)
-    rebuild_gold(history, lake)
+    rebuild_layers(history, lake)
     return layer_sizes(lake)
 
 
@@ -232,6 +231,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    signal.signal(signal.SIGTERM, signal.default_int_handler)
     with build_session() as spark:
+        # Spark's own handler would cancel running batches, which then count as failed streams.
+        for stop_request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(stop_request, signal.default_int_handler)
         execute(spark, args)

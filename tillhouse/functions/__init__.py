@@ -1 +1,5 @@
-"""Column expressions shared by the jobs. All of them run inside the JVM."""
+"""Expressions shared by the jobs. All of them run inside the JVM.
+
+Those that are repeated for every order field are SQL text, which Spark takes in with a single call
+where a tree of `Column` objects needs several calls per node. The others are `Column` objects.
+"""

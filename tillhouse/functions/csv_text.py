@@ -1,46 +1,44 @@
-"""Fields and numbers of one CSV record.
+"""Fields and numbers of one CSV record, as SQL text.
 
 `from_csv` needs one fixed list of columns and reads empty text as null. Exports differ in their
 columns and must keep empty text, so records are split into arrays instead.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillhouse.functions.sql_text import literal
 
 # What stands between a field's quotes. Possessive repeats keep long fields off the regex stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
-_FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?)?[^,]*+)'
-_QUOTED_FIELD = rf'^"({QUOTED_TEXT})"?([^,]*+)'
-_INTEGER = r"^\s*+[+-]?\d++\s*+\z"
-_DECIMAL = r"(?i)^\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\s*+\z"
-_NAN = r"(?i)^\s*+[+-]?nan\s*+\z"
+_FIELD_AFTER_COMMA = literal(rf',((?:"{QUOTED_TEXT}"?)?[^,]*+)')
+_QUOTED_FIELD = literal(rf'^"({QUOTED_TEXT})"?([^,]*+)')
+_INTEGER = literal(r"^\s*+[+-]?\d++\s*+\z")
+_DECIMAL = literal(r"(?i)^\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity)\s*+\z")
+_NAN = literal(r"(?i)^\s*+[+-]?nan\s*+\z")
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """The record's fields, unquoted.
 
     A quote encloses only at the start of a field, a doubled quote inside stands for one, and an
     unclosed quote runs to the end of the record.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
+    raw = f"regexp_extract_all(',' || {record}, {_FIELD_AFTER_COMMA})"
+    inside = f"""replace(regexp_extract(field, {_QUOTED_FIELD}, 1), '""', '"')"""
+    behind = f"regexp_extract(field, {_QUOTED_FIELD}, 2)"
+    unquote = f"""field -> if(startswith(field, '"'), {inside} || {behind}, field)"""
+    return f"""if(contains({record}, '"'), transform({raw}, {unquote}), split({record}, ','))"""
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    behind = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, behind)).otherwise(field)
-
-
-def parse_integer(text: Column) -> Column:
+def parse_integer(text: str) -> str:
     """Optionally signed ASCII digits as a 64-bit integer; null for anything else, such as 3.0."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return f"if({text} RLIKE {_INTEGER}, try_cast({text} AS bigint), NULL)"
 
 
-def parse_decimal(text: Column) -> Column:
+def parse_decimal(text: str) -> str:
     """A decimal number, infinity or NaN as a double; null for anything else.
 
     A bare cast would also accept Java's spellings, such as 2d and 0x1p3.
     """
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double")).when(text.rlike(_NAN), float("nan"))
+    return f"""CASE
+        WHEN {text} RLIKE {_DECIMAL} THEN try_cast({text} AS double)
+        WHEN {text} RLIKE {_NAN} THEN double('NaN') END"""

@@ -1,4 +1,4 @@
-"""Strict inspection of JSON objects.
+"""Strict inspection of JSON objects, as SQL text.
 
 `from_json` ignores whatever follows the first value, and reading a value as text loses the
 difference between 5 and "5". Putting a space after every quote repairs both. It leaves valid JSON
@@ -9,19 +9,18 @@ space cannot be forged by the payload.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import DataType
 
-from tillhouse.schemas import INT, TEXT, schema_of
+from tillhouse.functions.sql_text import identifier, let
+from tillhouse.schemas import INT
 
-# Standard JSON, plus bare NaN and Infinity.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# Options of `from_json` for standard JSON, plus bare NaN and Infinity.
+STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true'"
 
 
-def utf8_text(payload: str) -> Column:
-    """A binary column as text, or null if it is not valid UTF-8."""
-    return F.try_validate_utf8(F.col(payload).cast("string"))
+def utf8_text(payload: str) -> str:
+    """Bytes as text, or null if they are not valid UTF-8."""
+    return f"try_validate_utf8(string({payload}))"
 
 
 def marked(name: str) -> str:
@@ -29,45 +28,41 @@ def marked(name: str) -> str:
     return f" {name}"
 
 
-def unmarked(name: Column) -> Column:
+def unmarked(name: str) -> str:
     """A name found among tokens as the producer wrote it."""
-    return F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"'))
+    return f"""replace(substr({name}, 2), '" ', '"')"""
 
 
-def all_tokens(text: Column) -> Column:
+def all_tokens(text: str) -> str:
     """A map from marked name to token, repeated names included; null unless `text` is an object."""
-    return _parse_whole(text, T.MapType(TEXT, TEXT))
+    return _parse_whole(text, "map<string, string>")
 
 
-def named_tokens(text: Column, names: Iterable[str]) -> Column:
+def named_tokens(text: str, names: Iterable[str]) -> str:
     """A struct of the last token of each name, by marked name; null unless `text` is an object."""
-    return _parse_whole(text, schema_of(**{marked(name): TEXT for name in names}, end=TEXT))
+    members = "".join(f"{identifier(marked(name))} string, " for name in names)
+    return _parse_whole(text, f"struct<{members}closed string>")
 
 
-def _parse_whole(text: Column, shape: T.DataType) -> Column:
-    spaced = F.replace(text, F.lit('"'), F.lit('" '))
-    pair = F.from_json(
-        F.concat(F.lit("["), spaced, F.lit(',{"end":""}]')), T.ArrayType(shape), STRICT_JSON
-    )
-    complete = F.filter(
-        F.array(pair), lambda items: (F.size(items) == 2) & F.get(items, 1)["end"].isNotNull()
-    )
-    return F.get(F.get(complete, 0), 0)
+def _parse_whole(text: str, shape: str) -> str:
+    with_marker = f"""'[' || replace({text}, '"', '" ') || ',{{"closed":""}}]'"""
+    items = f"from_json({with_marker}, 'array<{shape}>', map({STRICT_JSON}))"
+    is_whole = "size(items) = 2 AND get(items, 1).closed IS NOT NULL"
+    return let("items", items, f"if({is_whole}, items[0], NULL)")
 
 
-def json_type(token: Column) -> Column:
+def json_type(token: str) -> str:
     """The JSON type of a token: string, number, boolean, null, array or object."""
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(" "), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    return f"""CASE
+        WHEN {token} IS NULL THEN 'null'
+        WHEN startswith({token}, ' ') THEN 'string'
+        WHEN startswith({token}, '{{') THEN 'object'
+        WHEN startswith({token}, '[') THEN 'array'
+        WHEN {token} IN ('true', 'false') THEN 'boolean'
+        ELSE 'number' END"""
 
 
-def is_number_of(token: Column, kind: T.DataType) -> Column:
+def is_number_of(token: str, kind: DataType) -> str:
     """True if the token is a number that the type can hold: 3.0 is a double but not an int."""
-    is_number = json_type(token) == "number"
-    return is_number & token.try_cast(INT).isNotNull() if kind == INT else is_number
+    fits = f"try_cast({token} AS int) IS NOT NULL" if kind == INT else "true"
+    return f"({json_type(token)} = 'number' AND {fits})"

@@ -34,3 +34,12 @@ def cents(name: str) -> Column:
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The label of the first true condition, or null if there is none."""
     return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()))
+
+
+def by_id(*names: str) -> list[Column | str]:
+    """Keys that group by the named columns, with their hash in front.
+
+    Spark sorts by the first eight bytes of the first key before it compares whole rows. Ids share
+    longer prefixes than that, so where grouping needs a sort, the hash spares most comparisons.
+    """
+    return [F.xxhash64(*names), *names]

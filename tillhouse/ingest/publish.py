@@ -9,9 +9,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.messages import encode_order
+from tillhouse.plans.messages import encode_orders
 from tillhouse.plans.records import ACCEPTED, BLANK, HEADER, REJECTIONS, accepted, judge_records
-from tillhouse.schemas import INT, LONG, ORDER_FIELDS, TEXT, schema_of
+from tillhouse.schemas import INT, LONG, ORDER_FIELDS, RECORD_ID, TEXT, schema_of
 from tillhouse.sources.inputs import export_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
@@ -19,8 +19,6 @@ from tillhouse.sources.topics import SEND_RETRIES, FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
-RECORD_ID = ("file_id", "record_no")
-
 
 class PublishReport(NamedTuple):
     """How many records a load has sent and how many it has rejected."""
@@ -77,8 +75,8 @@ def _send(judged: DataFrame, topic: Topic) -> PublishReport:
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in RECORD_ID
     ]
-    message = encode_order().alias("payload"), F.array(*headers).alias("headers")
-    topic.send(accepted(counted).select(*message))
+    messages = encode_orders(accepted(counted))
+    topic.send(messages.select("payload", F.array(headers).alias("headers")))
     return PublishReport(**tally.get)
 
 
@@ -87,11 +85,11 @@ def published_orders(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     shape = schema_of(**{f.wire: LONG if f.kind == INT else f.kind for f in ORDER_FIELDS})
     opened = topic.read(spark, with_headers=True).select(
         F.map_from_entries("headers").alias("origin"),
-        F.from_json(F.col("payload").cast("string"), shape).alias("order"),
+        F.from_json(F.col("payload").cast("string"), shape).alias("message"),
     )
-    return opened.select(
-        *(F.col("origin")[name].cast("string").cast("bigint").alias(name) for name in RECORD_ID),
-        *(F.col("order")[field.wire].alias(field.column) for field in ORDER_FIELDS),
+    return opened.selectExpr(
+        *(f"bigint(string(origin.{name})) AS {name}" for name in RECORD_ID),
+        *(f"message.{field.wire} AS {field.column}" for field in ORDER_FIELDS),
     )
 
 

@@ -1,12 +1,13 @@
 """Merging the many small files that frequent loads leave in silver."""
 
 import math
-from itertools import accumulate, chain
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.schemas import MESSAGE_ID, SILVER_PARTITIONS
+from tillhouse.schemas import SILVER_PARTITIONS
+from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 
@@ -22,34 +23,36 @@ def compact_silver(
 ) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for.
 
-    Readers get the new files only after their rows have been counted, so an interruption or a
-    mismatch leaves the table as it was. Returns each partition's contents and its number of files
-    before and after.
+    Each partition's files are merged by a job of its own, so no row is shuffled. Readers get the
+    new files only after their rows have been counted, and an interruption or a mismatch leaves the
+    table as it was. Returns each partition's contents and its number of files before and after.
 
     A streamed layer is a log that the next stream follows, and cannot change. It is compacted
     `into` another lake, also while the stream runs; only partitions that have grown are copied.
     """
-    source, silver = lake.silver, (into or lake).silver
+    silver = (into or lake).silver
     partition = silver.partition_of_row()
-    stored = _with_files(source)
-    inventory = _inventory(stored, partition)
-    needed = {month.name: math.ceil(month.bytes / file_bytes) for month in inventory}
+    stored = _with_files(lake.silver)
+    months = _inventory(stored, silver)
+    needed = {month.name: math.ceil(month.bytes / file_bytes) for month in months}
     if into:
-        copied = {month.name: month.rows for month in _inventory(_with_files(silver), partition)}
-        expected = {m.name: m.rows for m in inventory if m.rows != copied.get(m.name)}
+        copied = {month.name: month.rows for month in _inventory(_with_files(silver), silver)}
+        expected = {m.name: m.rows for m in months if m.rows != copied.get(m.name)}
     else:
-        expected = {m.name: m.rows for m in inventory if m.files > needed[m.name]}
+        expected = {m.name: m.rows for m in months if m.files > needed[m.name]}
 
-    def verify(rewritten: DataFrame) -> None:
-        counts = rewritten.groupBy(*SILVER_PARTITIONS).count()
-        found = dict(counts.select(partition, "count").collect())
-        if found != expected:
-            raise CompactionMismatch(f"expected {expected} but wrote {found}")
+    def merge_files(name: str, draft: Table) -> None:
+        rows = stored.where(partition == name).drop(*SILVER_PARTITIONS, "file_path", "file_size")
+        rows.coalesce(needed[name]).write.parquet(f"{draft.path}/{name}")
 
     if expected:
-        rows = stored.where(partition.isin(*expected))
-        dealt = _one_task_per_file(rows, partition, {name: needed[name] for name in expected})
-        silver.replace_partitions(dealt, expected, arranged=True, verify=verify)
+        with silver.replacing(expected) as draft:
+            concurrently(lake.spark, (partial(merge_files, name, draft) for name in expected))
+            found = {month.name: month.rows for month in _inventory(_with_files(draft), silver)}
+            if found != expected:
+                raise CompactionMismatch(f"expected {expected} but wrote {found}")
+
+    files_before = F.str_to_map(F.lit(",".join(f"{m.name}:{m.files}" for m in months)))
     return (
         _with_files(silver)
         .groupBy(*SILVER_PARTITIONS)
@@ -57,7 +60,7 @@ def compact_silver(
             F.count("*").alias("row_count"),
             F.sum("quantity").alias("units"),
             F.count_distinct("order_id").alias("order_count"),
-            _by_name({m.name: m.files for m in inventory})[partition].alias("files_before"),
+            files_before[partition].cast("bigint").alias("files_before"),
             F.count_distinct("file_path").alias("files_after"),
         )
     )
@@ -67,27 +70,16 @@ def _with_files(silver: Table) -> DataFrame:
     return silver.read("_metadata.file_path", "_metadata.file_size")
 
 
-def _inventory(stored: DataFrame, partition: Column) -> list[Row]:
-    """The name, files, bytes and rows of each partition: one row per calendar month."""
-    return (
+def _inventory(stored: DataFrame, silver: Table) -> list[Row]:
+    """The name, files, bytes and rows of each calendar month's partition, largest first."""
+    months = (
         stored.groupBy(*SILVER_PARTITIONS, "file_path", "file_size")
         .count()
-        .groupBy(partition.alias("name"))
+        .groupBy(silver.partition_of_row().alias("name"))
         .agg(
             F.count("*").alias("files"),
             F.sum("file_size").alias("bytes"),
             F.sum("count").alias("rows"),
         )
-        .collect()
     )
-
-
-def _one_task_per_file(rows: DataFrame, partition: Column, files: dict[str, int]) -> DataFrame:
-    first_task = dict(zip(files, accumulate(files.values(), initial=0)))
-    file_no = F.pmod(F.hash(F.spark_partition_id(), *MESSAGE_ID), _by_name(files)[partition])
-    placed = rows.withColumn("task", (_by_name(first_task)[partition] + file_no).cast("int"))
-    return placed.repartitionById(sum(files.values()), "task")
-
-
-def _by_name(numbers: dict[str, int]) -> Column:
-    return F.create_map(*map(F.lit, chain(*numbers.items()))).cast("map<string, bigint>")
+    return sorted(months.collect(), key=lambda month: -month.bytes)

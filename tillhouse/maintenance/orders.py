@@ -1,14 +1,24 @@
 """Order-level tables derived from bronze: without resends, as status periods, with deliveries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import strict_date
-from tillhouse.functions.values import is_filled
-from tillhouse.operators.lookup import Lookup
-from tillhouse.operators.ordered import Scan, following, over_groups, previous, rows_before
+from tillhouse.functions.values import by_id, is_filled
+from tillhouse.operators.ordered import (
+    KEY_HASH,
+    Scan,
+    following,
+    over_groups,
+    previous,
+    rows_before,
+    with_key_hash,
+    without_copies,
+)
 from tillhouse.operators.ranking import greatest_per_group
-from tillhouse.plans.sales import once_per_message
+from tillhouse.operators.skew import hot_keys
 from tillhouse.schemas import BRONZE, DELIVERY, MESSAGE_ID, ORDER_COLUMNS, SEND_ORDER, schema_of
 from tillhouse.sources.inputs import bronze_history, delivery_reports
 from tillhouse.sources.lake import Lake
@@ -18,6 +28,7 @@ WIDE_BRONZE = schema_of(
     **{name: BRONZE[name].dataType for name in (*MESSAGE_ID, *ORDER_COLUMNS)},
     **{name: DELIVERY[name].dataType for name in DELIVERY_COLUMNS},
 )
+_ORDER_KEY = [KEY_HASH, "order_key"]
 
 
 def without_resends(bronze: DataFrame) -> DataFrame:
@@ -27,10 +38,10 @@ def without_resends(bronze: DataFrame) -> DataFrame:
     """
     arrival = F.struct(*SEND_ORDER, "topic", "ingestion_timestamp")
     return (
-        bronze.groupBy(F.xxhash64("order_id", "customer_id", "product_id"), *ORDER_COLUMNS)
+        bronze.groupBy(*by_id(*ORDER_COLUMNS))
         .agg(F.min(arrival).alias("first"), F.count("*").alias("copy_count"))
-        .select("first.*", *ORDER_COLUMNS, "copy_count")
-        .select(*BRONZE.names, "copy_count")
+        .selectExpr("first.*", *ORDER_COLUMNS, "copy_count")
+        .selectExpr(*BRONZE.names, "copy_count")
     )
 
 
@@ -70,7 +81,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_periods(bronze_history(spark, data_dir)).drop("next_status")
 
 
-def best_reports(deliveries: DataFrame) -> DataFrame:
+def _best_reports(deliveries: DataFrame) -> DataFrame:
     """One delivery report per order: the latest with a real date, ties settled by its values."""
     preference = [
         strict_date("delivery_date").isNotNull(),
@@ -80,15 +91,32 @@ def best_reports(deliveries: DataFrame) -> DataFrame:
         "customer_email",
         "phone_number",
     ]
-    reports = deliveries.where(is_filled("order_id")).select("order_id", *DELIVERY_COLUMNS)
-    return greatest_per_group(reports, ["order_id"], preference)
+    reports = _keyed(deliveries.where(is_filled("order_id")), DELIVERY_COLUMNS)
+    return greatest_per_group(reports, _ORDER_KEY, preference)
+
+
+def _keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    named = rows.selectExpr(*columns, "coalesce(order_id, '') AS order_key")
+    return with_key_hash(named, "order_key")
 
 
 def with_delivery(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each message once, with the five fields of its order's best delivery report, or nulls."""
-    messages = once_per_message(bronze, *ORDER_COLUMNS)
-    reports = Lookup(best_reports(deliveries), "order_id")
-    return reports.join(messages, "left", keys_like=bronze).select(*WIDE_BRONZE.names)
+    """Each message once, with the five fields of its order's best delivery report, or nulls.
+
+    One shuffle by order serves both to drop copies and to meet the reports. Hot orders stay out of
+    it, as do the messages without an order if they are many. There are at most two hot keys per
+    shuffle partition and one report for each, so those reports are broadcast.
+    """
+    messages = _keyed(bronze, [*MESSAGE_ID, *ORDER_COLUMNS])
+    hot = list(hot_keys(messages, "order_key"))
+    is_hot = F.col("order_key").isin(hot)
+    ordinary = without_copies(messages.where(~is_hot), _ORDER_KEY, MESSAGE_ID)
+    wide = ordinary.join(_best_reports(deliveries).hint("merge"), _ORDER_KEY, "left")
+    if hot:
+        few_reports = F.broadcast(_best_reports(deliveries.where(F.col("order_id").isin(hot))))
+        heavy = messages.where(is_hot).distinct()
+        wide = wide.unionByName(heavy.join(few_reports, _ORDER_KEY, "left"))
+    return wide.selectExpr(*WIDE_BRONZE.names)
 
 
 def wide_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def backfill_year(bronze: DataFrame, lake: Lake, year: int) -> DataFrame:
     # Testing the text lets the scan skip other years before any date is parsed.
     messages = bronze.where(F.col("order_date").startswith(f"{year:04d}-")).distinct()
     months = [silver.partition_name(year, month) for month in range(1, 13)]
-    silver.replace_partitions(to_silver(messages).where(F.col("year") == year), months)
+    with silver.replacing(months) as draft:
+        draft.append(to_silver(messages).where(F.col("year") == year))
     is_after = F.col("is_after")
     return (
         before.unionByName(silver.read().withColumn("is_after", F.lit(True)))

@@ -1,11 +1,12 @@
 """Recomputing silver and gold from the bronze history, and putting a lake into the catalog."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.layers import as_gold_view, as_stored_gold, gold_from_history, to_silver
+from tillhouse.session import concurrently
 from tillhouse.sources.catalog import BRONZE_TABLE, GOLD_TABLE, GOLD_VIEW, SILVER_TABLE, Catalog
 from tillhouse.sources.inputs import bronze_history
 from tillhouse.sources.lake import Lake
@@ -21,6 +22,12 @@ def rebuild_gold(bronze: DataFrame, lake: Lake) -> None:
     lake.gold.replace(as_stored_gold(gold_from_history(bronze)))
 
 
+def rebuild_layers(bronze: DataFrame, lake: Lake) -> None:
+    """Replace both silver and gold."""
+    steps = (partial(rebuild, bronze, lake) for rebuild in (rebuild_silver, rebuild_gold))
+    concurrently(lake.spark, steps)
+
+
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from the history and return the stored rows."""
     lake = Lake.for_run(spark, "silver_rebuild")
@@ -55,9 +62,8 @@ def catalog_totals(catalog: Catalog) -> DataFrame:
 def lake_catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as three layers, declare them in database `datalake` and query them."""
     lake, bronze = Lake.for_run(spark, "lake_catalog_setup"), bronze_history(spark, data_dir)
-    lake.bronze.append(bronze)
-    rebuild_silver(bronze, lake)
-    rebuild_gold(bronze, lake)
+    store_bronze = partial(lake.bronze.append, bronze_history(spark, data_dir, spread=True))
+    concurrently(spark, [store_bronze, partial(rebuild_layers, bronze, lake)])
     catalog = Catalog(lake)
     catalog.set_up()
     return catalog_totals(catalog)

@@ -8,20 +8,23 @@ customers times products.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import by_id
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.ordered import cut_into_slices, rows_before, scan_slices
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.sales import purchases
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_partitions
 from tillhouse.sources.inputs import bronze_history
 
 OFFERS = 5
 # A customer's taste starts from this many imagined purchases that follow the crowd's.
 _PRIOR_PURCHASES = 3
+# A shelf is named by its first place, and has room for 2 ** 36 products.
 _EVERYTHING = 0
+_CATEGORY_SHELF = "shiftleft(pmod(xxhash64(lower(trim(category))), 100000000) + 1, 36)"
 _PLACES_PER_BLOCK = 10_000
 
 
@@ -31,11 +34,8 @@ def recommend(bought: DataFrame, count: int = OFFERS) -> DataFrame:
     A product scores its number of buyers. In the customer's favourite category that is multiplied
     by how much more they buy there than the crowd does.
     """
-    owned = materialize(
-        bought.groupBy("customer_id", "product_id").agg(
-            F.max(F.xxhash64(F.lower(F.trim("category")))).alias("shelf")
-        )
-    )
+    shelf = F.max(F.expr(_CATEGORY_SHELF)).alias("shelf")
+    owned = materialize(bought.groupBy("customer_id", "product_id").agg(shelf))
     offers = (
         Lookup(_shelved_products(owned), "place")
         .join(_places_to_look_at(owned, count))
@@ -45,14 +45,11 @@ def recommend(bought: DataFrame, count: int = OFFERS) -> DataFrame:
         .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
-    best = top_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], count, "rank_no")
+    best_first = [F.desc("score"), "product_id"]
+    best = top_per_group(offers, by_id("customer_id"), best_first, count, "rank_no")
     return best.select("customer_id", "rank_no", "product_id")
 
 
-def _place(number: str) -> Column:
-    return F.concat_ws("/", "shelf", number).alias("place")
-
-
 def _shelved_products(owned: DataFrame) -> DataFrame:
     """Each product at its place on the shelf of its usual category, and on that for everything."""
     products = (
@@ -70,7 +67,7 @@ def _shelved_products(owned: DataFrame) -> DataFrame:
     order = ["falling", "product_id"]
     slices = cut_into_slices(products, ["shelf"], order)
     ranked = scan_slices(slices, ["shelf"], order, ahead=rows_before())
-    return ranked.select(_place("ahead"), "product_id", "buyers")
+    return ranked.selectExpr("shelf + ahead AS place", "product_id", "buyers")
 
 
 def _places_to_look_at(owned: DataFrame, count: int) -> DataFrame:
@@ -79,7 +76,7 @@ def _places_to_look_at(owned: DataFrame, count: int) -> DataFrame:
     tastes = (
         owned.groupBy("customer_id", "shelf")
         .count()
-        .groupBy(F.xxhash64("customer_id"), "customer_id")
+        .groupBy(*by_id("customer_id"))
         .agg(F.sum("count").alias("owns"), F.max(F.struct("count", "shelf")).alias("favourite"))
         .select("customer_id", "owns", "favourite.*")
     )
@@ -94,9 +91,9 @@ def _places_to_look_at(owned: DataFrame, count: int) -> DataFrame:
         .join(tastes)
         .select("customer_id", "owns", shelves.alias("shelf", "boost"))
         .withColumn("first", F.explode(blocks))
-        .repartition("customer_id", "first")
+        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
         .withColumn("number", F.explode(numbers))
-        .select("customer_id", _place("number"), "boost")
+        .selectExpr("customer_id", "shelf + number AS place", "boost")
     )
 
 

@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import is_finite
 from tillhouse.plans.sales import dated, latest_versions
-from tillhouse.session import materialize
+from tillhouse.session import materialize, run_folder
 from tillhouse.sources.inputs import bronze_history
 
 FEATURES = ("category", "payment_method", "discount", "log_price", "is_priced")
@@ -41,8 +40,13 @@ def settled_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def learn_return_risk(settled: DataFrame) -> PipelineModel | None:
-    """Fit the model to rows of `settled_orders`; None if there are none.
+def _with_features(rows: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=FEATURES, outputCol="features")
+    return hasher.transform(rows)
+
+
+def learn_return_risk(settled: DataFrame, folder: str) -> bool:
+    """Fit the model to rows of `settled_orders` and save it in a new folder; False without rows.
 
     Orders of one kind and outcome enter as a single weighted row. The fit is the same, but only
     the counting, and not every iteration, has to go through all orders.
@@ -50,27 +54,31 @@ def learn_return_risk(settled: DataFrame) -> PipelineModel | None:
     label = F.col("was_returned").cast("double").alias("label")
     kinds = materialize(settled.groupBy(*FEATURES, label).count())
     if kinds.isEmpty():
-        return None
-    hasher = FeatureHasher(
-        inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-5)
-    return Pipeline(stages=[hasher, learner]).fit(kinds)
+        return False
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
+    learner.fit(_with_features(kinds)).save(folder)
+    return True
 
 
-def score_returns(orders: DataFrame, split_day: date) -> DataFrame:
-    """Learn from the orders before `split_day` and give each later one its return probability."""
+def score_returns(settled: DataFrame, folder: str) -> DataFrame:
+    """Give rows of `settled_orders` their return probability by the model saved in a folder."""
+    scored = LogisticRegressionModel.load(folder).transform(_with_features(settled))
+    probability = vector_to_array("probability")[1].alias("return_probability")
+    return scored.select("order_id", "was_returned", probability)
+
+
+def return_risks(orders: DataFrame, split_day: date) -> DataFrame:
+    """Learn from the orders before `split_day` and score the rest; 0.5 if there are none."""
     settled = materialize(settled_orders(orders))
-    model = learn_return_risk(settled.where(F.col("order_date") < split_day))
+    folder = run_folder(orders.sparkSession, "return_risk_model")
     later = settled.where(F.col("order_date") >= split_day)
-    if model is None:
-        return later.select("order_id", "was_returned", F.lit(0.5).alias("return_probability"))
-    probability = vector_to_array("probability")[1].alias("return_probability")
-    return model.transform(later).select("order_id", "was_returned", probability)
+    if learn_return_risk(settled.where(F.col("order_date") < split_day), folder):
+        return score_returns(later, folder)
+    return later.select("order_id", "was_returned", F.lit(0.5).alias("return_probability"))
 
 
 def return_risk_model(
     spark: SparkSession, data_dir: str, split_day: date = date(2021, 7, 1)
 ) -> DataFrame:
     """The return probability of every settled order from `split_day` on, beside its outcome."""
-    return score_returns(bronze_history(spark, data_dir), split_day)
+    return return_risks(bronze_history(spark, data_dir), split_day)

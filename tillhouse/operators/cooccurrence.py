@@ -1,5 +1,8 @@
 """How often two labels share an owner, without listing any owner's pairs."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +17,6 @@ def co_occurrences(baskets: DataFrame, tile: int = 1024) -> DataFrame:
     """
 
     def multiply(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         for batch in batches:
             lists = batch.column(0)
             encoded = lists.flatten().dictionary_encode()
@@ -35,7 +34,7 @@ def co_occurrences(baskets: DataFrame, tile: int = 1024) -> DataFrame:
                 for high in range(low, len(labels), tile):
                     sums = np.triu(left.T @ left) if high == low else left.T @ columns_from(high)
                     a, b = np.nonzero(sums)
-                    found = [labels.take(a + low), labels.take(b + high), sums[a, b].astype("int64")]
+                    found = [labels.take(a + low), labels.take(b + high), np.int64(sums[a, b])]
                     yield pa.record_batch(found, names=["a", "b", "baskets"])
 
     partial = baskets.mapInArrow(multiply, "a string, b string, baskets long")

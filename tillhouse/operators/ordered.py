@@ -16,6 +16,7 @@ from tillhouse.operators.skew import hot_keys
 from tillhouse.session import materialize
 
 SLICE = "_slice"
+KEY_HASH = "_key_hash"
 
 Scan = Callable[..., DataFrame]
 
@@ -72,7 +73,7 @@ def scan_whole(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add a column per measure, for groups known to fit in one task."""
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {name: m.combine(m.look(m.value, window), F.lit(None)) for name, m in measures.items()}
     )
@@ -109,6 +110,22 @@ def cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
+def with_key_hash(rows: DataFrame, key: str) -> DataFrame:
+    """Add `KEY_HASH`, to put in front of a text key as `by_id` does, for several steps in a row."""
+    return rows.withColumn(KEY_HASH, F.xxhash64(key))
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """One of the rows that agree in `row_id`, for groups known to fit in one task.
+
+    Unlike `distinct`, this leaves the rows partitioned and sorted by `keys`, so a window or a join
+    that follows needs neither a shuffle nor a sort of its own.
+    """
+    identity = F.struct(*row_id)
+    linked = scan_whole(rows, keys, row_id, _before=previous(identity))
+    return linked.where(~identity.eqNullSafe(F.col("_before"))).drop("_before")
+
+
 def over_groups(
     rows: DataFrame,
     key: str,
@@ -119,14 +136,18 @@ def over_groups(
 ) -> DataFrame:
     """Run `compute(rows, scan)` over the groups of a never-null key, slicing only the hot ones.
 
-    `scan(rows, name=measure, ...)` adds measures. It may be called again on rows that `compute`
-    has filtered or widened. Hot keys are searched in `keys_like` if given, else in `rows`.
+    Rows that agree in `key` and `order` must be exact copies, and count once. `scan(rows,
+    name=measure, ...)` adds measures; it may be called again on rows that `compute` has filtered or
+    widened. Hot keys are searched in `keys_like` if given, else in `rows`.
     """
-    whole = partial(scan_whole, keys=[key], order=order)
-    sliced = partial(scan_slices, keys=[key], order=order)
     hot = hot_keys(rows if keys_like is None else keys_like, key)
-    if not hot:
-        return compute(rows, whole)
     is_hot = F.col(key).isin(*hot)
-    heavy = compute(cut_into_slices(rows.where(is_hot), [key], order), sliced)
-    return compute(rows.where(~is_hot), whole).unionByName(heavy.drop(SLICE))
+    keys = [KEY_HASH, key]
+    ordinary = without_copies(with_key_hash(rows.where(~is_hot), key), keys, order)
+    result = compute(ordinary, partial(scan_whole, keys=keys, order=order)).drop(KEY_HASH)
+    if not hot:
+        return result
+    # No border can part exact copies, so they are combined before the rows are cut.
+    slices = cut_into_slices(rows.where(is_hot).distinct(), [key], order)
+    heavy = compute(slices, partial(scan_slices, keys=[key], order=order))
+    return result.unionByName(heavy.drop(SLICE))

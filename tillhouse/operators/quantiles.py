@@ -20,9 +20,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group: `value_count`, and for each named share the value at that share's position.
 
-    Keys must not be null and values must be finite. Equal values are counted together, and the
-    counts are added up in narrow bands. The band totals tell in which band each quantile lies,
-    and only those bands are put in order.
+    Values must be finite. Equal values are counted together, and the counts are added up in narrow
+    bands. The band totals tell in which band each quantile lies, and only those bands are put in
+    order.
     """
     band = (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)).cast("int")
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
@@ -43,10 +43,13 @@ def exact_quantiles(
     inside = [(at - F.col("_below")).between(1, F.col("_size")) for at in positions.values()]
     wanted = bands.where(F.array_contains(F.array(*inside), True))
 
-    reached = F.col("_below") + F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    # Joined by one struct, null keys match, and both sides can share the shuffle of the counts.
+    place = F.struct(*keys, "_band").alias("_place")
+    in_band = Window.partitionBy("_place").orderBy(value)
     return (
-        counted.join(wanted, [*keys, "_band"])
-        .withColumn("_reached", reached)
+        counted.select(place, value, "_rows")
+        .join(wanted.select(place, *keys, "_below", "value_count"), "_place")
+        .withColumn("_reached", F.col("_below") + F.sum("_rows").over(in_band))
         .groupBy(*keys, "value_count")
         .agg(
             *(

@@ -9,27 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
+
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame, keys: Columns, order: Columns, count: int, rank: str
 ) -> DataFrame:
     """The first `count` rows of each group by `order`, numbered from 1 in column `rank`."""
-    # Ids share long prefixes. With a hash in front, the sort rarely has to compare them.
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    group = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(group)).where(F.col(rank) <= count)
 
 
-def greatest_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def greatest_per_group(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The row of each group that is greatest by `order`, null counting lowest."""
     falling = [F.desc(column) for column in order]
     return top_per_group(rows, keys, falling, 1, "_rank").drop("_rank")
 
 
-def numbered_top(
-    rows: DataFrame, order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
+def numbered_top(rows: DataFrame, order: Columns, count: int, rank: str) -> DataFrame:
     """The first `count` rows of the table by `order`, numbered from 1 in a new first column."""
     top = rows.orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")

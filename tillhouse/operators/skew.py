@@ -1,16 +1,21 @@
-"""Finding the keys that are too heavy for one task."""
+"""Keeping tasks evenly loaded, when one key is too heavy or an input has too few splits."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources import storage
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 _DRAWS_PER_HOT_KEY = 100
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_THAT_FILL_A_CORE = 2 * 1024 * 1024
+
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     """The non-null keys that would unbalance a shuffle, each with its share of the rows.
@@ -28,3 +33,16 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:
     total = counts.pop(None, 0)
     threshold = max(least_rows * fraction, total / most_keys)
     return {value: count / total for value, count in counts.items() if count >= threshold}
+
+
+def spread_if_small(rows: DataFrame, path: str, row_id: Sequence[str]) -> DataFrame:
+    """Deal rows that are costly to parse or write over the cores, unless their files fill them.
+
+    Parquet packs so many rows into a megabyte that a modest input at `path` has fewer splits than
+    there are cores. A large input is never shuffled for this.
+    """
+    size = storage.size_in_bytes(rows.sparkSession, path)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * _BYTES_WORTH_A_TASK <= size < cores * _BYTES_THAT_FILL_A_CORE:
+        return rows.repartition(min(cores, size // _BYTES_WORTH_A_TASK), *row_id)
+    return rows

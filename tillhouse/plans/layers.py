@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import strict_date
 from tillhouse.plans.messages import decode_orders
-from tillhouse.schemas import BRONZE, GOLD_DIMENSIONS, GOLD_FIELDS
+from tillhouse.schemas import ENVELOPE_COLUMNS, GOLD_DIMENSIONS, GOLD_FIELDS, ORDER_COLUMNS
 
 WINDOW_MINUTES = 1
 ALLOWANCE_MINUTES = 10
@@ -13,29 +13,29 @@ ALLOWANCE_MINUTES = 10
 
 def to_bronze(messages: DataFrame) -> DataFrame:
     """Decode messages and stamp them with the job's clock. Undecodable ones stay, with nulls."""
-    stamped = decode_orders(messages).withColumn("ingestion_timestamp", F.current_timestamp())
-    return stamped.select(*BRONZE.names)
+    return decode_orders(messages).selectExpr(
+        *ENVELOPE_COLUMNS, *ORDER_COLUMNS, "current_timestamp() AS ingestion_timestamp"
+    )
 
 
 def passes_silver() -> Column:
     """Silver's quality rule: quantity and total are above 0. Null fails and NaN passes."""
-    return (F.col("quantity") > 0) & (F.col("total_amount") > 0)
+    return F.expr("quantity > 0 AND total_amount > 0")
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
     """Keep valid rows and add calendar and revenue columns. An unreadable date becomes null."""
     dated = bronze.where(passes_silver()).withColumn("order_date", strict_date("order_date"))
-    calendar = {"year": F.year, "month": F.month, "quarter": F.quarter, "day_of_week": F.dayofweek}
-    revenue = F.col("quantity") * F.col("unit_price")
-    discount_amount = revenue * F.col("discount")
-    return dated.withColumns(
-        {
-            **{name: part("order_date") for name, part in calendar.items()},
-            "revenue": revenue,
-            "discount_amount": discount_amount,
-            "net_revenue": revenue - discount_amount,
-            "processing_timestamp": F.current_timestamp(),
-        }
+    return dated.selectExpr(
+        "*",
+        "year(order_date) AS year",
+        "month(order_date) AS month",
+        "quarter(order_date) AS quarter",
+        "dayofweek(order_date) AS day_of_week",
+        "quantity * unit_price AS revenue",
+        "revenue * discount AS discount_amount",
+        "revenue - discount_amount AS net_revenue",
+        "current_timestamp() AS processing_timestamp",
     )
 
 

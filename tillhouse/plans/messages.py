@@ -1,6 +1,6 @@
 """The message format: one UTF-8 JSON object with the twenty order fields under their wire names."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +12,30 @@ from tillhouse.functions.json_text import (
     named_tokens,
     utf8_text,
 )
-from tillhouse.functions.values import INFINITY
-from tillhouse.operators.barrier import select_once
-from tillhouse.schemas import DOUBLE, ORDER_COLUMNS, ORDER_FIELDS, TEXT, schema_of
+from tillhouse.functions.sql_text import columns_of, identifier, let, literal, struct_of
+from tillhouse.schemas import DOUBLE, ORDER_COLUMNS, ORDER_FIELDS, TEXT
 
 _AMOUNTS = [field for field in ORDER_FIELDS if field.kind == DOUBLE]
 _QUOTED_NON_FINITE = rf'(,"(?:{"|".join(field.wire for field in _AMOUNTS)})":)"(NaN|-?Infinity)"'
 _TEXT_AFTER_A_BRACE = r"\}[ \t\r\n]*+[^ \t\r\n]"
-_MISFIT = "_misfit"
 
 
 def payload_bytes() -> Column:
     """The length of a message's payload; 0 if it has none."""
-    return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
+    return F.expr("bigint(coalesce(octet_length(payload), 0))")
 
 
-def encode_order() -> Column:
-    """The payload of a row with the order columns. Nulls are written, and NaN is written bare."""
-    members = F.struct(*(F.col(field.column).alias(field.wire) for field in ORDER_FIELDS))
-    text = F.to_json(members, {"ignoreNullFields": "false"})
-    unusual = _any_non_finite([F.col(field.column) for field in _AMOUNTS])
-    bare = F.when(unusual, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1$2")).otherwise(text)
-    return bare.cast("binary")
+def encode_orders(orders: DataFrame) -> DataFrame:
+    """Add the `payload` of rows with the order columns. Nulls are written, and NaN stands bare."""
+    members = struct_of({field.wire: field.column for field in ORDER_FIELDS})
+    unusual = _any_non_finite(field.column for field in _AMOUNTS)
+    bare = f"if({unusual}, regexp_replace(_text, {literal(_QUOTED_NON_FINITE)}, '$1$2'), _text)"
+    written = orders.selectExpr("*", f"to_json({members}, map('ignoreNullFields', 'false')) _text")
+    return written.selectExpr("* EXCEPT (_text)", f"binary({bare}) AS payload")
 
 
 def decode_orders(messages: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
-    """Replace `payload` by the chosen order columns. Every message keeps its row.
+    """Add the chosen order columns to messages. Every message keeps its row.
 
     A payload that is not one well-formed UTF-8 JSON object gives nulls throughout. Otherwise a
     value of the wrong type nulls only its own field, and the last of a repeated name wins.
@@ -48,29 +46,29 @@ def decode_orders(messages: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -
     """
     fields = [field for field in ORDER_FIELDS if field.column in columns]
     numbers = [field for field in fields if field.kind != TEXT]
-    shape = schema_of(**{field.wire: field.kind for field in fields}, **{_MISFIT: TEXT})
-    text, order, doubtful, tokens = map(F.col, ("_text", "_order", "_doubtful", "_tokens"))
-    signs = (
-        order[_MISFIT].isNotNull()
-        | _any_non_finite([order[field.wire] for field in numbers])
-        | text.rlike(_TEXT_AFTER_A_BRACE)
-    )
-    options = STRICT_JSON | {"columnNameOfCorruptRecord": _MISFIT}
-    parsed = (
-        messages.withColumn("_text", utf8_text("payload"))
-        .withColumn("_order", F.from_json(text, shape, options))
-        .withColumn("_doubtful", signs)
-        .withColumn("_tokens", F.when(doubtful, named_tokens(text, (f.wire for f in numbers))))
-        .withColumn("_order", F.when(~doubtful | tokens.isNotNull(), order))
-    )
-    values = {field.column: order[field.wire] for field in fields}
+    shape = "".join(f"{field.wire} {field.kind.simpleString()}, " for field in fields)
+    options = f"map({STRICT_JSON}, 'columnNameOfCorruptRecord', '_misfit')"
+    typed = f"from_json(_text, '{shape}_misfit string', {options})"
+
+    checked = {field.wire: f"typed.{field.wire}" for field in fields} | {"_misfit": "NULL"}
     for field in numbers:
-        fits = ~doubtful | is_number_of(tokens[marked(field.wire)], field.kind)
-        values[field.column] = F.when(fits, values[field.column])
-    kept = [name for name in messages.columns if name != "payload"]
-    return select_once(parsed, kept, [value.alias(name) for name, value in values.items()])
+        fits = is_number_of(f"tokens.{identifier(marked(field.wire))}", field.kind)
+        checked[field.wire] = f"if({fits}, typed.{field.wire}, NULL)"
+    tokens = named_tokens("_text", (field.wire for field in numbers))
+    strict = let("tokens", tokens, f"if(tokens IS NULL, NULL, {struct_of(checked)})")
+
+    non_finite = _any_non_finite(f"typed.{field.wire}" for field in fields if field in _AMOUNTS)
+    goes_on = f"_text RLIKE {literal(_TEXT_AFTER_A_BRACE)}"
+    doubtful = f"typed._misfit IS NOT NULL OR {non_finite} OR {goes_on}"
+    order = columns_of(let("typed", typed, f"if({doubtful}, {strict}, typed)"))
+    return (
+        messages.selectExpr("*", f"{utf8_text('payload')} AS _text")
+        .selectExpr("*", f"{order} AS ({', '.join(field.column for field in fields)}, _misfit)")
+        .drop("_text", "_misfit")
+    )
 
 
-def _any_non_finite(values: Sequence[Column]) -> Column:
-    """True if any value is NaN or infinite, either of which carries through a sum."""
-    return sum((F.coalesce(F.abs(v.cast(DOUBLE)), F.lit(0.0)) for v in values), F.lit(0.0)) >= INFINITY
+def _any_non_finite(amounts: Iterable[str]) -> str:
+    """True if any amount is infinite or NaN, which Spark sorts above infinity."""
+    tests = [f"abs({amount}) >= double('Infinity')" for amount in amounts]
+    return f"({' OR '.join(tests) or 'false'})"

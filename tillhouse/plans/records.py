@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import parse_decimal, parse_integer, split_fields
-from tillhouse.functions.values import first_that_holds
-from tillhouse.operators.barrier import select_once
+from tillhouse.functions.sql_text import columns_of, first_label, let, struct_of, text_array
 from tillhouse.operators.lookup import Lookup
-from tillhouse.schemas import INT, NUMERIC_FIELDS, ORDER_FIELDS, TEXT, WIRE_NAMES
+from tillhouse.schemas import DOUBLE, INT, NUMERIC_FIELDS, ORDER_COLUMNS, ORDER_FIELDS, WIRE_NAMES
 
 HEADER, BLANK, ACCEPTED = "header", "blank", "accepted"
 BAD_HEADER, BAD_NUMBER = "bad_header", "bad_number"
 REJECTIONS = (BAD_HEADER, BAD_NUMBER)
 
+_PARSERS = {INT: parse_integer, DOUBLE: parse_decimal}
+
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Give every record an `outcome`, and add `header_ok`, `bad_field` and the order columns.
@@ -22,34 +23,35 @@ def judge_records(records: DataFrame) -> DataFrame:
     cannot be read; `bad_field` names the first such field. Text is kept as it is, and fields that
     a short record lacks are null.
     """
-    known = Lookup(_layouts(records), "file_id").join(records, "left")
-    split = known.withColumn("fields", split_fields(F.col("record_text")))
-    text_of = {
-        field: F.get("fields", F.get("positions", at)) for at, field in enumerate(ORDER_FIELDS)
-    }
-    numbers = [
-        (parse_integer if field.kind == INT else parse_decimal)(text_of[field]).alias(field.column)
-        for field in NUMERIC_FIELDS
-    ]
-    typed = select_once(split, split.columns, numbers)
+    values = {}
+    for at, field in enumerate(ORDER_FIELDS):
+        text = f"get(fields, positions[{at}])"
+        values[field.column] = _PARSERS[field.kind](text) if field.kind in _PARSERS else text
+    order = columns_of(let("fields", split_fields("record_text"), struct_of(values)))
 
-    missing = F.when(F.col("positions").isNull(), WIRE_NAMES[0]).otherwise(F.col("missing"))
-    unreadable = first_that_holds({f.wire: F.col(f.column).isNull() for f in NUMERIC_FIELDS})
-    outcome = first_that_holds(
+    missing = f"if(positions IS NULL, '{WIRE_NAMES[0]}', missing)"
+    unreadable = first_label({field.wire: f"{field.column} IS NULL" for field in NUMERIC_FIELDS})
+    outcome = first_label(
         {
-            HEADER: F.col("record_no") == 0,
-            BLANK: F.col("record_text") == "",
-            BAD_HEADER: missing.isNotNull(),
-            BAD_NUMBER: unreadable.isNotNull(),
-            ACCEPTED: F.lit(True),
+            HEADER: "record_no = 0",
+            BLANK: "record_text = ''",
+            BAD_HEADER: "missing IS NOT NULL",
+            BAD_NUMBER: f"{unreadable} IS NOT NULL",
+            ACCEPTED: "true",
         }
     )
-    return typed.select(
-        *records.columns,
-        outcome.alias("outcome"),
-        missing.isNull().alias("header_ok"),
-        F.coalesce(missing, unreadable).alias("bad_field"),
-        *(text_of[f].alias(f.column) if f.kind == TEXT else f.column for f in ORDER_FIELDS),
+    return (
+        Lookup(_layouts(records), "file_id")
+        .join(records, "left")
+        .withColumn("missing", F.expr(missing))
+        .selectExpr("*", order)
+        .selectExpr(
+            *records.columns,
+            f"{outcome} AS outcome",
+            "missing IS NULL AS header_ok",
+            f"coalesce(missing, {unreadable}) AS bad_field",
+            *ORDER_COLUMNS,
+        )
     )
 
 
@@ -59,13 +61,15 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 
 def _layouts(records: DataFrame) -> DataFrame:
-    """Per file: where each order field stands, the last repeat winning, and the first one missing."""
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_id", F.reverse(split_fields(F.col("record_text"))).alias("backwards")
-    )
-    wanted = F.lit(list(WIRE_NAMES))
-    positions = F.transform(
-        wanted, lambda name: (F.size("backwards") - F.array_position("backwards", name)).cast(INT)
+    """Per file: the place of each order field, the last repeat winning, and the first missing."""
+    wanted = text_array(WIRE_NAMES)
+    place = "int(size(backwards) - array_position(backwards, name))"
+    return (
+        records.where("record_no = 0")
+        .selectExpr("file_id", f"reverse({split_fields('record_text')}) AS backwards")
+        .selectExpr(
+            "file_id",
+            f"transform({wanted}, name -> {place}) AS positions",
+            f"get(array_except({wanted}, backwards), 0) AS missing",
+        )
     )
-    missing = F.get(F.array_except(wanted, "backwards"), 0)
-    return headers.select("file_id", positions.alias("positions"), missing.alias("missing"))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import strict_date
-from tillhouse.functions.values import is_filled, is_finite
-from tillhouse.operators.barrier import select_once
+from tillhouse.functions.values import by_id, is_filled, is_finite
 from tillhouse.operators.ranking import greatest_per_group
 from tillhouse.plans.layers import passes_silver
 from tillhouse.plans.messages import decode_orders
@@ -24,9 +23,9 @@ def sales_in(messages: DataFrame, *columns: str) -> DataFrame:
 
 def dated(orders: DataFrame) -> DataFrame:
     """The rows whose `order_date` can be read, with that column as a date."""
-    others = [name for name in orders.columns if name != "order_date"]
-    parsed = select_once(orders, others, [strict_date("order_date").alias("order_date")])
-    return parsed.where(F.col("order_date").isNotNull())
+    # Out of a generator, the date is not parsed a second time for the filter.
+    parsed = orders.withColumn("order_date", F.explode(F.array(strict_date("order_date"))))
+    return parsed.where("order_date IS NOT NULL")
 
 
 def dated_sales(orders: DataFrame) -> DataFrame:
@@ -47,4 +46,4 @@ def once_per_message(orders: DataFrame, *columns: str) -> DataFrame:
 def latest_versions(orders: DataFrame, *columns: str) -> DataFrame:
     """Per order with an id: that id and the given columns of the row that was sent last."""
     versions = orders.where(is_filled("order_id")).select("order_id", *SEND_ORDER, *columns)
-    return greatest_per_group(versions, ["order_id"], SEND_ORDER).select("order_id", *columns)
+    return greatest_per_group(versions, by_id("order_id"), SEND_ORDER).select("order_id", *columns)

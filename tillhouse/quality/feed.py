@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MINUTE, floor_time, micros_between, minutes
 from tillhouse.functions.json_text import all_tokens, json_type, unmarked, utf8_text
-from tillhouse.operators.barrier import select_once
+from tillhouse.functions.sql_text import let
 from tillhouse.operators.ordered import SLICE, max_before, previous, scan_slices
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.plans.layers import ALLOWANCE_MINUTES, WINDOW_MINUTES
@@ -97,14 +97,11 @@ def lateness_allowance_report(
     spark: SparkSession, data_dir: str, allowances: Sequence[int] = CANDIDATE_ALLOWANCES
 ) -> DataFrame:
     """How many of the topic's messages each allowance would lose, to weigh against gold's delay."""
-    losses = [
-        F.struct(F.lit(n).alias("allowance_minutes"), F.count_if(is_too_late(n)).alias("late_count"))
-        for n in allowances
-    ]
+    losses = [F.struct(F.lit(n), F.count_if(is_too_late(n))) for n in allowances]
     return (
         arrival_lateness(order_topic(spark, data_dir).read(spark))
         .agg(F.array(*losses).alias("losses"), F.count("*").alias("message_count"))
-        .select(F.inline("losses"), "message_count")
+        .select(F.inline("losses").alias("allowance_minutes", "late_count"), "message_count")
         .withColumn("late_share", F.try_divide("late_count", "message_count"))
     )
 
@@ -132,19 +129,15 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sent_fields(messages: DataFrame) -> DataFrame:
     """Each top-level name and JSON type in well-formed messages: how often, and since when."""
-    tokens, names = F.col("tokens"), F.map_keys("tokens")
-    last_of_each = F.filter(
-        F.map_entries(tokens),
-        lambda member, at: F.array_position(F.reverse(names), member["key"]) == F.size(names) - at,
-    )
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    members = F.when(has_repeats, F.map_from_entries(last_of_each)).otherwise(tokens)
-    parsed = all_tokens(utf8_text("payload")).alias("tokens")
-    name = unmarked(F.col("key"))
+    is_last = "array_position(reverse(map_keys(tokens)), member.key) = size(tokens) - place"
+    last_of_each = f"map_from_entries(filter(map_entries(tokens), (member, place) -> {is_last}))"
+    has_repeats = "size(array_distinct(map_keys(tokens))) < size(tokens)"
+    tokens = all_tokens(utf8_text("payload"))
+    members = let("tokens", tokens, f"if({has_repeats}, {last_of_each}, tokens)")
+    name = F.expr(unmarked("key"))
     return (
-        select_once(messages, ["kafka_timestamp"], [parsed])
-        .select("kafka_timestamp", F.explode(members))
-        .groupBy("key", json_type(F.col("value")).alias("json_type"))
+        messages.selectExpr("kafka_timestamp", f"explode({members})")
+        .groupBy("key", F.expr(json_type("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
             F.min("kafka_timestamp").alias("first_seen"),

@@ -14,8 +14,8 @@ _OLDEST_FIRST = ("kafka_offset", "kafka_partition")
 def first_messages(messages: DataFrame, count: int = 10) -> DataFrame:
     """The messages with the lowest offsets. A payload that is not UTF-8 shows as null."""
     oldest = narrow_to_lowest(messages, "kafka_offset", count)
-    return numbered_top(oldest, _OLDEST_FIRST, count, "peek_no").select(
-        "peek_no", *ENVELOPE_COLUMNS, utf8_text("payload").alias("payload_text")
+    return numbered_top(oldest, _OLDEST_FIRST, count, "peek_no").selectExpr(
+        "peek_no", *ENVELOPE_COLUMNS, f"{utf8_text('payload')} AS payload_text"
     )
 
 
@@ -32,5 +32,5 @@ def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_json_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as a bronze JSON folder and return its first five records."""
     lake = Lake.for_run(spark, "bronze_json_peek")
-    lake.bronze.append(bronze_history(spark, data_dir))
+    lake.bronze.append(bronze_history(spark, data_dir, spread=True))
     return first_bronze_rows(lake)

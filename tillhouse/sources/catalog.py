@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.sql_text import identifier, literal
 from tillhouse.schemas import GOLD_FIELDS
 from tillhouse.sources import storage
 from tillhouse.sources.lake import Lake
@@ -39,7 +40,7 @@ class Catalog:
         _, moved = self.lake.silver.locations()
         for partition, folder in moved.items():
             values = partition.replace("/", ", ").replace(NULL_PARTITION, "null")
-            location = f"LOCATION {_literal(f'{folder}/{partition}')}"
+            location = f"LOCATION {literal(f'{folder}/{partition}')}"
             self._sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values}) {location}")
             self._sql(f"ALTER TABLE {name} PARTITION ({values}) SET {location}")
         return sorted(self._partitions(name) - known)
@@ -63,8 +64,8 @@ class Catalog:
         home, _ = table.locations()
         description = f"Lake folder {home}"
         self._sql(
-            f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} "
-            f"LOCATION {_literal(self.lake.folder('database'))}"
+            f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} "
+            f"LOCATION {literal(self.lake.folder('database'))}"
         )
         if spark.catalog.tableExists(name):
             declared = spark.catalog.getTable(name)
@@ -78,11 +79,11 @@ class Catalog:
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self._sql(
             f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {table.format} {layout} "
-            f"LOCATION {_literal(home)} COMMENT {_literal(description)}"
+            f"LOCATION {literal(home)} COMMENT {literal(description)}"
         )
 
     def _qualified(self, name: str) -> str:
-        return f"{_identifier(self.database)}.{_identifier(name)}"
+        return f"{identifier(self.database)}.{identifier(name)}"
 
     def _partitions(self, name: str) -> set[str]:
         shown = self._sql(f"SHOW PARTITIONS {name}").collect()
@@ -90,11 +91,3 @@ class Catalog:
 
     def _sql(self, statement: str) -> DataFrame:
         return self.lake.spark.sql(statement)
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

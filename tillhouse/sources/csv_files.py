@@ -72,7 +72,8 @@ def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
     last_set = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(so_far)
-    return steps.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1).withColumns(
+    flips = F.count_if(opens & ~stays).over(so_far)
+    return steps.withColumn("flipped", flips % 2 == 1).withColumns(
         {
             "opens": F.coalesce(last_set, F.lit(False)) != flipped,
             "stays": F.coalesce(last_set, F.lit(True)) != flipped,

@@ -1,31 +1,30 @@
 """The four raw tables of a data folder. Each is NAME.parquet, a file or a folder of files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.operators.skew import spread_if_small
 from tillhouse.sources import storage
 from tillhouse.sources.topics import FolderTopic
 
-_BYTES_WORTH_A_TASK = 256 * 1024
-_BYTES_PER_SPLIT = 8 * 1024 * 1024
-
 
-def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_history(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """Older messages, decoded but neither cleaned nor filtered."""
-    return _read(spark, _path(spark, data_dir, "bronze_orders"), schemas.BRONZE)
+    path = _path(spark, data_dir, "bronze_orders")
+    history = spark.read.schema(schemas.BRONZE).parquet(path)
+    return spread_if_small(history, path, schemas.MESSAGE_ID) if spread else history
 
 
 def delivery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier, delivery date, feedback and contact details, one row per report."""
-    return _read(spark, _path(spark, data_dir, "order_deliveries"), schemas.DELIVERY)
+    return spark.read.schema(schemas.DELIVERY).parquet(_path(spark, data_dir, "order_deliveries"))
 
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed records of CSV exports; record 0 of a file is its header."""
-    return _read(spark, _path(spark, data_dir, "export_records"), schemas.EXPORT_RECORD)
+    path = _path(spark, data_dir, "export_records")
+    records = spark.read.schema(schemas.EXPORT_RECORD).parquet(path)
+    return spread_if_small(records, path, schemas.RECORD_ID)
 
 
 def order_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -37,15 +36,7 @@ def messages_to_decode(spark: SparkSession, data_dir: str, *, streaming: bool =
     """The topic's messages, in enough tasks to keep the cluster busy decoding them."""
     topic = order_topic(spark, data_dir)
     messages = topic.stream(spark) if streaming else topic.read(spark)
-    return _spread(messages, topic.path, schemas.MESSAGE_ID)
-
-
-def _spread(rows: DataFrame, path: str, row_id: Sequence[str]) -> DataFrame:
-    """Deal out an input that has fewer splits than there are cores; leave a larger one alone."""
-    size = storage.size_in_bytes(rows.sparkSession, path)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    splits = size // _BYTES_PER_SPLIT + 1
-    return rows.repartition(tasks, *row_id) if tasks >= 2 * splits else rows
+    return spread_if_small(messages, topic.path, schemas.MESSAGE_ID)
 
 
 def _path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -53,7 +44,3 @@ def _path(spark: SparkSession, data_dir: str, name: str) -> str:
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"input table {name} is missing: nothing at {path}")
     return path
-
-
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)

@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,14 +62,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all; fail if it exists."""
+    with drafting(spark, path) as draft:
+        files, location = _locate(spark, draft)
+        stream = files.create(location, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a hidden path beside `path`, which gets that name once the block has filled it.
+
+    Like Spark's own checkpoints, this needs a file system whose renames are atomic.
+    """
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    yield draft
     files, location = _locate(spark, path)
-    if files.exists(location):
-        raise FileExistsError(path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
-    stream = files.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if not files.rename(draft, location):
+    if files.exists(location) or not files.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)

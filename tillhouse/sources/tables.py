@@ -12,8 +12,9 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,7 +97,7 @@ class Table(_Committed):
         ]
         return F.concat_ws("/", *levels)
 
-    def read(self, *extra: Column | str) -> DataFrame:
+    def read(self, *extra: str) -> DataFrame:
         """The table's rows, none before the first write. `extra` may add `_metadata` columns."""
         parts = [self._scan(folder, *extra).where(owned) for folder, owned in self._owners()]
         return reduce(DataFrame.unionByName, parts)
@@ -108,7 +109,7 @@ class Table(_Committed):
         # Batches bring their partition columns last, and a stream matches columns by position.
         columns = sorted(self.schema, key=lambda column: column.name in self.partition_by)
         reader = self.spark.readStream.format(self.format).schema(StructType(columns))
-        return reader.load(self.path).select(*self.schema.names)
+        return reader.load(self.path).selectExpr(*self.schema.names)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the folder, each row exactly once."""
@@ -123,30 +124,25 @@ class Table(_Committed):
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._require_no_stream()
-        number, _ = self.head()
-        self._commit(number, home=self._stage(self._arranged(rows)))
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        names: Iterable[str],
-        *,
-        arranged: bool = False,
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Make `rows` the contents of the named partitions and leave all other files alone.
-
-        With `arranged`, the rows are written by the tasks they are in. `verify` gets the new files
-        before any reader does, and raises to withhold them.
+        with self.replacing() as draft:
+            draft.append(rows)
+
+    @contextmanager
+    def replacing(self, partitions: Iterable[str] | None = None) -> Iterator["Table"]:
+        """Yield an empty draft that then takes the place of the table, or of the named partitions.
+
+        Readers see nothing of the draft unless the block ends without an error. The files of all
+        other partitions are left alone.
         """
         self._require_no_stream()
         number, record = self.head()
-        folder = self._stage(rows.select(*self.schema.names) if arranged else self._arranged(rows))
-        if verify:
-            verify(self._scan(self._inside(folder)))
-        moved = record.get("moved", {}) | dict.fromkeys(names, folder)
-        self._commit(number, home=record.get("home", ""), moved=moved)
+        folder = self._new_folder()
+        yield replace(self, path=self._inside(folder))
+        if partitions is None:
+            self._commit(number, home=folder)
+        else:
+            moved = record.get("moved", {}) | dict.fromkeys(partitions, folder)
+            self._commit(number, home=record.get("home", ""), moved=moved)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Ask only while no write is running."""
@@ -165,19 +161,14 @@ class Table(_Committed):
         elsewhere = [(folder, partition.isin(names)) for folder, names in names_by_folder.items()]
         return [(home, ~partition.isin(*moved)), *elsewhere]
 
-    def _scan(self, folder: str, *extra: Column | str) -> DataFrame:
+    def _scan(self, folder: str, *extra: str) -> DataFrame:
         found = [folder] if storage.exists(self.spark, folder) else []
         reader = self.spark.read.format(self.format).schema(self.schema)
-        return reader.load(found).select(*self.schema.names, *extra)
-
-    def _stage(self, rows: DataFrame) -> str:
-        folder = self._new_folder()
-        self._configured(rows.write).save(self._inside(folder))
-        return folder
+        return reader.load(found).selectExpr(*self.schema.names, *extra)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few tasks; rebalancing splits a hot one over several."""
-        rows = rows.select(*self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _configured(self, writer):
@@ -234,7 +225,7 @@ class KeyedTable(_Committed):
 
     def _merged(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*map(self._inside, folders))
-        return self.merge(rows).select(*self.schema.names) if len(folders) > 1 else rows
+        return self.merge(rows).selectExpr(*self.schema.names) if len(folders) > 1 else rows
 
     def _stage(self, rows: DataFrame) -> str:
         folder = self._new_folder()

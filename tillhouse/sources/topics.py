@@ -3,6 +3,7 @@
 Both kinds deliver the columns of `schemas.MESSAGE`, and both take rows of `payload` and `headers`.
 """
 
+import fnmatch
 import re
 import time
 from dataclasses import dataclass
@@ -88,11 +89,11 @@ class FolderTopic:
     def read(self, spark: SparkSession, *, with_headers: bool = False) -> DataFrame:
         """The messages that the topic holds now."""
         schema = schemas.MESSAGE_WITH_HEADERS if with_headers else schemas.MESSAGE
-        return spark.read.schema(schema).parquet(self.path)
+        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, max_per_batch: int | None = None) -> DataFrame:
         """All messages as a stream, at most `max_per_batch` at a time."""
-        reader = spark.readStream.schema(schemas.MESSAGE)
+        reader = spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", True)
         if max_per_batch:
             if not self.segment_size or self.segment_size > max_per_batch:
                 raise ValueError(f"this pace needs segments of at most {max_per_batch} messages")
@@ -115,7 +116,8 @@ class FolderTopic:
             }
         )
         if storage.exists(spark, self.path):
-            ends = self.read(spark).groupBy("kafka_partition").agg(F.max("kafka_offset").alias("end"))
+            end = F.max("kafka_offset").alias("end")
+            ends = self.read(spark).groupBy("kafka_partition").agg(end)
             offset = F.col("kafka_offset") + F.coalesce(F.col("end") + 1, F.lit(0))
             placed = Lookup(ends, "kafka_partition").join(placed, "left")
             placed = placed.withColumn("kafka_offset", offset)
@@ -135,7 +137,7 @@ class FolderTopic:
         if not storage.exists(spark, finished):
             copy = FolderTopic(f"{folder}/{time.time_ns()}-{segment_size}", self.name, segment_size)
             copy.store(self.read(spark).orderBy("kafka_offset", "kafka_partition"))
-            files = [name for name in storage.names_in(spark, copy.path) if name.startswith("part-")]
+            files = fnmatch.filter(storage.names_in(spark, copy.path), "part-*")
             files.sort(key=lambda name: [int(n) for n in re.findall(r"\d+", name)], reverse=True)
             now = time.time_ns() // 1_000_000
             for age, name in enumerate(files):

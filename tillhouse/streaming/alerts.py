@@ -12,7 +12,7 @@ from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.plans.messages import decode_orders
 from tillhouse.plans.sales import sales_in
-from tillhouse.schemas import DOUBLE, LONG, MESSAGE_ID, TEXT, TIMESTAMP, schema_of
+from tillhouse.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from tillhouse.sources.inputs import bronze_history, messages_to_decode
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import KeyedTable, Table
@@ -27,17 +27,23 @@ SPIKE_FACTOR = 3
 LEAST_SALES = 5
 PRICE_FACTOR = 2.5
 QUICK_MINUTES = 30
+_SLOT_MINUTES = 10
 
 
-def minute_paces(lake: Lake) -> KeyedTable:
-    """Per country and busy minute, its sales and those of the ten minutes before."""
+def _spike_table(lake: Lake) -> KeyedTable:
+    """The latest counts of every minute that was ever alerted. Counts only grow."""
 
     def merge(rows: DataFrame) -> DataFrame:
         counts = (F.max(name).alias(name) for name in ("sale_count", "prior_count"))
         return rows.groupBy("country", "window_start").agg(*counts)
 
     columns = schema_of(country=TEXT, window_start=TIMESTAMP, sale_count=LONG, prior_count=LONG)
-    return lake.keyed_table("minute_paces", columns, merge)
+    return lake.keyed_table("spike_alerts", columns, merge)
+
+
+def _is_spike() -> Column:
+    is_busy = F.least("sale_count", "prior_count") >= LEAST_SALES
+    return is_busy & (PACE_MINUTES * F.col("sale_count") > SPIKE_FACTOR * F.col("prior_count"))
 
 
 def start_spike_alerts(
@@ -47,11 +53,18 @@ def start_spike_alerts(
     *,
     lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
-    """Store the counts of every minute that is busy enough to be judged, whenever they change.
+    """Store an alert for each minute with a spike, as soon as it shows.
 
-    A spike therefore shows while its minute is still running. Counts only grow, so the stored row
-    with the highest counts is the current one, and late sales can correct a verdict.
+    Later sales update the stored alert instead of raising another, and late sales of the minutes
+    before can withdraw it.
     """
+    table = _spike_table(lake)
+
+    def new_or_changed_alerts(changed: DataFrame) -> DataFrame:
+        raised = table.read().selectExpr("country", "window_start", "true AS was_raised")
+        known = changed.join(raised, ["country", "window_start"], "left")
+        return known.where(_is_spike() | F.col("was_raised"))
+
     span = F.window("kafka_timestamp", f"{PACE_MINUTES + 1} minutes", "1 minute")
     judged_minute = F.col("window.end") - minutes(1)
     counts = (
@@ -64,17 +77,16 @@ def start_spike_alerts(
             F.count_if(F.col("kafka_timestamp") >= judged_minute).alias("sale_count"),
             F.count_if(F.col("kafka_timestamp") < judged_minute).alias("prior_count"),
         )
-        .where(F.least("sale_count", "prior_count") >= LEAST_SALES)
         .withColumn("window_start", judged_minute)
     )
-    return start_upserting(counts, minute_paces(lake), lake.checkpoint("spike_alerts"), interval)
+    checkpoint = lake.checkpoint("spike_alerts")
+    return start_upserting(counts, table, checkpoint, interval, choose=new_or_changed_alerts)
 
 
 def spike_alerts(lake: Lake) -> DataFrame:
     """The minutes in which a country sold more than three times its recent pace."""
-    scaled = PACE_MINUTES * F.col("sale_count")
-    spikes = minute_paces(lake).read().where(scaled > SPIKE_FACTOR * F.col("prior_count"))
-    return spikes.withColumn("spike_ratio", scaled / F.col("prior_count"))
+    ratio = PACE_MINUTES * F.col("sale_count") / F.col("prior_count")
+    return _spike_table(lake).read().where(_is_spike()).withColumn("spike_ratio", ratio)
 
 
 def stream_order_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,25 +158,25 @@ def start_quick_cancellations(
 ) -> StreamingQuery:
     """Join pending and cancelled messages, in whichever order and partition they arrive.
 
-    Resends are dropped first, so they cannot multiply matches. The half hour of the cancellation
-    is part of the join key, which spreads a much-repeated order and spares it comparisons with
-    messages too far away to match. The time bounds let Spark forget those messages.
+    Resends are dropped first, so they cannot multiply matches. The ten minutes in which the order
+    was pending are part of the join key, which spreads a much-repeated order and spares it
+    comparisons with messages too far away to match. The time bounds let Spark forget those.
     """
     reports = (
         decode_orders(messages, ["order_id", "order_status"])
-        .select(*MESSAGE_ID, "order_id", "kafka_timestamp", F.lower("order_status").alias("status"))
+        .select("order_id", F.lower("order_status").alias("status"), "kafka_timestamp")
         .where(is_filled("order_id") & F.col("status").isin("pending", "cancelled"))
-        .withWatermark("kafka_timestamp", lateness)
     )
-    events = drop_repeats(reports, ["order_id", "status", "kafka_timestamp"])
-    slot = floor_time("kafka_timestamp", QUICK_MINUTES * MINUTE)
+    events = drop_repeats(reports, reports.columns, "kafka_timestamp", lateness)
+    slot = floor_time("kafka_timestamp", _SLOT_MINUTES * MINUTE)
+    slots_before = F.sequence(slot - minutes(QUICK_MINUTES), slot, minutes(_SLOT_MINUTES))
     pending = events.where(F.col("status") == "pending").select(
-        "order_id",
-        F.explode(F.array(slot, slot + minutes(QUICK_MINUTES))).alias("slot"),
-        F.col("kafka_timestamp").alias("pending_at"),
+        "order_id", slot.alias("slot"), F.col("kafka_timestamp").alias("pending_at")
     )
     cancelled = events.where(F.col("status") == "cancelled").select(
-        "order_id", slot.alias("slot"), F.col("kafka_timestamp").alias("cancelled_at")
+        "order_id",
+        F.explode(slots_before).alias("slot"),
+        F.col("kafka_timestamp").alias("cancelled_at"),
     )
     deadline = F.col("pending_at") + minutes(QUICK_MINUTES)
     matches = (
@@ -172,8 +184,8 @@ def start_quick_cancellations(
         .where(F.col("cancelled_at").between(F.col("pending_at"), deadline))
         .withColumn("wait_micros", micros_between("pending_at", "cancelled_at"))
     )
-    checkpoint = lake.checkpoint("quick_cancellations")
-    return start_appending(matches, quick_cancellations(lake), checkpoint, interval)
+    table, checkpoint = quick_cancellations(lake), lake.checkpoint("quick_cancellations")
+    return start_appending(matches, table, checkpoint, interval, remembers_messages=True)
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tillhouse.streaming.layers import (
 def close_out(silver: DataFrame, lake: Lake, clock: str = PROCESSING_CLOCK) -> None:
     """Write the windows that the stopped gold stream over `silver` has left open.
 
-    Like any closed window they are final: rows that arrive for them afterwards count as late.
+    Like any closed window they are final: on the sender's clock, later rows for them are dropped.
     """
     checkpoint = lake.checkpoint("gold")
     if not any(map(str.isdigit, storage.names_in(lake.spark, f"{checkpoint}/commits"))):

@@ -1,30 +1,34 @@
 """Dropping producer retries from the live stream."""
 
-from collections.abc import Sequence
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.messages import decode_orders
-from tillhouse.schemas import MESSAGE, MESSAGE_ID
-from tillhouse.sources.inputs import order_topic
+from tillhouse.schemas import MESSAGE
+from tillhouse.sources.inputs import messages_to_decode
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import start_appending
 
-_SALTS = 1024
-
 
-def drop_repeats(messages: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Keep one message per `identity` in a watermarked stream, however many repeats it has.
+def drop_repeats(messages: DataFrame, identity: list[str], clock: str, horizon: str) -> DataFrame:
+    """Keep one message per `identity` of a stream, remembering each for `horizon` on its `clock`.
 
     Streaming deduplication has no step before its shuffle, so a producer stuck in a retry loop
-    would flood one task. A first, salted pass thins any flood to at most one message per salt.
+    would flood one task. Each task therefore first thins its own rows, an Arrow batch at a time.
     """
-    salted = messages.withColumn("_salt", F.pmod(F.hash(*MESSAGE_ID), F.lit(_SALTS)))
-    thinned = salted.dropDuplicatesWithinWatermark([*identity, "_salt"]).drop("_salt")
-    return thinned.dropDuplicatesWithinWatermark(list(identity))
+
+    def thin(batches):
+        for batch in batches:
+            numbered = pa.table(batch.select(identity)).append_column("at", [np.arange(len(batch))])
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("at", "min")])
+            yield batch.take(firsts["at_min"].combine_chunks())
+
+    thinned = messages.mapInArrow(thin, messages.schema)
+    return thinned.withWatermark(clock, horizon).dropDuplicatesWithinWatermark(identity)
 
 
 def first_sends(messages: DataFrame, horizon: str) -> DataFrame:
@@ -36,7 +40,7 @@ def first_sends(messages: DataFrame, horizon: str) -> DataFrame:
     keyed = messages.withColumns(
         {"digest": F.unhex(F.sha2("payload", 256)), "arrived": F.current_timestamp()}
     )
-    kept = drop_repeats(keyed.withWatermark("arrived", horizon), ["kafka_timestamp", "digest"])
+    kept = drop_repeats(keyed, ["kafka_timestamp", "digest"], "arrived", horizon)
     return kept.select(*messages.columns)
 
 
@@ -50,13 +54,14 @@ def start_resend_dedup(
 ) -> StreamingQuery:
     """Append one message per send to the deduplicated folder."""
     table, checkpoint = deduplicated_messages(lake), lake.checkpoint("resend_dedup")
-    return start_appending(first_sends(messages, horizon), table, checkpoint, interval)
+    sends = first_sends(messages, horizon)
+    return start_appending(sends, table, checkpoint, interval, remembers_messages=True)
 
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the topic's retries and return the time and main order fields of each send."""
     lake = Lake.for_run(spark, "stream_resend_dedup")
-    start_resend_dedup(order_topic(spark, data_dir).stream(spark), lake).awaitTermination()
+    start_resend_dedup(messages_to_decode(spark, data_dir), lake).awaitTermination()
     columns = ["order_id", "order_status", "quantity", "total_amount"]
     sends = decode_orders(deduplicated_messages(lake).read(), columns)
     return sends.select("kafka_timestamp", *columns)

@@ -1,7 +1,5 @@
 """One stream per layer. They can run alone, straight from the topic, or chained by `medallion`."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +18,7 @@ from tillhouse.schemas import TIMESTAMP, schema_of
 from tillhouse.sources.inputs import messages_to_decode
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.runtime import dropped_as_late, start_appending
-
-log = logging.getLogger(__name__)
+from tillhouse.streaming.runtime import Progress, run_together, start_appending
 
 PROCESSING_CLOCK = "processing_timestamp"
 SENDER_CLOCK = "kafka_timestamp"
@@ -57,6 +53,10 @@ def start_gold(
     Open windows live in the checkpoint, and rows for a closed window are dropped. A close request
     enters as a heartbeat: a row without an order, stamped just late enough to close its window.
     """
+    if clock == PROCESSING_CLOCK and (closed := close_requests(lake).read()).inputFiles():
+        # A close-out may have closed the running minute. Its further rows go into the next one.
+        open_from = F.lit(closed.agg(F.unix_micros(F.max("window_end"))).first()[0])
+        silver = silver.withColumn(clock, F.greatest(clock, F.timestamp_micros(open_from)))
     requests = close_requests(lake).stream()
     heartbeats = requests.select(
         (F.col("window_end") + minutes(ALLOWANCE_MINUTES)).alias(clock),
@@ -68,14 +68,9 @@ def start_gold(
     return start_appending(with_orders, lake.gold, lake.checkpoint("gold"), interval)
 
 
-def catch_up_gold(silver: DataFrame, lake: Lake, clock: str = PROCESSING_CLOCK) -> int:
-    """Bring gold up to date. Logs and returns the number of groups that came too late."""
-    stream = start_gold(silver, lake, clock=clock)
-    stream.awaitTermination()
-    late_groups = dropped_as_late(stream)
-    if late_groups:
-        log.warning("gold dropped late rows for %d groups of closed windows", late_groups)
-    return late_groups
+def catch_up_gold(silver: DataFrame, lake: Lake, clock: str = PROCESSING_CLOCK) -> Progress:
+    """Bring gold up to date. Logs and returns how much was read and how much came too late."""
+    return run_together([("gold", start_gold(silver, lake, clock=clock))])["gold"]
 
 
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.skew import spread_if_small
 from tillhouse.plans.layers import as_gold_view
+from tillhouse.schemas import MESSAGE_ID
 from tillhouse.session import run_folder
 from tillhouse.sources.inputs import order_topic
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.topics import DEFAULT_TOPIC, open_topic
+from tillhouse.sources.topics import DEFAULT_TOPIC, KAFKA_SCHEME, open_topic
 from tillhouse.streaming import layers
 from tillhouse.streaming.closeout import close_out
 from tillhouse.streaming.runtime import run_together
@@ -52,7 +54,7 @@ class MedallionJob:
     def run(self) -> None:
         """Follow the topic until interrupted. If a layer fails, stop the others and raise."""
         intervals = self.bronze_interval, self.silver_interval, self.gold_interval
-        starters = zip(self._starters().items(), intervals)
+        starters = zip(self._starters(self._messages()).items(), intervals)
         try:
             run_together((layer, begin(interval)) for (layer, begin), interval in starters)
         except KeyboardInterrupt:
@@ -60,16 +62,21 @@ class MedallionJob:
 
     def catch_up(self) -> None:
         """Carry what the topic holds now through all three layers, then stop."""
-        for layer, begin in self._starters().items():
+        messages = self._messages()
+        if not self.source.startswith(KAFKA_SCHEME):
+            messages = spread_if_small(messages, self.source, MESSAGE_ID)
+        for layer, begin in self._starters(messages).items():
             run_together([(layer, begin(None))])
 
     def close_out(self) -> None:
         """Write the gold windows that are still open. The job must not be running."""
         close_out(self.lake.silver.stream(), self.lake, self.gold_clock)
 
-    def _starters(self) -> dict[str, Callable[[str | None], StreamingQuery]]:
+    def _messages(self) -> DataFrame:
+        return open_topic(self.source, self.topic).stream(self.spark, self.max_per_batch)
+
+    def _starters(self, messages: DataFrame) -> dict[str, Callable[[str | None], StreamingQuery]]:
         lake = self.lake
-        messages = open_topic(self.source, self.topic).stream(self.spark, self.max_per_batch)
         return {
             "bronze": partial(layers.start_bronze, messages, lake),
             "silver": partial(layers.start_silver, lake.bronze.stream(), lake),

@@ -1,14 +1,20 @@
 """Setting aside the messages that bronze cannot fully decode, so that they can be repaired."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.json_text import all_tokens, is_number_of, marked, unmarked, utf8_text
-from tillhouse.functions.values import first_that_holds
-from tillhouse.operators.barrier import select_once
-from tillhouse.plans.messages import payload_bytes
-from tillhouse.schemas import MESSAGE, MESSAGE_ID, NUMERIC_FIELDS, TEXT, WIRE_NAMES, widened
+from tillhouse.functions.json_text import all_tokens, marked, unmarked, utf8_text
+from tillhouse.functions.sql_text import columns_of, first_label, let, struct_of, text_array
+from tillhouse.plans.messages import decode_orders, payload_bytes
+from tillhouse.schemas import (
+    MESSAGE,
+    MESSAGE_ID,
+    NUMERIC_FIELDS,
+    ORDER_COLUMNS,
+    TEXT,
+    WIRE_NAMES,
+    widened,
+)
 from tillhouse.sources.inputs import messages_to_decode
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
@@ -24,29 +30,37 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages with a fault, with its `reason` and the first field that has it.
 
     The reason is the first of "empty", "malformed", "missing_field" and "wrong_type" that applies.
-    An explicit null is no fault, and neither is an unknown name.
+    An explicit null is no fault, and neither is an unknown name. Every fault leaves a null among
+    the decoded fields, so only such messages are examined member by member.
     """
-    # Reversed, so that a search finds the last of a repeated name.
-    members = messages.withColumn("members", all_tokens(utf8_text("payload"))).withColumns(
-        {"names": F.reverse(F.map_keys("members")), "tokens": F.reverse(F.map_values("members"))}
-    )
-    declared = F.lit([marked(name) for name in WIRE_NAMES])
-    missing = unmarked(F.get(F.array_except(declared, "names"), 0))
-    misfits = {}
-    for field in NUMERIC_FIELDS:
-        token = F.get("tokens", F.array_position("names", marked(field.wire)).cast("int") - 1)
-        misfits[field.wire] = token.isNotNull() & ~is_number_of(token, field.kind)
-    examined = members.withColumns({"missing": missing, "misfit": first_that_holds(misfits)})
-    reason = first_that_holds(
+
+    def was_sent(name: str) -> str:
+        from_end = f"nullif(array_position(reverse(map_keys(tokens)), '{marked(name)}'), 0)"
+        return f"element_at(map_values(tokens), -int({from_end})) IS NOT NULL"
+
+    absent = f"array_except({text_array(map(marked, WIRE_NAMES))}, map_keys(tokens))"
+    lost = {f.wire: f"{f.column} IS NULL AND {was_sent(f.wire)}" for f in NUMERIC_FIELDS}
+    findings = {
+        "is_object": "tokens IS NOT NULL",
+        "missing": unmarked(f"get({absent}, 0)"),
+        "misfit": first_label(lost),
+    }
+    examined = let("tokens", all_tokens(utf8_text("payload")), struct_of(findings))
+    reason = first_label(
         {
-            "empty": payload_bytes() == 0,
-            "malformed": F.col("names").isNull(),
-            "missing_field": F.col("missing").isNotNull(),
-            "wrong_type": F.col("misfit").isNotNull(),
+            "empty": "payload IS NULL OR octet_length(payload) = 0",
+            "malformed": "NOT is_object",
+            "missing_field": "missing IS NOT NULL",
+            "wrong_type": "misfit IS NOT NULL",
         }
     )
-    verdict = [reason.alias("reason"), F.coalesce("missing", "misfit").alias("bad_field")]
-    return select_once(examined, messages.columns, verdict).where(F.col("reason").isNotNull())
+    return (
+        decode_orders(messages)
+        .where(" OR ".join(f"{name} IS NULL" for name in ORDER_COLUMNS))
+        .selectExpr(*MESSAGE.names, columns_of(examined))
+        .selectExpr(*MESSAGE.names, f"{reason} AS reason", "coalesce(missing, misfit) AS bad_field")
+        .where("reason IS NOT NULL")
+    )
 
 
 def start_quarantine(

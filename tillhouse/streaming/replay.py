@@ -1,32 +1,50 @@
 """Copying a topic at a limited pace, to feed a consumer that cannot take it all at once."""
 
+import json
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.messages import payload_bytes
-from tillhouse.schemas import LONG, MESSAGE, TIMESTAMP, schema_of, widened
+from tillhouse.schemas import LONG, MESSAGE, schema_of
+from tillhouse.sources import storage
 from tillhouse.sources.inputs import order_topic
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import FolderTopic, Topic
-from tillhouse.streaming.runtime import start_appending
+from tillhouse.streaming.runtime import run_together, start
 
 DEFAULT_BATCHES = 4
-_LEAST_SEGMENT_SIZE = 1000
+_LEAST_SEGMENT_SIZE = 5000
 
 
 def replayed_messages(lake: Lake) -> Table:
-    """The copied messages. `batch_time` is the same for all messages of one batch."""
-    return lake.table("replay", widened(MESSAGE, batch_time=TIMESTAMP))
+    """The copied messages, in a folder per batch. Any stream job can take it as its source."""
+    return lake.table("replay", MESSAGE)
 
 
 def replay_progress(lake: Lake) -> Table:
-    """One row per batch of the replay, with its number of messages and the running total."""
-    columns = schema_of(batch_no=LONG, batch_time=TIMESTAMP, message_count=LONG, running_total=LONG)
-    return lake.table("replay_progress", columns)
+    """One record per batch of the replay, with its number of messages and the running total."""
+    columns = schema_of(batch_no=LONG, message_count=LONG, running_total=LONG)
+    return lake.table("replay_progress", columns, format="json")
+
+
+def copy_batch(batch: DataFrame, batch_no: int, lake: Lake) -> None:
+    """Copy one batch and record it. After a stop, only the steps that are missing are repeated."""
+    spark, progress = lake.spark, replay_progress(lake).path
+    folder = f"{replayed_messages(lake).path}/batch_no={batch_no}"
+    if not storage.exists(spark, folder):
+        with storage.drafting(spark, folder) as draft:
+            batch.write.parquet(draft)
+    if not storage.exists(spark, f"{progress}/{batch_no}.json"):
+        count = total = FolderTopic(folder).read(spark).count()
+        if batch_no:
+            before = storage.read_text(spark, f"{progress}/{batch_no - 1}.json")
+            total += json.loads(before)["running_total"]
+        record = {"batch_no": batch_no, "message_count": count, "running_total": total}
+        storage.create_text(spark, f"{progress}/{batch_no}.json", json.dumps(record))
 
 
 def start_replay(
@@ -40,31 +58,16 @@ def start_replay(
         per_core = max_per_batch // lake.spark.sparkContext.defaultParallelism
         segments = max(1, max_per_batch // max(per_core, _LEAST_SEGMENT_SIZE))
         topic = topic.segmented(lake.spark, lake.folder("segments"), max_per_batch // segments)
-    messages = topic.stream(lake.spark, max_per_batch)
-    stamped = messages.withColumn("batch_time", F.current_timestamp())
-    return start_appending(stamped, replayed_messages(lake), lake.checkpoint("replay"), interval)
-
-
-def record_progress(lake: Lake) -> None:
-    """Bring the progress table up to date from the copied rows, which no stop can make wrong."""
-    batches = replayed_messages(lake).read().groupBy("batch_time").count()
-    so_far = Window.orderBy("batch_time")
-    replay_progress(lake).replace(
-        batches.withColumnRenamed("count", "message_count").withColumns(
-            {
-                "batch_no": F.count("*").over(so_far),
-                "running_total": F.sum("message_count").over(so_far),
-            }
-        )
-    )
+    batches = topic.stream(lake.spark, max_per_batch).writeStream
+    writer = batches.foreachBatch(lambda batch, batch_no: copy_batch(batch, batch_no, lake))
+    return start(writer, lake.checkpoint("replay"), interval)
 
 
 def replay(topic: Topic, lake: Lake, max_per_batch: int | None = None) -> None:
-    """Copy what has not been copied yet and record the progress; by default a quarter at a time."""
+    """Copy what has not been copied yet; by default a quarter of the topic at a time."""
     if max_per_batch is None:
         max_per_batch = max(1, math.ceil(topic.read(lake.spark).count() / DEFAULT_BATCHES))
-    start_replay(topic, lake, max_per_batch).awaitTermination()
-    record_progress(lake)
+    run_together([("replay", start_replay(topic, lake, max_per_batch))])
 
 
 def topic_paced_replay(

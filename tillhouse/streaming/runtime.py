@@ -7,16 +7,30 @@ resume from the same checkpoint.
 
 import logging
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.session import settings
 from tillhouse.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
+_REPORT_SECONDS = 10
+
+# Where a watermark frees state but releases no rows, that can wait for the next batch with data.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# State with a row per message outgrows the heap. RocksDB spills it and saves only its changes.
+_MESSAGE_STATE = _NO_EMPTY_BATCHES | {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamFailed(RuntimeError):
@@ -27,6 +41,32 @@ class StreamFailed(RuntimeError):
         self.name = name
 
 
+@dataclass
+class Progress:
+    """What a stream has done since it was started.
+
+    An aggregation combines rows before they reach its state, so there each of the `late` rows
+    stands for one group of late input.
+    """
+
+    name: str
+    last_batch: int = -1
+    rows: int = 0
+    late: int = 0
+
+    def report(self, stream: StreamingQuery) -> None:
+        """Add up and log the batches that have ended since the last call."""
+        for batch in stream.recentProgress:
+            if batch.batchId > self.last_batch and batch.numInputRows:
+                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                self.last_batch = batch.batchId
+                self.rows += batch.numInputRows
+                self.late += late
+                log.info("%s: %d rows read, %d so far", self.name, batch.numInputRows, self.rows)
+                if late:
+                    log.warning("%s: %d rows or groups dropped as late", self.name, late)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a stream on its checkpoint."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -34,52 +74,65 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 
 
 def start_appending(
-    rows: DataFrame, table: Table, checkpoint: str, interval: str | None
+    rows: DataFrame,
+    table: Table,
+    checkpoint: str,
+    interval: str | None,
+    *,
+    remembers_messages: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a table, each row once however often the job is restarted."""
-    return start(table.sink(rows).outputMode("append"), checkpoint, interval)
+    with settings(rows.sparkSession, _MESSAGE_STATE if remembers_messages else {}):
+        return start(table.sink(rows).outputMode("append"), checkpoint, interval)
 
 
 def start_upserting(
-    changes: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None
+    changes: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    interval: str | None,
+    *,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch of a stream. The table recognises a batch replayed after a stop."""
+    """Upsert each batch of a stream, or the rows that `choose` takes from it.
+
+    The table recognises a batch that is replayed after a stop.
+    """
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        if not table.upsert(batch, "topic", batch_no):
+        if not table.upsert(choose(batch) if choose else batch, "topic", batch_no):
             # A stateful stream saves its state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, checkpoint, interval)
+    with settings(changes.sparkSession, _NO_EMPTY_BATCHES):
+        return start(writer, checkpoint, interval)
 
 
-def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> None:
-    """Wait for named streams to end, and leave none running on a failure or an interrupt.
+def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> dict[str, Progress]:
+    """Wait for named streams to end, logging their progress, and return what each has done.
 
-    As soon as one fails, the others are stopped and `StreamFailed` is raised. Given a generator
-    that starts them, that also holds for a failure to start. A batch that is cut short is repeated
-    at the next start.
+    None is left running on an interrupt. As soon as one fails, the others are stopped and
+    `StreamFailed` is raised. Given a generator that starts them, they are also stopped when a later
+    one fails to start. A batch that is cut short is repeated at the next start.
     """
     running = {}
     try:
         running.update(streams)
-        log.info("streaming: %s", ", ".join(running))
+        progress = {name: Progress(name) for name in running}
+        reported = dict.fromkeys(running, time.monotonic())
         while running:
             time.sleep(_POLL_SECONDS)
-            for name in [name for name, stream in running.items() if not stream.isActive]:
-                if failure := running[name].exception():
-                    raise StreamFailed(name) from failure
-                running.pop(name).awaitTermination()
+            for name, stream in list(running.items()):
+                has_ended = not stream.isActive
+                if has_ended or time.monotonic() > reported[name] + _REPORT_SECONDS:
+                    progress[name].report(stream)
+                    reported[name] = time.monotonic()
+                if has_ended:
+                    if failure := stream.exception():
+                        raise StreamFailed(name) from failure
+                    running.pop(name).awaitTermination()
+        return progress
     finally:
         for stream in running.values():
             stream.stop()
-
-
-def dropped_as_late(stream: StreamingQuery) -> int:
-    """How many rows reached the stream's state too late in its recent batches.
-
-    An aggregation combines rows first, so there each counted row is one group of late input.
-    """
-    operators = (state for batch in stream.recentProgress for state in batch.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)

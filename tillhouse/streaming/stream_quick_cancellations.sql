@@ -5,4 +5,4 @@ SELECT DISTINCT order_id, pending.kafka_timestamp AS pending_at,
 FROM reports AS pending
 JOIN reports AS cancelled USING (order_id)
 WHERE lower(pending.order_status) = 'pending' AND lower(cancelled.order_status) = 'cancelled'
-    AND wait_micros BETWEEN 0 AND 1800000000
+    AND order_id <> '' AND wait_micros BETWEEN 0 AND 1800000000

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import strict_date
-from tillhouse.functions.values import is_filled
+from tillhouse.functions.values import by_id, is_filled
 from tillhouse.plans.layers import passes_silver
 from tillhouse.plans.messages import decode_orders
 from tillhouse.plans.sales import sales, sales_in
@@ -30,7 +30,7 @@ def order_state(lake: Lake) -> KeyedTable:
     """The latest version of each order. On a full tie the version from history stays."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.xxhash64("order_id"), "order_id").agg(
+        return rows.groupBy(*by_id("order_id")).agg(
             F.max("version").alias("version"), F.bool_or("in_history").alias("in_history")
         )
 
@@ -83,7 +83,7 @@ def customer_state(lake: Lake) -> KeyedTable:
     """Running totals and the last sale of each customer."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.xxhash64("customer_id"), "customer_id").agg(
+        return rows.groupBy(*by_id("customer_id")).agg(
             F.sum("sale_count").alias("sale_count"),
             F.sum("total_revenue").alias("total_revenue"),
             F.min("first_seen").alias("first_seen"),
