@@ -5,24 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
-from tillhouse.session import build_session
+from tests.odd_data import odd_tables
+from tests.rows import Feed, write_raw_tables
+from tests.support import AS_IF_LARGE, start_session
+from tillhouse.session import settings
 from tillhouse.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "tillhouse-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")
@@ -35,18 +27,32 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_raw_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_raw_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def feed(spark, tmp_path) -> Feed:
+    return Feed(spark, tmp_path / "topic")
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: no broadcasts, hot keys and many slices."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.tillhouse.hotKeyRows": "5",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

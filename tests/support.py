@@ -1,29 +1,61 @@
-"""Comparing a job's rows with those of its SQL statement."""
+"""The test session, and ways to compare a job's rows with what they should be."""
 
 import math
-from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-RAW_TABLES = ("bronze_orders", "order_messages", "export_records", "order_deliveries")
+from tests.rows import RAW_TABLES
+from tillhouse.session import build_session
+
 CLOCKS = {"ingestion_timestamp", "processing_timestamp"}
 
+# Makes small data take the paths of large data: no broadcasts, hot keys and many slices.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.tillhouse.hotKeyRows": "5",
+}
+
+
+def start_session():
+    """A small local session. Its jobs are too short to repay the JVM's optimising compiler."""
+    quick_compiler_only = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = build_session(
+        "tillhouse-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": quick_compiler_only,
+            "spark.sql.shuffle.partitions": "4",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+def tuples(rows, *columns: str) -> list[tuple]:
+    """The rows of a DataFrame, or of some of its columns, sorted with nulls first."""
+    found = (rows.select(*columns) if columns else rows).toArrow()
+    return in_order(zip(*(column.to_pylist() for column in found.columns)))
+
+
+def in_order(rows) -> list[tuple]:
+    """Tuples sorted with nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def data_files(folder: str) -> dict[Path, int]:
+    """The data files below a folder, each with the time it was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def plan_of(rows) -> str:
+    """The physical plan of a DataFrame, with all details of its scans."""
+    describe = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return describe(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql: str, data_dir) -> pa.Table:

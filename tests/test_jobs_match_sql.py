@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 from tillhouse.jobs import all_jobs, has_sql, sql_of
+from tillhouse.session import settings
 
 STATED_JOBS = sorted(filter(has_sql, all_jobs()))
 
@@ -31,3 +32,14 @@ def check(spark, name, data_dir):
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_sample_data(spark, sample_dir, name):
     assert check(spark, name, sample_dir).num_rows > 0
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_on_odd_rows_in_another_time_zone(spark, odd_dir, as_if_large, name):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        assert check(spark, name, odd_dir).num_rows > 0
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
