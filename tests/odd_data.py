@@ -9,7 +9,7 @@ import io
 import random
 from datetime import date, timedelta
 
-from tests.rows import INFINITY, NAN, at, envelope, payload
+from tests.rows import INFINITY, NAN, at, envelope, export_file, payload
 from tillhouse.analytics.customers import PLACEHOLDER_EMAIL
 from tillhouse.schemas import ORDER_FIELDS, WIRE_NAMES
 
@@ -136,7 +136,7 @@ def _exports(dice, history) -> list[dict]:
             whole = _csv_line(values)
             flawed = ["", whole + ',"open', _csv_line(values[:16]), lines[0]]
             lines.append(dice.choice([*flawed, _csv_line(values, csv.QUOTE_ALL), *[whole] * 20]))
-        rows += [dict(file_id=file_id, record_no=n, record_text=t) for n, t in enumerate(lines)]
+        rows += export_file(file_id, *lines)
     return rows
 
 

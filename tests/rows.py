@@ -77,6 +77,16 @@ def bronze_row(minute: float = 0, **changes) -> dict:
     return envelope(minute) | ORDER | {"ingestion_timestamp": at(minute)} | changes
 
 
+def csv_line(**changes) -> str:
+    """The standard order as a CSV record in wire order."""
+    return ",".join(map(str, (ORDER | changes).values()))
+
+
+def export_file(file_id: int, *lines: str) -> list[dict]:
+    """The numbered records of one export."""
+    return [dict(file_id=file_id, record_no=n, record_text=text) for n, text in enumerate(lines)]
+
+
 def arrow(rows, schema) -> pa.Table:
     """Dictionaries as a table with a Spark schema."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

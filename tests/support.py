@@ -52,6 +52,11 @@ def data_files(folder: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
 
 
+def open_state(lake, stream: str, **options):
+    """What a stopped stream keeps in its checkpoint."""
+    return lake.spark.read.format("statestore").options(**options).load(lake.checkpoint(stream))
+
+
 def plan_of(rows) -> str:
     """The physical plan of a DataFrame, with all details of its scans."""
     describe = rows.sparkSession._jvm.PythonSQLUtils.explainString

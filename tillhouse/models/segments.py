@@ -41,7 +41,8 @@ def segment_customers(customers: DataFrame, segments: int = SEGMENTS, seed: int
     # Seeding draws by row position, so a fixed layout makes the result repeatable.
     tasks = cell_count // _CELLS_PER_TASK + 1
     laid_out = cells.repartition(tasks, "cell").sortWithinPartitions("cell")
-    learner = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005)
+    centres = min(segments, cell_count)
+    learner = KMeans(k=centres, seed=seed, weightCol="count", maxIter=100, tol=0.005)
     model = learner.fit(laid_out.select(array_to_vector("cell").alias("features"), "count"))
     distances = [
         sum((axis - at) * (axis - at) for axis, at in zip(position, centre))

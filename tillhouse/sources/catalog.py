@@ -75,12 +75,17 @@ class Catalog:
                 raise ValueError(f"{name} exists and owns its data; choose another database")
             # Dropping an external table forgets its declaration and keeps its files.
             self._sql(f"DROP TABLE {name}")
-        storage.make_folder(spark, home)
+        # Created over a stream's folder, a table would lose its declared columns and partitions.
+        blank = self.lake.folder("database/blank")
+        for folder in (blank, home):
+            storage.make_folder(spark, folder)
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self._sql(
             f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {table.format} {layout} "
-            f"LOCATION {literal(home)} COMMENT {literal(description)}"
+            f"LOCATION {literal(blank)}"
         )
+        self._sql(f"ALTER TABLE {name} SET LOCATION {literal(home)}")
+        self._sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = {literal(description)})")
 
     def _qualified(self, name: str) -> str:
         return f"{identifier(self.database)}.{identifier(name)}"

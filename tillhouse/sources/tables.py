@@ -168,7 +168,7 @@ class Table(_Committed):
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few tasks; rebalancing splits a hot one over several."""
-        rows = rows.selectExpr(*self.schema.names)
+        rows = rows.to(self.schema)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _configured(self, writer):

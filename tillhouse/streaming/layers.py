@@ -53,6 +53,8 @@ def start_gold(
     Open windows live in the checkpoint, and rows for a closed window are dropped. A close request
     enters as a heartbeat: a row without an order, stamped just late enough to close its window.
     """
+    if clock not in (PROCESSING_CLOCK, SENDER_CLOCK):
+        raise ValueError(f"gold's clock is {PROCESSING_CLOCK} or {SENDER_CLOCK}, not {clock}")
     if clock == PROCESSING_CLOCK and (closed := close_requests(lake).read()).inputFiles():
         # A close-out may have closed the running minute. Its further rows go into the next one.
         open_from = F.lit(closed.agg(F.unix_micros(F.max("window_end"))).first()[0])

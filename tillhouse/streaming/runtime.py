@@ -6,9 +6,9 @@ resume from the same checkpoint.
 """
 
 import logging
-import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -120,14 +120,14 @@ def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> dict[str, Pro
     try:
         running.update(streams)
         progress = {name: Progress(name) for name in running}
-        reported = dict.fromkeys(running, time.monotonic())
+        reported = dict.fromkeys(running, monotonic())
         while running:
-            time.sleep(_POLL_SECONDS)
+            sleep(_POLL_SECONDS)
             for name, stream in list(running.items()):
                 has_ended = not stream.isActive
-                if has_ended or time.monotonic() > reported[name] + _REPORT_SECONDS:
+                if has_ended or monotonic() > reported[name] + _REPORT_SECONDS:
                     progress[name].report(stream)
-                    reported[name] = time.monotonic()
+                    reported[name] = monotonic()
                 if has_ended:
                     if failure := stream.exception():
                         raise StreamFailed(name) from failure
