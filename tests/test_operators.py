@@ -111,7 +111,8 @@ def test_exact_quantiles_equal_those_of_sorted_lists(spark, dice, as_if_large):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_stray_links(spark, dice, as_if_large):
+@pytest.mark.parametrize("batch_size", ["1", "40", "10000"])
+def test_components_of_a_long_chain_a_star_and_stray_links(spark, dice, as_if_large, batch_size):
     links = [(f"chain-{n}", f"chain-{n + 1}") for n in range(200)]
     links += [(f"ray-{n}", "hub") for n in range(300)] * 2
     links += [(f"left-{dice.randrange(90)}", f"right-{dice.randrange(60)}") for _ in range(60)]
@@ -121,11 +122,15 @@ def test_components_of_a_long_chain_a_star_and_stray_links(spark, dice, as_if_la
         expected = [group for group in expected if not group & link] + [link.union(*touched)]
 
     nodes, others = zip(*links, ("hub", "hub"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        labelled = connected_components(table_of(spark, node=nodes, other=others))
     found = defaultdict(list)
-    for node, label in tuples(connected_components(table_of(spark, node=nodes, other=others))):
+    for node, label in tuples(labelled):
         found[label].append(node)
     assert sorted(found.values()) == sorted(map(sorted, expected))
     assert all(label in members for label, members in found.items())
+    # An estimate that multiplies from pass to pass would stall planning on a large graph.
+    assert labelled._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**200
 
 
 @pytest.mark.parametrize("tile", [3, 1024])

@@ -3,26 +3,30 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
 pass every node merges into whichever of itself and its neighbours has the lowest hash. That removes
 a constant share of the nodes even from a long chain, so the number of passes is logarithmic and
-each pass works on a smaller graph than the one before.
+each pass works on a smaller graph than the one before. Nodes that the links of one Arrow batch
+connect count as neighbours too, which spares the long tail of passes over a tiny graph.
 """
 
 import itertools
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import by_id
 from tillhouse.operators.lookup import Lookup
-from tillhouse.session import materialize
+from tillhouse.session import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of undirected links (`node`, `other`); returns `node` and `label`.
+    """Label the text nodes of undirected links (`node`, `other`); returns `node` and `label`.
 
     The label is some node of the component, the same for all of its members.
     """
     merges = []
     for seed in itertools.count():
-        links = materialize(_simplified(links))
+        links = written(_simplified(links))
         if links.isEmpty():
             break
         merge = Lookup(_lowest_neighbours(links, seed), "node")
@@ -47,13 +51,27 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def draw(name: str):
+    def draw(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
-    lower = F.when(draw("node") <= draw("other"), F.col("node")).otherwise(F.col("other"))
-    offers = links.select(lower.alias("label"), F.explode(F.array("node", "other")).alias("end"))
-    return offers.groupBy(F.col("end").alias("node")).agg(
-        F.min_by("label", draw("label")).alias("label")
+    def label_within_batches(batches):
+        for batch in batches:
+            ends = batch.column(0).flatten().dictionary_encode()
+            pairs, root = ends.indices.to_numpy().reshape(-1, 2), np.arange(len(ends.dictionary))
+            while np.diff(roots := root[pairs]).any():
+                np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "label"])
+
+    ends = F.array("node", "other")
+    lower_first = F.when(draw("node") <= draw("other"), ends).otherwise(F.reverse(ends))
+    return (
+        links.select(lower_first.alias("ends"))
+        .mapInArrow(label_within_batches, "node string, label string")
+        .groupBy(*by_id("node"))
+        .agg(F.min_by("label", draw("label")).alias("label"))
+        .select("node", "label")
     )
 
 

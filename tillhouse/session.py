@@ -87,6 +87,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Write rows as a table in the shared folder and read them back; `materialize` for loops.
+
+    A checkpoint keeps its plan's estimated size. Every join multiplies that estimate, so after a
+    dozen passes it has millions of digits and planning stalls. Files have their true size.
+    """
+    folder = run_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
