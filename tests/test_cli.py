@@ -61,6 +61,14 @@ def test_a_job_stores_its_whole_result(spark, tillhouse, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 20
 
 
+def test_a_job_takes_settings(tillhouse, odd_dir, lake):
+    tillhouse(f"run silver_month_detail {odd_dir} lake_root={lake.root} year=2021 month=12")
+    assert tuples(lake.silver.read().select("year", "month").distinct()) == [(2021, 12)]
+    assert "|2020-02-29|" in tillhouse(f"run rolling_daily_revenue {odd_dir} first_day=2020-02-28")
+    with pytest.raises(SystemExit, match="first_day"):
+        tillhouse(f"run rolling_daily_revenue {odd_dir} year=2020")
+
+
 def test_the_environment_gives_defaults():
     environment = {"KAFKA_BROKER": "broker:9092", "KAFKA_TOPIC": "sales", "LAKE_ROOT": "/lake"}
     args = build_parser(environment).parse_args(["stream"])

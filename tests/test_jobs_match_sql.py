@@ -1,12 +1,19 @@
 """Every job whose result is stated in SQL returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
-from tillhouse.jobs import all_jobs, has_sql, sql_of
-from tillhouse.session import settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
+from tillhouse.jobs import all_jobs, has_sql, job_settings, sql_of
 
 STATED_JOBS = sorted(filter(has_sql, all_jobs()))
+# These send their records again each time, as any producer would.
+PUBLISHING_JOBS = {"csv_to_topic_publish", "csv_to_gold_run"}
+REPEATABLE_JOBS = [
+    name for name in STATED_JOBS if "lake_root" in job_settings(name) if name not in PUBLISHING_JOBS
+]
 
 GOLD_SKETCH = {"unique_customers": 0.15}
 ESTIMATES = {
@@ -22,24 +29,42 @@ ESTIMATES = {
     "rolling_active_customers": dict.fromkeys(("active_1d", "active_7d", "active_30d"), 0.08),
 }
 
+CASES = [(case, name) for case in ("sample", "odd", "empty") for name in STATED_JOBS]
+CASES += [("rerun", name) for name in REPEATABLE_JOBS]
+
 
-def check(spark, name, data_dir):
-    found = all_jobs()[name](spark, data_dir).toArrow()
-    assert_same_rows(found, run_sql(sql_of(name), data_dir), ESTIMATES.get(name))
-    return found
+@pytest.fixture(scope="module")
+def data_dirs(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir, "rerun": odd_dir}
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert check(spark, name, sample_dir).num_rows > 0
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs, tmp_path_factory):
+    """The future result of each selected case. Small jobs mostly plan, so several run at once."""
+    lakes = tmp_path_factory.mktemp("lakes")
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["case"], item.callspec.params["name"]) for item in selected]
+    turns = {name: Lock() for name in STATED_JOBS}
 
+    def run(case, name):
+        session, job, options = spark.newSession(), all_jobs()[name], {}
+        if case == "odd":
+            for setting in (AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}).items():
+                session.conf.set(*setting)
+        # Two runs of one job would share its database in the catalog.
+        with turns[name]:
+            if case == "rerun":
+                options["lake_root"] = str(lakes / name)
+                job(session, data_dirs[case], **options)
+            return job(session, data_dirs[case], **options).toArrow()
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows_in_another_time_zone(spark, odd_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert check(spark, name, odd_dir).num_rows > 0
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize(("case", "name"), CASES)
+def test_job_matches_sql(results, data_dirs, case, name):
+    found = results[case, name].result()
+    assert_same_rows(found, run_sql(sql_of(name), data_dirs[case]), ESTIMATES.get(name))
+    assert found.num_rows > 0 or case == "empty"

@@ -56,9 +56,12 @@ def roll_up_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def unique_customers_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_customers_rollup(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the history's customer sketches, and answer every coarser grain from them alone."""
-    stored = customer_sketches(Lake.for_run(spark, "unique_customers_rollup"))
+    lake = Lake.for_job(spark, "unique_customers_rollup", lake_root)
+    stored = customer_sketches(lake)
     stored.replace(sketch_customers(bronze_history(spark, data_dir)))
     return roll_up_customers(stored.read())
 

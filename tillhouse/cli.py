@@ -7,12 +7,13 @@ import signal
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.ingest.publish import counts_per_file, publish
-from tillhouse.jobs import all_jobs
+from tillhouse.jobs import all_jobs, job_settings
 from tillhouse.maintenance.compaction import DEFAULT_FILE_BYTES, compact_silver
 from tillhouse.maintenance.partitions import backfill_year
 from tillhouse.maintenance.rebuild import catalog_totals, rebuild_layers
@@ -154,7 +155,19 @@ def compact_command(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made jobs on a folder of raw tables."""
-    return all_jobs()[args.job](spark, args.data_dir)
+    known = job_settings(args.job)
+    if unknown := dict(args.settings).keys() - known.keys():
+        raise SystemExit(f"{args.job} takes the settings {list(known)}, not {sorted(unknown)}")
+    return all_jobs()[args.job](spark, args.data_dir, **dict(args.settings))
+
+
+def _setting(text: str) -> tuple[str, object]:
+    """NAME=VALUE, where the value is a whole number, a date or else text."""
+    name, _, value = text.partition("=")
+    for parse in (int, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
 
 
 def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.ArgumentParser:
@@ -169,6 +182,7 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
         "streams": dict(nargs="+", choices=[*SIDE_STREAMS, *SIDE_STREAMS_WITH_HISTORY]),
         "job": dict(choices=sorted(all_jobs()), metavar="job", help="one of %(choices)s"),
         "data_dir": dict(help="the folder of the raw tables"),
+        "settings": dict(nargs="*", type=_setting, help="such as lake_root=/lake year=2021"),
         "--source": dict(
             default=broker and KAFKA_SCHEME + broker,
             required=not broker,
@@ -213,7 +227,7 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
     add("rebuild", rebuild_command, "--lake", "--history")
     add("backfill", backfill_command, "--lake", "--history", "--year")
     add("compact", compact_command, "--lake", "--file-bytes", "--into")
-    add("run", run_command, "job", "data_dir")
+    add("run", run_command, "job", "data_dir", "settings")
     return parser
 
 

@@ -22,9 +22,9 @@ def load_exports(records: DataFrame, lake: Lake) -> PublishReport:
     return report
 
 
-def csv_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exports into a new lake and return the gold view's totals over all windows."""
-    lake = Lake.for_run(spark, "csv_to_gold_run")
+def csv_to_gold_run(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Load the exports into the lake and return the gold view's totals over all windows."""
+    lake = Lake.for_job(spark, "csv_to_gold_run", lake_root)
     load_exports(export_records(spark, data_dir), lake)
     catalog = Catalog(lake, "datalake_csv_load")
     catalog.declare_gold()

@@ -33,10 +33,8 @@ def rejected_records(lake: Lake) -> Table:
     return lake.table("quarantine/csv_records", columns)
 
 
-def quarantine_rejects(judged: DataFrame, lake: Lake) -> None:
-    """Add the rejected ones among judged records to the quarantine folder."""
-    rejects = judged.where(F.col("outcome").isin(*REJECTIONS))
-    rejected_records(lake).append(rejects.withColumnRenamed("outcome", "reason"))
+def _rejects(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("outcome").isin(*REJECTIONS)).withColumnRenamed("outcome", "reason")
 
 
 def publish(
@@ -59,7 +57,7 @@ def publish(
             time.sleep(retry_seconds)
     log.info("sent %d records to %s", report.sent, topic.name)
     if report.rejected:
-        quarantine_rejects(judged, lake)
+        rejected_records(lake).append(_rejects(judged))
         log.warning("rejected %d records, see %s", report.rejected, rejected_records(lake).path)
     return report
 
@@ -93,18 +91,22 @@ def published_orders(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     )
 
 
-def csv_to_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the exports to a new folder topic and return what its messages hold."""
-    lake = Lake.for_run(spark, "csv_to_topic_publish")
+def csv_to_topic_publish(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Publish the exports to the lake's folder topic and return what its messages hold."""
+    lake = Lake.for_job(spark, "csv_to_topic_publish", lake_root)
     topic = FolderTopic(lake.folder("topic"))
     publish(export_records(spark, data_dir), topic, lake)
     return published_orders(spark, topic)
 
 
-def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the export records that cannot be published, and return them."""
-    lake = Lake.for_run(spark, "csv_rejected_records")
-    quarantine_rejects(judge_records(export_records(spark, data_dir)), lake)
+def csv_rejected_records(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Make the quarantine hold the export records that cannot be published, and return them."""
+    lake = Lake.for_job(spark, "csv_rejected_records", lake_root)
+    rejected_records(lake).replace(_rejects(judge_records(export_records(spark, data_dir))))
     return rejected_records(lake).read()
 
 

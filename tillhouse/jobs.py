@@ -1,9 +1,9 @@
 """The ready-made jobs by name, and the plain SQL that states what most of them return.
 
-A job is a public function whose first arguments are `spark` and `data_dir`. Where its result can be
-stated exactly, a file NAME.sql beside it does so in DuckDB's dialect, with no regard for speed.
-The tests hold the two against each other. In these files `${other}` stands for the query in
-other.sql.
+A job is a public function whose first arguments are `spark` and `data_dir`; any further ones are
+its settings. Where its result can be stated exactly, a file NAME.sql beside it does so in DuckDB's
+dialect, with no regard for speed. The tests hold the two against each other. In these files
+`${other}` stands for the query in other.sql.
 """
 
 import importlib
@@ -34,6 +34,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
+def job_settings(name: str) -> dict[str, object]:
+    """The settings that a job takes, with their defaults."""
+    _, _, *settings = inspect.signature(all_jobs()[name]).parameters.values()
+    return {setting.name: setting.default for setting in settings}
+
+
 @cache
 def _sql_files() -> dict[str, str]:
     folders = (resources.files(f"{__package__}.{name}") for name in ("plans", *JOB_PACKAGES))

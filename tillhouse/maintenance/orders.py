@@ -45,10 +45,11 @@ def without_resends(bronze: DataFrame) -> DataFrame:
     )
 
 
-def resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def resend_dedup(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the history without resends in a table of its own, and list the surviving rows."""
     survivors = without_resends(bronze_history(spark, data_dir))
-    table = Lake.for_run(spark, "resend_dedup").table("bronze_deduplicated", survivors.schema)
+    lake = Lake.for_job(spark, "resend_dedup", lake_root)
+    table = lake.table("bronze_deduplicated", survivors.schema)
     table.replace(survivors)
     shown = "kafka_timestamp", "order_id", "order_status", "quantity", "total_amount", "copy_count"
     return table.read().select(*MESSAGE_ID, *shown)
@@ -119,8 +120,11 @@ def with_delivery(bronze: DataFrame, deliveries: DataFrame) -> DataFrame:
     return wide.selectExpr(*WIDE_BRONZE.names)
 
 
-def wide_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_bronze_table(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the history with carrier, delivery, feedback and contact fields, and return it."""
-    table = Lake.for_run(spark, "wide_bronze_table").table("bronze_wide", WIDE_BRONZE)
+    lake = Lake.for_job(spark, "wide_bronze_table", lake_root)
+    table = lake.table("bronze_wide", WIDE_BRONZE)
     table.replace(with_delivery(bronze_history(spark, data_dir), delivery_reports(spark, data_dir)))
     return table.read()

@@ -23,6 +23,19 @@ def partition_totals(silver: DataFrame) -> DataFrame:
     return silver.groupBy(*SILVER_PARTITIONS).agg(*totals)
 
 
+def rebuild_month(bronze: DataFrame, lake: Lake, year: int, month: int) -> None:
+    """Replace one partition of silver by what today's rules make of `bronze`."""
+    _replace_months(bronze, lake, year, range(month, month + 1))
+
+
+def _replace_months(bronze: DataFrame, lake: Lake, year: int, months: range) -> None:
+    # Testing the text lets the scan skip other months before any date is parsed.
+    first_day, last_day = f"{year:04d}-{months[0]:02d}-01", f"{year:04d}-{months[-1]:02d}-31"
+    rows = to_silver(bronze.where(F.col("order_date").between(first_day, last_day)))
+    with lake.silver.replacing([lake.silver.partition_name(year, m) for m in months]) as draft:
+        draft.append(rows.where("order_date IS NOT NULL"))
+
+
 def backfill_year(bronze: DataFrame, lake: Lake, year: int) -> DataFrame:
     """Replace one year of silver from bronze, each message once; returns counts before and after.
 
@@ -30,11 +43,7 @@ def backfill_year(bronze: DataFrame, lake: Lake, year: int) -> DataFrame:
     """
     silver = lake.silver
     before = silver.read().withColumn("is_after", F.lit(False))
-    # Testing the text lets the scan skip other years before any date is parsed.
-    messages = bronze.where(F.col("order_date").startswith(f"{year:04d}-")).distinct()
-    months = [silver.partition_name(year, month) for month in range(1, 13)]
-    with silver.replacing(months) as draft:
-        draft.append(to_silver(messages).where(F.col("year") == year))
+    _replace_months(bronze.distinct(), lake, year, range(1, 13))
     is_after = F.col("is_after")
     return (
         before.unionByName(silver.read().withColumn("is_after", F.lit(True)))
@@ -47,8 +56,11 @@ def backfill_year(bronze: DataFrame, lake: Lake, year: int) -> DataFrame:
     )
 
 
-def silver_year_backfill(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+def silver_year_backfill(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, year: int = 2020
+) -> DataFrame:
     """Build silver from the history, reprocess one year and report what changed per partition."""
-    lake, bronze = Lake.for_run(spark, "silver_year_backfill"), bronze_history(spark, data_dir)
+    lake = Lake.for_job(spark, "silver_year_backfill", lake_root)
+    bronze = bronze_history(spark, data_dir)
     rebuild_silver(bronze, lake)
     return backfill_year(bronze, lake, year)

@@ -28,16 +28,16 @@ def rebuild_layers(bronze: DataFrame, lake: Lake) -> None:
     concurrently(lake.spark, steps)
 
 
-def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_rebuild(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild silver from the history and return the stored rows."""
-    lake = Lake.for_run(spark, "silver_rebuild")
+    lake = Lake.for_job(spark, "silver_rebuild", lake_root)
     rebuild_silver(bronze_history(spark, data_dir), lake)
     return lake.silver.read()
 
 
-def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_rebuild(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Rebuild gold from the history and return the stored rows, the newest windows included."""
-    lake = Lake.for_run(spark, "gold_rebuild")
+    lake = Lake.for_job(spark, "gold_rebuild", lake_root)
     rebuild_gold(bronze_history(spark, data_dir), lake)
     return as_gold_view(lake.gold.read())
 
@@ -59,10 +59,13 @@ def catalog_totals(catalog: Catalog) -> DataFrame:
     )
 
 
-def lake_catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_catalog_setup(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Store the history as three layers, declare them in database `datalake` and query them."""
-    lake, bronze = Lake.for_run(spark, "lake_catalog_setup"), bronze_history(spark, data_dir)
-    store_bronze = partial(lake.bronze.append, bronze_history(spark, data_dir, spread=True))
+    lake = Lake.for_job(spark, "lake_catalog_setup", lake_root)
+    bronze = bronze_history(spark, data_dir)
+    store_bronze = partial(lake.bronze.replace, bronze_history(spark, data_dir, spread=True))
     concurrently(spark, [store_bronze, partial(rebuild_layers, bronze, lake)])
     catalog = Catalog(lake)
     catalog.set_up()

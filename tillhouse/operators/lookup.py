@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +52,18 @@ class Lookup:
         return dealt.join(repeated.hint("merge"), [self.key, _SALT], how).drop(_SALT)
 
     def _ways(self, rows: DataFrame) -> Column:
-        """How many ways a row's key is split: by its share if it is hot, fully if it is null."""
-        key = F.col(self.key)
+        """How many ways a row's key is split: by its share if it is hot, fully if it is null.
+
+        Rounded up to powers of two, a few set lookups cover any number of hot keys.
+        """
         most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        ways = F.when(key.isNull(), most)
-        if shares := hot_keys(rows, self.key):
-            splits = [math.ceil(share * most) for share in shares.values()]
-            by_key = F.map_from_arrays(F.lit(list(shares)), F.lit(splits))
-            by_key = by_key.cast(T.MapType(rows.schema[self.key].dataType, T.IntegerType()))
-            ways = ways.when(key.isin(*shares), by_key[key])
-        return ways.otherwise(1)
+        keys_by_ways = defaultdict(list)
+        for key, share in hot_keys(rows, self.key).items():
+            keys_by_ways[2 ** math.ceil(math.log2(share * most))].append(key)
+        choice = F.when(F.col(self.key).isNull(), most)
+        for ways, keys in keys_by_ways.items():
+            choice = choice.when(F.col(self.key).isin(keys), ways)
+        return choice.otherwise(1)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

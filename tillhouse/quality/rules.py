@@ -50,9 +50,11 @@ def audit_silver_rules(bronze: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
-def silver_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_reject_audit(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Explain hour by hour which rows of the history silver drops, and why."""
-    lake = Lake.for_run(spark, "silver_reject_audit")
+    lake = Lake.for_job(spark, "silver_reject_audit", lake_root)
     return audit_silver_rules(bronze_history(spark, data_dir), lake)
 
 

@@ -45,9 +45,12 @@ def refresh(catalog: Catalog) -> DataFrame:
     return reduce(DataFrame.union, figures).toDF("panel", "label", "figure", "estimate")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Build gold from the history, declare its view and serve one refresh from it."""
-    catalog = Catalog(Lake.for_run(spark, "dashboard_refresh"), "datalake_dashboard")
+    lake = Lake.for_job(spark, "dashboard_refresh", lake_root)
+    catalog = Catalog(lake, "datalake_dashboard")
     rebuild_gold(bronze_history(spark, data_dir), catalog.lake)
     catalog.declare_gold()
     return refresh(catalog)

@@ -1,10 +1,12 @@
 """Silver records for people to look at: a month as a CSV download, and a sample of every month."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.maintenance.rebuild import rebuild_silver
+from tillhouse.maintenance.partitions import rebuild_month
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.layers import to_silver
 from tillhouse.plans.sales import once_per_message
@@ -55,22 +57,33 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_month_csv_export(
-    spark: SparkSession, data_dir: str, year: int = 2020, month: int = 1, limit: int = EXPORT_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    year: int = 2020,
+    month: int = 1,
+    limit: int = EXPORT_ROWS,
 ) -> DataFrame:
     """Build the month's silver partition, export its first records and return the file's rows."""
-    lake = Lake.for_run(spark, "silver_month_csv_export")
-    in_month = F.col("order_date").startswith(f"{year:04d}-{month:02d}-")
-    rebuild_silver(bronze_history(spark, data_dir).where(in_month), lake)
-    export_month(lake.silver.read(), lake.folder("export"), year, month, limit)
-    return read_export(spark, lake.folder("export"))
+    lake = Lake.for_job(spark, "silver_month_csv_export", lake_root)
+    rebuild_month(bronze_history(spark, data_dir), lake, year, month)
+    folder = lake.folder(f"exports/{year}-{month:02d}-{uuid.uuid4().hex[:8]}")
+    export_month(lake.silver.read(), folder, year, month, limit)
+    return read_export(spark, folder)
 
 
 def silver_month_detail(
-    spark: SparkSession, data_dir: str, year: int = 2020, month: int = 1, limit: int = EXPORT_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    year: int = 2020,
+    month: int = 1,
+    limit: int = EXPORT_ROWS,
 ) -> DataFrame:
-    """Build and declare silver, and return the dashboard's detail table through the catalog."""
-    catalog = Catalog(Lake.for_run(spark, "silver_month_detail"), "datalake_detail")
-    rebuild_silver(bronze_history(spark, data_dir), catalog.lake)
+    """Build the month's silver partition and read the dashboard's detail table by its SQL name."""
+    lake = Lake.for_job(spark, "silver_month_detail", lake_root)
+    catalog = Catalog(lake, "datalake_detail")
+    rebuild_month(bronze_history(spark, data_dir), lake, year, month)
     catalog.declare_silver()
     return month_records(catalog.read(SILVER_TABLE), year, month, limit)
 

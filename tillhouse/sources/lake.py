@@ -22,9 +22,9 @@ class Lake:
     root: str
 
     @classmethod
-    def for_run(cls, spark: SparkSession, job: str) -> "Lake":
-        """A new, empty lake in the shared folder, for a job that runs once."""
-        return cls(spark, run_folder(spark, job))
+    def for_job(cls, spark: SparkSession, job: str, root: str | None = None) -> "Lake":
+        """The lake at `root`, where a job resumes, or else a new one in the shared folder."""
+        return cls(spark, root or run_folder(spark, job))
 
     def folder(self, name: str) -> str:
         """A path below the root."""

@@ -48,9 +48,11 @@ def start_sliding_revenue(
     return start_appending(windows, sliding_revenue(lake), lake.checkpoint("sliding"), interval)
 
 
-def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_revenue(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Follow the topic's revenue per country and return the closed five-minute windows."""
-    lake = Lake.for_run(spark, "stream_sliding_revenue")
+    lake = Lake.for_job(spark, "stream_sliding_revenue", lake_root)
     start_sliding_revenue(messages_to_decode(spark, data_dir), lake).awaitTermination()
     return sliding_revenue(lake).read()
 
@@ -107,8 +109,10 @@ def start_feed_sessions(
     return start_upserting(spells, feed_sessions(lake), lake.checkpoint("feed_sessions"), interval)
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Split each partition's traffic into sessions, whose gaps show when a producer stopped."""
-    lake = Lake.for_run(spark, "stream_feed_sessions")
+    lake = Lake.for_job(spark, "stream_feed_sessions", lake_root)
     start_feed_sessions(order_topic(spark, data_dir).stream(spark), lake).awaitTermination()
     return feed_sessions(lake).read()

@@ -89,9 +89,11 @@ def spike_alerts(lake: Lake) -> DataFrame:
     return _spike_table(lake).read().where(_is_spike()).withColumn("spike_ratio", ratio)
 
 
-def stream_order_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_spike_alerts(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Follow the topic and return one alert per country and minute with a sales spike."""
-    lake = Lake.for_run(spark, "stream_order_spike_alerts")
+    lake = Lake.for_job(spark, "stream_order_spike_alerts", lake_root)
     start_spike_alerts(messages_to_decode(spark, data_dir), lake).awaitTermination()
     return spike_alerts(lake)
 
@@ -133,9 +135,11 @@ def start_price_alerts(
     return start_appending(alerts, price_alerts(lake), lake.checkpoint("price_alerts"), interval)
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_alerts(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Check the topic's prices against the bronze history and return the alerts."""
-    lake = Lake.for_run(spark, "stream_price_alerts")
+    lake = Lake.for_job(spark, "stream_price_alerts", lake_root)
     messages, history = messages_to_decode(spark, data_dir), bronze_history(spark, data_dir)
     start_price_alerts(messages, lake, history=history).awaitTermination()
     return price_alerts(lake).read()
@@ -188,8 +192,10 @@ def start_quick_cancellations(
     return start_appending(matches, table, checkpoint, interval, remembers_messages=True)
 
 
-def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quick_cancellations(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Follow the topic and return each pending message with its quick cancellations."""
-    lake = Lake.for_run(spark, "stream_quick_cancellations")
+    lake = Lake.for_job(spark, "stream_quick_cancellations", lake_root)
     start_quick_cancellations(messages_to_decode(spark, data_dir), lake).awaitTermination()
     return quick_cancellations(lake).read()

@@ -46,22 +46,26 @@ def gold_with_origin(lake: Lake) -> DataFrame:
     )
 
 
-def gold_tail_closeout(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_tail_closeout(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Stream the topic into gold on the sender's clock, then add the windows left open."""
-    lake = Lake.for_run(spark, "gold_tail_closeout")
+    lake = Lake.for_job(spark, "gold_tail_closeout", lake_root)
     silver = to_gold_input(messages_to_decode(spark, data_dir))
     catch_up_gold(silver, lake, SENDER_CLOCK)
     close_out(silver, lake, SENDER_CLOCK)
     return gold_with_origin(lake)
 
 
-def gold_wall_clock_stream(spark: SparkSession, data_dir: str, run_seconds: int = 0) -> DataFrame:
+def gold_wall_clock_stream(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_seconds: int = 0
+) -> DataFrame:
     """Run gold live on the job's own clock, with a batch every 30 seconds, and return gold.
 
     The stream runs until it has taken in the topic's backlog and for `run_seconds` more. Windows
     that are still open then are closed out, so the result accounts for every order.
     """
-    lake = Lake.for_run(spark, "gold_wall_clock_stream")
+    lake = Lake.for_job(spark, "gold_wall_clock_stream", lake_root)
     silver = to_gold_input(messages_to_decode(spark, data_dir))
     stream = start_gold(silver, lake, GOLD_INTERVAL, clock=PROCESSING_CLOCK)
     try:

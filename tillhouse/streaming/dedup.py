@@ -13,6 +13,8 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import start_appending
 
+HORIZON = "6 hours"
+
 
 def drop_repeats(messages: DataFrame, identity: list[str], clock: str, horizon: str) -> DataFrame:
     """Keep one message per `identity` of a stream, remembering each for `horizon` on its `clock`.
@@ -50,7 +52,7 @@ def deduplicated_messages(lake: Lake) -> Table:
 
 
 def start_resend_dedup(
-    messages: DataFrame, lake: Lake, interval: str | None = None, *, horizon: str = "6 hours"
+    messages: DataFrame, lake: Lake, interval: str | None = None, *, horizon: str = HORIZON
 ) -> StreamingQuery:
     """Append one message per send to the deduplicated folder."""
     table, checkpoint = deduplicated_messages(lake), lake.checkpoint("resend_dedup")
@@ -58,10 +60,13 @@ def start_resend_dedup(
     return start_appending(sends, table, checkpoint, interval, remembers_messages=True)
 
 
-def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resend_dedup(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, horizon: str = HORIZON
+) -> DataFrame:
     """Drop the topic's retries and return the time and main order fields of each send."""
-    lake = Lake.for_run(spark, "stream_resend_dedup")
-    start_resend_dedup(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    lake = Lake.for_job(spark, "stream_resend_dedup", lake_root)
+    messages = messages_to_decode(spark, data_dir)
+    start_resend_dedup(messages, lake, horizon=horizon).awaitTermination()
     columns = ["order_id", "order_status", "quantity", "total_amount"]
     sends = decode_orders(deduplicated_messages(lake).read(), columns)
     return sends.select("kafka_timestamp", *columns)

@@ -75,22 +75,26 @@ def catch_up_gold(silver: DataFrame, lake: Lake, clock: str = PROCESSING_CLOCK)
     return run_together([("gold", start_gold(silver, lake, clock=clock))])["gold"]
 
 
-def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a new bronze layer and return what it stores."""
-    lake = Lake.for_run(spark, "bronze_ingest_stream")
+def bronze_ingest_stream(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Stream the topic into the bronze layer and return what it stores."""
+    lake = Lake.for_job(spark, "bronze_ingest_stream", lake_root)
     start_bronze(messages_to_decode(spark, data_dir), lake).awaitTermination()
     return lake.bronze.read()
 
 
-def silver_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a new silver layer and return what it stores."""
-    lake = Lake.for_run(spark, "silver_ingest_stream")
+def silver_ingest_stream(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Stream the topic into the silver layer and return what it stores."""
+    lake = Lake.for_job(spark, "silver_ingest_stream", lake_root)
     start_silver(to_bronze(messages_to_decode(spark, data_dir)), lake).awaitTermination()
     return lake.silver.read()
 
 
-def gold_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a new gold layer on the sender's clock; returns the closed windows."""
-    lake = Lake.for_run(spark, "gold_kpi_stream")
+def gold_kpi_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Stream the topic into the gold layer on the sender's clock; returns the closed windows."""
+    lake = Lake.for_job(spark, "gold_kpi_stream", lake_root)
     catch_up_gold(to_gold_input(messages_to_decode(spark, data_dir)), lake, SENDER_CLOCK)
     return as_gold_view(lake.gold.read())

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.skew import spread_if_small
 from tillhouse.plans.layers import as_gold_view
 from tillhouse.schemas import MESSAGE_ID
-from tillhouse.session import run_folder
 from tillhouse.sources.inputs import order_topic
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.topics import DEFAULT_TOPIC, KAFKA_SCHEME, open_topic
@@ -110,9 +109,12 @@ def _per_layer(lake: Lake, *keys: str) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
-def medallion_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new lake from the topic, with gold on the sender's clock, and return its totals."""
-    source, root = order_topic(spark, data_dir).path, run_folder(spark, "medallion_stream_job")
-    job = MedallionJob(spark, source, root, gold_clock=layers.SENDER_CLOCK)
+def medallion_stream_job(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Fill the lake from the topic, with gold on the sender's clock, and return its totals."""
+    lake = Lake.for_job(spark, "medallion_stream_job", lake_root)
+    source = order_topic(spark, data_dir).path
+    job = MedallionJob(spark, source, lake.root, gold_clock=layers.SENDER_CLOCK)
     job.catch_up()
-    return layer_totals(job.lake)
+    return layer_totals(lake)

@@ -71,9 +71,11 @@ def start_quarantine(
     return start_appending(faulty_messages(messages), table, checkpoint, interval)
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Quarantine the topic's faulty messages and list them with reason and size."""
-    lake = Lake.for_run(spark, "message_quarantine")
+    lake = Lake.for_job(spark, "message_quarantine", lake_root)
     start_quarantine(messages_to_decode(spark, data_dir), lake).awaitTermination()
     size = payload_bytes().alias("payload_bytes")
     return quarantined_messages(lake).read().select(*MESSAGE_ID, "reason", "bad_field", size)

@@ -60,7 +60,7 @@ def start_replay(
         topic = topic.segmented(lake.spark, lake.folder("segments"), max_per_batch // segments)
     batches = topic.stream(lake.spark, max_per_batch).writeStream
     writer = batches.foreachBatch(lambda batch, batch_no: copy_batch(batch, batch_no, lake))
-    return start(writer, lake.checkpoint("replay"), interval)
+    return start(lake.spark, writer, lake.checkpoint("replay"), interval)
 
 
 def replay(topic: Topic, lake: Lake, max_per_batch: int | None = None) -> None:
@@ -71,10 +71,13 @@ def replay(topic: Topic, lake: Lake, max_per_batch: int | None = None) -> None:
 
 
 def topic_paced_replay(
-    spark: SparkSession, data_dir: str, max_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_per_batch: int | None = None,
 ) -> DataFrame:
     """Replay the topic and return, per partition, the extent and size of what was copied."""
-    lake = Lake.for_run(spark, "topic_paced_replay")
+    lake = Lake.for_job(spark, "topic_paced_replay", lake_root)
     replay(order_topic(spark, data_dir), lake, max_per_batch)
     copied = replayed_messages(lake).read()
     return copied.groupBy("kafka_partition").agg(
@@ -86,9 +89,12 @@ def topic_paced_replay(
 
 
 def topic_replay_progress(
-    spark: SparkSession, data_dir: str, max_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_per_batch: int | None = None,
 ) -> DataFrame:
     """Replay the topic and return each batch's number of messages with the running total."""
-    lake = Lake.for_run(spark, "topic_replay_progress")
+    lake = Lake.for_job(spark, "topic_replay_progress", lake_root)
     replay(order_topic(spark, data_dir), lake, max_per_batch)
     return replay_progress(lake).read()

@@ -6,11 +6,12 @@ resume from the same checkpoint.
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 from time import monotonic, sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import settings
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
 _REPORT_SECONDS = 10
+_STARTING = Lock()
 
 # Where a watermark frees state but releases no rows, that can wait for the next batch with data.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -67,10 +69,17 @@ class Progress:
                     log.warning("%s: %d rows or groups dropped as late", self.name, late)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a stream on its checkpoint."""
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None,
+    conf: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a stream on its checkpoint. The settings in `conf` hold for this stream alone."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _STARTING, settings(spark, conf or {}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_appending(
@@ -82,8 +91,8 @@ def start_appending(
     remembers_messages: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a table, each row once however often the job is restarted."""
-    with settings(rows.sparkSession, _MESSAGE_STATE if remembers_messages else {}):
-        return start(table.sink(rows).outputMode("append"), checkpoint, interval)
+    writer, conf = table.sink(rows), _MESSAGE_STATE if remembers_messages else None
+    return start(rows.sparkSession, writer.outputMode("append"), checkpoint, interval, conf)
 
 
 def start_upserting(
@@ -105,8 +114,7 @@ def start_upserting(
             batch.write.format("noop").mode("append").save()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    with settings(changes.sparkSession, _NO_EMPTY_BATCHES):
-        return start(writer, checkpoint, interval)
+    return start(changes.sparkSession, writer, checkpoint, interval, _NO_EMPTY_BATCHES)
 
 
 def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> dict[str, Progress]:

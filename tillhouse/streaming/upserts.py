@@ -71,9 +71,11 @@ def current_orders(lake: Lake) -> DataFrame:
     return stored.select("order_id", *values, change.otherwise("inserted").alias("change_kind"))
 
 
-def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_state_upsert(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Build the order table from history, merge the topic into it and return it."""
-    lake = Lake.for_run(spark, "order_state_upsert")
+    lake = Lake.for_job(spark, "order_state_upsert", lake_root)
     messages, history = messages_to_decode(spark, data_dir), bronze_history(spark, data_dir)
     start_order_state(messages, lake, history=history).awaitTermination()
     return current_orders(lake)
@@ -126,9 +128,11 @@ def customer_totals(lake: Lake) -> DataFrame:
     )
 
 
-def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_totals(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Follow the topic into the customer table and return it."""
-    lake = Lake.for_run(spark, "stream_customer_totals")
+    lake = Lake.for_job(spark, "stream_customer_totals", lake_root)
     start_customer_totals(messages_to_decode(spark, data_dir), lake).awaitTermination()
     return customer_totals(lake)
 
@@ -175,9 +179,9 @@ def daily_sales(lake: Lake) -> DataFrame:
     return daily_state(lake).read().withColumn("avg_order_value", average)
 
 
-def daily_gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_gold_merge(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the daily table from history, add the topic's sales to it and return it."""
-    lake = Lake.for_run(spark, "daily_gold_merge")
+    lake = Lake.for_job(spark, "daily_gold_merge", lake_root)
     messages, history = messages_to_decode(spark, data_dir), bronze_history(spark, data_dir)
     start_daily_sales(messages, lake, history=history).awaitTermination()
     return daily_sales(lake)
