@@ -15,6 +15,7 @@ CLOCKS = {"ingestion_timestamp", "processing_timestamp"}
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.tillhouse.broadcastBytes": "0",
     "spark.tillhouse.hotKeyRows": "5",
 }
 

@@ -3,19 +3,25 @@
 import math
 from datetime import date
 
+import pytest
+
 from tests.rows import INFINITY, NAN, ORDER, arrow, at, bronze_row, frame
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, data_files, tuples
 from tillhouse.plans.layers import gold_from_history, to_silver
 from tillhouse.schemas import BRONZE, SILVER
+from tillhouse.session import settings
 
 
-def test_bronze_files_give_back_exactly_what_was_stored(spark, lake):
+@pytest.mark.parametrize(("codec", "suffix"), [("none", ".json"), ("lz4", ".lz4")])
+def test_bronze_files_give_back_exactly_what_was_stored(spark, lake, codec, suffix):
     rows = [
         bronze_row(1 / 7, customer_name="", product_name='"\\\n\r😀', city="NaN"),
         bronze_row(unit_price=NAN, discount=INFINITY, tax=-INFINITY, total_amount=0.1 + 0.2),
         bronze_row(**dict.fromkeys(ORDER)),
     ]
-    lake.bronze.append(frame(spark, rows))
+    with settings(spark, {"spark.tillhouse.bronzeCompression": codec}):
+        lake.bronze.append(frame(spark, rows))
+    assert {file.suffix for file in data_files(lake.bronze.path)} == {suffix}
     assert_same_rows(lake.bronze.read().toArrow(), arrow(rows, BRONZE))
 
 

@@ -3,11 +3,13 @@
 import json
 import random
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 
-from tests.rows import INFINITY, NAN, ORDER, bronze_row, envelope, frame, payload
-from tests.support import same_value, tuples
+from tests.rows import INFINITY, NAN, ORDER, arrow, bronze_row, envelope, frame, payload
+from tests.support import assert_same_rows, run_sql, same_value, tuples
+from tillhouse.maintenance.repairs import message_repair
 from tillhouse.plans.messages import decode_orders, encode_orders
 from tillhouse.quality.feed import sent_fields
 from tillhouse.quality.peek import first_messages
@@ -129,6 +131,32 @@ def test_drift_counts_each_name_by_its_last_value(messages):
     assert tuples(sent_fields(messages), *shown) == expected
 
 
+def lenient_value_of(members: dict, field):
+    value = {name.lower(): value for name, value in members.items()}.get(field.wire.lower())
+    if field.kind != TEXT and type(value) is str:
+        with suppress(ValueError):
+            value = float(value)
+    if field.kind == INT and type(value) is float and value.is_integer():
+        value = int(value)
+    return value_of({field.wire: value}, field)
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
+def test_repairs_fill_in_what_a_lenient_reader_finds(spark, request, data):
+    data_dir, expected = request.getfixturevalue(data), []
+    for row in run_sql("FROM order_messages", data_dir).to_pylist():
+        members = members_of(row["payload"])
+        if members and fault_of(row["payload"]):
+            values = {field: value_of(members, field) for field in ORDER_FIELDS}
+            second = {f: lenient_value_of(members, f) for f, v in values.items() if v is None}
+            if gained := [field.wire for field, value in second.items() if value is not None]:
+                order = {field.column: value for field, value in (values | second).items()}
+                expected.append(row | order | {"recovered": ",".join(gained)})
+    found = message_repair(spark, data_dir)
+    assert len(expected) > 10
+    assert_same_rows(found.toArrow(), arrow(expected, found.schema))
+
+
 def test_encoding_writes_every_field_for_any_json_reader(spark):
     changes = [
         {},

@@ -41,10 +41,10 @@ def test_a_key_is_hot_only_if_it_is_both_frequent_and_large(spark, dice):
         assert hot_keys(rows, "key") == {"hot": 0.5}
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [("1MB", True), ("50k", False), ("-1", False)])
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("200000", True), ("100000", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, is_broadcast):
     entries = table_of(spark, key=list(range(100)), text=["x" * 1000] * 100)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+    with settings(spark, {"spark.tillhouse.broadcastBytes": limit}):
         joined = Lookup(entries, "key").join(table_of(spark, key=[1, 2, 2]))
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 

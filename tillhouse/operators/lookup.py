@@ -1,16 +1,18 @@
 """Many-to-one joins that neither broadcast blindly nor pile a hot key onto one task."""
 
 import math
-import re
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.operators.skew import hot_keys
 from tillhouse.session import materialize, shuffle_partitions
 
+BROADCAST_BYTES_SETTING = "spark.tillhouse.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 _BYTES_PER_VALUE = 8
@@ -19,20 +21,16 @@ _BYTES_PER_VALUE = 8
 class Lookup:
     """A table with one row per key, computed once and measured before it is joined.
 
-    It is broadcast if its measured size is within `spark.sql.autoBroadcastJoinThreshold`.
-    Otherwise both sides are shuffled, and each hot key is dealt over several tasks.
+    It is broadcast if its measured size is within `spark.tillhouse.broadcastBytes`. Otherwise both
+    sides are shuffled, and each hot key is dealt over several tasks.
     """
 
     def __init__(self, entries: DataFrame, key: str):
-        measured = Observation()
+        limit = entries.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        measured, size = Observation(), F.sum(_row_bytes(entries)).alias("bytes")
         self.key = key
-        self.entries = materialize(
-            entries.observe(
-                measured, F.count("*").alias("rows"), F.sum(_row_bytes(entries)).alias("bytes")
-            )
-        )
-        self.row_count = measured.get["rows"]
-        self.is_small = (measured.get["bytes"] or 0) <= _broadcast_limit(entries.sparkSession)
+        self.entries = materialize(entries.observe(measured, size))
+        self.is_small = (measured.get["bytes"] or 0) <= int(limit)
 
     def join(
         self, rows: DataFrame, how: str = "inner", *, keys_like: DataFrame | None = None
@@ -74,9 +72,3 @@ def _row_bytes(rows: DataFrame) -> Column:
         elif not isinstance(field.dataType, T.AtomicType):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * 2
     return size
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import HOUR, floor_time, strict_date
 from tillhouse.functions.values import first_that_holds, is_filled, is_finite
+from tillhouse.operators.lookup import Lookup
 from tillhouse.plans.layers import passes_silver
 from tillhouse.plans.records import accepted, judge_records
 from tillhouse.plans.sales import once_per_message, sales
 from tillhouse.schemas import BRONZE, TEXT, widened
+from tillhouse.session import materialize
 from tillhouse.sources.inputs import bronze_history, export_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
@@ -84,39 +86,35 @@ def reconcile(exported: DataFrame, bronze: DataFrame) -> DataFrame:
     cent away. Totals are put into narrow cells. A match can only lie in the record's cell or next
     to it, and if a cell holds one, its lowest or highest total is one too. So a record meets at
     most three summary rows, however often its order occurs on either side.
+
+    Bronze is first narrowed to the exported orders, so a small load is checked against a long
+    history without shuffling that history.
     """
     total, cell = F.col("total_amount"), F.rint(F.col("total_amount") * _CELLS_PER_UNIT)
     record = ["order_id", "quantity", "total_amount"]
-    arrived = bronze.where(is_filled("order_id"))
-    cells = (
-        arrived.where(is_finite("total_amount"))
+    records = materialize(exported.where(is_filled("order_id")).groupBy(*record).count())
+    orders = Lookup(records.select("order_id").distinct(), "order_id")
+    cells = materialize(
+        orders.join(bronze.select(*record))
         .groupBy("order_id", "quantity", cell.alias("cell"))
-        .agg(F.min(total).alias("lowest"), F.max(total).alias("highest"))
+        .agg(F.count("*").alias("rows"), F.min(total).alias("low"), F.max(total).alias("high"))
     )
-    distance = F.least(F.abs(total - F.col("lowest")), F.abs(total - F.col("highest")))
+    distance = F.least(F.abs(total - F.col("low")), F.abs(total - F.col("high")))
     checked = (
-        exported.where(is_filled("order_id"))
-        .groupBy(*record)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("cell", cell + F.col("step"))
+        records.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
         .join(cells, ["order_id", "quantity", "cell"], "left")
-        .groupBy(*record, "copies")
+        .groupBy(*record, "count")
         .agg((F.count_if(distance < MATCH_TOLERANCE) > 0).alias("found"))
     )
-    stored = arrived.select("order_id", F.lit(True).alias("stored"))
-    verdict = F.when(F.col("bronze_count") == 0, "missing").when(F.col("all_found"), "matched")
+    verdict = F.when(F.count("rows") == 0, "missing").when(F.bool_and("found"), "matched")
     return (
-        checked.unionByName(stored, allowMissingColumns=True)
+        checked.unionByName(cells.select("order_id", "rows"), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
-            F.sum("copies").alias("export_count"),
-            F.count("stored").alias("bronze_count"),
-            F.bool_and("found").alias("all_found"),
+            F.sum("count").alias("export_count"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("bronze_count"),
+            verdict.otherwise("different").alias("verdict"),
         )
-        .where(F.col("export_count").isNotNull())
-        .withColumn("verdict", verdict.otherwise("different"))
-        .drop("all_found")
     )
 
 

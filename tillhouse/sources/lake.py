@@ -10,8 +10,15 @@ from tillhouse import schemas
 from tillhouse.session import run_folder
 from tillhouse.sources.tables import KeyedTable, Table
 
-# Spark's JSON writer would otherwise cut timestamps to milliseconds.
-_BRONZE_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+BRONZE_COMPRESSION_SETTING = "spark.tillhouse.bronzeCompression"
+
+_BRONZE_JSON = {
+    # Spark's JSON writer would otherwise cut timestamps to milliseconds.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    # A compressed file cannot be split among readers.
+    "maxRecordsPerFile": "1000000",
+}
 
 
 @dataclass(frozen=True)
@@ -47,7 +54,9 @@ class Lake:
     @property
     def bronze(self) -> Table:
         """Every message with its envelope and decoded fields, as JSON lines."""
-        return self.table("bronze", schemas.BRONZE, format="json", write_options=_BRONZE_JSON)
+        codec = self.spark.conf.get(BRONZE_COMPRESSION_SETTING, "none")
+        options = _BRONZE_JSON | {"compression": codec}
+        return self.table("bronze", schemas.BRONZE, format="json", write_options=options)
 
     @property
     def silver(self) -> Table:
