@@ -34,6 +34,7 @@ def test_from_a_csv_file_to_the_dashboard(spark, tillhouse, lake, tmp_path):
     assert '{"OrderID":"O-1"' in tillhouse(f"peek-topic {source}")
     assert "|gold|1|2|" in tillhouse(f"stream {source} --close-out")
     assert "|O-2|" in tillhouse("peek-bronze")
+    assert "|lost_orders|" in tillhouse("losses")
     assert "|silver_sales|Veland|2|4|" in tillhouse("catalog --database test_cli --count")
     assert "|kpi|total_revenue|40.0|" in tillhouse("dashboard --database test_cli")
 

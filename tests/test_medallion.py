@@ -11,6 +11,8 @@ from tests.support import data_files, open_state, run_sql, tuples
 from tillhouse.jobs import sql_of
 from tillhouse.maintenance.rebuild import rebuild_silver
 from tillhouse.plans.layers import to_gold_input, to_silver
+from tillhouse.quality.losses import report_late_losses
+from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming import layers, runtime
 from tillhouse.streaming.closeout import gold_wall_clock_stream, gold_with_origin
 from tillhouse.streaming.medallion import MedallionJob, layer_sizes
@@ -63,8 +65,10 @@ def test_late_rows_join_open_windows_and_are_dropped_from_closed_ones(feed, lake
         return layers.catch_up_gold(silver, lake, layers.SENDER_CLOCK)
 
     assert deliver(message(0), message(2), message(12.99)).late == 0
-    progress = deliver(message(0.5), message(1.5), message(2.5), message(13))
-    assert (progress.rows, progress.late) == (4, 2)
+    progress = deliver(message(0.5), message(1.5), message(1.6), message(2.5), message(13))
+    assert (progress.rows, progress.late) == (5, 2)
+    losses = report_late_losses(to_gold_input(FolderTopic(feed.path).read(lake.spark)), lake)
+    assert tuples(losses) == [(at(0), 1, 2), (at(1), 2, 4)]
     assert orders_per_window(lake) == [(at(0), 1), (at(2), 2)]
     assert tuples(open_state(lake, "gold"), "key.window.start") == [(at(12),), (at(13),)]
 

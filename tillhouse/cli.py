@@ -17,6 +17,7 @@ from tillhouse.jobs import all_jobs, job_settings
 from tillhouse.maintenance.compaction import DEFAULT_FILE_BYTES, compact_silver
 from tillhouse.maintenance.partitions import backfill_year
 from tillhouse.maintenance.rebuild import catalog_totals, rebuild_layers
+from tillhouse.quality.losses import report_late_losses
 from tillhouse.quality.peek import first_bronze_rows, first_messages
 from tillhouse.serving.dashboard import refresh
 from tillhouse.serving.samples import EXPORT_ROWS, export_month
@@ -114,6 +115,12 @@ def peek_bronze_command(spark: SparkSession, args: Namespace) -> DataFrame:
     return first_bronze_rows(Lake(spark, args.lake))
 
 
+def losses_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the orders and units that gold has dropped as late, minute by minute."""
+    lake = Lake(spark, args.lake)
+    return report_late_losses(lake.silver.read(), lake, args.clock)
+
+
 def catalog_command(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Declare the layers as tables, register new partitions and replace the gold view."""
     catalog = Catalog(Lake(spark, args.lake), args.database)
@@ -221,6 +228,7 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
     add("replay", replay_command, *flow, "--max-per-batch")
     add("peek-topic", peek_topic_command, "--source", "--topic")
     add("peek-bronze", peek_bronze_command, "--lake")
+    add("losses", losses_command, "--lake", "--clock")
     add("catalog", catalog_command, "--lake", "--database", "--count")
     add("dashboard", dashboard_command, "--lake", "--database")
     add("export", export_command, "folder", "--lake", "--year", "--month", "--limit")

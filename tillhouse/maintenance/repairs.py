@@ -40,7 +40,7 @@ def repaired_orders(quarantined: DataFrame) -> DataFrame:
 def _leniently(field: OrderField) -> str:
     text = f"get(filter(members, member -> lower(member.key) = '{field.wire.lower()}'), 0).value"
     number = let("text", text, parse_decimal("text"))
-    whole_number = let("number", number, "if(number % 1 = 0, try_cast(number AS int), NULL)")
+    whole_number = let("n", number, "if(rint(n) = n, try_cast(n AS int), NULL)")
     return {DOUBLE: number, INT: whole_number}.get(field.kind, text)
 
 

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on a disk or a mounted share rather than in a distributed store."""
+    files, _ = _locate(spark, path)
+    return files.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless it exists."""
     files, location = _locate(spark, path)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.session import settings
+from tillhouse.sources import storage
 from tillhouse.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,13 @@ _POLL_SECONDS = 0.02
 _REPORT_SECONDS = 10
 _STARTING = Lock()
 
+# On a local disk the default manager starts several processes for each file that it renames.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
 # Where a watermark frees state but releases no rows, that can wait for the next batch with data.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # State with a row per message outgrows the heap. RocksDB spills it and saves only its changes.
@@ -78,7 +86,8 @@ def start(
 ) -> StreamingQuery:
     """Start a stream on its checkpoint. The settings in `conf` hold for this stream alone."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _STARTING, settings(spark, conf or {}):
+    renames = _PLAIN_RENAMES if storage.is_local(spark, checkpoint) else {}
+    with _STARTING, settings(spark, {**renames, **(conf or {})}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
