@@ -15,8 +15,8 @@ LEVEL_GAIN = 0.5
 TREND_GAIN = 0.25
 
 HORIZON_DAYS = 28
-_LEVEL_WEEKS = 26
-_LEVEL_DAYS = 7 * _LEVEL_WEEKS
+_LEVEL_DAYS = 26 * 7
+_SEASON_DAYS = 3 * 7
 _YEAR_DAYS = 365
 _EARLIER_YEARS = 3
 # A category's own weekday or seasonal pattern outweighs the shared one beyond this many units.
@@ -70,9 +70,9 @@ def forecast_demand(orders: DataFrame, first_day: date) -> DataFrame:
     """Forecast each category's units for four weeks from `first_day`, from earlier sales only.
 
     The forecast is the category's daily mean over the last half year, times a weekday factor, times
-    a seasonal factor: how that week stood to its own preceding half year in earlier years. A small
-    category leans on the factors of all categories together. `actual_units` and the flat four-week
-    `baseline_units` are there to judge the forecast.
+    a seasonal factor: how the three weeks around that day stood to their own preceding half year in
+    earlier years. A small category leans on the factors of all categories together. `actual_units`
+    and the flat four-week `baseline_units` are there to judge the forecast.
     """
     day, ahead, known_days = F.col("day"), F.col("ahead"), F.col("known_days")
 
@@ -89,6 +89,8 @@ def forecast_demand(orders: DataFrame, first_day: date) -> DataFrame:
     oldest = F.max(F.when(remembered, -day)).over(Window.partitionBy("category"))
     whole_weeks = day.between(-7 * F.floor(known_days / 7), -1)
     level_days = F.least(known_days, F.lit(_LEVEL_DAYS))
+    same_season = in_earlier_years(ahead - _SEASON_DAYS // 2, ahead + _SEASON_DAYS // 2)
+    before_that = in_earlier_years(-_LEVEL_DAYS, -1)
     evidence = (
         dated_sales(orders.dropna(subset=["category"]))
         .groupBy("category", F.date_diff("order_date", F.lit(first_day)).alias("day"))
@@ -103,8 +105,8 @@ def forecast_demand(orders: DataFrame, first_day: date) -> DataFrame:
             (units_when(day.between(-_LEVEL_DAYS, -1)) / level_days).alias("level"),
             units_when(whole_weeks & ((day - ahead) % 7 == 0)).alias("weekday_seen"),
             (units_when(whole_weeks) / 7).alias("weekday_usual"),
-            units_when(in_earlier_years(ahead - 3, ahead + 3)).alias("season_seen"),
-            (units_when(in_earlier_years(-_LEVEL_DAYS, -1)) / _LEVEL_WEEKS).alias("season_usual"),
+            units_when(same_season).alias("season_seen"),
+            (units_when(before_that) * _SEASON_DAYS / _LEVEL_DAYS).alias("season_usual"),
         )
         .where("has_history")
     )
