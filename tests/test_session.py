@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillhouse.session import concurrently, materialize, settings, shared_folder
+from tillhouse.streaming.dedup import start_resend_dedup
 
 
 def session_on(master: str, conf: dict[str, str]):
@@ -40,3 +41,9 @@ def test_concurrent_actions_return_in_order_or_raise(spark):
     assert concurrently(spark, [spark.range(n).count for n in (5, 0, 2)]) == [5, 0, 2]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, feed, lake):
+    before = spark.conf.getAll
+    start_resend_dedup(feed.deliver(), lake).awaitTermination()
+    assert spark.conf.getAll == before

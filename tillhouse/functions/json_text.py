@@ -12,11 +12,18 @@ from collections.abc import Iterable
 from pyspark.sql.types import DataType
 
 from tillhouse.functions.sql_text import identifier, let
-from tillhouse.schemas import INT
+from tillhouse.schemas import DOUBLE, INT, TEXT
 
 # Options of `from_json` for standard JSON, plus bare NaN and Infinity.
 STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true'"
 
+# Patterns of JSON values that certainly fit a column of each type.
+FITTING_VALUES = {
+    TEXT: r'"(?:[ !#-\[\]-\x{10FFFF}]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    INT: r"-?(?:0|[1-9]\d{0,8}+)",
+    DOUBLE: r"-?(?:0|[1-9]\d{0,20}+)(?:\.\d{1,20}+)?+",
+}
+
 
 def utf8_text(payload: str) -> str:
     """Bytes as text, or null if they are not valid UTF-8."""

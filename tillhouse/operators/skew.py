@@ -14,7 +14,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _DRAWS_PER_HOT_KEY = 100
 
 _BYTES_WORTH_A_TASK = 256 * 1024
-_BYTES_THAT_FILL_A_CORE = 2 * 1024 * 1024
+_BYTES_THAT_FILL_A_CORE = 4 * 1024 * 1024
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, float]:

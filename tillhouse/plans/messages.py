@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import (
+    FITTING_VALUES,
     STRICT_JSON,
     is_number_of,
     marked,
@@ -25,6 +26,17 @@ def payload_bytes() -> Column:
     return F.expr("bigint(coalesce(octet_length(payload), 0))")
 
 
+def is_regular(*, with_nulls: bool) -> str:
+    """SQL that is true if a payload has just the order fields, in wire order and with their types.
+
+    Most payloads do, and matching one is several times cheaper than examining its members.
+    """
+    null = "|null" if with_nulls else ""
+    members = (f'"{field.wire}": ?(?:{FITTING_VALUES[field.kind]}{null})' for field in ORDER_FIELDS)
+    layout = literal(r"^\{" + ", ?".join(members) + r"\}\z")
+    return f"coalesce({utf8_text('payload')} RLIKE {layout}, false)"
+
+
 def encode_orders(orders: DataFrame) -> DataFrame:
     """Add the `payload` of rows with the order columns. Nulls are written, and NaN stands bare."""
     members = struct_of({field.wire: field.column for field in ORDER_FIELDS})

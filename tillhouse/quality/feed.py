@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MINUTE, floor_time, micros_between, minutes
-from tillhouse.functions.json_text import all_tokens, json_type, unmarked, utf8_text
+from tillhouse.functions.json_text import all_tokens, json_type, marked, unmarked, utf8_text
 from tillhouse.functions.sql_text import let
 from tillhouse.operators.ordered import SLICE, max_before, previous, scan_slices
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.plans.layers import ALLOWANCE_MINUTES, WINDOW_MINUTES
+from tillhouse.plans.messages import is_regular
 from tillhouse.plans.sales import once_per_message
-from tillhouse.schemas import MESSAGE_ID, WIRE_NAMES
+from tillhouse.schemas import MESSAGE_ID, ORDER_FIELDS, TEXT, WIRE_NAMES
 from tillhouse.sources.inputs import bronze_history, messages_to_decode, order_topic
 
 # A slice spans 2 ** 16 consecutive offsets, or as many words of 64 offsets.
@@ -127,16 +128,22 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion_lag(bronze_history(spark, data_dir))
 
 
-def sent_fields(messages: DataFrame) -> DataFrame:
-    """Each top-level name and JSON type in well-formed messages: how often, and since when."""
+def _members() -> str:
+    """SQL for a payload's tokens, each name once. Regular payloads all get the same stand-in."""
     is_last = "array_position(reverse(map_keys(tokens)), member.key) = size(tokens) - place"
     last_of_each = f"map_from_entries(filter(map_entries(tokens), (member, place) -> {is_last}))"
     has_repeats = "size(array_distinct(map_keys(tokens))) < size(tokens)"
     tokens = all_tokens(utf8_text("payload"))
-    members = let("tokens", tokens, f"if({has_repeats}, {last_of_each}, tokens)")
+    examined = let("tokens", tokens, f"if({has_repeats}, {last_of_each}, tokens)")
+    usual = (f"'{marked(f.wire)}', '{' text' if f.kind == TEXT else 0}'" for f in ORDER_FIELDS)
+    return f"if({is_regular(with_nulls=False)}, map({', '.join(usual)}), {examined})"
+
+
+def sent_fields(messages: DataFrame) -> DataFrame:
+    """Each top-level name and JSON type in well-formed messages: how often, and since when."""
     name = F.expr(unmarked("key"))
     return (
-        messages.selectExpr("kafka_timestamp", f"explode({members})")
+        messages.selectExpr("kafka_timestamp", f"explode({_members()})")
         .groupBy("key", F.expr(json_type("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),

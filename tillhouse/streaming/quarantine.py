@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.json_text import all_tokens, marked, unmarked, utf8_text
-from tillhouse.functions.sql_text import columns_of, first_label, let, struct_of, text_array
-from tillhouse.plans.messages import decode_orders, payload_bytes
+from tillhouse.functions.json_text import all_tokens, is_number_of, marked, utf8_text
+from tillhouse.functions.sql_text import columns_of, first_label, let, struct_of
+from tillhouse.plans.messages import is_regular, payload_bytes
 from tillhouse.schemas import (
     MESSAGE,
     MESSAGE_ID,
     NUMERIC_FIELDS,
-    ORDER_COLUMNS,
     TEXT,
     WIRE_NAMES,
+    OrderField,
     widened,
 )
 from tillhouse.sources.inputs import messages_to_decode
@@ -30,20 +30,19 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages with a fault, with its `reason` and the first field that has it.
 
     The reason is the first of "empty", "malformed", "missing_field" and "wrong_type" that applies.
-    An explicit null is no fault, and neither is an unknown name. Every fault leaves a null among
-    the decoded fields, so only such messages are examined member by member.
+    An explicit null is no fault, and neither is an unknown name.
     """
 
-    def was_sent(name: str) -> str:
-        from_end = f"nullif(array_position(reverse(map_keys(tokens)), '{marked(name)}'), 0)"
-        return f"element_at(map_values(tokens), -int({from_end})) IS NOT NULL"
+    def misfits(field: OrderField) -> str:
+        from_end = f"nullif(array_position(reverse(map_keys(tokens)), '{marked(field.wire)}'), 0)"
+        last = f"element_at(map_values(tokens), -int({from_end}))"
+        return let("token", last, f"token IS NOT NULL AND NOT {is_number_of('token', field.kind)}")
 
-    absent = f"array_except({text_array(map(marked, WIRE_NAMES))}, map_keys(tokens))"
-    lost = {f.wire: f"{f.column} IS NULL AND {was_sent(f.wire)}" for f in NUMERIC_FIELDS}
+    absent = {name: f"NOT map_contains_key(tokens, '{marked(name)}')" for name in WIRE_NAMES}
     findings = {
         "is_object": "tokens IS NOT NULL",
-        "missing": unmarked(f"get({absent}, 0)"),
-        "misfit": first_label(lost),
+        "missing": first_label(absent),
+        "misfit": first_label({field.wire: misfits(field) for field in NUMERIC_FIELDS}),
     }
     examined = let("tokens", all_tokens(utf8_text("payload")), struct_of(findings))
     reason = first_label(
@@ -55,8 +54,7 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         }
     )
     return (
-        decode_orders(messages)
-        .where(" OR ".join(f"{name} IS NULL" for name in ORDER_COLUMNS))
+        messages.where(f"NOT {is_regular(with_nulls=True)}")
         .selectExpr(*MESSAGE.names, columns_of(examined))
         .selectExpr(*MESSAGE.names, f"{reason} AS reason", "coalesce(missing, misfit) AS bad_field")
         .where("reason IS NOT NULL")

@@ -14,7 +14,7 @@ from time import monotonic, sleep
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import settings
+from tillhouse.session import SHUFFLE_SETTING, is_single_machine, settings
 from tillhouse.sources import storage
 from tillhouse.sources.tables import KeyedTable, Table
 
@@ -82,15 +82,24 @@ def start(
     writer: DataStreamWriter,
     checkpoint: str,
     interval: str | None,
-    conf: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a stream on its checkpoint. The settings in `conf` hold for this stream alone."""
+    """Start a stream on its checkpoint, with `defaults` for what the session leaves unset."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    renames = _PLAIN_RENAMES if storage.is_local(spark, checkpoint) else {}
-    with _STARTING, settings(spark, {**renames, **(conf or {})}):
+    wanted = dict(defaults or {})
+    if storage.is_local(spark, checkpoint):
+        wanted |= _PLAIN_RENAMES
+    if is_single_machine(spark):
+        # Partitions of state are never coalesced, and 200 are far too many for one machine.
+        wanted[SHUFFLE_SETTING] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, settings(spark, _unset(spark, wanted)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _unset(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
+
+
 def start_appending(
     rows: DataFrame,
     table: Table,
@@ -100,8 +109,8 @@ def start_appending(
     remembers_messages: bool = False,
 ) -> StreamingQuery:
     """Append a stream to a table, each row once however often the job is restarted."""
-    writer, conf = table.sink(rows), _MESSAGE_STATE if remembers_messages else None
-    return start(rows.sparkSession, writer.outputMode("append"), checkpoint, interval, conf)
+    writer, defaults = table.sink(rows), _MESSAGE_STATE if remembers_messages else None
+    return start(rows.sparkSession, writer.outputMode("append"), checkpoint, interval, defaults)
 
 
 def start_upserting(
