@@ -1,6 +1,7 @@
 """The streams beside the three layers, stopped and started between deliveries."""
 
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -189,3 +190,19 @@ def test_a_replay_keeps_pace_and_order_and_resumes_after_a_crash(spark, feed, la
     assert tuples(FolderTopic(copy).read(spark)) == tuples(topic.read(spark))
     batches = tuples(spark.read.parquet(copy), "kafka_timestamp", "batch_no")
     assert batches == [(at(n), n // 3) for n in range(8)]
+
+
+def test_a_replay_goes_on_with_messages_that_came_after_its_first_run(spark, feed, lake):
+    topic = FolderTopic(feed.path)
+    for delivery in ([message(0)], [], [message(1), message(2, partition=1)]):
+        feed.deliver(*delivery)
+        replay.replay(topic, lake, max_per_batch=5)
+    assert tuples(replay.replay_progress(lake).read()) == [(0, 1, 1), (1, 2, 3)]
+    assert tuples(replay.replayed_messages(lake).read()) == tuples(topic.read(spark))
+
+
+def test_replay_progress_adds_up_to_the_topic(spark, odd_dir):
+    batch_nos, counts, totals = zip(*tuples(replay.topic_replay_progress(spark, odd_dir)))
+    assert batch_nos == tuple(range(len(counts))) and len(counts) > 1
+    assert totals == tuple(accumulate(counts))
+    assert totals[-1] == len(odd_tables()["order_messages"])

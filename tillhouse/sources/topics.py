@@ -116,11 +116,8 @@ class FolderTopic:
             }
         )
         if storage.exists(spark, self.path):
-            end = F.max("kafka_offset").alias("end")
-            ends = self.read(spark).groupBy("kafka_partition").agg(end)
-            offset = F.col("kafka_offset") + F.coalesce(F.col("end") + 1, F.lit(0))
-            placed = Lookup(ends, "kafka_partition").join(placed, "left")
-            placed = placed.withColumn("kafka_offset", offset)
+            offset = F.expr("kafka_offset + coalesce(last_offset + 1, 0)")
+            placed = self._with_last_offsets(placed).withColumn("kafka_offset", offset)
         self.store(placed.select(*schemas.MESSAGE_WITH_HEADERS.names))
 
     def store(self, messages: DataFrame) -> None:
@@ -129,22 +126,36 @@ class FolderTopic:
         writer.mode("append").parquet(self.path)
 
     def segmented(self, spark: SparkSession, folder: str, segment_size: int) -> "FolderTopic":
-        """A copy in files small enough to pace a stream; an earlier copy in `folder` is reused.
+        """A copy in files small enough to pace a stream. An earlier copy in `folder` is extended.
 
         A file stream takes the oldest files first, so the files are dated in offset order.
         """
-        finished = f"{folder}/_segments"
-        if not storage.exists(spark, finished):
-            copy = FolderTopic(f"{folder}/{time.time_ns()}-{segment_size}", self.name, segment_size)
-            copy.store(self.read(spark).orderBy("kafka_offset", "kafka_partition"))
-            files = fnmatch.filter(storage.names_in(spark, copy.path), "part-*")
-            files.sort(key=lambda name: [int(n) for n in re.findall(r"\d+", name)], reverse=True)
+        missing = self.read(spark)
+        if storage.exists(spark, folder):
+            compared = FolderTopic(folder)._with_last_offsets(missing)
+            missing = compared.where("last_offset IS NULL OR kafka_offset > last_offset")
+        storage.make_folder(spark, folder)
+        if not missing.isEmpty():
             now = time.time_ns() // 1_000_000
-            for age, name in enumerate(files):
-                storage.set_modified(spark, f"{copy.path}/{name}", now - age)
-            storage.create_text(spark, finished, copy.path.rpartition("/")[2])
-        made = storage.read_text(spark, finished)
-        return FolderTopic(f"{folder}/{made}", self.name, int(made.rpartition("-")[2]))
+            with storage.drafting(spark, f"{folder}/segments-{now}-{segment_size}") as draft:
+                in_order = missing.to(schemas.MESSAGE).orderBy("kafka_offset", "kafka_partition")
+                FolderTopic(draft, self.name, segment_size).store(in_order)
+                files = fnmatch.filter(storage.names_in(spark, draft), "part-*")
+                for place, name in enumerate(sorted(files, key=_numbers_in)):
+                    storage.set_modified(spark, f"{draft}/{name}", now + place)
+        copies = fnmatch.filter(storage.names_in(spark, folder), "segments-*")
+        largest = max((_numbers_in(name)[-1] for name in copies), default=segment_size)
+        return FolderTopic(folder, self.name, largest)
+
+    def _with_last_offsets(self, messages: DataFrame) -> DataFrame:
+        """Add the `last_offset` that this topic holds in each message's partition, if any."""
+        partitions = self.read(messages.sparkSession).groupBy("kafka_partition")
+        ends = partitions.agg(F.max("kafka_offset").alias("last_offset"))
+        return Lookup(ends, "kafka_partition").join(messages, "left")
+
+
+def _numbers_in(name: str) -> list[int]:
+    return [int(digits) for digits in re.findall(r"\d+", name)]
 
 
 Topic = KafkaTopic | FolderTopic
