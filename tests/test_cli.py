@@ -1,5 +1,6 @@
 """The command line, from a CSV file to the dashboard."""
 
+import os
 import shlex
 
 import pytest
@@ -7,9 +8,11 @@ import pytest
 from tests.rows import csv_line
 from tests.support import tuples
 from tillhouse.cli import build_parser, execute
+from tillhouse.ingest.publish import published_orders
 from tillhouse.schemas import WIRE_NAMES
 from tillhouse.serving.samples import read_export
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.upserts import current_orders
 
 
@@ -49,6 +52,23 @@ def test_from_a_csv_file_to_the_dashboard(spark, tillhouse, lake, tmp_path):
     backfill = tillhouse(f"backfill --lake {batch} --history {lake.root} --year 2020")
     assert "|2020|1|2|2|4|" in backfill
     assert "|2020|1|2|4|2|1|1|" in tillhouse(f"compact --lake {batch}")
+    assert tillhouse(f"unused silver --lake {batch}") == ""
+    tillhouse(f"rebuild --lake {batch} --history {lake.root}")
+    assert len(tillhouse(f"unused silver --lake {batch}").split()) == 2
+
+
+def test_a_watched_folder_has_each_file_published_once(spark, tillhouse, tmp_path):
+    inbox, topic = tmp_path / "inbox", FolderTopic(f"{tmp_path}/topic")
+    inbox.mkdir()
+    (inbox / "empty.csv").touch()
+    for names in (["monday"], [], ["copy [1] {old} 100%"]):
+        for name in names:
+            file = inbox / f"{name}.csv"
+            file.write_text(",".join(WIRE_NAMES) + "\n" + csv_line(order_id=name))
+            os.utime(file, (1e9, 1e9) if "old" in name else None)
+        tillhouse(f"watch {inbox} --source {topic.path} --once")
+    sent = tuples(published_orders(spark, topic), "order_id")
+    assert sent == [("copy [1] {old} 100%",), ("monday",)]
 
 
 def test_a_mistyped_history_cannot_empty_a_lake(spark, tillhouse, tmp_path):

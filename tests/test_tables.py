@@ -110,6 +110,8 @@ def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, totals)
         totals.upsert(amounts(spark, (1, 1)), "topic", batch_no)
     assert tuples(totals.read().where("amount <> 100")) == [(1, 104)]
     assert len(set(totals.read().inputFiles()) ^ large_files) == 1
+    in_use = " ".join(totals.read().inputFiles())
+    assert totals.unused_folders() and not any(f in in_use for f in totals.unused_folders())
 
 
 def test_a_second_catalog_setup_changes_nothing(spark, lake, catalog):

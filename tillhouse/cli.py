@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.publish import counts_per_file, publish
+from tillhouse.ingest.publish import counts_per_file, publish, start_publishing
 from tillhouse.jobs import all_jobs, job_settings
 from tillhouse.maintenance.compaction import DEFAULT_FILE_BYTES, compact_silver
 from tillhouse.maintenance.partitions import backfill_year
@@ -25,6 +25,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.catalog import DEFAULT_DATABASE, Catalog
 from tillhouse.sources.csv_files import csv_file_ids, read_csv_records
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.tables import VersionedFolder
 from tillhouse.sources.topics import DEFAULT_TOPIC, KAFKA_SCHEME, open_topic
 from tillhouse.streaming import activity, alerts, dedup, layers, quarantine, replay, upserts
 from tillhouse.streaming.medallion import MedallionJob, layer_sizes
@@ -70,6 +71,14 @@ def publish_command(spark: SparkSession, args: Namespace) -> None:
     print(f"sent {report.sent}, rejected {report.rejected}")
 
 
+def watch_command(spark: SparkSession, args: Namespace) -> None:
+    """Publish the CSV files that appear in a folder, skipping those published before."""
+    lake, topic = Lake(spark, args.lake), open_topic(args.source, args.topic)
+    interval = None if args.once else args.interval
+    with suppress(KeyboardInterrupt):
+        run_together([("exports", start_publishing(args.inbox, topic, lake, interval))])
+
+
 def stream_command(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Feed bronze, silver and gold from the topic."""
     job = MedallionJob(spark, args.source, args.lake, args.topic, args.clock, args.max_per_batch)
@@ -160,6 +169,13 @@ def compact_command(spark: SparkSession, args: Namespace) -> DataFrame:
     return compact_silver(Lake(spark, args.lake), args.file_bytes, into=into)
 
 
+def unused_command(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer uses, for retention to remove."""
+    table = VersionedFolder(spark, Lake(spark, args.lake).folder(args.table))
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def run_command(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made jobs on a folder of raw tables."""
     known = job_settings(args.job)
@@ -186,6 +202,8 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
     options = {
         "files": dict(help="a CSV file, a folder of them or a pattern"),
         "folder": dict(help="a folder that does not exist yet"),
+        "inbox": dict(help="the folder into which finished CSV files are moved"),
+        "table": dict(help="the table's folder below the lake's root, such as silver"),
         "streams": dict(nargs="+", choices=[*SIDE_STREAMS, *SIDE_STREAMS_WITH_HISTORY]),
         "job": dict(choices=sorted(all_jobs()), metavar="job", help="one of %(choices)s"),
         "data_dir": dict(help="the folder of the raw tables"),
@@ -223,6 +241,7 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
     flow = "--source", "--topic", "--lake"
     add("check", check_command, "files")
     add("publish", publish_command, "files", *flow)
+    add("watch", watch_command, "inbox", *flow, "--once", "--interval")
     add("stream", stream_command, *flow, "--once", "--close-out", "--clock", "--max-per-batch")
     add("follow", follow_command, "streams", *flow, "--once", "--interval", "--history")
     add("replay", replay_command, *flow, "--max-per-batch")
@@ -235,6 +254,7 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
     add("rebuild", rebuild_command, "--lake", "--history")
     add("backfill", backfill_command, "--lake", "--history", "--year")
     add("compact", compact_command, "--lake", "--file-bytes", "--into")
+    add("unused", unused_command, "table", "--lake")
     add("run", run_command, "job", "data_dir", "settings")
     return parser
 

@@ -1,6 +1,7 @@
 """Publishing CSV order exports as messages, and accounting for the records that are not sent."""
 
 import logging
+import re
 import time
 from typing import NamedTuple
 
@@ -8,17 +9,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.messages import encode_orders
 from tillhouse.plans.records import ACCEPTED, BLANK, HEADER, REJECTIONS, accepted, judge_records
 from tillhouse.schemas import INT, LONG, ORDER_FIELDS, RECORD_ID, TEXT, schema_of
+from tillhouse.sources.csv_files import read_csv_records
 from tillhouse.sources.inputs import export_records
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import SEND_RETRIES, FolderTopic, Topic
+from tillhouse.streaming.runtime import start
 
 log = logging.getLogger(__name__)
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class PublishReport(NamedTuple):
     """How many records a load has sent and how many it has rejected."""
@@ -78,6 +84,27 @@ def _send(judged: DataFrame, topic: Topic) -> PublishReport:
     return PublishReport(**tally.get)
 
 
+def start_publishing(
+    folder: str, topic: Topic, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
+    """Publish each CSV file that appears in a folder. Files must be complete when they appear.
+
+    The stream carries only names, at most a thousand at a time, so that a large file is still read
+    by many tasks. A stop in the middle of a batch sends that batch's files again.
+    """
+
+    def publish_files(files: DataFrame, batch_no: int) -> None:
+        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
+        if patterns:
+            publish(read_csv_records(lake.spark, patterns), topic, lake)
+
+    # Without a long maximum age, a file copied in with its old date would be skipped.
+    options = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
+    files = lake.spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options)
+    writer = files.select("path").writeStream.foreachBatch(publish_files)
+    return start(lake.spark, writer, lake.checkpoint("publish"), interval)
+
+
 def published_orders(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """The values in each published message, with the file and record that they came from."""
     shape = schema_of(**{f.wire: LONG if f.kind == INT else f.kind for f in ORDER_FIELDS})

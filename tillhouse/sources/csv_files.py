@@ -22,8 +22,8 @@ def csv_file_ids(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.xxhash64("file_path").alias("file_id"), "file_path")
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the UTF-8 CSV files at a path or pattern; record 0 is a file's header."""
+def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The records of the UTF-8 CSV files at paths or patterns; record 0 is a file's header."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),

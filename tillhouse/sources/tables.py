@@ -28,12 +28,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Committed:
+class VersionedFolder:
     """A folder of data folders, and the numbered records that say which of them count."""
 
     spark: SparkSession
     path: str
-    schema: StructType
 
     def head(self) -> tuple[int, dict]:
         """The number and contents of the newest record; 0 and nothing before the first."""
@@ -49,6 +48,13 @@ class _Committed:
             return 0, {}
         return newest, json.loads(storage.read_text(self.spark, self._record(newest)))
 
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and failed writes. Ask only while no write is running."""
+        _, record = self.head()
+        used = {record.get("home"), *record.get("moved", {}).values(), *record.get("folders", [])}
+        names = storage.names_in(self.spark, self._inside("_versions"))
+        return sorted(map(self._inside, {f"_versions/{name}" for name in names} - used))
+
     def _record(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
 
@@ -61,19 +67,16 @@ class _Committed:
     def _inside(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder else self.path
 
-    def _folders_except(self, used: Iterable[str]) -> list[str]:
-        names = storage.names_in(self.spark, self._inside("_versions"))
-        return sorted(map(self._inside, {f"_versions/{name}" for name in names} - set(used)))
-
 
 @dataclass(frozen=True)
-class Table(_Committed):
+class Table(VersionedFolder):
     """A folder of files with a declared schema.
 
     As long as it is only appended to, by a stream or by loads, it is a plain folder that any tool
     can read. Replacing gives it a new home folder, and replacing partitions moves just those.
     """
 
+    schema: StructType
     format: str = "parquet"
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -144,11 +147,6 @@ class Table(_Committed):
             moved = record.get("moved", {}) | dict.fromkeys(partitions, folder)
             self._commit(number, home=record.get("home", ""), moved=moved)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes. Ask only while no write is running."""
-        _, record = self.head()
-        return self._folders_except([record.get("home", ""), *record.get("moved", {}).values()])
-
     def _owners(self) -> list[tuple[str, Column]]:
         """Each folder in use, with the condition on partition columns for the rows it holds."""
         home, moved = self.locations()
@@ -185,7 +183,7 @@ class Table(_Committed):
 
 
 @dataclass(frozen=True)
-class KeyedTable(_Committed):
+class KeyedTable(VersionedFolder):
     """A Parquet table with one row per key, changed by upserts.
 
     `merge` reduces rows of the table's schema to one per key, and must not care about their order
@@ -194,6 +192,7 @@ class KeyedTable(_Committed):
     folders are folded together, and a large one is rewritten only once the changes match its size.
     """
 
+    schema: StructType
     merge: Callable[[DataFrame], DataFrame]
     max_folders: int = 16
 
@@ -213,10 +212,6 @@ class KeyedTable(_Committed):
         self._commit(number, folders=folders, applied=applied | {source: batch_no})
         return True
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were folded or never committed. Ask only while no write is running."""
-        return self._folders_except(self.head()[1].get("folders", []))
-
     def _folded(self, folders: list[str]) -> list[str]:
         sizes = [storage.size_in_bytes(self.spark, self._inside(folder)) for folder in folders]
         outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))

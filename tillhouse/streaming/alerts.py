@@ -126,7 +126,11 @@ def usual_prices(history: DataFrame) -> DataFrame:
 def start_price_alerts(
     messages: DataFrame, lake: Lake, interval: str | None = None, *, history: DataFrame
 ) -> StreamingQuery:
-    """Append an alert for each price over 2.5 times off. Usual prices are fixed at the start."""
+    """Append an alert for each price over 2.5 times off. Usual prices are fixed at the start.
+
+    If they are too many to broadcast, the products that are hot in `history` are salted. One that
+    becomes hot only later is split by Spark's adaptive skew join.
+    """
     priced = decode_orders(messages, ["order_id", "product_id", "unit_price"]).where(_is_priced())
     compared = Lookup(usual_prices(history), "product_id").join(priced, keys_like=history)
     price, usual = F.col("unit_price"), F.col("usual_price")
