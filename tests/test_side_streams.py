@@ -105,6 +105,16 @@ def test_a_spike_is_alerted_once_and_late_sales_can_withdraw_it(run, lake):
     assert alerts.spike_alerts(lake).isEmpty()
 
 
+def test_a_price_alert_is_stored_once_after_a_crash(spark, run, lake, as_if_large):
+    history = frame(spark, (bronze_row(unit_price=price) for price in (1.0, 10.0, 20.0, 900.0)))
+    prices = [message(unit_price=price) for price in (3.99, 4.0, *[25.0] * 20)]
+    run(alerts.start_price_alerts, *prices, history=history)
+    forget_last_commit(lake, "price_alerts")
+    run(alerts.start_price_alerts, message(unit_price=25.01), history=history)
+    found = tuples(alerts.price_alerts(lake).read(), "unit_price", "usual_price", "direction")
+    assert found == [(3.99, 10.0, "low"), (25.01, 10.0, "high")]
+
+
 def test_sends_are_remembered_across_a_restart_however_late_they_are(run, lake):
     def nothing():
         return envelope(0) | {"payload": None}

@@ -37,8 +37,7 @@ class Lookup:
     ) -> DataFrame:
         """Add the entry's columns to each row with its key; `how` is "inner" or "left".
 
-        Hot keys are searched in `rows`, or in `keys_like` when `rows` is a stream or is costly to
-        compute twice.
+        Hot keys are searched in `rows`, or in `keys_like` when `rows` is costly to compute twice.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.entries), self.key, how)

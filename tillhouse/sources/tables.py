@@ -125,6 +125,14 @@ class Table(VersionedFolder):
         for folder, owned in self._owners():
             self._configured(self._arranged(rows.where(owned)).write).mode("append").save(folder)
 
+    def append_once(self, rows: DataFrame, batch_no: int) -> "Table":
+        """Add a numbered batch as a folder of its own unless it is there; returns that folder."""
+        folder = self._inside(f"batch_no={batch_no}")
+        if not storage.exists(self.spark, folder):
+            with storage.drafting(self.spark, folder) as draft:
+                self._configured(self._arranged(rows).write).save(draft)
+        return replace(self, path=folder)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         with self.replacing() as draft:

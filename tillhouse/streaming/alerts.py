@@ -12,12 +12,13 @@ from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.plans.messages import decode_orders
 from tillhouse.plans.sales import sales_in
-from tillhouse.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
+from tillhouse.schemas import DOUBLE, LONG, MESSAGE_ID, TEXT, TIMESTAMP, schema_of
+from tillhouse.session import materialize
 from tillhouse.sources.inputs import bronze_history, messages_to_decode
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.streaming.dedup import drop_repeats
-from tillhouse.streaming.runtime import start_appending, start_upserting
+from tillhouse.streaming.runtime import start, start_appending, start_upserting
 
 # How far behind the newest message another may be and still be taken into account.
 DEFAULT_LATENESS = "24 hours"
@@ -128,15 +129,23 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Append an alert for each price over 2.5 times off. Usual prices are fixed at the start.
 
-    If they are too many to broadcast, the products that are hot in `history` are salted. One that
-    becomes hot only later is split by Spark's adaptive skew join.
+    If they are too many to broadcast, each batch is searched for its own hot products, since a
+    sudden best seller need not stand out in the history.
     """
-    priced = decode_orders(messages, ["order_id", "product_id", "unit_price"]).where(_is_priced())
-    compared = Lookup(usual_prices(history), "product_id").join(priced, keys_like=history)
+    usual_by_product = Lookup(usual_prices(history), "product_id")
     price, usual = F.col("unit_price"), F.col("usual_price")
-    alerts = compared.where((price > PRICE_FACTOR * usual) | (usual > PRICE_FACTOR * price))
-    alerts = alerts.withColumn("direction", F.when(price > usual, "high").otherwise("low"))
-    return start_appending(alerts, price_alerts(lake), lake.checkpoint("price_alerts"), interval)
+    is_far = (price > PRICE_FACTOR * usual) | (usual > PRICE_FACTOR * price)
+    direction = F.when(price > usual, "high").otherwise("low")
+
+    def check(batch: DataFrame, batch_no: int) -> None:
+        compared = usual_by_product.join(batch if usual_by_product.is_small else materialize(batch))
+        alerts = compared.where(is_far).withColumn("direction", direction)
+        price_alerts(lake).append_once(alerts, batch_no)
+
+    columns = ["order_id", "product_id", "unit_price"]
+    priced = decode_orders(messages, columns).where(_is_priced()).select(*MESSAGE_ID, *columns)
+    writer = priced.writeStream.foreachBatch(check)
+    return start(lake.spark, writer, lake.checkpoint("price_alerts"), interval)
 
 
 def stream_price_alerts(

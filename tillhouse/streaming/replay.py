@@ -34,12 +34,9 @@ def replay_progress(lake: Lake) -> Table:
 def copy_batch(batch: DataFrame, batch_no: int, lake: Lake) -> None:
     """Copy one batch and record it. After a stop, only the steps that are missing are repeated."""
     spark, progress = lake.spark, replay_progress(lake).path
-    folder = f"{replayed_messages(lake).path}/batch_no={batch_no}"
-    if not storage.exists(spark, folder):
-        with storage.drafting(spark, folder) as draft:
-            batch.write.parquet(draft)
+    copied = replayed_messages(lake).append_once(batch, batch_no)
     if not storage.exists(spark, f"{progress}/{batch_no}.json"):
-        count = total = FolderTopic(folder).read(spark).count()
+        count = total = copied.read().count()
         if batch_no:
             before = storage.read_text(spark, f"{progress}/{batch_no - 1}.json")
             total += json.loads(before)["running_total"]
