@@ -20,9 +20,9 @@ from tillhouse.session import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the text nodes of undirected links (`node`, `other`); returns `node` and `label`.
+    """Label the nodes of undirected links (`node`, `other`); returns `node` and `label`.
 
-    The label is some node of the component, the same for all of its members.
+    Nodes are texts or numbers. The label is some node of the component, the same for all members.
     """
     merges = []
     for seed in itertools.count():
@@ -64,11 +64,11 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
                     root = root[root]
             yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "label"])
 
-    ends = F.array("node", "other")
+    ends, kind = F.array("node", "other"), dict(links.dtypes)["node"]
     lower_first = F.when(draw("node") <= draw("other"), ends).otherwise(F.reverse(ends))
     return (
         links.select(lower_first.alias("ends"))
-        .mapInArrow(label_within_batches, "node string, label string")
+        .mapInArrow(label_within_batches, f"node {kind}, label {kind}")
         .groupBy(*by_id("node"))
         .agg(F.min_by("label", draw("label")).alias("label"))
         .select("node", "label")
