@@ -76,10 +76,13 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `component_id`: the least `first_id` among the nodes that links (`node`, `other`) reach."""
-    members = nodes.select("node", "first_id").join(connected_components(links), "node")
-    least = Lookup(members.groupBy("label").agg(F.min("first_id").alias("component_id")), "label")
-    linked = least.join(members).select("node", "component_id")
-    return nodes.join(linked, "node", "left").withColumn(
-        "component_id", F.coalesce("component_id", "first_id")
+    """Add what the nodes that links (`node`, `other`) connect have in common.
+
+    `group` is one of those nodes, and `component_id` is the least of their `first_id`s.
+    """
+    labels = connected_components(links).toDF("node", "group")
+    members = nodes.select("node", "first_id").join(labels, "node")
+    least = Lookup(members.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
+    return nodes.join(least.join(members).drop("first_id"), "node", "left").withColumns(
+        {"group": F.coalesce("group", "node"), "component_id": F.coalesce("component_id", "first_id")}
     )

@@ -7,9 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Sequence[str] | Sequence[int], kind: str) -> Column:
+    """Values of SQL type `kind` as one constant, however many they are."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def range_of(value: Column, borders: Sequence[str] | Sequence[int], kind: str) -> Column:
     """How many of the sorted `borders`, of SQL type `kind`, are at most `value`; by bisection."""
-    table = F.from_json(F.lit(json.dumps(list(borders))), f"array<{kind}>")
+    table = constant_array(borders, kind)
     steps = [1 << bit for bit in reversed(range(max(1, len(borders).bit_length())))]
 
     def advance(passed: Column, step: Column) -> Column:

@@ -41,7 +41,8 @@ def find_near_copies(
     Words are parted by blanks, with A to Z in lower case. A text shorter than a shingle is one
     shingle, and a long one counts whole. A null or blank text has fingerprint zero and links like
     any other. Returns for every row, repeated ones too, `doc_id`, `fingerprint`, `component_id`
-    (the group's smallest id; null if it has only null ids) and `row_key`. No rows give no rows.
+    (the group's smallest id; null if it has only null ids), `group` (one of its fingerprints) and
+    `row_key`. No rows give no rows.
     """
 
     def fingerprints(texts: pa.Array):
@@ -54,7 +55,7 @@ def find_near_copies(
     return (
         Lookup(grouped, "node")
         .join(marked)
-        .select("doc_id", F.col("node").alias("fingerprint"), "component_id", "row_key")
+        .select("doc_id", F.col("node").alias("fingerprint"), "component_id", "group", "row_key")
     )
 
 

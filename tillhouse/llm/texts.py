@@ -37,12 +37,17 @@ def map_texts(
     def run(batches):
         for batch in batches:
             for part in by_bytes(batch, batch_bytes):
-                made = map(pa.array, compute(part["text"]), types)
+                made = map(as_array, compute(part["text"]), types)
                 yield pa.record_batch([*part.columns[:-1], *made], names)
 
     return source.mapInArrow(run, result)
 
 
+def as_array(values, kind: pa.DataType) -> pa.Array:
+    """Python, NumPy or Arrow values as an Arrow array of one type."""
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def by_bytes(batch: pa.RecordBatch, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of a batch whose never-null `text` values have about `batch_bytes`."""
     sizes = pc.binary_length(batch["text"]).to_numpy()
@@ -58,7 +63,12 @@ def offsets_of(sizes) -> np.ndarray:
 
 def list_array(offsets: np.ndarray, values) -> pa.ListArray:
     """The lists between consecutive offsets into `values`."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def joined_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between consecutive bounds, each group joined into one list."""
+    return list_array(lists.offsets.to_numpy()[bounds], lists.values)
 
 
 def raw_values(strings: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
@@ -70,11 +80,11 @@ def raw_values(strings: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarra
     return values, (offsets - offsets[0]) // values.itemsize
 
 
-def distinct_segments(values: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
-    """Cut `values` at `starts`, and store the bytes of each different segment only once."""
+def segments(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of `values` from each start to the next, without copying them."""
     offsets = np.append(starts, len(values)) * values.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
 
 
 def character_table(test: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
