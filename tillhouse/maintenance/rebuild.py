@@ -65,7 +65,7 @@ def lake_catalog_setup(
     """Store the history as three layers, declare them in database `datalake` and query them."""
     lake = Lake.for_job(spark, "lake_catalog_setup", lake_root)
     bronze = bronze_history(spark, data_dir)
-    store_bronze = partial(lake.bronze.replace, bronze_history(spark, data_dir, spread=True))
+    store_bronze = partial(lake.bronze.replace, bronze)
     concurrently(spark, [store_bronze, partial(rebuild_layers, bronze, lake)])
     catalog = Catalog(lake)
     catalog.set_up()

@@ -6,7 +6,7 @@ from tillhouse.functions.csv_text import parse_decimal
 from tillhouse.functions.sql_text import let, struct_of
 from tillhouse.plans.messages import decode_orders
 from tillhouse.schemas import DOUBLE, INT, MESSAGE_ID, ORDER_FIELDS, OrderField
-from tillhouse.sources.inputs import messages_to_decode
+from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.quarantine import quarantined_messages, start_quarantine
 
@@ -47,5 +47,5 @@ def _leniently(field: OrderField) -> str:
 def message_repair(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Quarantine the topic's faulty messages and return those that can be repaired, repaired."""
     lake = Lake.for_job(spark, "message_repair", lake_root)
-    start_quarantine(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    start_quarantine(order_stream(spark, data_dir), lake).awaitTermination()
     return repaired_orders(quarantined_messages(lake).read())

@@ -1,8 +1,6 @@
 """Demand: smoothed monthly levels per product, and daily forecasts per category."""
 
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ HORIZON_DAYS = 28
 _LEVEL_DAYS = 26 * 7
 _SEASON_DAYS = 3 * 7
 _YEAR_DAYS = 365
-_EARLIER_YEARS = 3
+_LAST_SEASON_DAY = HORIZON_DAYS - 1 + _SEASON_DAYS // 2
 # A category's own weekday or seasonal pattern outweighs the shared one beyond this many units.
 _UNITS_TO_TRUST = 2000
 
@@ -71,8 +69,8 @@ def forecast_demand(orders: DataFrame, first_day: date) -> DataFrame:
 
     The forecast is the category's daily mean over the last half year, times a weekday factor, times
     a seasonal factor: how the three weeks around that day stood to their own preceding half year in
-    earlier years. A small category leans on the factors of all categories together. `actual_units`
-    and the flat four-week `baseline_units` are there to judge the forecast.
+    every earlier year whose sales span that half year. A small category leans on the factors of all
+    categories together. `actual_units` and the flat `baseline_units` are there to judge it.
     """
     day, ahead, known_days = F.col("day"), F.col("ahead"), F.col("known_days")
 
@@ -80,14 +78,14 @@ def forecast_demand(orders: DataFrame, first_day: date) -> DataFrame:
         return F.sum(F.when(condition, F.col("units")).otherwise(0))
 
     def in_earlier_years(first: Column | int, last: Column | int) -> Column:
-        """Between two days of this year's calendar, in a year whose half year before is known."""
-        shifts = [years * _YEAR_DAYS for years in range(1, _EARLIER_YEARS + 1)]
-        tests = ((day + n).between(first, last) & (known_days >= n + _LEVEL_DAYS) for n in shifts)
-        return reduce(or_, tests)
-
-    remembered = day.between(-_EARLIER_YEARS * _YEAR_DAYS - _LEVEL_DAYS, -1)
-    oldest = F.max(F.when(remembered, -day)).over(Window.partitionBy("category"))
-    whole_weeks = day.between(-7 * F.floor(known_days / 7), -1)
+        return F.col("in_whole_year") & day_this_year.between(first, last)
+
+    day_this_year = day + F.col("years_back") * _YEAR_DAYS
+    year_begins = F.min(day_this_year).over(Window.partitionBy("category", "years_back"))
+    # A stray date, such as 1970-01-01, does not make the years since then part of the history.
+    is_history = (day < 0) & (F.col("in_whole_year") | (F.col("years_back") == 0))
+    oldest = F.max(F.when(is_history, -day)).over(Window.partitionBy("category"))
+    whole_weeks = is_history & (day >= -7 * F.floor(known_days / 7))
     level_days = F.least(known_days, F.lit(_LEVEL_DAYS))
     same_season = in_earlier_years(ahead - _SEASON_DAYS // 2, ahead + _SEASON_DAYS // 2)
     before_that = in_earlier_years(-_LEVEL_DAYS, -1)
@@ -95,6 +93,8 @@ def forecast_demand(orders: DataFrame, first_day: date) -> DataFrame:
         dated_sales(orders.dropna(subset=["category"]))
         .groupBy("category", F.date_diff("order_date", F.lit(first_day)).alias("day"))
         .agg(F.sum("quantity").alias("units"))
+        .withColumn("years_back", F.floor((_LAST_SEASON_DAY - day) / _YEAR_DAYS))
+        .withColumn("in_whole_year", (F.col("years_back") > 0) & (year_begins <= -_LEVEL_DAYS))
         .withColumn("known_days", oldest)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(HORIZON_DAYS - 1))))
         .groupBy("category", "known_days", "ahead")

@@ -14,36 +14,28 @@ from tillhouse.sources.inputs import bronze_history
 SEGMENTS = 5
 TRAITS = ("spend_cents", "sale_count", "recency_days")
 
-# Cells per standard deviation. The fine grid is for customers who crowd into a few coarse cells.
-_GRIDS = (16, 2**30)
-_ENOUGH_CELLS = 100
-_CELLS_PER_TASK = 20_000
+_POINTS_PER_TASK = 200_000
 
 
 def segment_customers(customers: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Add `segment_no`, from 1 for the segment that spends least, to rows of `customer_value`.
 
-    Traits are taken in logarithms and standardised. K-means then runs on the occupied cells of a
-    grid, weighted by their customers, so its many passes cost the same for a million customers as
-    for a billion. Each customer goes to the centre nearest to their exact position.
+    Traits are taken in logarithms and standardised. K-means runs on the distinct points, each
+    weighted by its customers, and every customer goes to the nearest centre.
     """
     customers = materialize(customers)
     position = _standardised(customers)
-    for cells_per_unit in _GRIDS:
-        cell = F.array(*(F.rint(axis * cells_per_unit) / cells_per_unit for axis in position))
-        cells = materialize(customers.groupBy(cell.alias("cell")).count())
-        cell_count = cells.count()
-        if cell_count >= _ENOUGH_CELLS:
-            break
-    if cell_count < 2:
+    points = materialize(customers.groupBy(*TRAITS).count())
+    point_count = points.count()
+    if point_count < 2:
         return customers.withColumn("segment_no", F.lit(1))
 
     # Seeding draws by row position, so a fixed layout makes the result repeatable.
-    tasks = cell_count // _CELLS_PER_TASK + 1
-    laid_out = cells.repartition(tasks, "cell").sortWithinPartitions("cell")
-    centres = min(segments, cell_count)
+    tasks = point_count // _POINTS_PER_TASK + 1
+    laid_out = points.repartition(tasks, *TRAITS).sortWithinPartitions(*TRAITS)
+    centres, features = min(segments, point_count), array_to_vector(F.array(*position))
     learner = KMeans(k=centres, seed=seed, weightCol="count", maxIter=100, tol=0.005)
-    model = learner.fit(laid_out.select(array_to_vector("cell").alias("features"), "count"))
+    model = learner.fit(laid_out.select(features.alias("features"), "count"))
     distances = [
         sum((axis - at) * (axis - at) for axis, at in zip(position, centre))
         for centre in sorted(centre.tolist() for centre in model.clusterCenters())

@@ -18,7 +18,7 @@ from tillhouse.plans.layers import ALLOWANCE_MINUTES, WINDOW_MINUTES
 from tillhouse.plans.messages import is_regular
 from tillhouse.plans.sales import once_per_message
 from tillhouse.schemas import MESSAGE_ID, ORDER_FIELDS, TEXT, WIRE_NAMES
-from tillhouse.sources.inputs import bronze_history, messages_to_decode, order_topic
+from tillhouse.sources.inputs import bronze_history, order_topic
 
 # A slice spans 2 ** 16 consecutive offsets, or as many words of 64 offsets.
 SLICE_BITS = 16
@@ -157,4 +157,4 @@ def sent_fields(messages: DataFrame) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and types that producers really send, to compare with the declared schema."""
-    return sent_fields(messages_to_decode(spark, data_dir, streaming=False))
+    return sent_fields(order_topic(spark, data_dir).read(spark))

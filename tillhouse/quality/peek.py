@@ -32,5 +32,5 @@ def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_json_peek(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store the history as a bronze JSON folder and return its first five records."""
     lake = Lake.for_job(spark, "bronze_json_peek", lake_root)
-    lake.bronze.replace(bronze_history(spark, data_dir, spread=True))
+    lake.bronze.replace(bronze_history(spark, data_dir))
     return first_bronze_rows(lake)

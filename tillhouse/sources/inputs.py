@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.operators.skew import spread_if_small
 from tillhouse.sources import storage
 from tillhouse.sources.topics import FolderTopic
 
 
-def bronze_history(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older messages, decoded but neither cleaned nor filtered."""
-    path = _path(spark, data_dir, "bronze_orders")
-    history = spark.read.schema(schemas.BRONZE).parquet(path)
-    return spread_if_small(history, path, schemas.MESSAGE_ID) if spread else history
+    return spark.read.schema(schemas.BRONZE).parquet(_path(spark, data_dir, "bronze_orders"))
 
 
 def delivery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +20,7 @@ def delivery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed records of CSV exports; record 0 of a file is its header."""
     path = _path(spark, data_dir, "export_records")
-    records = spark.read.schema(schemas.EXPORT_RECORD).parquet(path)
-    return spread_if_small(records, path, schemas.RECORD_ID)
+    return spark.read.schema(schemas.EXPORT_RECORD).parquet(path)
 
 
 def order_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -32,11 +28,9 @@ def order_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(_path(spark, data_dir, "order_messages"))
 
 
-def messages_to_decode(spark: SparkSession, data_dir: str, *, streaming: bool = True) -> DataFrame:
-    """The topic's messages, in enough tasks to keep the cluster busy decoding them."""
-    topic = order_topic(spark, data_dir)
-    messages = topic.stream(spark) if streaming else topic.read(spark)
-    return spread_if_small(messages, topic.path, schemas.MESSAGE_ID)
+def order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's messages as a stream from its start."""
+    return order_topic(spark, data_dir).stream(spark)
 
 
 def _path(spark: SparkSession, data_dir: str, name: str) -> str:

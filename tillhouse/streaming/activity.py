@@ -9,7 +9,7 @@ from tillhouse.plans.layers import ALLOWANCE_MINUTES
 from tillhouse.plans.messages import payload_bytes
 from tillhouse.plans.sales import sales_in
 from tillhouse.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
-from tillhouse.sources.inputs import messages_to_decode, order_topic
+from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.streaming.runtime import start_appending, start_upserting
@@ -53,7 +53,7 @@ def stream_sliding_revenue(
 ) -> DataFrame:
     """Follow the topic's revenue per country and return the closed five-minute windows."""
     lake = Lake.for_job(spark, "stream_sliding_revenue", lake_root)
-    start_sliding_revenue(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    start_sliding_revenue(order_stream(spark, data_dir), lake).awaitTermination()
     return sliding_revenue(lake).read()
 
 
@@ -114,5 +114,5 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Split each partition's traffic into sessions, whose gaps show when a producer stopped."""
     lake = Lake.for_job(spark, "stream_feed_sessions", lake_root)
-    start_feed_sessions(order_topic(spark, data_dir).stream(spark), lake).awaitTermination()
+    start_feed_sessions(order_stream(spark, data_dir), lake).awaitTermination()
     return feed_sessions(lake).read()

@@ -14,7 +14,7 @@ from tillhouse.plans.messages import decode_orders
 from tillhouse.plans.sales import sales_in
 from tillhouse.schemas import DOUBLE, LONG, MESSAGE_ID, TEXT, TIMESTAMP, schema_of
 from tillhouse.session import materialize
-from tillhouse.sources.inputs import bronze_history, messages_to_decode
+from tillhouse.sources.inputs import bronze_history, order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.streaming.dedup import drop_repeats
@@ -95,7 +95,7 @@ def stream_order_spike_alerts(
 ) -> DataFrame:
     """Follow the topic and return one alert per country and minute with a sales spike."""
     lake = Lake.for_job(spark, "stream_order_spike_alerts", lake_root)
-    start_spike_alerts(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    start_spike_alerts(order_stream(spark, data_dir), lake).awaitTermination()
     return spike_alerts(lake)
 
 
@@ -153,7 +153,7 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Check the topic's prices against the bronze history and return the alerts."""
     lake = Lake.for_job(spark, "stream_price_alerts", lake_root)
-    messages, history = messages_to_decode(spark, data_dir), bronze_history(spark, data_dir)
+    messages, history = order_stream(spark, data_dir), bronze_history(spark, data_dir)
     start_price_alerts(messages, lake, history=history).awaitTermination()
     return price_alerts(lake).read()
 
@@ -210,5 +210,5 @@ def stream_quick_cancellations(
 ) -> DataFrame:
     """Follow the topic and return each pending message with its quick cancellations."""
     lake = Lake.for_job(spark, "stream_quick_cancellations", lake_root)
-    start_quick_cancellations(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    start_quick_cancellations(order_stream(spark, data_dir), lake).awaitTermination()
     return quick_cancellations(lake).read()

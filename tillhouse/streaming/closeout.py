@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.layers import as_gold_view, to_gold_input
 from tillhouse.sources import storage
-from tillhouse.sources.inputs import messages_to_decode
+from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.layers import (
     GOLD_INTERVAL,
@@ -51,7 +51,7 @@ def gold_tail_closeout(
 ) -> DataFrame:
     """Stream the topic into gold on the sender's clock, then add the windows left open."""
     lake = Lake.for_job(spark, "gold_tail_closeout", lake_root)
-    silver = to_gold_input(messages_to_decode(spark, data_dir))
+    silver = to_gold_input(order_stream(spark, data_dir))
     catch_up_gold(silver, lake, SENDER_CLOCK)
     close_out(silver, lake, SENDER_CLOCK)
     return gold_with_origin(lake)
@@ -66,7 +66,7 @@ def gold_wall_clock_stream(
     that are still open then are closed out, so the result accounts for every order.
     """
     lake = Lake.for_job(spark, "gold_wall_clock_stream", lake_root)
-    silver = to_gold_input(messages_to_decode(spark, data_dir))
+    silver = to_gold_input(order_stream(spark, data_dir))
     stream = start_gold(silver, lake, GOLD_INTERVAL, clock=PROCESSING_CLOCK)
     try:
         while stream.lastProgress is None and not stream.awaitTermination(0.05):

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.messages import decode_orders
 from tillhouse.schemas import MESSAGE
-from tillhouse.sources.inputs import messages_to_decode
+from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import start_appending
@@ -65,7 +65,7 @@ def stream_resend_dedup(
 ) -> DataFrame:
     """Drop the topic's retries and return the time and main order fields of each send."""
     lake = Lake.for_job(spark, "stream_resend_dedup", lake_root)
-    messages = messages_to_decode(spark, data_dir)
+    messages = order_stream(spark, data_dir)
     start_resend_dedup(messages, lake, horizon=horizon).awaitTermination()
     columns = ["order_id", "order_status", "quantity", "total_amount"]
     sends = decode_orders(deduplicated_messages(lake).read(), columns)

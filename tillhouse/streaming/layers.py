@@ -15,7 +15,7 @@ from tillhouse.plans.layers import (
     to_silver,
 )
 from tillhouse.schemas import TIMESTAMP, schema_of
-from tillhouse.sources.inputs import messages_to_decode
+from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import Progress, run_together, start_appending
@@ -80,7 +80,7 @@ def bronze_ingest_stream(
 ) -> DataFrame:
     """Stream the topic into the bronze layer and return what it stores."""
     lake = Lake.for_job(spark, "bronze_ingest_stream", lake_root)
-    start_bronze(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    start_bronze(order_stream(spark, data_dir), lake).awaitTermination()
     return lake.bronze.read()
 
 
@@ -89,12 +89,12 @@ def silver_ingest_stream(
 ) -> DataFrame:
     """Stream the topic into the silver layer and return what it stores."""
     lake = Lake.for_job(spark, "silver_ingest_stream", lake_root)
-    start_silver(to_bronze(messages_to_decode(spark, data_dir)), lake).awaitTermination()
+    start_silver(to_bronze(order_stream(spark, data_dir)), lake).awaitTermination()
     return lake.silver.read()
 
 
 def gold_kpi_stream(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream the topic into the gold layer on the sender's clock; returns the closed windows."""
     lake = Lake.for_job(spark, "gold_kpi_stream", lake_root)
-    catch_up_gold(to_gold_input(messages_to_decode(spark, data_dir)), lake, SENDER_CLOCK)
+    catch_up_gold(to_gold_input(order_stream(spark, data_dir)), lake, SENDER_CLOCK)
     return as_gold_view(lake.gold.read())

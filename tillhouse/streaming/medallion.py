@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.skew import spread_if_small
 from tillhouse.plans.layers import as_gold_view
-from tillhouse.schemas import MESSAGE_ID
 from tillhouse.sources.inputs import order_topic
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.topics import DEFAULT_TOPIC, KAFKA_SCHEME, open_topic
+from tillhouse.sources.topics import DEFAULT_TOPIC, open_topic
 from tillhouse.streaming import layers
 from tillhouse.streaming.closeout import close_out
 from tillhouse.streaming.runtime import run_together
@@ -61,10 +59,7 @@ class MedallionJob:
 
     def catch_up(self) -> None:
         """Carry what the topic holds now through all three layers, then stop."""
-        messages = self._messages()
-        if not self.source.startswith(KAFKA_SCHEME):
-            messages = spread_if_small(messages, self.source, MESSAGE_ID)
-        for layer, begin in self._starters(messages).items():
+        for layer, begin in self._starters(self._messages()).items():
             run_together([(layer, begin(None))])
 
     def close_out(self) -> None:

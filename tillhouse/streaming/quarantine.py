@@ -15,7 +15,7 @@ from tillhouse.schemas import (
     OrderField,
     widened,
 )
-from tillhouse.sources.inputs import messages_to_decode
+from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 from tillhouse.streaming.runtime import start_appending
@@ -74,6 +74,6 @@ def message_quarantine(
 ) -> DataFrame:
     """Quarantine the topic's faulty messages and list them with reason and size."""
     lake = Lake.for_job(spark, "message_quarantine", lake_root)
-    start_quarantine(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    start_quarantine(order_stream(spark, data_dir), lake).awaitTermination()
     size = payload_bytes().alias("payload_bytes")
     return quarantined_messages(lake).read().select(*MESSAGE_ID, "reason", "bad_field", size)

@@ -14,7 +14,7 @@ from tillhouse.plans.layers import passes_silver
 from tillhouse.plans.messages import decode_orders
 from tillhouse.plans.sales import sales, sales_in
 from tillhouse.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema_of, widened
-from tillhouse.sources.inputs import bronze_history, messages_to_decode
+from tillhouse.sources.inputs import bronze_history, order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming.runtime import start_upserting
@@ -76,7 +76,7 @@ def order_state_upsert(
 ) -> DataFrame:
     """Build the order table from history, merge the topic into it and return it."""
     lake = Lake.for_job(spark, "order_state_upsert", lake_root)
-    messages, history = messages_to_decode(spark, data_dir), bronze_history(spark, data_dir)
+    messages, history = order_stream(spark, data_dir), bronze_history(spark, data_dir)
     start_order_state(messages, lake, history=history).awaitTermination()
     return current_orders(lake)
 
@@ -133,7 +133,7 @@ def stream_customer_totals(
 ) -> DataFrame:
     """Follow the topic into the customer table and return it."""
     lake = Lake.for_job(spark, "stream_customer_totals", lake_root)
-    start_customer_totals(messages_to_decode(spark, data_dir), lake).awaitTermination()
+    start_customer_totals(order_stream(spark, data_dir), lake).awaitTermination()
     return customer_totals(lake)
 
 
@@ -182,6 +182,6 @@ def daily_sales(lake: Lake) -> DataFrame:
 def daily_gold_merge(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build the daily table from history, add the topic's sales to it and return it."""
     lake = Lake.for_job(spark, "daily_gold_merge", lake_root)
-    messages, history = messages_to_decode(spark, data_dir), bronze_history(spark, data_dir)
+    messages, history = order_stream(spark, data_dir), bronze_history(spark, data_dir)
     start_daily_sales(messages, lake, history=history).awaitTermination()
     return daily_sales(lake)
