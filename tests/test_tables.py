@@ -1,14 +1,18 @@
 """Stored tables and the catalog: changes are all or nothing, and repeating them is harmless."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import bronze_row, frame, message, table_of
-from tests.support import data_files, tuples
-from tillhouse.maintenance.partitions import load_silver
-from tillhouse.maintenance.rebuild import catalog_totals, rebuild_layers, rebuild_silver
+from tests.support import data_files, plan_of, tuples
+from tillhouse.maintenance.compaction import compact_silver
+from tillhouse.maintenance.partitions import backfill_year, load_silver
+from tillhouse.maintenance.rebuild import catalog_totals, rebuild_layers
 from tillhouse.plans.layers import to_bronze, to_silver
 from tillhouse.schemas import GOLD, GOLD_FIELDS, LONG, SILVER, schema_of
+from tillhouse.sources import storage
 from tillhouse.sources.catalog import GOLD_TABLE, GOLD_VIEW, SILVER_TABLE, Catalog
 from tillhouse.sources.tables import KeyedTable
 from tillhouse.streaming.layers import start_silver
@@ -37,7 +41,7 @@ def totals(spark, lake):
     def merge(rows):
         return rows.groupBy("shop").agg(F.sum("amount").alias("amount"))
 
-    return KeyedTable(spark, lake.folder("totals"), AMOUNTS, merge, max_folders=2)
+    return KeyedTable(spark, lake.folder("totals"), AMOUNTS, ["shop"], merge)
 
 
 @pytest.fixture
@@ -54,9 +58,26 @@ def test_replacing_hides_earlier_versions_and_deletes_nothing(spark, table):
     for version in range(1, 5):
         table.replace(amounts(spark, (7, version)))
         assert tuples(table.read()) == [(7, version)]
-    assert first_files.items() <= data_files(table.path).items()
-    assert len(table.unused_folders()) == 3
-    assert table.locations()[0] not in table.unused_folders()
+        assert tuples(spark.read.parquet(table.path), *AMOUNTS.names) == [(7, version)]
+    assert {file.name for file in first_files} <= {file.name for file in data_files(table.path)}
+    assert len(table.unused_folders()) == 4
+
+
+@pytest.mark.parametrize(("moves", "shops"), [(1, [None, 1, 2]), (4, [2, 3])])
+def test_an_interrupted_change_of_places_loses_no_row(spark, table, monkeypatch, moves, shops):
+    allowed = iter(range(moves))
+
+    def move_until_the_crash(spark, source, target, move=storage.move):
+        if "shop=" in source and next(allowed, None) is None:
+            raise OSError("the disk is gone")
+        move(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "move", move_until_the_crash)
+        table.replace(amounts(spark, (2, 21), (3, 31)))
+    assert [shop for shop, _ in tuples(table.read())] == shops
+    table.append(amounts(spark, (4, 41)))
+    assert tuples(spark.read.parquet(table.path), *AMOUNTS.names) == [(2, 21), (3, 31), (4, 41)]
 
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, table):
@@ -114,6 +135,15 @@ def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, totals)
     assert totals.unused_folders() and not any(f in in_use for f in totals.unused_folders())
 
 
+def test_reading_after_a_small_upsert_shuffles_only_the_changed_keys(spark, totals):
+    totals.upsert(amounts(spark, *((shop, 100) for shop in (None, *range(5000)))), "history")
+    totals.upsert(amounts(spark, (None, 1), (1, 2), (-5, 3)), "topic")
+    assert tuples(totals.read().where("amount <> 100")) == [(None, 101), (-5, 3), (1, 102)]
+    outline = plan_of(totals.read()).partition("\n\n")[0]
+    assert re.search(r"Union.*\n.*BroadcastHashJoin LeftAnti", outline)
+    assert "BroadcastHashJoin LeftSemi" in outline and "SortMergeJoin" not in outline
+
+
 def test_a_second_catalog_setup_changes_nothing(spark, lake, catalog):
     bronze = frame(spark, [bronze_row(), bronze_row(order_date="?"), bronze_row(quantity=-1)])
     lake.bronze.append(bronze)
@@ -144,19 +174,29 @@ def test_partitions_show_in_the_catalog_once_they_are_registered(spark, lake, ca
     assert catalog.read(SILVER_TABLE).count() == 4
 
 
-def test_the_catalog_follows_rebuilds_and_replaced_partitions(spark, lake, catalog):
+def test_tables_declared_once_follow_rebuilds_backfills_and_compactions(spark, lake, catalog):
     def orders(order_id, *days):
         return frame(spark, (bronze_row(order_id=order_id, order_date=day) for day in days))
 
-    load_silver(to_silver(orders("first", "2019-01-01")), catalog)
-    rebuild_silver(orders("rebuilt", "2020-01-05", "2020-02-05", "2020-03-05", None), lake)
-    catalog.declare_silver()
-    names = [lake.silver.partition_name(*key) for key in ((2020, 1), (2020, 2), (None, None))]
-    with lake.silver.replacing(names) as draft:
-        draft.append(to_silver(orders("replaced", "2020-01-05", None)))
-    catalog.declare_silver()
-    found = tuples(catalog.read(SILVER_TABLE), "month", "order_id")
-    assert found == [(None, "replaced"), (1, "replaced"), (3, "rebuilt")]
+    def assert_readers_see(*expected):
+        declared = spark.table(f"{catalog.database}.{SILVER_TABLE}")
+        for rows in (declared, spark.read.parquet(lake.silver.path)):
+            assert tuples(rows, "year", "order_id") == list(expected)
+
+    catalog.set_up()
+    for days in (["2018-01-01"], ["2019-01-05", "2020-02-05", None]):
+        rebuild_layers(orders("rebuilt", *days), lake)
+        view = spark.table(f"{catalog.database}.{GOLD_VIEW}")
+        plain = spark.read.parquet(lake.gold.path)
+        assert tuples(view, "total_orders") == tuples(plain, "TotalOrders") == [(len(days),)]
+    assert_readers_see((None, "rebuilt"), (2019, "rebuilt"), (2020, "rebuilt"))
+
+    backfill_year(orders("filled", "2020-03-05"), lake, 2020)
+    assert_readers_see((None, "rebuilt"), (2019, "rebuilt"), (2020, "filled"))
+
+    lake.silver.append(to_silver(orders("added", None)))
+    compact_silver(lake)
+    assert_readers_see((None, "added"), (None, "rebuilt"), (2019, "rebuilt"), (2020, "filled"))
 
 
 @pytest.mark.parametrize("declared_first", [True, False])

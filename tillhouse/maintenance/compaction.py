@@ -1,13 +1,15 @@
 """Merging the many small files that frequent loads leave in silver."""
 
 import math
-from functools import partial
+from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import SILVER_PARTITIONS
-from tillhouse.session import concurrently
+from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 
@@ -23,63 +25,75 @@ def compact_silver(
 ) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for.
 
-    Each partition's files are merged by a job of its own, so no row is shuffled. Readers get the
-    new files only after their rows have been counted, and an interruption or a mismatch leaves the
-    table as it was. Returns each partition's contents and its number of files before and after.
+    All of them are rewritten by one job. Readers get the new files only after their rows have been
+    counted, a mismatch leaves the table as it was, and an interruption loses no row. Returns each
+    partition's contents and its number of files before and after.
 
     A streamed layer is a log that the next stream follows, and cannot change. It is compacted
     `into` another lake, also while the stream runs; only partitions that have grown are copied.
     """
     silver = (into or lake).silver
-    partition = silver.partition_of_row()
+    silver.settle()
     stored = _with_files(lake.silver)
-    months = _inventory(stored, silver)
-    needed = {month.name: math.ceil(month.bytes / file_bytes) for month in months}
+    files = materialize(_files(stored))
+    months = _months(files)
     if into:
-        copied = {month.name: month.rows for month in _inventory(_with_files(silver), silver)}
-        expected = {m.name: m.rows for m in months if m.rows != copied.get(m.name)}
+        copied = {month.name: month.rows for month in _months(_files(_with_files(silver)))}
+        chosen = [month for month in months if month.rows != copied.get(month.name)]
     else:
-        expected = {m.name: m.rows for m in months if m.files > needed[m.name]}
+        chosen = [month for month in months if month.files > math.ceil(month.bytes / file_bytes)]
 
-    def merge_files(name: str, draft: Table) -> None:
-        rows = stored.where(partition == name).drop(*SILVER_PARTITIONS, "file_path", "file_size")
-        rows.coalesce(needed[name]).write.parquet(f"{draft.path}/{name}")
-
-    if expected:
+    if chosen:
+        expected = {month.name: month.rows for month in chosen}
+        needed = {month.name: math.ceil(month.bytes / file_bytes) for month in chosen}
         with silver.replacing(expected) as draft:
-            concurrently(lake.spark, (partial(merge_files, name, draft) for name in expected))
-            found = {month.name: month.rows for month in _inventory(_with_files(draft), silver)}
+            rows = _regrouped(stored, files, needed).selectExpr(*silver.schema.names)
+            rows.write.partitionBy(*SILVER_PARTITIONS).parquet(draft.path)
+            found = {month.name: month.rows for month in _months(_files(_with_files(draft)))}
             if found != expected:
                 raise CompactionMismatch(f"expected {expected} but wrote {found}")
 
-    files_before = F.str_to_map(F.lit(",".join(f"{m.name}:{m.files}" for m in months)))
+    files_before = _of_month({month.name: month.files for month in months})
     return (
         _with_files(silver)
-        .groupBy(*SILVER_PARTITIONS)
+        .groupBy(*SILVER_PARTITIONS, "name")
         .agg(
             F.count("*").alias("row_count"),
             F.sum("quantity").alias("units"),
             F.count_distinct("order_id").alias("order_count"),
-            files_before[partition].cast("bigint").alias("files_before"),
+            files_before.alias("files_before"),
             F.count_distinct("file_path").alias("files_after"),
         )
+        .drop("name")
     )
 
 
+def _regrouped(stored: DataFrame, files: DataFrame, needed: Mapping[str, int]) -> DataFrame:
+    """The rows of some partitions with one task for each new file, made of whole old files."""
+    is_chosen, month = F.col("name").isin(*needed), Window.partitionBy("name")
+    middle = F.sum("file_size").over(month.orderBy("file_path")) - F.col("file_size") / 2
+    within = F.floor(middle / F.sum("file_size").over(month) * _of_month(needed))
+    first = _of_month(dict(zip(needed, accumulate(needed.values(), initial=0))))
+    numbers = files.where(is_chosen).select("file_path", (first + within).cast("int").alias("task"))
+    numbered = Lookup(numbers, "file_path").join(stored.where(is_chosen))
+    return numbered.repartitionById(sum(needed.values()), "task")
+
+
+def _of_month(values: Mapping[str, int]) -> Column:
+    listed = ",".join(f"{name}:{value}" for name, value in values.items())
+    return F.str_to_map(F.lit(listed))[F.col("name")].cast("bigint")
+
+
 def _with_files(silver: Table) -> DataFrame:
-    return silver.read("_metadata.file_path", "_metadata.file_size")
+    stored = silver.read("_metadata.file_path", "_metadata.file_size")
+    return stored.withColumn("name", silver.partition_of_row())
 
 
-def _inventory(stored: DataFrame, silver: Table) -> list[Row]:
-    """The name, files, bytes and rows of each calendar month's partition, largest first."""
-    months = (
-        stored.groupBy(*SILVER_PARTITIONS, "file_path", "file_size")
-        .count()
-        .groupBy(silver.partition_of_row().alias("name"))
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("file_size").alias("bytes"),
-            F.sum("count").alias("rows"),
-        )
-    )
-    return sorted(months.collect(), key=lambda month: -month.bytes)
+def _files(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("name", "file_path", "file_size").count()
+
+
+def _months(files: DataFrame) -> list[Row]:
+    """The name, files, bytes and rows of each calendar month's partition; no column is read."""
+    totals = "count(*) AS files", "sum(file_size) AS bytes", "sum(count) AS rows"
+    return files.groupBy("name").agg(*map(F.expr, totals)).collect()

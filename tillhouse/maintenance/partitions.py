@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.maintenance.rebuild import rebuild_silver
 from tillhouse.plans.layers import to_silver
 from tillhouse.schemas import SILVER_PARTITIONS
+from tillhouse.session import materialize
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.inputs import bronze_history
 from tillhouse.sources.lake import Lake
@@ -41,17 +42,17 @@ def backfill_year(bronze: DataFrame, lake: Lake, year: int) -> DataFrame:
 
     All twelve months change in one step, also those for which bronze no longer has rows.
     """
-    silver = lake.silver
-    before = silver.read().withColumn("is_after", F.lit(False))
+    before = materialize(partition_totals(lake.silver.read()))
     _replace_months(bronze.distinct(), lake, year, range(1, 13))
-    is_after = F.col("is_after")
+    after = partition_totals(lake.silver.read())
     return (
-        before.unionByName(silver.read().withColumn("is_after", F.lit(True)))
+        before.select(*SILVER_PARTITIONS, F.col("row_count").alias("earlier"))
+        .unionByName(after, allowMissingColumns=True)
         .groupBy(*SILVER_PARTITIONS)
         .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            F.sum(F.when(is_after, F.col("quantity"))).alias("units_after"),
+            F.expr("coalesce(sum(earlier), 0) AS rows_before"),
+            F.expr("coalesce(sum(row_count), 0) AS rows_after"),
+            F.sum("units").alias("units_after"),
         )
     )
 

@@ -28,7 +28,8 @@ def recent_history(bronze: DataFrame, count: int = WORKING_SET_ROWS) -> DataFram
     seconds = WINDOW_MINUTES * MINUTE
     window = F.unix_seconds(floor_time("ingestion_timestamp", seconds))
     span = bronze.selectExpr("min(ingestion_timestamp) AS old", "max(ingestion_timestamp) AS new")
-    oldest, newest = span.select([F.unix_seconds(floor_time(end, seconds)) for end in span.columns]).first()
+    ends = [F.unix_seconds(floor_time(end, seconds)) for end in span.columns]
+    oldest, newest = span.select(ends).first()
     look_back = _FIRST_LOOK_BACK_WINDOWS * seconds
     while newest is not None and newest - look_back > oldest:
         since = F.timestamp_seconds(F.lit(newest - look_back))

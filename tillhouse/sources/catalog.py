@@ -31,18 +31,12 @@ class Catalog:
     def declare_silver(self) -> list[str]:
         """Declare the silver table and all its partitions; returns the names of the new ones.
 
-        New year and month folders are invisible through the table until this has run.
+        Replacements and the three-layer job keep it up to date. After an append, run this again.
         """
         self._declare(SILVER_TABLE, self.lake.silver)
         name = self._qualified(SILVER_TABLE)
         known = self._partitions(name)
         self._sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        _, moved = self.lake.silver.locations()
-        for partition, folder in moved.items():
-            values = partition.replace("/", ", ").replace(NULL_PARTITION, "null")
-            location = f"LOCATION {literal(f'{folder}/{partition}')}"
-            self._sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values}) {location}")
-            self._sql(f"ALTER TABLE {name} PARTITION ({values}) SET {location}")
         return sorted(self._partitions(name) - known)
 
     def declare_gold(self) -> None:
@@ -61,12 +55,12 @@ class Catalog:
 
     def _declare(self, name: str, table: Table) -> None:
         spark, name = self.lake.spark, self._qualified(name)
-        home, _ = table.locations()
-        description = f"Lake folder {home}"
+        description = f"Lake folder {table.path}"
         self._sql(
             f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)} "
             f"LOCATION {literal(self.lake.folder('database'))}"
         )
+        table.declared_as(name)
         if spark.catalog.tableExists(name):
             declared = spark.catalog.getTable(name)
             if declared.description == description:
@@ -77,14 +71,15 @@ class Catalog:
             self._sql(f"DROP TABLE {name}")
         # Created over a stream's folder, a table would lose its declared columns and partitions.
         blank = self.lake.folder("database/blank")
-        for folder in (blank, home):
-            storage.make_folder(spark, folder)
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        storage.make_folder(spark, blank)
+        options = ", ".join(f"{key} {literal(value)}" for key, value in table.read_options.items())
+        partitions = ", ".join(table.partition_by)
+        layout = f"PARTITIONED BY ({partitions})" if partitions else f"OPTIONS ({options})"
         self._sql(
             f"CREATE TABLE {name} ({table.schema.toDDL()}) USING {table.format} {layout} "
             f"LOCATION {literal(blank)}"
         )
-        self._sql(f"ALTER TABLE {name} SET LOCATION {literal(home)}")
+        self._sql(f"ALTER TABLE {name} SET LOCATION {literal(table.path)}")
         self._sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = {literal(description)})")
 
     def _qualified(self, name: str) -> str:

@@ -1,6 +1,6 @@
 """The layout of one lake below its root folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,15 +46,19 @@ class Lake:
         return Table(self.spark, self.folder(name), schema, **layout)
 
     def keyed_table(
-        self, name: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
     ) -> KeyedTable:
         """The table in the named folder that `merge` keeps at one row per key."""
-        return KeyedTable(self.spark, self.folder(name), schema, merge)
+        return KeyedTable(self.spark, self.folder(name), schema, keys, merge)
 
     @property
     def bronze(self) -> Table:
         """Every message with its envelope and decoded fields, as JSON lines."""
-        codec = self.spark.conf.get(BRONZE_COMPRESSION_SETTING, "none")
+        codec = self.spark.conf.get(BRONZE_COMPRESSION_SETTING, "lz4")
         options = _BRONZE_JSON | {"compression": codec}
         return self.table("bronze", schemas.BRONZE, format="json", write_options=options)
 

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,10 +51,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, on file systems that let it be set."""
-    files, location = _locate(spark, path)
-    files.setTimes(location, epoch_millis, -1)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path; fail if that is taken."""
+    files, location = _locate(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(target)
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path, since Spark's readers take every path for one."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -85,6 +93,4 @@ def drafting(spark: SparkSession, path: str) -> Iterator[str]:
     """
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     yield draft
-    files, location = _locate(spark, path)
-    if files.exists(location) or not files.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
+    move(spark, draft, path)

@@ -1,17 +1,13 @@
-"""Stored tables that can be replaced or merged into without a moment of risk.
+"""Stored tables that can be replaced or merged into without risking a row.
 
-Spark's overwrite mode deletes before it writes, so a failed job leaves no table. Here new files go
-into a new folder under `_versions`, and a small numbered record under `_commits` then says which
-folders make up the table. Until that record exists, readers see the earlier contents. Old folders
-are never deleted; `unused_folders` names them for whatever retention the storage applies.
-
-A table has one writer at a time.
+Spark's overwrite mode deletes before it writes, so a failed job leaves no table. Here new files
+first go into a new folder under `_versions`, and small numbered records under `_commits` say which
+of those folders count. Nothing is ever deleted. A table has one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -50,10 +46,10 @@ class VersionedFolder:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Ask only while no write is running."""
-        _, record = self.head()
-        used = {record.get("home"), *record.get("moved", {}).values(), *record.get("folders", [])}
+        used = set(self.head()[1].get("folders", []))
         names = storage.names_in(self.spark, self._inside("_versions"))
-        return sorted(map(self._inside, {f"_versions/{name}" for name in names} - used))
+        unused = sorted(map(self._inside, {f"_versions/{name}" for name in names} - used))
+        return [folder for folder in unused if storage.size_in_bytes(self.spark, folder)]
 
     def _record(self, number: int) -> str:
         return f"{self.path}/_commits/{number:010d}.json"
@@ -65,15 +61,16 @@ class VersionedFolder:
         return f"_versions/{uuid.uuid4().hex[:16]}"
 
     def _inside(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder else self.path
+        return f"{self.path}/{folder}"
 
 
 @dataclass(frozen=True)
 class Table(VersionedFolder):
     """A folder of files with a declared schema.
 
-    As long as it is only appended to, by a stream or by loads, it is a plain folder that any tool
-    can read. Replacing gives it a new home folder, and replacing partitions moves just those.
+    It is always a plain folder that any tool can read. A replacement is written beside the data and
+    then changes places with it, so the earlier contents live on as a version. While they do, a
+    record names the folder that holds the rest of the rows, for `read` and for the next writer.
     """
 
     schema: StructType
@@ -81,11 +78,10 @@ class Table(VersionedFolder):
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
 
-    def locations(self) -> tuple[str, dict[str, str]]:
-        """The home folder, and by partition name the folder of each partition that has moved."""
-        _, record = self.head()
-        moved = {name: self._inside(folder) for name, folder in record.get("moved", {}).items()}
-        return self._inside(record.get("home", "")), moved
+    @property
+    def read_options(self) -> dict[str, str]:
+        """Without partitions, the files of subfolders belong to the table too."""
+        return {} if self.partition_by else {"recursiveFileLookup": "true"}
 
     def partition_name(self, *values) -> str:
         """The relative folder of a partition, such as year=2020/month=1."""
@@ -102,8 +98,8 @@ class Table(VersionedFolder):
 
     def read(self, *extra: str) -> DataFrame:
         """The table's rows, none before the first write. `extra` may add `_metadata` columns."""
-        parts = [self._scan(folder, *extra).where(owned) for folder, owned in self._owners()]
-        return reduce(DataFrame.unionByName, parts)
+        folders = self.path, *map(self._inside, self.head()[1].get("folders", []))
+        return reduce(DataFrame.union, (self._scan(folder, *extra) for folder in folders))
 
     def stream(self) -> DataFrame:
         """The rows appended to the folder, as a stream from its beginning."""
@@ -112,7 +108,7 @@ class Table(VersionedFolder):
         # Batches bring their partition columns last, and a stream matches columns by position.
         columns = sorted(self.schema, key=lambda column: column.name in self.partition_by)
         reader = self.spark.readStream.format(self.format).schema(StructType(columns))
-        return reader.load(self.path).selectExpr(*self.schema.names)
+        return reader.load(self.path, **self.read_options).selectExpr(*self.schema.names)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the folder, each row exactly once."""
@@ -121,17 +117,25 @@ class Table(VersionedFolder):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files beside the existing ones."""
-        self._require_no_stream()
-        for folder, owned in self._owners():
-            self._configured(self._arranged(rows.where(owned)).write).mode("append").save(folder)
-
-    def append_once(self, rows: DataFrame, batch_no: int) -> "Table":
-        """Add a numbered batch as a folder of its own unless it is there; returns that folder."""
-        folder = self._inside(f"batch_no={batch_no}")
-        if not storage.exists(self.spark, folder):
-            with storage.drafting(self.spark, folder) as draft:
+        self.settle()
+        self._configured(self._arranged(rows).write).mode("append").save(self.path)
+
+    def batch(self, batch_no: int | str) -> "Table":
+        """The folder that `append_once` gives to a batch."""
+        return replace(self, path=self._inside(f"batch_no={batch_no}"))
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return storage.exists(self.spark, self.path)
+
+    def append_once(self, rows: DataFrame, batch_no: int | str) -> "Table":
+        """Add a named batch as a folder of its own unless it is there; returns that folder."""
+        self.settle()
+        batch = self.batch(batch_no)
+        if not batch.exists():
+            with storage.drafting(self.spark, batch.path) as draft:
                 self._configured(self._arranged(rows).write).save(draft)
-        return replace(self, path=folder)
+        return batch
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -145,32 +149,54 @@ class Table(VersionedFolder):
         Readers see nothing of the draft unless the block ends without an error. The files of all
         other partitions are left alone.
         """
-        self._require_no_stream()
+        number, draft, earlier = self.settle(), self._new_folder(), self._new_folder()
+        yield replace(self, path=self._inside(draft))
+        names = None if partitions is None else list(partitions)
+        self._commit(number, folders=[earlier], draft=draft, partitions=names)
+        self.settle()
+
+    def settle(self) -> int:
+        """Finish a replacement that is changing places; returns the newest record's number."""
+        if storage.exists(self.spark, self._inside("_spark_metadata")):
+            raise ValueError(f"{self.path} belongs to a stream; write batch results elsewhere")
         number, record = self.head()
-        folder = self._new_folder()
-        yield replace(self, path=self._inside(folder))
-        if partitions is None:
-            self._commit(number, home=folder)
+        if not record:
+            return number
+        (folder,), names = record["folders"], record["partitions"]
+        if "draft" in record:
+            self._move(names, self.path, self._inside(folder))
+            self._commit(number, folders=[record["draft"]], partitions=names)
         else:
-            moved = record.get("moved", {}) | dict.fromkeys(partitions, folder)
-            self._commit(number, home=record.get("home", ""), moved=moved)
-
-    def _owners(self) -> list[tuple[str, Column]]:
-        """Each folder in use, with the condition on partition columns for the rows it holds."""
-        home, moved = self.locations()
-        if not moved:
-            return [(home, F.lit(True))]
-        names_by_folder = defaultdict(list)
-        for name, folder in moved.items():
-            names_by_folder[folder].append(name)
-        partition = self.partition_of_row()
-        elsewhere = [(folder, partition.isin(names)) for folder, names in names_by_folder.items()]
-        return [(home, ~partition.isin(*moved)), *elsewhere]
+            self._move(names, self._inside(folder), self.path)
+            self.update_catalog()
+            self._commit(number)
+        return self.settle()
+
+    def declared_as(self, name: str) -> None:
+        """Note that a catalog table lies over this folder, so that it can be kept up to date."""
+        if not storage.exists(self.spark, self._inside(f"_declared/{name}")):
+            storage.create_text(self.spark, self._inside(f"_declared/{name}"), "")
+
+    def update_catalog(self) -> None:
+        """Show the folder's present files and partitions through the tables declared over it."""
+        names = storage.names_in(self.spark, self._inside("_declared"))
+        for name in names:
+            if not name.startswith(".") and self.spark.catalog.tableExists(name):
+                if self.partition_by:
+                    self.spark.catalog.recoverPartitions(name)
+                self.spark.catalog.refreshTable(name)
+
+    def _move(self, names: list[str] | None, source: str, target: str) -> None:
+        if names is None:
+            names = [name for name in storage.names_in(self.spark, source) if name[0] not in "._"]
+        for name in names:
+            if storage.exists(self.spark, f"{source}/{name}"):
+                storage.move(self.spark, f"{source}/{name}", f"{target}/{name}")
 
     def _scan(self, folder: str, *extra: str) -> DataFrame:
         found = [folder] if storage.exists(self.spark, folder) else []
         reader = self.spark.read.format(self.format).schema(self.schema)
-        return reader.load(found).selectExpr(*self.schema.names, *extra)
+        return reader.load(found, **self.read_options).selectExpr(*self.schema.names, *extra)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few tasks; rebalancing splits a hot one over several."""
@@ -185,24 +211,20 @@ class Table(VersionedFolder):
         if self.head()[0]:
             raise ValueError(f"{self.path} has been replaced by a batch job and cannot be streamed")
 
-    def _require_no_stream(self) -> None:
-        if storage.exists(self.spark, f"{self.path}/_spark_metadata"):
-            raise ValueError(f"{self.path} belongs to a stream; write batch results elsewhere")
-
 
 @dataclass(frozen=True)
 class KeyedTable(VersionedFolder):
     """A Parquet table with one row per key, changed by upserts.
 
-    `merge` reduces rows of the table's schema to one per key, and must not care about their order
-    or about being applied in steps. An upsert writes only the keys it changes, so its cost follows
-    the batch and not the table. Readers merge what is pending. Beyond `max_folders` the small
-    folders are folded together, and a large one is rewritten only once the changes match its size.
+    `merge` combines the rows that agree in `keys`, and must not care about their order or about
+    being applied in steps. An upsert writes only the keys it changes, and readers merge only those,
+    so both costs follow the changes and not the table. A folder is rewritten with the later ones
+    once they match its size, which keeps the folders few and each row's rewrites logarithmic.
     """
 
     schema: StructType
+    keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    max_folders: int = 16
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -214,21 +236,29 @@ class KeyedTable(VersionedFolder):
         applied = record.get("applied", {})
         if batch_no <= applied.get(source, -1):
             return False
-        folders = [*record.get("folders", []), self._stage(self.merge(changes))]
-        if len(folders) > self.max_folders:
-            folders = self._folded(folders)
+        folders = self._folded([*record.get("folders", []), self._stage(self.merge(changes))])
         self._commit(number, folders=folders, applied=applied | {source: batch_no})
         return True
 
     def _folded(self, folders: list[str]) -> list[str]:
         sizes = [storage.size_in_bytes(self.spark, self._inside(folder)) for folder in folders]
-        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        first = next(outgrown, len(folders) - 2)
-        return [*folders[:first], self._stage(self._merged(folders[first:]))]
+        for first in range(len(folders) - 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                return [*folders[:first], self._stage(self.merge(self._scan(folders[first:])))]
+        return folders
 
     def _merged(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._inside, folders))
-        return self.merge(rows).selectExpr(*self.schema.names) if len(folders) > 1 else rows
+        """Spark broadcasts the changed keys if their files are small, so the base stays put."""
+        base = self._scan(folders[:1])
+        if len(folders) < 2:
+            return base
+        changed = self._scan(folders[1:]).select(*self.keys).distinct()
+        same_key = [base[key].eqNullSafe(changed[key]) for key in self.keys]
+        merged = self.merge(base.join(changed, same_key, "semi").union(self._scan(folders[1:])))
+        return base.join(changed, same_key, "anti").union(merged.selectExpr(*self.schema.names))
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._inside, folders))
 
     def _stage(self, rows: DataFrame) -> str:
         folder = self._new_folder()

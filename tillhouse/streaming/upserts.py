@@ -35,7 +35,7 @@ def order_state(lake: Lake) -> KeyedTable:
         )
 
     columns = schema_of(order_id=TEXT, version=_ORDER_VERSION, in_history=BOOLEAN)
-    return lake.keyed_table("order_state", columns, merge)
+    return lake.keyed_table("order_state", columns, ["order_id"], merge)
 
 
 def order_versions(orders: DataFrame, *, from_history: bool) -> DataFrame:
@@ -99,7 +99,7 @@ def customer_state(lake: Lake) -> KeyedTable:
         first_seen=TIMESTAMP,
         last_sale=_LAST_SALE,
     )
-    return lake.keyed_table("customer_state", columns, merge)
+    return lake.keyed_table("customer_state", columns, ["customer_id"], merge)
 
 
 def start_customer_totals(
@@ -140,11 +140,12 @@ def stream_customer_totals(
 def daily_state(lake: Lake) -> KeyedTable:
     """Sales per order date and category; `merged_count` counts those that came by the topic."""
     sums = dict(sale_count=LONG, merged_count=LONG, total_quantity=LONG, total_revenue=DOUBLE)
+    keys = dict(order_date=DATE, category=TEXT)
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_date", "category").agg(*(F.sum(n).alias(n) for n in sums))
+        return rows.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in sums))
 
-    return lake.keyed_table("daily_sales", schema_of(order_date=DATE, category=TEXT, **sums), merge)
+    return lake.keyed_table("daily_sales", schema_of(**keys, **sums), list(keys), merge)
 
 
 def daily_changes(sold: DataFrame, *, from_history: bool) -> DataFrame:
