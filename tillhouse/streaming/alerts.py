@@ -1,5 +1,6 @@
 """Alerts on the live feed: sales spikes, unusual prices and quick cancellations."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,39 +8,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import MINUTE, floor_time, micros_between, minutes
+from tillhouse.functions.sql_text import literal
 from tillhouse.functions.values import is_filled, is_finite
 from tillhouse.operators.lookup import Lookup
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.plans.messages import decode_orders
 from tillhouse.plans.sales import sales_in
-from tillhouse.schemas import DOUBLE, LONG, MESSAGE_ID, TEXT, TIMESTAMP, schema_of
+from tillhouse.schemas import DOUBLE, LONG, MESSAGE_ID, SEND_ORDER, TEXT, TIMESTAMP, schema_of
 from tillhouse.session import materialize
 from tillhouse.sources.inputs import bronze_history, order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import KeyedTable, Table
 from tillhouse.streaming.dedup import drop_repeats
-from tillhouse.streaming.runtime import start, start_appending, start_upserting
-
-# How far behind the newest message another may be and still be taken into account.
-DEFAULT_LATENESS = "24 hours"
+from tillhouse.streaming.runtime import run_together, start, start_appending
 
 PACE_MINUTES = 10
 SPIKE_FACTOR = 3
 LEAST_SALES = 5
 PRICE_FACTOR = 2.5
 QUICK_MINUTES = 30
-_SLOT_MINUTES = 10
-
+# How long after its own arrival a pending or cancelled message waits for the other one.
+MATCH_HORIZON = "24 hours"
+_MATCH_LANES = 8
+_MINUTE_KEY = ["country", "window_start"]
 
-def _spike_table(lake: Lake) -> KeyedTable:
-    """The latest counts of every minute that was ever alerted. Counts only grow."""
 
+def _minute_table(lake: Lake, name: str, combine: Callable, *counts: str) -> KeyedTable:
     def merge(rows: DataFrame) -> DataFrame:
-        counts = (F.max(name).alias(name) for name in ("sale_count", "prior_count"))
-        return rows.groupBy("country", "window_start").agg(*counts)
+        return rows.groupBy(*_MINUTE_KEY).agg(*(combine(count).alias(count) for count in counts))
 
-    columns = schema_of(country=TEXT, window_start=TIMESTAMP, sale_count=LONG, prior_count=LONG)
-    return lake.keyed_table("spike_alerts", columns, merge)
+    columns = schema_of(country=TEXT, window_start=TIMESTAMP, **dict.fromkeys(counts, LONG))
+    return lake.keyed_table(name, columns, _MINUTE_KEY, merge)
+
+
+def _spike_table(lake: Lake) -> KeyedTable:
+    """The latest counts of every minute that was ever alerted. Counts only grow."""
+    return _minute_table(lake, "spike_alerts", F.max, "sale_count", "prior_count")
 
 
 def _is_spike() -> Column:
@@ -48,40 +52,43 @@ def _is_spike() -> Column:
 
 
 def start_spike_alerts(
-    messages: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    *,
-    lateness: str = DEFAULT_LATENESS,
+    messages: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
     """Store an alert for each minute with a spike, as soon as it shows.
 
-    Later sales update the stored alert instead of raising another, and late sales of the minutes
-    before can withdraw it.
+    Sales are added to a table of counts per country and minute, so none is ever too late. Only the
+    minutes that a batch affects are judged again. Later sales update a stored alert instead of
+    raising another, and late sales of the minutes before can withdraw it.
     """
-    table = _spike_table(lake)
-
-    def new_or_changed_alerts(changed: DataFrame) -> DataFrame:
-        raised = table.read().selectExpr("country", "window_start", "true AS was_raised")
-        known = changed.join(raised, ["country", "window_start"], "left")
-        return known.where(_is_spike() | F.col("was_raised"))
-
-    span = F.window("kafka_timestamp", f"{PACE_MINUTES + 1} minutes", "1 minute")
-    judged_minute = F.col("window.end") - minutes(1)
-    counts = (
-        sales_in(messages, "country")
-        .where(F.col("country").isNotNull())
-        .withWatermark("kafka_timestamp", lateness)
-        .select(span, "country", "kafka_timestamp")
-        .groupBy("window", "country")
-        .agg(
-            F.count_if(F.col("kafka_timestamp") >= judged_minute).alias("sale_count"),
-            F.count_if(F.col("kafka_timestamp") < judged_minute).alias("prior_count"),
+    counts, alerts = _minute_table(lake, "minute_sales", F.sum, "sale_count"), _spike_table(lake)
+
+    def judge(sales: DataFrame, batch_no: int) -> None:
+        added = materialize(sales.groupBy(*_MINUTE_KEY).agg(F.count("*").alias("sale_count")))
+        counts.upsert(added, "topic", batch_no)
+        raised = alerts.read().select(*_MINUTE_KEY, F.lit(True).alias("was_raised"))
+        judged = (
+            _minutes_affected(counts.read())
+            .join(_minutes_affected(added), _MINUTE_KEY, "semi")
+            .groupBy(*_MINUTE_KEY)
+            .agg(
+                F.expr("sum(if(minutes_on = 0, sale_count, 0)) AS sale_count"),
+                F.expr("sum(if(minutes_on > 0, sale_count, 0)) AS prior_count"),
+            )
+            .join(raised, _MINUTE_KEY, "left")
         )
-        .withColumn("window_start", judged_minute)
-    )
-    checkpoint = lake.checkpoint("spike_alerts")
-    return start_upserting(counts, table, checkpoint, interval, choose=new_or_changed_alerts)
+        alerts.upsert(judged.where(_is_spike() | F.col("was_raised")), "topic", batch_no)
+
+    minute = floor_time("kafka_timestamp", MINUTE).alias("window_start")
+    sold = sales_in(messages, "country").where("country IS NOT NULL").select("country", minute)
+    writer = sold.writeStream.foreachBatch(judge)
+    return start(lake.spark, writer, lake.checkpoint("spike_alerts"), interval)
+
+
+def _minutes_affected(counts: DataFrame) -> DataFrame:
+    """Each count under its own minute and under the ten whose pace it is part of."""
+    later = F.sequence("window_start", F.col("window_start") + minutes(PACE_MINUTES), minutes(1))
+    affected = F.posexplode(later).alias("minutes_on", "window_start")
+    return counts.select("country", "sale_count", affected)
 
 
 def spike_alerts(lake: Lake) -> DataFrame:
@@ -95,7 +102,7 @@ def stream_order_spike_alerts(
 ) -> DataFrame:
     """Follow the topic and return one alert per country and minute with a sales spike."""
     lake = Lake.for_job(spark, "stream_order_spike_alerts", lake_root)
-    start_spike_alerts(order_stream(spark, data_dir), lake).awaitTermination()
+    run_together([("spikes", start_spike_alerts(order_stream(spark, data_dir), lake))])
     return spike_alerts(lake)
 
 
@@ -167,38 +174,43 @@ def quick_cancellations(lake: Lake) -> Table:
 
 
 def start_quick_cancellations(
-    messages: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    *,
-    lateness: str = DEFAULT_LATENESS,
+    messages: DataFrame, lake: Lake, interval: str | None = None, *, horizon: str = MATCH_HORIZON
 ) -> StreamingQuery:
     """Join pending and cancelled messages, in whichever order and partition they arrive.
 
-    Resends are dropped first, so they cannot multiply matches. The ten minutes in which the order
-    was pending are part of the join key, which spreads a much-repeated order and spares it
-    comparisons with messages too far away to match. The time bounds let Spark forget those.
+    Two messages meet if they arrive within `horizon` of each other on the job's own clock, whatever
+    their senders' clocks say. After that they are forgotten, and the stream's log counts them.
+
+    Resends are dropped first, so they cannot multiply matches. The half hour in which an order was
+    pending and one of several lanes are part of the join key, which spreads a burst on one order.
     """
     reports = (
         decode_orders(messages, ["order_id", "order_status"])
-        .select("order_id", F.lower("order_status").alias("status"), "kafka_timestamp")
+        .select(*SEND_ORDER, "order_id", F.lower("order_status").alias("status"))
         .where(is_filled("order_id") & F.col("status").isin("pending", "cancelled"))
     )
-    events = drop_repeats(reports, reports.columns, "kafka_timestamp", lateness)
-    slot = floor_time("kafka_timestamp", _SLOT_MINUTES * MINUTE)
-    slots_before = F.sequence(slot - minutes(QUICK_MINUTES), slot, minutes(_SLOT_MINUTES))
+    events = drop_repeats(reports, ["order_id", "status", "kafka_timestamp"], horizon)
+    slot = floor_time("kafka_timestamp", QUICK_MINUTES * MINUTE)
     pending = events.where(F.col("status") == "pending").select(
-        "order_id", slot.alias("slot"), F.col("kafka_timestamp").alias("pending_at")
+        "order_id",
+        slot.alias("slot"),
+        F.pmod(F.hash("kafka_timestamp"), F.lit(_MATCH_LANES)).alias("lane"),
+        F.col("kafka_timestamp").alias("pending_at"),
+        F.col("arrived").alias("pending_arrived"),
     )
     cancelled = events.where(F.col("status") == "cancelled").select(
         "order_id",
-        F.explode(slots_before).alias("slot"),
+        F.explode(F.array(slot - minutes(QUICK_MINUTES), slot)).alias("slot"),
+        F.explode(F.lit(list(range(_MATCH_LANES)))).alias("lane"),
         F.col("kafka_timestamp").alias("cancelled_at"),
+        "arrived",
     )
     deadline = F.col("pending_at") + minutes(QUICK_MINUTES)
+    came, patience = F.col("pending_arrived"), F.expr(f"INTERVAL {literal(horizon)}")
     matches = (
-        pending.join(cancelled, ["order_id", "slot"])
+        pending.join(cancelled, ["order_id", "slot", "lane"])
         .where(F.col("cancelled_at").between(F.col("pending_at"), deadline))
+        .where(F.col("arrived").between(came - patience, came + patience))
         .withColumn("wait_micros", micros_between("pending_at", "cancelled_at"))
     )
     table, checkpoint = quick_cancellations(lake), lake.checkpoint("quick_cancellations")
@@ -206,9 +218,10 @@ def start_quick_cancellations(
 
 
 def stream_quick_cancellations(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, horizon: str = MATCH_HORIZON
 ) -> DataFrame:
     """Follow the topic and return each pending message with its quick cancellations."""
     lake = Lake.for_job(spark, "stream_quick_cancellations", lake_root)
-    start_quick_cancellations(order_stream(spark, data_dir), lake).awaitTermination()
+    stream = start_quick_cancellations(order_stream(spark, data_dir), lake, horizon=horizon)
+    run_together([("cancellations", stream)])
     return quick_cancellations(lake).read()

@@ -1,49 +1,44 @@
 """Dropping producer retries from the live stream."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.messages import decode_orders
-from tillhouse.schemas import MESSAGE
+from tillhouse.schemas import MESSAGE, MESSAGE_ID
 from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
-from tillhouse.streaming.runtime import start_appending
+from tillhouse.streaming.runtime import run_together, start_appending
 
 HORIZON = "6 hours"
+_LANES = 4096
 
 
-def drop_repeats(messages: DataFrame, identity: list[str], clock: str, horizon: str) -> DataFrame:
-    """Keep one message per `identity` of a stream, remembering each for `horizon` on its `clock`.
+def drop_repeats(messages: DataFrame, identity: list[str], horizon: str) -> DataFrame:
+    """Keep one message per `identity` of a stream, remembering each for `horizon` from its arrival.
 
-    Streaming deduplication has no step before its shuffle, so a producer stuck in a retry loop
-    would flood one task. Each task therefore first thins its own rows, an Arrow batch at a time.
+    The job's own clock, added as `arrived`, carries the watermark, so no sender's clock can make a
+    message late. Streaming deduplication has no step before its shuffle, and a producer stuck in a
+    retry loop would flood one task. A first pass therefore deals the copies into lanes by offset.
     """
-
-    def thin(batches):
-        for batch in batches:
-            numbered = pa.table(batch.select(identity)).append_column("at", [np.arange(len(batch))])
-            firsts = numbered.group_by(identity, use_threads=False).aggregate([("at", "min")])
-            yield batch.take(firsts["at_min"].combine_chunks())
-
-    thinned = messages.mapInArrow(thin, messages.schema)
-    return thinned.withWatermark(clock, horizon).dropDuplicatesWithinWatermark(identity)
+    lane = F.pmod(F.hash(*MESSAGE_ID), F.lit(_LANES))
+    return (
+        messages.withColumns({"lane": lane, "arrived": F.current_timestamp()})
+        .withWatermark("arrived", horizon)
+        .dropDuplicatesWithinWatermark([*identity, "lane"])
+        .dropDuplicatesWithinWatermark(identity)
+        .drop("lane")
+    )
 
 
 def first_sends(messages: DataFrame, horizon: str) -> DataFrame:
     """One message for each send. Retries have the same timestamp and payload, in any partition.
 
-    A send is remembered as a digest, for `horizon` after it first arrived. Counting from arrival
-    means that a message which is merely late is never mistaken for one already passed on.
+    A send is remembered as a digest, for `horizon` after it first arrived.
     """
-    keyed = messages.withColumns(
-        {"digest": F.unhex(F.sha2("payload", 256)), "arrived": F.current_timestamp()}
-    )
-    kept = drop_repeats(keyed, ["kafka_timestamp", "digest"], "arrived", horizon)
-    return kept.select(*messages.columns)
+    keyed = messages.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    return drop_repeats(keyed, ["kafka_timestamp", "digest"], horizon).select(*messages.columns)
 
 
 def deduplicated_messages(lake: Lake) -> Table:
@@ -66,7 +61,7 @@ def stream_resend_dedup(
     """Drop the topic's retries and return the time and main order fields of each send."""
     lake = Lake.for_job(spark, "stream_resend_dedup", lake_root)
     messages = order_stream(spark, data_dir)
-    start_resend_dedup(messages, lake, horizon=horizon).awaitTermination()
+    run_together([("dedup", start_resend_dedup(messages, lake, horizon=horizon))])
     columns = ["order_id", "order_status", "quantity", "total_amount"]
     sends = decode_orders(deduplicated_messages(lake).read(), columns)
     return sends.select("kafka_timestamp", *columns)

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 _POLL_SECONDS = 0.02
 _REPORT_SECONDS = 10
 _STARTING = Lock()
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 # On a local disk the default manager starts several processes for each file that it renames.
 _PLAIN_RENAMES = {
@@ -56,25 +57,32 @@ class Progress:
     """What a stream has done since it was started.
 
     An aggregation combines rows before they reach its state, so there each of the `late` rows
-    stands for one group of late input.
+    stands for one group of late input. `expired` counts the rows of state that were let go.
     """
 
     name: str
     last_batch: int = -1
     rows: int = 0
     late: int = 0
+    expired: int = 0
 
-    def report(self, stream: StreamingQuery) -> None:
-        """Add up and log the batches that have ended since the last call."""
+    def report(self, stream: StreamingQuery) -> bool:
+        """Add up and log the batches that have ended since the last call; False if none has."""
+        before = self.last_batch
         for batch in stream.recentProgress:
-            if batch.batchId > self.last_batch and batch.numInputRows:
+            if batch.batchId > self.last_batch and "addBatch" in batch.durationMs:
                 late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                expired = sum(state.numRowsRemoved for state in batch.stateOperators)
                 self.last_batch = batch.batchId
                 self.rows += batch.numInputRows
                 self.late += late
+                self.expired += expired
                 log.info("%s: %d rows read, %d so far", self.name, batch.numInputRows, self.rows)
                 if late:
                     log.warning("%s: %d rows or groups dropped as late", self.name, late)
+                if expired:
+                    log.info("%s: %d rows of state have expired", self.name, expired)
+        return self.last_batch > before
 
 
 def start(
@@ -114,33 +122,23 @@ def start_appending(
 
 
 def start_upserting(
-    changes: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    interval: str | None,
-    *,
-    choose: Callable[[DataFrame], DataFrame] | None = None,
+    changes: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Upsert each batch of a stream, or the rows that `choose` takes from it.
-
-    The table recognises a batch that is replayed after a stop.
-    """
+    """Upsert each batch of a stream. The table recognises a batch that is replayed after a stop."""
+    writer = changes.writeStream.foreachBatch(lambda batch, no: table.upsert(batch, "topic", no))
+    return start(changes.sparkSession, writer, checkpoint, interval)
 
-    def upsert(batch: DataFrame, batch_no: int) -> None:
-        if not table.upsert(choose(batch) if choose else batch, "topic", batch_no):
-            # A stateful stream saves its state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
 
-    writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(changes.sparkSession, writer, checkpoint, interval, _NO_EMPTY_BATCHES)
-
-
-def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> dict[str, Progress]:
+def run_together(
+    streams: Iterable[tuple[str, StreamingQuery]],
+    on_progress: Callable[[str], None] = lambda name: None,
+) -> dict[str, Progress]:
     """Wait for named streams to end, logging their progress, and return what each has done.
 
     None is left running on an interrupt. As soon as one fails, the others are stopped and
     `StreamFailed` is raised. Given a generator that starts them, they are also stopped when a later
-    one fails to start. A batch that is cut short is repeated at the next start.
+    one fails to start. A batch that is cut short is repeated at the next start. `on_progress`
+    gets the name of a stream that has finished further batches.
     """
     running = {}
     try:
@@ -152,7 +150,8 @@ def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> dict[str, Pro
             for name, stream in list(running.items()):
                 has_ended = not stream.isActive
                 if has_ended or monotonic() > reported[name] + _REPORT_SECONDS:
-                    progress[name].report(stream)
+                    if progress[name].report(stream):
+                        on_progress(name)
                     reported[name] = monotonic()
                 if has_ended:
                     if failure := stream.exception():
@@ -162,3 +161,25 @@ def run_together(streams: Iterable[tuple[str, StreamingQuery]]) -> dict[str, Pro
     finally:
         for stream in running.values():
             stream.stop()
+
+
+def start_on_new_files(
+    spark: SparkSession,
+    path: str,
+    handle: Callable[[list[str], int], None],
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Call `handle(patterns, batch_no)` for the files that appear at a path, oldest first.
+
+    The stream carries only names, a bounded number at a time, and reads no file.
+    """
+
+    def hand_over(files: DataFrame, batch_no: int) -> None:
+        handle([storage.as_pattern(file.path) for file in files.collect()], batch_no)
+
+    # Without a long maximum age, a file copied in with its old date would be skipped.
+    options = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    files = spark.readStream.load(path, "binaryFile", _FILE_COLUMNS, **options)
+    writer = files.select("path").writeStream.foreachBatch(hand_over)
+    return start(spark, writer, checkpoint, interval)
