@@ -7,10 +7,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse import schemas
 from tillhouse.sources.topics import FolderTopic
+from tillhouse.streaming.clocks import WallClock
 
 NAN, INFINITY = float("nan"), float("inf")
 MORNING = datetime(2022, 1, 10, 8, tzinfo=UTC)
@@ -123,3 +125,16 @@ class Feed:
             file = f"{self.path}/{next(self._files)}.parquet"
             pq.write_table(arrow(messages, schemas.MESSAGE), file)
         return FolderTopic(self.path).stream(self.spark)
+
+
+class SetClock(WallClock):
+    """A clock that shows the `minute` which a test sets, and jumps ahead instead of waiting."""
+
+    def __init__(self, minute: float = 0):
+        self.minute = minute
+
+    def now(self):
+        return F.lit(at(self.minute))
+
+    def wait_until(self, epoch_seconds: float) -> None:
+        self.minute = max(self.minute, (epoch_seconds - MORNING.timestamp()) / 60)

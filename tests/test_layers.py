@@ -4,6 +4,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import INFINITY, NAN, ORDER, arrow, at, bronze_row, frame
 from tests.support import assert_same_rows, data_files, tuples
@@ -68,3 +69,11 @@ def test_one_nan_total_makes_its_groups_revenue_nan(spark):
     group = gold_from_history(frame(spark, [bronze_row(), bronze_row(total_amount=NAN)])).first()
     assert math.isnan(group.total_revenue) and math.isnan(group.avg_order_value)
     assert (group.total_orders, group.total_net_revenue) == (2, 30.0)
+
+
+def test_large_groups_have_their_customers_counted_within_five_percent(spark):
+    columns = {name: F.lit(value) for name, value in bronze_row().items()}
+    columns |= {"customer_id": F.expr("'C-' || id"), "category": F.expr("string(id div 2000)")}
+    gold = gold_from_history(spark.range(200 * 2000).withColumns(columns))
+    counts = tuples(gold, "unique_customers")
+    assert len(counts) == 200 and 1900 <= counts[0][0] <= counts[-1][0] <= 2100

@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import HOUR, MINUTE, floor_time
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.plans.sales import purchases, sales
 from tillhouse.schemas import BINARY, LONG, TEXT, TIMESTAMP, schema_of
 from tillhouse.sources.inputs import bronze_history
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
 
-# 2 ** 13 registers: at most 8 kB per sketch, and a standard error of about 1.2%.
-_REGISTER_BITS = 13
 # A quantile's position is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 2000
 
@@ -20,9 +19,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def _customer_sketch() -> Column:
-    # Given as text, an empty id would be skipped by the sketch.
-    known = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
-    return F.hll_sketch_agg(known, _REGISTER_BITS).alias("customers")
+    return distinct_sketch("customer_id").alias("customers")
 
 
 def customer_sketches(lake: Lake) -> Table:

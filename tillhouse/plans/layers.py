@@ -1,9 +1,12 @@
 """What each layer makes of the one before it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import strict_date
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.plans.messages import decode_orders
 from tillhouse.schemas import ENVELOPE_COLUMNS, GOLD_DIMENSIONS, GOLD_FIELDS, ORDER_COLUMNS
 
@@ -23,7 +26,7 @@ def passes_silver() -> Column:
     return F.expr("quantity > 0 AND total_amount > 0")
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
+def to_silver(bronze: DataFrame, now: Callable[[], Column] = F.current_timestamp) -> DataFrame:
     """Keep valid rows and add calendar and revenue columns. An unreadable date becomes null."""
     dated = bronze.where(passes_silver()).withColumn("order_date", strict_date("order_date"))
     return dated.selectExpr(
@@ -35,22 +38,23 @@ def to_silver(bronze: DataFrame) -> DataFrame:
         "quantity * unit_price AS revenue",
         "revenue * discount AS discount_amount",
         "revenue - discount_amount AS net_revenue",
-        "current_timestamp() AS processing_timestamp",
-    )
+    ).withColumn("processing_timestamp", now())
 
 
-def to_gold_input(messages: DataFrame) -> DataFrame:
+def to_gold_input(
+    messages: DataFrame, now: Callable[[], Column] = F.current_timestamp
+) -> DataFrame:
     """Silver rows straight from messages, decoding only the fields that gold's figures need."""
     amounts = "quantity", "unit_price", "discount", "total_amount"
     columns = ["order_id", "order_date", "customer_id", *amounts, *GOLD_DIMENSIONS]
-    return to_silver(decode_orders(messages, columns))
+    return to_silver(decode_orders(messages, columns), now)
 
 
 def to_gold(silver: DataFrame, clock: str) -> DataFrame:
     """Sales figures per minute of the `clock` column, category, country and payment method.
 
     Revenue is what customers paid, the sum of `total_amount`. Customers are counted by a sketch,
-    so every figure is combined before the shuffle and a group's state has a fixed size.
+    so every figure is combined before the shuffle and a group's state has a bounded size.
     """
     window = F.window(clock, f"{WINDOW_MINUTES} minutes")
     figures = {
@@ -59,7 +63,7 @@ def to_gold(silver: DataFrame, clock: str) -> DataFrame:
         "total_revenue": F.sum("total_amount"),
         "total_net_revenue": F.sum("net_revenue"),
         "avg_order_value": F.avg("total_amount"),
-        "unique_customers": F.approx_count_distinct("customer_id"),
+        "unique_customers": F.hll_sketch_estimate(distinct_sketch("customer_id")),
     }
     return (
         silver.groupBy(window, *GOLD_DIMENSIONS)

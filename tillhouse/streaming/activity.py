@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import MINUTE, floor_time, minutes
-from tillhouse.plans.layers import ALLOWANCE_MINUTES
 from tillhouse.plans.messages import payload_bytes
 from tillhouse.plans.sales import sales_in
 from tillhouse.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import KeyedTable, Table
+from tillhouse.streaming.clocks import shifted_back, with_allowance
 from tillhouse.streaming.runtime import start_appending, start_upserting
 
 SILENCE_MINUTES = 5
@@ -35,15 +35,14 @@ def start_sliding_revenue(
 ) -> StreamingQuery:
     """Append each window once the latest sale is ten minutes past its end."""
     windows = (
-        sales_in(messages, "country")
-        .withWatermark("kafka_timestamp", f"{ALLOWANCE_MINUTES} minutes")
+        with_allowance(sales_in(messages, "country"), "kafka_timestamp")
         .groupBy(F.window("kafka_timestamp", "5 minutes", "1 minute"), "country")
         .agg(
             F.count("*").alias("sale_count"),
             F.sum("total_amount").alias("total_revenue"),
             F.avg("total_amount").alias("avg_order_value"),
         )
-        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .withColumns({f"window_{end}": shifted_back(f"window.{end}") for end in ("start", "end")})
     )
     return start_appending(windows, sliding_revenue(lake), lake.checkpoint("sliding"), interval)
 
@@ -92,7 +91,7 @@ def feed_sessions(lake: Lake) -> KeyedTable:
         message_count=LONG,
         payload_bytes=LONG,
     )
-    return lake.keyed_table("feed_sessions", columns, join_spells)
+    return lake.keyed_table("feed_sessions", columns, ["kafka_partition"], join_spells)
 
 
 def start_feed_sessions(

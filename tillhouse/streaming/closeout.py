@@ -12,6 +12,7 @@ from tillhouse.plans.layers import as_gold_view, to_gold_input
 from tillhouse.sources import storage
 from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
+from tillhouse.streaming.clocks import WALL_CLOCK, WallClock, shifted_back
 from tillhouse.streaming.layers import (
     GOLD_INTERVAL,
     HEARTBEAT_CATEGORY,
@@ -33,10 +34,31 @@ def close_out(silver: DataFrame, lake: Lake, clock: str = PROCESSING_CLOCK) -> N
         return
     open_groups = lake.spark.read.format("statestore").load(checkpoint).select("key.*")
     with_orders = open_groups.where(~F.col("category").eqNullSafe(HEARTBEAT_CATEGORY))
-    close_requests(lake).append(with_orders.selectExpr("window.end AS window_end").distinct())
+    ends = with_orders.select(shifted_back("window.end").alias("window_end"))
+    close_requests(lake).append(ends.distinct())
     catch_up_gold(silver, lake, clock)
 
 
+def wait_for_open_minute(lake: Lake, wall: WallClock = WALL_CLOCK) -> None:
+    """Let a minute that was closed out on the job's own clock end before more rows are stamped.
+
+    That takes under a minute, and only right after a close-out. No row can then fall into a closed
+    window, so gold stays equal to what silver's stamps give.
+    """
+    closed = close_requests(lake).read()
+    if closed.inputFiles():
+        wall.wait_until(closed.agg(F.unix_seconds(F.max("window_end"))).first()[0] or 0)
+
+
+def on_wall_clock(messages: DataFrame, wall: WallClock = WALL_CLOCK) -> DataFrame:
+    """Gold's input, with a heartbeat in every batch so that windows close on a silent topic too."""
+    source = messages.sparkSession.readStream.format("rate-micro-batch")
+    ticks = source.load(rowsPerBatch=1, numPartitions=1).select(
+        wall.now().alias(PROCESSING_CLOCK), F.lit(HEARTBEAT_CATEGORY).alias("category")
+    )
+    return to_gold_input(messages, wall.now).unionByName(ticks, allowMissingColumns=True)
+
+
 def gold_with_origin(lake: Lake) -> DataFrame:
     """Stored gold with `written_by`: "closeout" for windows closed on request, else "stream"."""
     gold = as_gold_view(lake.gold.read())
@@ -66,7 +88,8 @@ def gold_wall_clock_stream(
     that are still open then are closed out, so the result accounts for every order.
     """
     lake = Lake.for_job(spark, "gold_wall_clock_stream", lake_root)
-    silver = to_gold_input(order_stream(spark, data_dir))
+    silver = on_wall_clock(order_stream(spark, data_dir))
+    wait_for_open_minute(lake)
     stream = start_gold(silver, lake, GOLD_INTERVAL, clock=PROCESSING_CLOCK)
     try:
         while stream.lastProgress is None and not stream.awaitTermination(0.05):

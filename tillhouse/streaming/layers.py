@@ -18,6 +18,7 @@ from tillhouse.schemas import TIMESTAMP, schema_of
 from tillhouse.sources.inputs import order_stream
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
+from tillhouse.streaming.clocks import WALL_CLOCK, WallClock, shifted_back, with_allowance
 from tillhouse.streaming.runtime import Progress, run_together, start_appending
 
 PROCESSING_CLOCK = "processing_timestamp"
@@ -35,9 +36,12 @@ def start_bronze(messages: DataFrame, lake: Lake, interval: str | None = None) -
     return start_appending(to_bronze(messages), lake.bronze, lake.checkpoint("bronze"), interval)
 
 
-def start_silver(bronze: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_silver(
+    bronze: DataFrame, lake: Lake, interval: str | None = None, *, wall: WallClock = WALL_CLOCK
+) -> StreamingQuery:
     """Append the valid rows of a bronze stream to silver."""
-    return start_appending(to_silver(bronze), lake.silver, lake.checkpoint("silver"), interval)
+    silver = to_silver(bronze, wall.now)
+    return start_appending(silver, lake.silver, lake.checkpoint("silver"), interval)
 
 
 def close_requests(lake: Lake) -> Table:
@@ -55,17 +59,14 @@ def start_gold(
     """
     if clock not in (PROCESSING_CLOCK, SENDER_CLOCK):
         raise ValueError(f"gold's clock is {PROCESSING_CLOCK} or {SENDER_CLOCK}, not {clock}")
-    if clock == PROCESSING_CLOCK and (closed := close_requests(lake).read()).inputFiles():
-        # A close-out may have closed the running minute. Its further rows go into the next one.
-        open_from = F.lit(closed.agg(F.unix_micros(F.max("window_end"))).first()[0])
-        silver = silver.withColumn(clock, F.greatest(clock, F.timestamp_micros(open_from)))
     requests = close_requests(lake).stream()
     heartbeats = requests.select(
         (F.col("window_end") + minutes(ALLOWANCE_MINUTES)).alias(clock),
         F.lit(HEARTBEAT_CATEGORY).alias("category"),
     )
     rows = silver.unionByName(heartbeats, allowMissingColumns=True)
-    windows = to_gold(rows.withWatermark(clock, f"{ALLOWANCE_MINUTES} minutes"), clock)
+    bounds = {name: shifted_back(name) for name in ("window_start", "window_end")}
+    windows = to_gold(with_allowance(rows, clock), clock).withColumns(bounds)
     with_orders = as_stored_gold(windows.where(F.col("total_quantity").isNotNull()))
     return start_appending(with_orders, lake.gold, lake.checkpoint("gold"), interval)
 
