@@ -6,15 +6,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, envelope, message
+from tests.rows import SetClock, at, envelope, message
 from tests.support import data_files, open_state, run_sql, tuples
 from tillhouse.jobs import sql_of
 from tillhouse.maintenance.rebuild import rebuild_silver
-from tillhouse.plans.layers import to_gold_input, to_silver
+from tillhouse.plans.layers import as_gold_view, to_gold, to_gold_input, to_silver
 from tillhouse.quality.losses import report_late_losses
+from tillhouse.sources.catalog import BRONZE_TABLE, SILVER_TABLE, Catalog
 from tillhouse.sources.topics import FolderTopic
-from tillhouse.streaming import layers, runtime
-from tillhouse.streaming.closeout import gold_wall_clock_stream, gold_with_origin
+from tillhouse.streaming import layers, pacing, runtime
+from tillhouse.streaming.clocks import shifted_back
+from tillhouse.streaming.closeout import gold_wall_clock_stream, gold_with_origin, on_wall_clock
 from tillhouse.streaming.medallion import MedallionJob, layer_sizes
 
 
@@ -70,7 +72,8 @@ def test_late_rows_join_open_windows_and_are_dropped_from_closed_ones(feed, lake
     losses = report_late_losses(to_gold_input(FolderTopic(feed.path).read(lake.spark)), lake)
     assert tuples(losses) == [(at(0), 1, 2), (at(1), 2, 4)]
     assert orders_per_window(lake) == [(at(0), 1), (at(2), 2)]
-    assert tuples(open_state(lake, "gold"), "key.window.start") == [(at(12),), (at(13),)]
+    still_open = open_state(lake, "gold").select(shifted_back("key.window.start"))
+    assert tuples(still_open) == [(at(12),), (at(13),)]
 
 
 def test_a_close_out_adds_the_open_windows_once_and_the_stream_can_go_on(feed, lake, job):
@@ -110,8 +113,8 @@ def test_a_live_job_fills_all_layers_and_stops_on_an_interrupt(
 
 
 def test_a_failing_layer_is_named_and_stops_the_others(spark, feed, live_job, monkeypatch):
-    def broken_silver(bronze):
-        return to_silver(bronze).withColumn("city", F.raise_error("city").cast("string"))
+    def broken_silver(bronze, now):
+        return to_silver(bronze, now).withColumn("city", F.raise_error("city").cast("string"))
 
     monkeypatch.setattr(layers, "to_silver", broken_silver)
     feed.deliver(message(0))
@@ -134,3 +137,55 @@ def test_gold_on_the_wall_clock_accounts_for_every_order_in_the_minutes_of_its_r
     kept = run_sql(sql_of("silver_ingest_stream"), odd_dir)
     expected = len(kept["order_id"].drop_null()), sum(kept["quantity"].to_pylist())
     assert tuple(gold.agg(F.sum("total_orders"), F.sum("total_quantity")).first()) == expected
+
+
+def test_messages_stamped_at_or_before_1970_reach_gold(feed, lake, job):
+    epoch = -at(0).timestamp() / 60
+    feed.deliver(message(epoch - 1 / 60_000), message(epoch), message(0))
+    job.catch_up()
+    assert orders_per_window(lake) == [(at(epoch - 1), 1), (at(epoch), 1)]
+
+
+def test_the_wall_clock_releases_a_window_ten_minutes_after_its_end_on_a_silent_topic(feed, lake):
+    def gold_at(minute, *messages):
+        layers.catch_up_gold(on_wall_clock(feed.deliver(*messages), SetClock(minute)), lake)
+        return tuples(gold_with_origin(lake), "window_end", "total_orders", "written_by")
+
+    assert gold_at(0.5, message(-500), message(900)) == []
+    assert gold_at(1 + 9) == []
+    assert gold_at(1 + 10) == [(at(1), 2, "stream")]
+
+
+def test_gold_can_be_recomputed_from_silver_after_quick_close_outs(spark, feed, lake):
+    job = MedallionJob(spark, feed.path, lake.root, wall=SetClock(0.1))
+    for _ in range(2):
+        feed.deliver(message(), message())
+        job.catch_up()
+        job.close_out()
+    recomputed = to_gold(lake.silver.read(), layers.PROCESSING_CLOCK)
+    assert tuples(as_gold_view(lake.gold.read())) == tuples(recomputed)
+    assert orders_per_window(lake) == [(at(0), 2), (at(1), 2)]
+
+
+def test_declared_tables_grow_during_a_paced_run_that_is_stopped(spark, feed, lake, monkeypatch):
+    def shown():
+        return [spark.table(f"test_paced.{name}").count() for name in (BRONZE_TABLE, SILVER_TABLE)]
+
+    def stop_at_second_batch(rows, batch_no, *tables, append=pacing.append_counted):
+        if batch_no == 1:
+            raise OSError("the disk is gone")
+        append(rows, batch_no, *tables)
+
+    Catalog(lake, "test_paced").set_up()
+    assert shown() == [0, 0]
+    feed.deliver(*(message(order_date=f"2020-0{month}-05") for month in (1, 2, 3)))
+    job = MedallionJob(spark, feed.path, lake.root, max_per_batch=2, wall=SetClock())
+    with monkeypatch.context() as patch, pytest.raises(runtime.StreamFailed):
+        patch.setattr(pacing, "append_counted", stop_at_second_batch)
+        job.catch_up()
+    assert shown() == [2, 2]
+
+    replace(job, max_per_batch=None).catch_up()
+    job.close_out()
+    assert shown() == [3, 3] and orders_per_window(lake) == [(at(0), 3)]
+    assert tuples(job.intake_progress.read()) == [(0, 2, 2), (1, 1, 3)]

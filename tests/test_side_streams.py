@@ -1,6 +1,7 @@
 """The streams beside the three layers, stopped and started between deliveries."""
 
 import random
+import re
 from itertools import accumulate
 from pathlib import Path
 
@@ -8,13 +9,13 @@ import pytest
 
 from tests.odd_data import odd_tables
 from tests.rows import at, bronze_row, envelope, frame, message
-from tests.support import assert_same_rows, open_state, run_sql, tuples
+from tests.support import assert_same_rows, open_state, plan_of, run_sql, tuples
 from tillhouse.jobs import sql_of
 from tillhouse.sources import storage
 from tillhouse.sources.inputs import bronze_history
 from tillhouse.sources.topics import FolderTopic
-from tillhouse.streaming import activity, alerts, dedup, quarantine, replay, upserts
-from tillhouse.streaming.runtime import StreamFailed
+from tillhouse.streaming import activity, alerts, dedup, pacing, quarantine, replay, upserts
+from tillhouse.streaming.runtime import StreamFailed, run_together
 
 # The streams whose result depends neither on the order of arrival nor on how batches are cut:
 # how each is started and read, and whether it begins from the history.
@@ -142,13 +143,48 @@ def test_cancellations_match_from_zero_to_thirty_minutes(run, lake):
     assert matches == [(at(10), 0), (at(25), 900_000_000), (at(40), 1_800_000_000)]
 
 
-def test_messages_that_can_no_longer_match_are_forgotten(run, lake):
-    for minute in (0, 100, 101):
+def test_messages_beyond_the_horizon_are_forgotten_and_counted(feed, lake):
+    for minute in range(4):
         unrelated = message(minute, order_id="O-2", order_status="Cancelled")
-        run(alerts.start_quick_cancellations, message(minute), unrelated, lateness="5 minutes")
+        messages = feed.deliver(message(minute), unrelated)
+        stream = alerts.start_quick_cancellations(messages, lake, horizon="1 millisecond")
+        progress = run_together([("cancellations", stream)])["cancellations"]
+    assert progress.expired > 0
     for side, column in {"left": "value.pending_at", "right": "value.cancelled_at"}.items():
         waiting = open_state(lake, "quick_cancellations", joinSide=side)
-        assert set(tuples(waiting, column)) == {(at(100),), (at(101),)}
+        assert set(tuples(waiting, column)) == {(at(2),), (at(3),)}
+
+
+def test_a_message_from_the_future_silences_no_alert(feed, lake):
+    year_1970 = -at(0).timestamp() / 60
+    deliveries = [
+        [message(2 * 24 * 60, order_id="ahead")],
+        [message(0, order_id=f"O-{n}") for n in range(5)] + [message(year_1970)],
+        [message(1, order_status="Shipped") for _ in range(4)]
+        + [message(minute, order_status="Cancelled") for minute in (1, year_1970)],
+    ]
+    for delivery in deliveries:
+        messages = feed.deliver(*delivery)
+        starts = alerts.start_spike_alerts, alerts.start_quick_cancellations
+        run_together((start.__name__, start(messages, lake)) for start in starts)
+    assert tuples(alerts.spike_alerts(lake)) == [("Veland", at(1), 5, 5, 10.0)]
+    found = tuples(alerts.quick_cancellations(lake).read(), "pending_at", "cancelled_at")
+    assert found == [(at(year_1970), at(year_1970)), (at(0), at(1))]
+
+
+@pytest.mark.parametrize(
+    ("start", "name", "first_pass"),
+    [
+        (dedup.start_resend_dedup, "resend_dedup", 1),
+        (alerts.start_quick_cancellations, "quick_cancellations", 2),
+    ],
+)
+def test_a_flood_of_retries_is_spread_without_python(feed, lake, start, name, first_pass):
+    stream = start(feed.deliver(*(message(0) for _ in range(400))), lake)
+    stream.awaitTermination()
+    assert not re.search("Python|Arrow|Pandas", stream._jsq.explainInternal(False))
+    lanes = open_state(lake, name, operatorId=first_pass).groupBy("partition_id").count()
+    assert max(count for (count,) in tuples(lanes, "count")) < 150 and lanes.count() == 4
 
 
 def test_a_late_message_joins_two_sessions(run, lake):
@@ -185,7 +221,7 @@ def test_a_replay_keeps_pace_and_order_and_resumes_after_a_crash(spark, feed, la
     topic, create_text = FolderTopic(feed.path), storage.create_text
 
     def crash_at_second_record(spark, path, text):
-        if path.endswith("/1.json"):
+        if path.endswith("progress/1.json"):
             raise OSError("the disk is gone")
         create_text(spark, path, text)
 
@@ -194,7 +230,7 @@ def test_a_replay_keeps_pace_and_order_and_resumes_after_a_crash(spark, feed, la
         replay.replay(topic, lake, max_per_batch=3)
     assert tuples(replay.replay_progress(lake).read()) == [(0, 3, 3)]
 
-    replay.replay(topic, lake, max_per_batch=3)
+    replay.replay(topic, lake, max_per_batch=5)
     assert tuples(replay.replay_progress(lake).read()) == [(0, 3, 3), (1, 3, 6), (2, 2, 8)]
     copy = replay.replayed_messages(lake).path
     assert tuples(FolderTopic(copy).read(spark)) == tuples(topic.read(spark))
@@ -202,9 +238,9 @@ def test_a_replay_keeps_pace_and_order_and_resumes_after_a_crash(spark, feed, la
     assert batches == [(at(n), n // 3) for n in range(8)]
 
 
-def test_a_replay_goes_on_with_messages_that_came_after_its_first_run(spark, feed, lake):
-    topic = FolderTopic(feed.path)
-    for delivery in ([message(0)], [], [message(1), message(2, partition=1)]):
+def test_a_replay_goes_on_with_later_messages_even_of_lower_offsets(spark, feed, lake):
+    topic, low = FolderTopic(feed.path), message(1) | {"kafka_offset": 7}
+    for delivery in ([message(0)], [], [low, message(2, partition=1)]):
         feed.deliver(*delivery)
         replay.replay(topic, lake, max_per_batch=5)
     assert tuples(replay.replay_progress(lake).read()) == [(0, 1, 1), (1, 2, 3)]
@@ -216,3 +252,15 @@ def test_replay_progress_adds_up_to_the_topic(spark, odd_dir):
     assert batch_nos == tuple(range(len(counts))) and len(counts) > 1
     assert totals == tuple(accumulate(counts))
     assert totals[-1] == len(odd_tables()["order_messages"])
+
+
+def test_a_paced_batch_is_a_filter_on_the_scan(spark, feed, lake, monkeypatch):
+    feed.deliver(*(message(0, partition=n) | {"kafka_offset": 5} for n in range(9)))
+    monkeypatch.setattr(pacing, "MOST_PER_BATCH", 2)
+    topic, batches = FolderTopic(feed.path), []
+    pace = pacing.default_pace(spark, topic)
+    arguments = pace, lambda batch, _: batches.append(batch), lake.checkpoint("paced"), None
+    pacing.start_paced(spark, topic, *arguments).awaitTermination()
+    assert [batch.count() for batch in batches] == [2, 2, 2, 2, 1]
+    assert re.search("PushedFilters: .*kafka_offset", plan_of(batches[1]))
+    assert not re.search("Sort|Exchange", plan_of(batches[1]))

@@ -3,21 +3,20 @@
 Both kinds deliver the columns of `schemas.MESSAGE`, and both take rows of `payload` and `headers`.
 """
 
-import fnmatch
+import json
 import re
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.lookup import Lookup
 from tillhouse.sources import storage
 
 DEFAULT_TOPIC = "retail-orders"
 KAFKA_SCHEME = "kafka://"
 SEND_RETRIES = 3
+_APPEND, _ENDS = "append-", "_end_offsets.json"
 
 # Producer settings: wait for all replicas, retry, and allow requests of up to 500 MB.
 _KAFKA_DELIVERY = {
@@ -80,82 +79,64 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages in Parquet files. `segment_size`, if set, is the most messages in one file."""
+    """Messages in Parquet files. Each append is a numbered folder that appears whole."""
 
     path: str
     name: str = DEFAULT_TOPIC
-    segment_size: int | None = None
 
     def read(self, spark: SparkSession, *, with_headers: bool = False) -> DataFrame:
         """The messages that the topic holds now."""
         schema = schemas.MESSAGE_WITH_HEADERS if with_headers else schemas.MESSAGE
         return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
-    def stream(self, spark: SparkSession, max_per_batch: int | None = None) -> DataFrame:
-        """All messages as a stream, at most `max_per_batch` at a time."""
-        reader = spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", True)
-        if max_per_batch:
-            if not self.segment_size or self.segment_size > max_per_batch:
-                raise ValueError(f"this pace needs segments of at most {max_per_batch} messages")
-            reader = reader.option("maxFilesPerTrigger", max_per_batch // self.segment_size)
-        if storage.is_file(spark, self.path):
-            # The file source takes a folder or a pattern, so the file is named by a pattern.
-            return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self.path))
-        return reader.parquet(self.path)
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """All messages as a stream of whole files. `streaming.pacing` cuts smaller batches."""
+        reader = spark.readStream.schema(schemas.MESSAGE)
+        return reader.parquet(self.stream_path(spark), recursiveFileLookup=True)
+
+    def stream_path(self, spark: SparkSession) -> str:
+        """The path for a file stream, which takes a folder or a pattern but no single file."""
+        is_file = storage.is_file(spark, self.path)
+        return re.sub(r"[^/]+$", r"{\g<0>}", self.path) if is_file else self.path
 
     def send(self, messages: DataFrame) -> None:
         """Append messages. Each task writes to its own partition and continues its offsets."""
-        spark = messages.sparkSession
-        row_in_task = F.monotonically_increasing_id() % (1 << 33)
-        placed = messages.withColumns(
-            {
-                "kafka_timestamp": F.current_timestamp(),
-                "topic": F.lit(self.name),
-                "kafka_partition": F.spark_partition_id().cast("bigint"),
-                "kafka_offset": row_in_task,
-            }
-        )
-        if storage.exists(spark, self.path):
-            offset = F.expr("kafka_offset + coalesce(last_offset + 1, 0)")
-            placed = self._with_last_offsets(placed).withColumn("kafka_offset", offset)
-        self.store(placed.select(*schemas.MESSAGE_WITH_HEADERS.names))
+        number, ends = self._ends(messages.sparkSession)
+        partition = F.spark_partition_id().cast("bigint")
+        end = F.from_json(F.lit(json.dumps(ends)), "map<string, bigint>")[partition.cast("string")]
+        envelope = {
+            "kafka_timestamp": F.current_timestamp(),
+            "topic": F.lit(self.name),
+            "kafka_partition": partition,
+            "kafka_offset": F.coalesce(end, F.lit(0)) + F.monotonically_increasing_id() % (1 << 33),
+        }
+        placed = messages.withColumns(envelope).select(*schemas.MESSAGE_WITH_HEADERS.names)
+        self._append(placed, number, ends)
 
     def store(self, messages: DataFrame) -> None:
         """Append messages that already have their envelope."""
-        writer = messages.write.option("maxRecordsPerFile", self.segment_size or 0)
-        writer.mode("append").parquet(self.path)
-
-    def segmented(self, spark: SparkSession, folder: str, segment_size: int) -> "FolderTopic":
-        """A copy in files small enough to pace a stream. An earlier copy in `folder` is extended.
-
-        A file stream takes the oldest files first, so the files are dated in offset order.
-        """
-        missing = self.read(spark)
-        if storage.exists(spark, folder):
-            compared = FolderTopic(folder)._with_last_offsets(missing)
-            missing = compared.where("last_offset IS NULL OR kafka_offset > last_offset")
-        storage.make_folder(spark, folder)
-        if not missing.isEmpty():
-            now = time.time_ns() // 1_000_000
-            with storage.drafting(spark, f"{folder}/segments-{now}-{segment_size}") as draft:
-                in_order = missing.to(schemas.MESSAGE).orderBy("kafka_offset", "kafka_partition")
-                FolderTopic(draft, self.name, segment_size).store(in_order)
-                files = fnmatch.filter(storage.names_in(spark, draft), "part-*")
-                for place, name in enumerate(sorted(files, key=_numbers_in)):
-                    storage.set_modified(spark, f"{draft}/{name}", now + place)
-        copies = fnmatch.filter(storage.names_in(spark, folder), "segments-*")
-        largest = max((_numbers_in(name)[-1] for name in copies), default=segment_size)
-        return FolderTopic(folder, self.name, largest)
-
-    def _with_last_offsets(self, messages: DataFrame) -> DataFrame:
-        """Add the `last_offset` that this topic holds in each message's partition, if any."""
-        partitions = self.read(messages.sparkSession).groupBy("kafka_partition")
-        ends = partitions.agg(F.max("kafka_offset").alias("last_offset"))
-        return Lookup(ends, "kafka_partition").join(messages, "left")
-
-
-def _numbers_in(name: str) -> list[int]:
-    return [int(digits) for digits in re.findall(r"\d+", name)]
+        self._append(messages, *self._ends(messages.sparkSession))
+
+    def _append(self, messages: DataFrame, number: int, ends: dict[str, int]) -> None:
+        spark = messages.sparkSession
+        with storage.drafting(spark, f"{self.path}/{_APPEND}{number:010d}") as draft:
+            messages.write.parquet(f"{draft}/messages")
+            added = FolderTopic(f"{draft}/messages")._scanned_ends(spark)
+            ends = ends | {key: max(end, ends.get(key, end)) for key, end in added.items()}
+            storage.create_text(spark, f"{draft}/{_ENDS}", json.dumps(ends))
+
+    def _ends(self, spark: SparkSession) -> tuple[int, dict[str, int]]:
+        """The next append's number and each partition's next offset, as the last append noted."""
+        names = storage.names_in(spark, self.path)
+        last = max((name for name in names if name.startswith(_APPEND)), default=None)
+        if last is None:
+            return 0, self._scanned_ends(spark) if names else {}
+        noted = storage.read_text(spark, f"{self.path}/{last}/{_ENDS}")
+        return int(last.removeprefix(_APPEND)) + 1, json.loads(noted)
+
+    def _scanned_ends(self, spark: SparkSession) -> dict[str, int]:
+        partitions = self.read(spark).groupBy(F.col("kafka_partition").cast("string"))
+        return dict(partitions.agg(F.max("kafka_offset") + 1).collect())
 
 
 Topic = KafkaTopic | FolderTopic

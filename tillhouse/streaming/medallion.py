@@ -6,20 +6,24 @@ it needs, and every layer can be recomputed from the stored one before it.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.layers import as_gold_view
+from tillhouse.plans.layers import as_gold_view, to_bronze
+from tillhouse.sources import storage
+from tillhouse.sources.catalog import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Catalog
 from tillhouse.sources.inputs import order_topic
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.topics import DEFAULT_TOPIC, open_topic
-from tillhouse.streaming import layers
-from tillhouse.streaming.closeout import close_out
+from tillhouse.sources.tables import Table
+from tillhouse.sources.topics import DEFAULT_TOPIC, KafkaTopic, open_topic
+from tillhouse.streaming import layers, pacing
+from tillhouse.streaming.clocks import WALL_CLOCK, WallClock
+from tillhouse.streaming.closeout import close_out, wait_for_open_minute
 from tillhouse.streaming.runtime import run_together
 
 log = logging.getLogger(__name__)
@@ -30,7 +34,9 @@ class MedallionJob:
     """The three-layer job and its settings.
 
     `source` is `kafka://host:port` or a folder of messages. `gold_clock` is the column by which
-    gold cuts its windows, and must stay the same for the life of a lake.
+    gold cuts its windows, and must stay the same for the life of a lake. A lake that is fed from a
+    folder can be paced only if `max_per_batch` was set at its first start; the number may change.
+    Catalog tables that have been declared over the lake follow it as it grows.
     """
 
     spark: SparkSession
@@ -42,57 +48,95 @@ class MedallionJob:
     bronze_interval: str = layers.BRONZE_INTERVAL
     silver_interval: str = layers.SILVER_INTERVAL
     gold_interval: str = layers.GOLD_INTERVAL
+    wall: WallClock = WALL_CLOCK
 
     @property
     def lake(self) -> Lake:
         """The lake that the job fills."""
         return Lake(self.spark, self.lake_root)
 
+    @property
+    def intake_progress(self) -> Table:
+        """One record per paced batch from a folder, with its messages and the running total."""
+        return self.lake.table("intake_progress", pacing.PROGRESS, format="json")
+
     def run(self) -> None:
         """Follow the topic until interrupted. If a layer fails, stop the others and raise."""
-        intervals = self.bronze_interval, self.silver_interval, self.gold_interval
-        starters = zip(self._starters(self._messages()).items(), intervals)
+
+        def streams() -> Iterator[tuple[str, StreamingQuery]]:
+            yield "bronze", self._start_bronze(self.bronze_interval)
+            yield "silver", self._start_silver(self.silver_interval)
+            yield "gold", self._start_gold(self.gold_interval)
+
         try:
-            run_together((layer, begin(interval)) for (layer, begin), interval in starters)
+            self._watch(streams())
         except KeyboardInterrupt:
             log.info("interrupted; all three streams have stopped")
 
     def catch_up(self) -> None:
         """Carry what the topic holds now through all three layers, then stop."""
-        for layer, begin in self._starters(self._messages()).items():
-            run_together([(layer, begin(None))])
+
+        def feed_on() -> None:
+            self._watch([("silver", self._start_silver(None))])
+            self._watch([("gold", self._start_gold(None))])
+
+        self._watch([("bronze", self._start_bronze(None, between_batches=feed_on))])
+        feed_on()
 
     def close_out(self) -> None:
         """Write the gold windows that are still open. The job must not be running."""
         close_out(self.lake.silver.stream(), self.lake, self.gold_clock)
-
-    def _messages(self) -> DataFrame:
-        return open_topic(self.source, self.topic).stream(self.spark, self.max_per_batch)
-
-    def _starters(self, messages: DataFrame) -> dict[str, Callable[[str | None], StreamingQuery]]:
-        lake = self.lake
-        return {
-            "bronze": partial(layers.start_bronze, messages, lake),
-            "silver": partial(layers.start_silver, lake.bronze.stream(), lake),
-            "gold": partial(layers.start_gold, lake.silver.stream(), lake, clock=self.gold_clock),
-        }
+        self.lake.gold.update_catalog()
+
+    def _watch(self, streams: Iterable[tuple[str, StreamingQuery]]) -> None:
+        run_together(streams, lambda layer: getattr(self.lake, layer).update_catalog())
+
+    def _start_bronze(
+        self, interval: str | None, between_batches: Callable[[], None] = lambda: None
+    ) -> StreamingQuery:
+        spark, lake, topic = self.spark, self.lake, open_topic(self.source, self.topic)
+        checkpoint = lake.checkpoint("intake")
+        if isinstance(topic, KafkaTopic):
+            return layers.start_bronze(topic.stream(spark, self.max_per_batch), lake, interval)
+        if not self.max_per_batch and not storage.exists(spark, checkpoint):
+            return layers.start_bronze(topic.stream(spark), lake, interval)
+        if storage.exists(spark, lake.checkpoint("bronze")):
+            raise ValueError(f"{lake.root} began without a pace, and goes on by whole files")
+
+        def take(messages: DataFrame, batch_no: int) -> None:
+            if batch_no and not lake.bronze.batch(batch_no).exists():
+                lake.bronze.update_catalog()
+                between_batches()
+            pacing.append_counted(to_bronze(messages), batch_no, lake.bronze, self.intake_progress)
+
+        pace = self.max_per_batch or pacing.MOST_PER_BATCH
+        return pacing.start_paced(spark, topic, pace, take, checkpoint, interval)
+
+    def _start_silver(self, interval: str | None) -> StreamingQuery:
+        if self.gold_clock == layers.PROCESSING_CLOCK:
+            wait_for_open_minute(self.lake, self.wall)
+        return layers.start_silver(self.lake.bronze.stream(), self.lake, interval, wall=self.wall)
+
+    def _start_gold(self, interval: str | None) -> StreamingQuery:
+        silver = self.lake.silver.stream()
+        return layers.start_gold(silver, self.lake, interval, clock=self.gold_clock)
 
 
 def layer_totals(lake: Lake) -> DataFrame:
     """Stored rows, orders and units per layer and category: what each layer has let through."""
-    return _per_layer(lake, "category")
+    return _per_layer(lake.bronze.read(), lake.silver.read(), lake.gold.read(), "category")
 
 
 def layer_sizes(lake: Lake) -> DataFrame:
     """Stored rows and orders of each of the three layers, 0 for an empty one."""
-    return _per_layer(lake).drop("units")
+    return _per_layer(lake.bronze.read(), lake.silver.read(), lake.gold.read()).drop("units")
 
 
-def _per_layer(lake: Lake, *keys: str) -> DataFrame:
+def _per_layer(bronze: DataFrame, silver: DataFrame, gold: DataFrame, *keys: str) -> DataFrame:
     stored = {
-        "bronze": (lake.bronze.read(), F.count("order_id"), F.sum("quantity")),
-        "silver": (lake.silver.read(), F.count("order_id"), F.sum("quantity")),
-        "gold": (as_gold_view(lake.gold.read()), F.sum("total_orders"), F.sum("total_quantity")),
+        "bronze": (bronze, F.count("order_id"), F.sum("quantity")),
+        "silver": (silver, F.count("order_id"), F.sum("quantity")),
+        "gold": (as_gold_view(gold), F.sum("total_orders"), F.sum("total_quantity")),
     }
     totals = (
         rows.groupBy(*keys)
@@ -113,3 +157,29 @@ def medallion_stream_job(
     job = MedallionJob(spark, source, lake.root, gold_clock=layers.SENDER_CLOCK)
     job.catch_up()
     return layer_totals(lake)
+
+
+def medallion_paced_run(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    max_per_batch: int | None = None,
+) -> DataFrame:
+    """Work off the topic's backlog at a limited pace, and report through tables declared before.
+
+    Gold runs on the job's own clock and is closed out at the end, so it accounts for every order.
+    """
+    lake = Lake.for_job(spark, "medallion_paced_run", lake_root)
+    topic, catalog = order_topic(spark, data_dir), Catalog(lake, "datalake_paced")
+    catalog.set_up()
+    pace = max_per_batch or pacing.default_pace(spark, topic)
+    job = MedallionJob(spark, topic.path, lake.root, max_per_batch=pace)
+    job.catch_up()
+    job.close_out()
+
+    batches, largest = job.intake_progress.read().agg(F.count("*"), F.max("message_count")).first()
+    pace_figures = {"batch_limit": pace, "batch_count": batches, "largest_batch": largest}
+    totals = _per_layer(*map(catalog.read, (BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE)), "country")
+    return totals.drop("row_count").withColumns(
+        {name: F.lit(figure).cast("bigint") for name, figure in pace_figures.items()}
+    )

@@ -1,23 +1,19 @@
 """Copying a topic at a limited pace, to feed a consumer that cannot take it all at once."""
 
-import json
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.messages import payload_bytes
-from tillhouse.schemas import LONG, MESSAGE, schema_of
-from tillhouse.sources import storage
+from tillhouse.schemas import MESSAGE
 from tillhouse.sources.inputs import order_topic
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
-from tillhouse.sources.topics import FolderTopic, Topic
-from tillhouse.streaming.runtime import run_together, start
-
-DEFAULT_BATCHES = 4
-_LEAST_SEGMENT_SIZE = 5000
+from tillhouse.sources.topics import Topic
+from tillhouse.streaming.pacing import PROGRESS, append_counted, default_pace, start_paced
+from tillhouse.streaming.runtime import run_together
 
 
 def replayed_messages(lake: Lake) -> Table:
@@ -27,44 +23,21 @@ def replayed_messages(lake: Lake) -> Table:
 
 def replay_progress(lake: Lake) -> Table:
     """One record per batch of the replay, with its number of messages and the running total."""
-    columns = schema_of(batch_no=LONG, message_count=LONG, running_total=LONG)
-    return lake.table("replay_progress", columns, format="json")
-
-
-def copy_batch(batch: DataFrame, batch_no: int, lake: Lake) -> None:
-    """Copy one batch and record it. After a stop, only the steps that are missing are repeated."""
-    spark, progress = lake.spark, replay_progress(lake).path
-    copied = replayed_messages(lake).append_once(batch, batch_no)
-    if not storage.exists(spark, f"{progress}/{batch_no}.json"):
-        count = total = copied.read().count()
-        if batch_no:
-            before = storage.read_text(spark, f"{progress}/{batch_no - 1}.json")
-            total += json.loads(before)["running_total"]
-        record = {"batch_no": batch_no, "message_count": count, "running_total": total}
-        storage.create_text(spark, f"{progress}/{batch_no}.json", json.dumps(record))
+    return lake.table("replay_progress", PROGRESS, format="json")
 
 
 def start_replay(
     topic: Topic, lake: Lake, max_per_batch: int, interval: str | None = None
 ) -> StreamingQuery:
-    """Copy the topic from its start, in offset order, at most `max_per_batch` messages at a time.
-
-    A folder can only be paced by whole files, so it is first cut into segments, several to a batch.
-    """
-    if isinstance(topic, FolderTopic) and not topic.segment_size:
-        per_core = max_per_batch // lake.spark.sparkContext.defaultParallelism
-        segments = max(1, max_per_batch // max(per_core, _LEAST_SEGMENT_SIZE))
-        topic = topic.segmented(lake.spark, lake.folder("segments"), max_per_batch // segments)
-    batches = topic.stream(lake.spark, max_per_batch).writeStream
-    writer = batches.foreachBatch(lambda batch, batch_no: copy_batch(batch, batch_no, lake))
-    return start(lake.spark, writer, lake.checkpoint("replay"), interval)
+    """Copy the topic from its start, at most `max_per_batch` messages at a time."""
+    copy = partial(append_counted, table=replayed_messages(lake), progress=replay_progress(lake))
+    return start_paced(lake.spark, topic, max_per_batch, copy, lake.checkpoint("replay"), interval)
 
 
 def replay(topic: Topic, lake: Lake, max_per_batch: int | None = None) -> None:
-    """Copy what has not been copied yet; by default a quarter of the topic at a time."""
-    if max_per_batch is None:
-        max_per_batch = max(1, math.ceil(topic.read(lake.spark).count() / DEFAULT_BATCHES))
-    run_together([("replay", start_replay(topic, lake, max_per_batch))])
+    """Copy what has not been copied yet; by default at most a million messages at a time."""
+    pace = max_per_batch or default_pace(lake.spark, topic)
+    run_together([("replay", start_replay(topic, lake, pace))])
 
 
 def topic_paced_replay(
