@@ -9,7 +9,12 @@ import pyarrow as pa
 from tests.rows import RAW_TABLES
 from tillhouse.session import build_session
 
-CLOCKS = {"ingestion_timestamp", "processing_timestamp"}
+# The columns whose values a job chooses itself: its clocks, its keys and its pace.
+OPEN_COLUMNS = {
+    *("ingestion_timestamp", "processing_timestamp", "logged_at"),
+    *("customer_key", "product_key", "place_key", "date_key"),
+    *("batch_limit", "batch_count", "largest_batch"),
+}
 
 # Makes small data take the paths of large data: no broadcasts, hot keys and many slices.
 AS_IF_LARGE = {
@@ -64,11 +69,11 @@ def plan_of(rows) -> str:
     return describe(rows._jdf.queryExecution(), "formatted")
 
 
-def run_sql(sql: str, data_dir) -> pa.Table:
-    """Run a statement in DuckDB over the raw tables of a data folder."""
+def run_sql(sql: str, data_dir, *more_tables: str) -> pa.Table:
+    """Run a statement in DuckDB over the raw tables of a data folder, and any further ones."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in RAW_TABLES:
+        for table in (*RAW_TABLES, *more_tables):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(sql).to_arrow_table()
 
@@ -85,12 +90,12 @@ def assert_same_rows(found: pa.Table, expected: pa.Table, estimates=None) -> Non
     """Both tables have the same columns, types and rows, in any order.
 
     `estimates` maps columns to their allowed relative error, which 99% of rows must keep; an error
-    of 2 is always allowed. A clock column that only the job returns must never be null.
+    of 2 is always allowed. An open column that only the job returns must never be null.
     """
     estimates = estimates or {}
-    for clock in CLOCKS & set(found.column_names) - set(expected.column_names):
-        assert found[clock].null_count == 0
-        found = found.drop_columns(clock)
+    for name in OPEN_COLUMNS & set(found.column_names) - set(expected.column_names):
+        assert found[name].null_count == 0
+        found = found.drop_columns(name)
     assert _types(found) == _types(expected)
     assert found.num_rows == expected.num_rows
 

@@ -34,8 +34,9 @@ def test_from_a_csv_file_to_the_dashboard(spark, tillhouse, lake, tmp_path):
 
     assert "|true|3|0|2|1|" in tillhouse(f"check {file}")
     assert "sent2,rejected1" in tillhouse(f"publish {file} {source}")
+    assert "|finished|2|3|1|" in tillhouse("progress")
     assert '{"OrderID":"O-1"' in tillhouse(f"peek-topic {source}")
-    assert "|gold|1|2|" in tillhouse(f"stream {source} --close-out")
+    assert "|silver|2|2|" in tillhouse(f"stream {source} --close-out --max-per-batch 1")
     assert "|O-2|" in tillhouse("peek-bronze")
     assert "|lost_orders|" in tillhouse("losses")
     assert "|silver_sales|Veland|2|4|" in tillhouse("catalog --database test_cli --count")
@@ -52,7 +53,6 @@ def test_from_a_csv_file_to_the_dashboard(spark, tillhouse, lake, tmp_path):
     backfill = tillhouse(f"backfill --lake {batch} --history {lake.root} --year 2020")
     assert "|2020|1|2|2|4|" in backfill
     assert "|2020|1|2|4|2|1|1|" in tillhouse(f"compact --lake {batch}")
-    assert tillhouse(f"unused silver --lake {batch}") == ""
     tillhouse(f"rebuild --lake {batch} --history {lake.root}")
     assert len(tillhouse(f"unused silver --lake {batch}").split()) == 2
 

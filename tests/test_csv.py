@@ -15,6 +15,7 @@ from tillhouse.ingest.publish import counts_per_file
 from tillhouse.plans.records import judge_records
 from tillhouse.schemas import EXPORT_RECORD, WIRE_NAMES
 from tillhouse.session import settings
+from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import csv_file_ids, read_csv_records
 
 HEADER = ",".join(WIRE_NAMES)
@@ -95,7 +96,7 @@ def test_each_record_is_judged_by_the_header_of_its_own_file(spark):
 def test_files_split_over_many_tasks_keep_their_quoted_line_breaks(spark, tmp_path):
     dice = random.Random(11)
     pieces = ["a", "é", ",", ",", '"', '"', "\n", "\r\n"]
-    texts = {f"{n}.csv": "".join(dice.choices(pieces, k=3000)) + "a" for n in range(2)}
+    texts = {f"{n}.csv": "".join(dice.choices(pieces, k=3000)) + 'a"' for n in range(2)}
     texts["long.csv"] = 'head\n"' + "one line of a long field\n" * 200 + '",b\n\nlast\n'
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
@@ -110,10 +111,29 @@ def test_files_split_over_many_tasks_keep_their_quoted_line_breaks(spark, tmp_pa
     assert tuples(named) == [
         (name, record_no, fields or [""])
         for name, text in sorted(texts.items())
-        for record_no, fields in enumerate(csv.reader(io.StringIO(text, newline="")))
+        for record_no, fields in enumerate(csv.reader(io.StringIO(text, newline=None)))
     ]
 
 
 def test_a_missing_file_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv_records(spark, str(tmp_path / "absent.csv"))
+
+
+def test_a_quote_that_never_closes_ends_its_record_with_its_line(spark, tmp_path):
+    lines = ["head", '"two', 'lines",b,"stray', *['a,"",b""c', ""] * 150]
+    (tmp_path / "a.csv").write_bytes("\r".join(lines).encode() + b"\r")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        records = read_csv_records(spark, str(tmp_path))
+    assert tuples(records, "record_no", "line_no", "record_text", "unclosed_quote") == [
+        (0, 1, "head", False),
+        (1, 2, '"two\nlines",b,"stray', True),
+        *((number - 2, number, text, False) for number, text in enumerate(lines[3:], 4)),
+    ]
+
+
+def test_stray_quotes_far_apart_are_named_instead_of_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MOST_RECORD_BYTES", 100)
+    (tmp_path / "a.csv").write_text('head\n"' + "line\n" * 50 + '"')
+    with pytest.raises(Exception, match="record at line 2 of file"):
+        read_csv_records(spark, str(tmp_path)).collect()

@@ -9,10 +9,10 @@ from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 from tillhouse.jobs import all_jobs, has_sql, job_settings, sql_of
 
 STATED_JOBS = sorted(filter(has_sql, all_jobs()))
-# These send their records again each time, as any producer would.
-PUBLISHING_JOBS = {"csv_to_topic_publish", "csv_to_gold_run"}
+# Right after their close-out these wait for the minute to end, so their reruns have a set clock.
+WALL_CLOCK_JOBS = {"csv_to_gold_run", "medallion_paced_run"}
 REPEATABLE_JOBS = [
-    name for name in STATED_JOBS if "lake_root" in job_settings(name) if name not in PUBLISHING_JOBS
+    name for name in STATED_JOBS if "lake_root" in job_settings(name) if name not in WALL_CLOCK_JOBS
 ]
 
 GOLD_SKETCH = {"unique_customers": 0.15}

@@ -4,23 +4,23 @@ import pytest
 
 from tests.rows import at, csv_line, export_file, frame, table_of
 from tests.support import tuples
-from tillhouse.ingest.full_load import load_exports
-from tillhouse.ingest.publish import csv_to_topic_publish, publish, rejected_records
+from tillhouse.ingest.loads import prepare_load, rejected_records
+from tillhouse.ingest.publish import csv_to_topic_publish, publish, publish_folder, published_orders
 from tillhouse.schemas import EXPORT_RECORD, MESSAGE, MESSAGE_ID, WIRE_NAMES
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 
 
 class FlakyTopic:
-    """Refuses a number of sends, then passes them on."""
+    """Refuses the sends with certain numbers, counted from 0, and passes the others on."""
 
     name = "flaky"
 
-    def __init__(self, topic: FolderTopic, failures: int):
-        self.topic, self.failures, self.attempts = topic, failures, 0
+    def __init__(self, topic: FolderTopic, refused):
+        self.topic, self.refused, self.attempts = topic, refused, 0
 
     def send(self, messages):
         self.attempts += 1
-        if self.attempts <= self.failures:
+        if self.attempts - 1 in self.refused:
             raise ConnectionError("no broker")
         self.topic.send(messages)
 
@@ -40,26 +40,26 @@ def test_good_records_are_sent_and_bad_ones_quarantined(spark, records, topic, l
     assert publish(records, topic, lake) == (3, 1)
     assert topic.read(spark).count() == 3
     quarantined = tuples(rejected_records(lake).read())
-    assert quarantined == [(1, 3, "bad_number", "Tax", csv_line(tax="n/a"))]
+    assert quarantined == [(1, 3, None, "bad_number", "Tax", csv_line(tax="n/a"))]
 
 
 def test_a_second_load_continues_each_partitions_offsets(spark, records, topic, lake):
     publish(records, topic, lake)
-    publish(records, topic, lake)
+    prepare_load(records, lake, "again").send(topic)
     places = tuples(topic.read(spark), *MESSAGE_ID)
     assert len(set(places)) == 6
     assert all(offset == 0 or (partition, offset - 1) in places for partition, offset in places)
 
 
 def test_a_send_succeeds_on_its_third_retry(spark, records, topic, lake):
-    assert publish(records, FlakyTopic(topic, 3), lake, retry_seconds=0).sent == 3
+    assert prepare_load(records, lake).send(FlakyTopic(topic, range(3)), retry_seconds=0).sent == 3
     assert topic.read(spark).count() == 3
 
 
 def test_a_send_is_given_up_after_three_retries(records, topic, lake):
-    flaky = FlakyTopic(topic, 9)
+    flaky = FlakyTopic(topic, range(9))
     with pytest.raises(ConnectionError):
-        publish(records, flaky, lake, retry_seconds=0)
+        prepare_load(records, lake).send(flaky, retry_seconds=0)
     assert flaky.attempts == 4
 
 
@@ -68,11 +68,38 @@ def test_missing_input_is_named(spark, tmp_path):
         csv_to_topic_publish(spark, str(tmp_path))
 
 
-def test_two_loads_in_quick_succession_both_reach_gold(records, lake):
-    load_exports(records, lake)
-    load_exports(records, lake)
-    assert (lake.bronze.read().count(), lake.silver.read().count()) == (6, 4)
-    assert tuples(lake.gold.read(), "TotalOrders", "TotalQuantity") == [(2, 4), (2, 4)]
+def test_a_load_that_fails_midway_goes_on_without_repeating_anything(spark, topic, lake):
+    lines = [csv_line(tax="n/a" if n == 50 else 1) for n in range(1, 252)]
+    records = frame(spark, export_file(1, ",".join(WIRE_NAMES), *lines), EXPORT_RECORD)
+    load = prepare_load(records, lake, parcel_records=110)
+    shown = "event", "sent_count", "record_no"
+    with pytest.raises(ConnectionError):
+        load.send(FlakyTopic(topic, range(1, 9)), retry_seconds=0)
+    assert tuples(load.progress(), *shown) == [("progress", 100, 101)]
+
+    for _ in range(2):
+        assert prepare_load(records, lake).send(FlakyTopic(topic, [1]), retry_seconds=0) == (250, 1)
+    sent = tuples(published_orders(spark, topic), "record_no")
+    assert sent == [(n,) for n in range(1, 252) if n != 50]
+    assert tuples(rejected_records(lake).read(), "record_no") == [(50,)]
+    in_time = [row[1:] for row in tuples(load.progress(), "logged_at", *shown)]
+    assert in_time == [("progress", 100, 101), ("progress", 200, 201), ("finished", 250, 251)]
+
+
+def test_a_stray_quote_costs_one_record_which_is_reported_with_its_line(topic, lake, tmp_path):
+    (folder := tmp_path / "exports").mkdir()
+    lines = [csv_line(city='"Upper\r\nArl"'), "", csv_line(city='"Arl'), csv_line(city='""'), "x"]
+    (folder / "a.csv").write_bytes("\r\n".join([",".join(WIRE_NAMES), *lines]).encode())
+    assert tuples(publish_folder(str(folder), topic, lake), "line_no", "outcome", "city") == [
+        (2, "sent", "Upper\nArl"),
+        (5, "unclosed_quote", None),
+        (6, "sent", ""),
+        (7, "bad_number", None),
+    ]
+    quarantined = tuples(rejected_records(lake).read(), "line_no", "record_text")
+    assert quarantined == [(5, lines[2]), (7, "x")]
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        publish_folder(f"{tmp_path}/nowhere", topic, lake)
 
 
 def test_kafka_is_read_from_the_start_and_past_lost_offsets():

@@ -10,9 +10,11 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.publish import counts_per_file, publish, start_publishing
+from tillhouse.ingest.loads import prepare_load, publish_log
+from tillhouse.ingest.publish import counts_per_file, start_publishing
 from tillhouse.jobs import all_jobs, job_settings
 from tillhouse.maintenance.compaction import DEFAULT_FILE_BYTES, compact_silver
 from tillhouse.maintenance.partitions import backfill_year
@@ -48,6 +50,7 @@ SIDE_STREAMS_WITH_HISTORY = {
     "daily-sales": upserts.start_daily_sales,
     "prices": alerts.start_price_alerts,
 }
+FORGETTING_STREAMS = ("dedup", "cancellations")
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -65,12 +68,18 @@ def check_command(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def publish_command(spark: SparkSession, args: Namespace) -> None:
-    """Publish CSV files to the topic, and quarantine their bad records."""
-    topic = open_topic(args.source, args.topic)
-    report = publish(read_csv_records(spark, args.files), topic, Lake(spark, args.lake))
+    """Publish CSV files to the topic, or resume their load, and quarantine their bad records."""
+    lake, topic = Lake(spark, args.lake), open_topic(args.source, args.topic)
+    report = prepare_load(read_csv_records(spark, args.files), lake, args.load).send(topic)
     print(f"sent {report.sent}, rejected {report.rejected}")
 
 
+def progress_command(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far the files of running and finished loads have got, the latest news first."""
+    logged = publish_log(Lake(spark, args.lake)).read()
+    return logged.orderBy(F.desc("logged_at"), F.desc("record_no"))
+
+
 def watch_command(spark: SparkSession, args: Namespace) -> None:
     """Publish the CSV files that appear in a folder, skipping those published before."""
     lake, topic = Lake(spark, args.lake), open_topic(args.source, args.topic)
@@ -96,6 +105,8 @@ def follow_command(spark: SparkSession, args: Namespace) -> None:
     interval = None if args.once else args.interval
 
     def begin(name: str) -> StreamingQuery:
+        if name in FORGETTING_STREAMS and args.horizon:
+            return SIDE_STREAMS[name](topic.stream(spark), lake, interval, horizon=args.horizon)
         if name in SIDE_STREAMS:
             return SIDE_STREAMS[name](topic.stream(spark), lake, interval)
         if not args.history:
@@ -170,7 +181,7 @@ def compact_command(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def unused_command(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a table no longer uses, for retention to remove."""
+    """List the folders that hold a table's earlier versions and failed writes."""
     table = VersionedFolder(spark, Lake(spark, args.lake).folder(args.table))
     for folder in table.unused_folders():
         print(folder)
@@ -224,6 +235,8 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
             default=layers.PROCESSING_CLOCK, choices=[layers.PROCESSING_CLOCK, layers.SENDER_CLOCK]
         ),
         "--interval": dict(default=layers.BRONZE_INTERVAL),
+        "--horizon": dict(help="how long dedup and cancellations remember, such as '2 days'"),
+        "--load": dict(help="a name for this load; a new name sends the same files again"),
         "--max-per-batch": dict(type=int, help="the most messages in one batch"),
         "--year": dict(type=int, required=True),
         "--month": dict(type=int, required=True),
@@ -238,12 +251,13 @@ def build_parser(environment: Mapping[str, str] = os.environ) -> argparse.Argume
         for option in names:
             command.add_argument(option, **options[option])
 
-    flow = "--source", "--topic", "--lake"
+    flow, timing = ("--source", "--topic", "--lake"), ("--once", "--interval")
     add("check", check_command, "files")
-    add("publish", publish_command, "files", *flow)
-    add("watch", watch_command, "inbox", *flow, "--once", "--interval")
+    add("publish", publish_command, "files", *flow, "--load")
+    add("progress", progress_command, "--lake")
+    add("watch", watch_command, "inbox", *flow, *timing)
     add("stream", stream_command, *flow, "--once", "--close-out", "--clock", "--max-per-batch")
-    add("follow", follow_command, "streams", *flow, "--once", "--interval", "--history")
+    add("follow", follow_command, "streams", *flow, *timing, "--history", "--horizon")
     add("replay", replay_command, *flow, "--max-per-batch")
     add("peek-topic", peek_topic_command, "--source", "--topic")
     add("peek-bronze", peek_bronze_command, "--lake")

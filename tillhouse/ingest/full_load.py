@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.publish import PublishReport, publish
+from tillhouse.ingest.loads import PublishReport
+from tillhouse.ingest.publish import lake_topic, publish
 from tillhouse.schemas import GOLD_DIMENSIONS
 from tillhouse.sources.catalog import GOLD_VIEW, Catalog
 from tillhouse.sources.inputs import export_records
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming.medallion import MedallionJob
 
 
 def load_exports(records: DataFrame, lake: Lake) -> PublishReport:
     """Publish records to a folder topic in the lake and carry them into closed gold windows."""
-    topic = FolderTopic(lake.folder("topic"))
+    topic = lake_topic(lake)
     report = publish(records, topic, lake)
     job = MedallionJob(lake.spark, topic.path, lake.root)
     job.catch_up()

@@ -1,121 +1,83 @@
 """Publishing CSV order exports as messages, and accounting for the records that are not sent."""
 
-import logging
-import re
-import time
-from typing import NamedTuple
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.messages import encode_orders
-from tillhouse.plans.records import ACCEPTED, BLANK, HEADER, REJECTIONS, accepted, judge_records
-from tillhouse.schemas import INT, LONG, ORDER_FIELDS, RECORD_ID, TEXT, schema_of
-from tillhouse.sources.csv_files import read_csv_records
+from tillhouse.ingest.loads import (
+    PARCEL_RECORDS,
+    PublishReport,
+    prepare_load,
+    rejected_records,
+    rejects_of,
+)
+from tillhouse.operators.lookup import Lookup
+from tillhouse.plans.records import BLANK, HEADER, is_accepted, is_rejected, judge_records
+from tillhouse.schemas import INT, LONG, ORDER_COLUMNS, ORDER_FIELDS, RECORD_ID, schema_of
+from tillhouse.sources import storage
+from tillhouse.sources.csv_files import csv_file_ids, read_csv_records
 from tillhouse.sources.inputs import export_records
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.tables import Table
-from tillhouse.sources.topics import SEND_RETRIES, FolderTopic, Topic
-from tillhouse.streaming.runtime import start
+from tillhouse.sources.topics import FolderTopic, Topic
+from tillhouse.streaming.runtime import start_on_new_files
 
-log = logging.getLogger(__name__)
+_WATCHED_PARCELS = 3
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
+def lake_topic(lake: Lake) -> FolderTopic:
+    """The folder in a lake that stands in for the topic, empty at first."""
+    storage.make_folder(lake.spark, lake.folder("topic"))
+    return FolderTopic(lake.folder("topic"))
 
-class PublishReport(NamedTuple):
-    """How many records a load has sent and how many it has rejected."""
 
-    sent: int
-    rejected: int
-
-
-def rejected_records(lake: Lake) -> Table:
-    """Rejected CSV records with their reason and original text."""
-    columns = schema_of(file_id=LONG, record_no=LONG, reason=TEXT, bad_field=TEXT, record_text=TEXT)
-    return lake.table("quarantine/csv_records", columns)
-
-
-def _rejects(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome").isin(*REJECTIONS)).withColumnRenamed("outcome", "reason")
-
-
-def publish(
-    records: DataFrame, topic: Topic, lake: Lake, *, retry_seconds: float = 5
-) -> PublishReport:
+def publish(records: DataFrame, topic: Topic, lake: Lake) -> PublishReport:
     """Send every acceptable record as one message, and quarantine the others in the lake.
 
-    Messages have no key. Their headers name the file and record they came from. A failed send is
-    tried up to three more times, so as with any producer a message may arrive more than once.
+    Publishing the same records again only finishes what an earlier run has left undone.
     """
-    judged = judge_records(records)
-    for retries_left in range(SEND_RETRIES, -1, -1):
-        try:
-            report = _send(judged, topic)
-            break
-        except (Py4JJavaError, PySparkException, OSError) as error:
-            if not retries_left or isinstance(error, AnalysisException):
-                raise
-            log.warning("sending failed, %d retries left: %s", retries_left, error)
-            time.sleep(retry_seconds)
-    log.info("sent %d records to %s", report.sent, topic.name)
-    if report.rejected:
-        rejected_records(lake).append(_rejects(judged))
-        log.warning("rejected %d records, see %s", report.rejected, rejected_records(lake).path)
-    return report
-
-
-def _send(judged: DataFrame, topic: Topic) -> PublishReport:
-    tally = Observation()
-    counted = judged.observe(
-        tally,
-        F.count_if(F.col("outcome") == ACCEPTED).alias("sent"),
-        F.count_if(F.col("outcome").isin(*REJECTIONS)).alias("rejected"),
-    )
-    headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in RECORD_ID
-    ]
-    messages = encode_orders(accepted(counted))
-    topic.send(messages.select("payload", F.array(headers).alias("headers")))
-    return PublishReport(**tally.get)
+    return prepare_load(records, lake).send(topic)
 
 
 def start_publishing(
     folder: str, topic: Topic, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish each CSV file that appears in a folder. Files must be complete when they appear.
+    """Publish each CSV file that appears in a folder. Files must be complete when they appear."""
 
-    The stream carries only names, at most a thousand at a time, so that a large file is still read
-    by many tasks. A stop in the middle of a batch sends that batch's files again.
-    """
-
-    def publish_files(files: DataFrame, batch_no: int) -> None:
-        patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
+    def publish_files(patterns: list[str], batch_no: int) -> None:
         if patterns:
             publish(read_csv_records(lake.spark, patterns), topic, lake)
 
-    # Without a long maximum age, a file copied in with its old date would be skipped.
-    options = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
-    files = lake.spark.readStream.load(folder, "binaryFile", _FILE_COLUMNS, **options)
-    writer = files.select("path").writeStream.foreachBatch(publish_files)
-    return start(lake.spark, writer, lake.checkpoint("publish"), interval)
+    checkpoint = lake.checkpoint("publish")
+    return start_on_new_files(lake.spark, folder, publish_files, checkpoint, interval)
+
+
+def publish_folder(folder: str, topic: Topic, lake: Lake) -> DataFrame:
+    """Publish the CSV files below a folder, and account for each record after their headers.
+
+    Returns `file_path`, the `line_no` where the record starts, its `outcome` ('sent' or the reason
+    for its rejection), and the order columns as its message holds them.
+    """
+    if not storage.exists(lake.spark, folder):
+        raise FileNotFoundError(f"the folder of CSV files is missing: nothing at {folder}")
+    load = prepare_load(read_csv_records(lake.spark, folder), lake)
+    load.send(topic)
+    records = load.outbox().where(is_accepted() | is_rejected())
+    named = Lookup(csv_file_ids(lake.spark, folder), "file_id").join(records)
+    outcome = F.when(is_accepted(), "sent").otherwise(F.col("outcome")).alias("outcome")
+    return _with_sent_values(named).select("file_path", "line_no", outcome, *ORDER_COLUMNS)
 
 
 def published_orders(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """The values in each published message, with the file and record that they came from."""
+    messages = _with_sent_values(topic.read(spark, with_headers=True))
+    origin = (f"bigint(string(map_from_entries(headers).{name})) AS {name}" for name in RECORD_ID)
+    return messages.selectExpr(*origin, *ORDER_COLUMNS)
+
+
+def _with_sent_values(messages: DataFrame) -> DataFrame:
     shape = schema_of(**{f.wire: LONG if f.kind == INT else f.kind for f in ORDER_FIELDS})
-    opened = topic.read(spark, with_headers=True).select(
-        F.map_from_entries("headers").alias("origin"),
-        F.from_json(F.col("payload").cast("string"), shape).alias("message"),
-    )
-    return opened.selectExpr(
-        *(f"bigint(string(origin.{name})) AS {name}" for name in RECORD_ID),
-        *(f"message.{field.wire} AS {field.column}" for field in ORDER_FIELDS),
-    )
+    values = F.from_json(F.col("payload").cast("string"), shape)
+    return messages.select("*", F.inline(F.array(values)).alias(*ORDER_COLUMNS))
 
 
 def csv_to_topic_publish(
@@ -123,18 +85,32 @@ def csv_to_topic_publish(
 ) -> DataFrame:
     """Publish the exports to the lake's folder topic and return what its messages hold."""
     lake = Lake.for_job(spark, "csv_to_topic_publish", lake_root)
-    topic = FolderTopic(lake.folder("topic"))
+    topic = lake_topic(lake)
     publish(export_records(spark, data_dir), topic, lake)
     return published_orders(spark, topic)
 
 
+def csv_publish_progress(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    parcel_records: int = PARCEL_RECORDS,
+) -> DataFrame:
+    """Publish the exports in several parcels, and return the log that has grown meanwhile."""
+    lake = Lake.for_job(spark, "csv_publish_progress", lake_root)
+    sizes = {"parcel_records": parcel_records, "least_parcels": _WATCHED_PARCELS}
+    load = prepare_load(export_records(spark, data_dir), lake, **sizes)
+    load.send(lake_topic(lake))
+    return load.progress()
+
+
 def csv_rejected_records(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Make the quarantine hold the export records that cannot be published, and return them."""
     lake = Lake.for_job(spark, "csv_rejected_records", lake_root)
-    rejected_records(lake).replace(_rejects(judge_records(export_records(spark, data_dir))))
-    return rejected_records(lake).read()
+    rejected_records(lake).replace(rejects_of(judge_records(export_records(spark, data_dir))))
+    return rejected_records(lake).read().drop("line_no")
 
 
 def counts_per_file(records: DataFrame) -> DataFrame:
@@ -146,8 +122,8 @@ def counts_per_file(records: DataFrame) -> DataFrame:
         .agg(
             F.count_if(outcome != HEADER).alias("record_count"),
             F.count_if(outcome == BLANK).alias("blank_count"),
-            F.count_if(outcome == ACCEPTED).alias("sent_count"),
-            F.count_if(outcome.isin(*REJECTIONS)).alias("rejected_count"),
+            F.count_if(is_accepted()).alias("sent_count"),
+            F.count_if(is_rejected()).alias("rejected_count"),
         )
     )
 

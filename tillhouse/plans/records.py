@@ -1,6 +1,6 @@
 """Typing and validating CSV records by the header of their own file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import parse_decimal, parse_integer, split_fields
@@ -9,8 +9,8 @@ from tillhouse.operators.lookup import Lookup
 from tillhouse.schemas import DOUBLE, INT, NUMERIC_FIELDS, ORDER_COLUMNS, ORDER_FIELDS, WIRE_NAMES
 
 HEADER, BLANK, ACCEPTED = "header", "blank", "accepted"
-BAD_HEADER, BAD_NUMBER = "bad_header", "bad_number"
-REJECTIONS = (BAD_HEADER, BAD_NUMBER)
+BAD_HEADER, BAD_NUMBER, UNCLOSED_QUOTE = "bad_header", "bad_number", "unclosed_quote"
+REJECTIONS = (BAD_HEADER, BAD_NUMBER, UNCLOSED_QUOTE)
 
 _PARSERS = {INT: parse_integer, DOUBLE: parse_decimal}
 
@@ -21,8 +21,11 @@ def judge_records(records: DataFrame) -> DataFrame:
     Fields are found by name, so files may order their columns freely and carry extra ones. A
     record is rejected if its file's header lacks an order field or if one of its six numbers
     cannot be read; `bad_field` names the first such field. Text is kept as it is, and fields that
-    a short record lacks are null.
+    a short record lacks are null. Records from `read_csv_records` also have a `line_no`, and are
+    rejected for a quote that their file never closes.
     """
+    if "line_no" not in records.columns:
+        records = records.selectExpr("*", "bigint(NULL) AS line_no", "false AS unclosed_quote")
     values = {}
     for at, field in enumerate(ORDER_FIELDS):
         text = f"get(fields, positions[{at}])"
@@ -35,6 +38,7 @@ def judge_records(records: DataFrame) -> DataFrame:
         {
             HEADER: "record_no = 0",
             BLANK: "record_text = ''",
+            UNCLOSED_QUOTE: "unclosed_quote",
             BAD_HEADER: "missing IS NOT NULL",
             BAD_NUMBER: f"{unreadable} IS NOT NULL",
             ACCEPTED: "true",
@@ -55,9 +59,19 @@ def judge_records(records: DataFrame) -> DataFrame:
     )
 
 
+def is_accepted() -> Column:
+    """Whether a judged record is fit to publish."""
+    return F.col("outcome") == ACCEPTED
+
+
+def is_rejected() -> Column:
+    """Whether a judged record belongs in quarantine."""
+    return F.col("outcome").isin(*REJECTIONS)
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The judged records that are fit to publish."""
-    return judged.where(F.col("outcome") == ACCEPTED)
+    return judged.where(is_accepted())
 
 
 def _layouts(records: DataFrame) -> DataFrame:

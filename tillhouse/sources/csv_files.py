@@ -4,54 +4,85 @@ A quoted field may hold line breaks, for which Spark's CSV reader gives each fil
 Here files are read as lines instead. All that a line passes on is whether it ends inside quotes,
 which depends only on whether it began inside them. Both answers are worked out for every line and
 composed, first within each block of the file and then across its blocks.
+
+A quote that is still open at the end of a file was opened on the last line with an unpaired quote.
+Its record ends there, and each later line is a record of its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import QUOTED_TEXT
-from tillhouse.session import materialize
+from tillhouse.session import written
+
+MOST_RECORD_BYTES = 256 * 1024 * 1024
 
 _ENDS_IN_QUOTES = rf'^(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+_PAIRED_QUOTES = rf"^{QUOTED_TEXT}\z"
 _BLOCK = ["file_id", "block"]
 
 
 def csv_file_ids(spark: SparkSession, path: str) -> DataFrame:
     """The `file_id` and `file_path` of each file at a path. An id is a hash of the path."""
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    return files.select(F.xxhash64("file_path").alias("file_id"), "file_path")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.xxhash64("_metadata.file_path").alias("file_id"), "_metadata.file_path")
 
 
 def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The records of the UTF-8 CSV files at paths or patterns; record 0 is a file's header."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    """The records of the UTF-8 CSV files at paths or patterns; record 0 is a file's header.
+
+    Returns `file_id`, `record_no`, `record_text`, the `line_no` where it starts, and whether it was
+    ended by an `unclosed_quote`. CRLF and CR read as line feeds. Two stray quotes that enclose more
+    than `MOST_RECORD_BYTES` fail the read, naming the line.
+    """
+    value = F.col("value")
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
+        F.monotonically_increasing_id().alias("place"),
+        (value.contains('"') & ~value.rlike(_PAIRED_QUOTES)).alias("unpaired"),
+        value,
     )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    lines = _composed(lines.withColumns(_endings(F.col("value"))), in_block)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+    lines = lines.withColumns(_endings(value)).withColumn("line", F.row_number().over(in_block))
+    lines = _composed(lines, in_block)
 
+    line_no, stray_line = F.col("lines_before") + F.col("line"), F.col("stray_line")
     ends_open = F.when(F.col("block_starts_open"), F.col("stays")).otherwise(F.col("opens"))
     starts_open = F.coalesce(F.lag(ends_open).over(in_block), "block_starts_open")
     ended_here = F.count_if(~ends_open).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = materialize(
+    past_stray = F.greatest(line_no - stray_line, F.lit(0))
+    numbered = written(
         lines.join(_block_starts(lines), _BLOCK).select(
             "file_id",
-            (F.col("records_before") + ended_here).alias("record_no"),
-            (starts_open | ends_open).alias("is_piece"),
-            F.struct("block", "line", "value").alias("piece"),
+            (F.col("records_before") + ended_here + past_stray).alias("record_no"),
+            value.alias("record_text"),
+            line_no.alias("line_no"),
+            line_no.eqNullSafe(stray_line).alias("unclosed_quote"),
+            ((starts_open | ends_open) & (past_stray == 0)).alias("is_piece"),
         )
     )
-    whole = numbered.where(~F.col("is_piece")).select("file_id", "record_no", "piece.value")
-    rejoined = (
-        numbered.where("is_piece")
+    whole = numbered.where(~F.col("is_piece")).drop("is_piece")
+    return whole.unionByName(_rejoined(numbered.where("is_piece")))
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """The records that span several lines, whose size is checked before they are gathered."""
+    so_far = Window.partitionBy("file_id", "record_no").orderBy("line_no")
+    too_long = F.sum(F.octet_length("record_text") + 1).over(so_far) > MOST_RECORD_BYTES
+    first = F.min("line_no").over(so_far)
+    complaint = F.format_string("the record at line %d of file %d is too long", first, "file_id")
+    checked = F.when(too_long, F.raise_error(complaint)).otherwise(F.col("record_text"))
+    lines = F.sort_array(F.collect_list(F.struct("line_no", "record_text")))["record_text"]
+    return (
+        pieces.withColumn("record_text", checked)
         .groupBy("file_id", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n"))
+        .agg(
+            F.array_join(lines, "\n").alias("record_text"),
+            F.min("line_no").alias("line_no"),
+            F.bool_or("unclosed_quote").alias("unclosed_quote"),
+        )
     )
-    text = F.regexp_replace("value", r"\r\z", "").alias("record_text")
-    return whole.union(rejoined).select("file_id", "record_no", text)
 
 
 def _endings(line: Column) -> dict[str, Column]:
@@ -82,18 +113,24 @@ def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, and how many records have ended before it."""
+    """Per block: whether it begins in quotes, what lies before it, and its file's stray quote."""
     blocks = lines.groupBy(*_BLOCK).agg(
         F.max_by("opens", "line").alias("opens"),
         F.max_by("stays", "line").alias("stays"),
         F.count_if(~F.col("opens")).alias("ends_from_outside"),
         F.count_if(~F.col("stays")).alias("ends_from_inside"),
+        F.count("*").alias("lines"),
+        F.max(F.when(F.col("unpaired"), F.col("line"))).alias("last_unpaired"),
     )
     in_file = Window.partitionBy("file_id").orderBy("block")
     ends = F.expr("if(block_starts_open, ends_from_inside, ends_from_outside)")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_unpaired = F.max(F.col("lines_before") + F.col("last_unpaired")).over(whole_file)
     return (
         _composed(blocks, in_file)
         .withColumn("block_starts_open", F.lag("opens", 1, False).over(in_file))
         .withColumn("records_before", F.sum(ends).over(in_file) - ends)
-        .select(*_BLOCK, "block_starts_open", "records_before")
+        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+        .withColumn("stray_line", F.when(F.last("opens").over(whole_file), last_unpaired))
+        .select(*_BLOCK, "block_starts_open", "records_before", "lines_before", "stray_line")
     )
