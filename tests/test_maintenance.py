@@ -9,6 +9,7 @@ from tillhouse.maintenance.compaction import CompactionMismatch, compact_silver
 from tillhouse.maintenance.orders import without_resends
 from tillhouse.maintenance.partitions import backfill_year
 from tillhouse.maintenance.rebuild import rebuild_layers, rebuild_silver
+from tillhouse.maintenance.star import load_star, read_star
 from tillhouse.plans.layers import to_bronze, to_silver
 from tillhouse.sources.inputs import bronze_history
 from tillhouse.sources.lake import Lake
@@ -33,7 +34,7 @@ def test_a_backfill_replaces_one_year_and_can_be_repeated(spark, lake):
     twice = [bronze_row(order_date=day) for day in ("2019-12-31", "2020-01-01", "2020-02-30")] * 2
     rebuild_silver(frame(spark, [*twice, bronze_row(order_date="2020-06-01")]), lake)
     other_years = {file for file in lake.silver.read().inputFiles() if "year=2020" not in file}
-    written = data_files(lake.root)
+    written = data_files(f"{lake.silver.path}/year=2019")
 
     assert tuples(backfill_year(frame(spark, twice), lake, 2020)) == [
         (None, None, 2, 2, 4),
@@ -54,6 +55,10 @@ def test_compaction_merges_files_and_changes_no_row(fragmented):
     assert tuples(report, *shown) == [(None, 2, 2, 1), (1, 4, 3, 1), (3, 1, 1, 1)]
     assert_same_rows(fragmented.silver.read().toArrow(), before)
 
+    rewritten = [file for file in fragmented.silver.read().inputFiles() if "month=3" not in file]
+    writes = {file.rpartition("/part-")[2].partition("-")[2] for file in rewritten}
+    assert (len(rewritten), len(writes)) == (2, 1)
+
     files = data_files(fragmented.root)
     compact_silver(fragmented)
     assert data_files(fragmented.root) == files
@@ -68,7 +73,7 @@ def test_compaction_aims_at_the_given_file_size(fragmented):
 
 def test_compacted_files_with_missing_rows_are_never_shown(fragmented, monkeypatch):
     before = set(fragmented.silver.read().inputFiles())
-    monkeypatch.setattr(compaction, "concurrently", lambda spark, merges: next(merges)())
+    monkeypatch.setattr(compaction, "_regrouped", lambda stored, *plan: stored.limit(3))
     with pytest.raises(CompactionMismatch):
         compact_silver(fragmented)
     assert set(fragmented.silver.read().inputFiles()) == before
@@ -91,3 +96,23 @@ def test_deduplicating_twice_removes_nothing_more(spark, odd_dir):
     assert sum(copy_counts) == history.count()
     again = without_resends(without_resends(history))
     assert tuples(again, "copy_count") == [(1,)] * len(copy_counts)
+
+
+def test_a_later_star_load_keeps_known_keys_and_doubles_no_fact(spark, lake):
+    def customers():
+        return tuples(read_star(lake), "customer_id", "customer_key", "customer_name")
+
+    first = [bronze_row(5, customer_id=name, customer_name="Old") for name in ("B", "null", None)]
+    load_star(to_silver(frame(spark, first * 2)), lake)
+    keys = {customer: key for customer, key, _ in customers()}
+    assert sorted(keys.values()) == [1, 2, 3]
+
+    names = [(6, "B", "New"), (7, "B", None), (4, "null", "Older"), (0, "A", "Ada")]
+    later = [bronze_row(minute, customer_id=who, customer_name=name) for minute, who, name in names]
+    load_star(to_silver(frame(spark, first + later)), lake)
+    assert customers() == [
+        (None, keys[None], None),
+        ("A", 4, "Ada"),
+        *[("B", keys["B"], "New")] * 3,
+        *[("null", keys["null"], "Old")] * 2,
+    ]
