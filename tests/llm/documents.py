@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
+DOCUMENT = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string"})
 # Names that the operators use for columns of their own.
 CLASHING = "row_key document size node key score spans range content taken host toxic a.b".split()
 

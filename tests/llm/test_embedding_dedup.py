@@ -32,7 +32,7 @@ def test_cliques_copies_and_chains_match_brute_force(spark, as_if_large):
     groups = smallest_reachable(ids, lambda a, b: close[a, b])
     expected = zip(ids, (close.sum(axis=1) - 1).tolist(), groups, np.equal(ids, groups).tolist())
 
-    rows = spark.createDataFrame(list(zip(ids, np.array(vectors).tolist(), map(int, labels))), SCHEMA)
+    rows = spark.createDataFrame(zip(ids, np.array(vectors).tolist(), map(int, labels)), SCHEMA)
     assert tuples(find_similar_vectors(rows, block_rows=16)) == in_order(expected)
 
 

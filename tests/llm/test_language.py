@@ -49,15 +49,15 @@ def test_the_job_covers_documents_and_pages(spark, sample_dir):
 
 def test_each_kind_of_evidence_decides_an_ambiguous_text(spark, model, as_if_large):
     rows = []
-    for own, other in [("de", "fr"), ("fr", "de")]:
-        site = f"site-{own}.co.example" if own == "de" else "site.sample.example"
+    for own, other, site in [("de", "fr", "eins.example"), ("fr", "de", "deux.example")]:
+        abroad = {"de": "elsewhere.mc", "fr": "elsewhere.at"}[own]
         rows += [(f"{own} text", spoken(own, n), None, f"www.{site}") for n in range(30)]
         rows += [
             (f"{own} by host", "taxi", None, f"WWW.{site}."),
             (f"{own} by domain", "taxi", None, f"new.{site}"),
             (f"{own} by suffix", "taxi", None, f"alone.{own}"),
             (f"{own} by declaration", "taxi", f"{own.upper()}-CH", None),
-            (f"{own} against all hints", spoken(own), other, f"elsewhere.{'at' if own == 'fr' else 'mc'}"),
+            (f"{own} against all hints", spoken(own), other, abroad),
         ]
     rows += [("und script", "это совсем другой язык и другое письмо", "de", None)]
     found = tuples(identify_languages(spark.createDataFrame(rows, EVIDENCE), model))
@@ -69,7 +69,8 @@ def test_each_kind_of_evidence_decides_an_ambiguous_text(spark, model, as_if_lar
 def test_a_text_does_not_vote_for_its_own_prior(spark, model):
     alone = spark.createDataFrame([("a", "taxi", "fr", "a.example")], EVIDENCE)
     odds = np.exp(model.score(alone.toArrow()["text"].combine_chunks())[1][0]) * [1, 1, 30]
-    assert identify_languages(alone, model).first().confidence == pytest.approx(odds[2] / odds.sum())
+    verdict = identify_languages(alone, model).first()
+    assert verdict.confidence == pytest.approx(odds[2] / odds.sum())
 
 
 def test_evidence_from_pages(spark):
@@ -100,4 +101,5 @@ def test_odd_rows(odd_docs):
 def test_no_rows_and_no_languages(no_docs, odd_docs):
     model = fit_language_model(no_docs)
     assert identify_languages(document_evidence(no_docs), model).isEmpty()
-    assert set(tuples(identify_languages(document_evidence(odd_docs), model), "language")) == {("und",)}
+    verdicts = identify_languages(document_evidence(odd_docs), model)
+    assert set(tuples(verdicts, "language")) == {("und",)}

@@ -58,7 +58,8 @@ def test_unweighted_sources_get_nothing_and_a_budget_may_go_unspent():
 
 def test_every_beginning_of_the_schedule_is_in_proportion(spark):
     blocks = [5000, 0, 1999, 1, 3000]
-    slots, sources, ranks = np.array(tuples(schedule(spark, blocks), "slot", "source_no", "block")).T
+    found = tuples(schedule(spark, blocks), "slot", "source_no", "block")
+    slots, sources, ranks = np.array(found).T
     assert slots.tolist() == list(range(10_000))
     for source, count in enumerate(blocks):
         assert ranks[sources == source].tolist() == list(range(count))

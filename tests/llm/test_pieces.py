@@ -29,8 +29,12 @@ def model():
 def every_cost(lattice, text: str) -> list[int]:
     if not text:
         return [0]
-    pieces = ((end, lattice.endings.get(text[:end])) for end in range(1, len(text) + 1))
-    return [piece[1] + rest for end, piece in pieces if piece for rest in every_cost(lattice, text[end:])]
+    return [
+        piece[1] + rest
+        for end in range(1, len(text) + 1)
+        if (piece := lattice.endings.get(text[:end]))
+        for rest in every_cost(lattice, text[end:])
+    ]
 
 
 def unigram_file(path, scores: dict[str, float]):

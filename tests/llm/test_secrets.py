@@ -20,7 +20,8 @@ def tagger():
 
 
 def patterns_by_hand(text: str) -> list[tuple]:
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text, re.I | re.A) if len(m[2]) > 5]
+    assignments = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
+    found = [("assign", *m.span(2)) for m in assignments if len(m[2]) > 5]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
     return sorted(found, key=lambda span: span[1])

@@ -1,4 +1,4 @@
-"""The toxicity tagger on held-out documents. The insults in these texts are made up for the test."""
+"""The toxicity tagger on held-out documents. The insults here are made up for the test."""
 
 import zlib
 

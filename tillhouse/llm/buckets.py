@@ -83,6 +83,8 @@ def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labels = connected_components(links).toDF("node", "group")
     members = nodes.select("node", "first_id").join(labels, "node")
     least = Lookup(members.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
-    return nodes.join(least.join(members).drop("first_id"), "node", "left").withColumns(
-        {"group": F.coalesce("group", "node"), "component_id": F.coalesce("component_id", "first_id")}
+    return (
+        nodes.join(least.join(members).drop("first_id"), "node", "left")
+        .withColumn("group", F.coalesce("group", "node"))
+        .withColumn("component_id", F.coalesce("component_id", "first_id"))
     )

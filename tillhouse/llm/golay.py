@@ -49,7 +49,7 @@ _ERRORS = _error_patterns()
 
 
 def nearby_codewords(words: np.ndarray) -> np.ndarray:
-    """For each word six 12-bit codeword indices: its home, then its other ones or the home again."""
+    """Six 12-bit codeword indices for each word: its home, then the others or the home again."""
     return (words[:, None] ^ _ERRORS[syndromes(words)]) >> CHECK_BITS
 
 

@@ -50,6 +50,7 @@ _IS_LETTER = character_table(np.char.isalpha)
 _BUCKETS = 1 << 16
 _UNSEEN_SHARE = 0.05
 _LEVELS = ("suffix", "domain", "host")
+_HOST = r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]+)""",
@@ -102,7 +103,8 @@ def fit_language_model(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) ->
         yield pa.record_batch({"cell": np.flatnonzero(counts), "seen": counts[counts > 0]})
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("number")
-    cells = sample.select(number, "text").where("number > 0").mapInArrow(count, "cell long, seen long")
+    numbered = sample.select(number, "text").where("number > 0")
+    cells = numbered.mapInArrow(count, "cell long, seen long")
     cell, seen = cells.groupBy("cell").sum("seen").toArrow().columns
     counts = np.zeros((len(languages), width))
     counts.flat[cell.to_numpy()] = seen.to_numpy()
@@ -114,7 +116,7 @@ def fit_language_model(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) ->
 
 
 def identify_languages(evidence: DataFrame, model: LanguageModel) -> DataFrame:
-    """Decide the language of rows with a `key` of any type, a `text`, a `declared` tag and a `host`.
+    """Decide the language of rows with any `key`, a `text`, a `declared` tag and a `host`.
 
     Returns for every row, repeated ones too, `key`, `language`, its posterior as `confidence`, and
     `text_language`, for which the whole text alone speaks. A null text or one without letters is
@@ -131,7 +133,7 @@ def identify_languages(evidence: DataFrame, model: LanguageModel) -> DataFrame:
     voters = _with_shares(voters, "vote", F.col("own"), total=F.signum("letters"))
     joined = Lookup(_host_priors(voters, len(model.languages)), "host").join(voters)
 
-    prior = _smoothed(F.col("votes"), F.col("vote"), F.col("prior"))
+    prior = _smoothed("votes", "vote")
     by_suffix = _favouring(languages, _suffix_language(_suffix()), SUFFIX_ODDS)
     fused = _plus(_plus(F.col("own"), by_suffix), F.transform(prior, lambda share: F.log(share)))
 
@@ -165,14 +167,15 @@ def _host_priors(voters: DataFrame, count: int) -> DataFrame:
     for depth in range(len(_LEVELS)):
         above = Lookup(known.select(path(depth), F.col("votes").alias("around"), "prior"), "path")
         known = above.join(level(depth + 1).select("*", path(depth)))
-        known = known.withColumn("prior", _smoothed(F.col("around"), F.col("votes"), F.col("prior")))
+        known = known.withColumn("prior", _smoothed("around", "votes"))
     return known.select("host", "votes", "prior")
 
 
-def _smoothed(votes: Column, own: Column, prior: Column) -> Column:
+def _smoothed(votes: str, own: str) -> Column:
     """The shares of the votes other than one's own, with `prior` as some further votes."""
     others = F.zip_with(votes, own, lambda every, mine: F.greatest(every - mine, F.lit(0.0)))
-    return _scaled(F.zip_with(others, prior, lambda n, share: n + SMOOTHING_TEXTS * share), F.lit(1))
+    weights = F.zip_with(others, "prior", lambda seen, share: seen + SMOOTHING_TEXTS * share)
+    return _scaled(weights, F.lit(1))
 
 
 def _scaled(weights: Column, total: Column) -> Column:
@@ -217,7 +220,7 @@ def page_evidence(pages: DataFrame, key: Column) -> DataFrame:
         key.alias("key"),
         F.regexp_replace("html", _MARKUP, " ").alias("text"),
         F.coalesce(*tags).alias("declared"),
-        F.regexp_extract("url", r"^\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1).alias("host"),
+        F.regexp_extract("url", _HOST, 1).alias("host"),
     )
 
 

@@ -2,8 +2,8 @@
 
 A path costs the sum of its pieces' costs, which are whole numbers, so that ties are exact. The
 forward Viterbi pass finds the cheapest way to every position. That is precisely what remains to pay
-for a path that grows backward from the end, so A-star search finishes paths in order of cost (Nagata,
-COLING 1994).
+for a path that grows backward from the end, so A-star search finishes paths in order of cost
+(Nagata, COLING 1994).
 """
 
 import heapq
@@ -21,7 +21,7 @@ from tillhouse.llm.texts import CODE_POINTS, list_array
 class Lattice:
     """Searches over `pieces`, which maps each piece's text to its id and its cost.
 
-    A character that is no piece is spelled by `byte_ids` if there are any, and else by `unknown_id`.
+    A character that is no piece is spelled by `byte_ids` or, without those, by `unknown_id`.
     """
 
     def __init__(
@@ -113,8 +113,8 @@ class Lattice:
                 whole = np.flatnonzero(np.isfinite(self.node_costs[nodes]))
                 at, piece = ends[whole], nodes[whole]
                 cost, known = self.node_costs[piece], best[at]
-                first, other = (0, np.inf) if back > column else (best[at - back], second[at - back])
-                first, other = first + cost, other + cost
+                first = cost if back > column else cost + best[at - back]
+                other = np.inf if back > column else cost + second[at - back]
                 second[at] = np.minimum(np.minimum(second[at], other), np.maximum(known, first))
                 better = np.flatnonzero(first < known)
                 best[at[better]], last_node[at[better]] = first[better], piece[better]

@@ -103,6 +103,7 @@ TEMPLATES = (
     ("MPL-2.0", _MOZILLA_HEADER),
     ("Unlicense", _UNLICENSE_GRANT),
     *((name, _GNU_HEADER.format(*gnu)) for name, gnu in _GNU_LICENSES.items()),
-    *((name, f"{verb} under {title}") for name, title in _TITLES for verb in ("Licensed", "Released")),
+    *((name, f"Licensed under {title}") for name, title in _TITLES),
+    *((name, f"Released under {title}") for name, title in _TITLES),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -19,7 +19,12 @@ from tillhouse.llm.texts import Characters, character_table, map_texts, mixed, r
 
 MIN_DICE = 0.8
 # Spellings that count as the same word.
-VARIANTS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http"}
+VARIANTS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "sublicence": "sublicense",
+    "https": "http",
+}
 
 _IS_WORD = character_table(np.char.isalnum)
 _BATCH_BYTES = 2 << 20
@@ -61,7 +66,7 @@ class LicenseMatcher:
         numbers = np.searchsorted(self.known, bigrams)
         is_known = self.known.take(numbers, mode="clip") == bigrams
         text_firsts = np.searchsorted(starts, characters.bounds)
-        hits = np.setdiff1d(np.flatnonzero(is_known), text_firsts - 1, assume_unique=False)
+        hits = np.setdiff1d(np.flatnonzero(is_known), text_firsts - 1)
         line_firsts = np.searchsorted(starts, np.flatnonzero(characters.codes == ord("\n")))
         firsts = np.concatenate([text_firsts[:-1], [0], line_firsts[:-1]])
         lasts = np.concatenate([text_firsts[1:], line_firsts]) - 1

@@ -2,8 +2,8 @@
 
 A document's lattice falls into segments that no piece spans, mostly words, and each different
 segment of a batch is solved once. The N best paths of the document can leave the best one only in
-the N - 1 segments whose second path is closest, so A-star search runs on those alone. Runners-up are
-returned as edits of the best path, a few ids instead of another copy of the document.
+the N - 1 segments whose second path is closest, so A-star search runs on those alone. Runners-up
+are returned as edits of the best path, a few ids instead of another copy of the document.
 """
 
 import math
@@ -129,7 +129,8 @@ class PieceModel:
             (costs[word], ids), (seconds[word], _) = next(paths), next(paths, (math.inf, []))
             rows[word] = len(words) + len(late)
             late.append(ids)
-        return pa.concat_arrays([best, pa.array(late, best.type)]).take(rows), costs, seconds - costs
+        best = pa.concat_arrays([best, pa.array(late, best.type)]).take(rows)
+        return best, costs, seconds - costs
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. A null list is empty; a null or foreign id is unknown."""
@@ -137,8 +138,8 @@ class PieceModel:
         known = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self.lattice.unknown_id)
         data, offsets = raw_values(self.surfaces.take(known))
         bounds = offsets[offsets_of(ids.value_lengths().fill_null(0))]
-        texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(bounds))
-        return [text.removeprefix(self.prefix) for text in texts]
+        spelled = (data[start:end].tobytes() for start, end in pairwise(bounds))
+        return [text.decode(errors="replace").removeprefix(self.prefix) for text in spelled]
 
 
 def _smallest(values: np.ndarray, count: int) -> np.ndarray:

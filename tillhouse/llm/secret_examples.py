@@ -1,4 +1,4 @@
-"""Labelled passages for the secret tagger. Every credential here is drawn at random and is not real."""
+"""Labelled passages for the secret tagger. Every credential is drawn at random and not real."""
 
 import random
 import string
@@ -62,7 +62,8 @@ class _Draw(random.Random):
         return "".join(self.assigned(self.choice(PLAIN_NAMES), self.word()))
 
     def assigned(self, name: str, value: str) -> tuple[str, str, str]:
-        name, quote = self.choice([name, name, name.upper(), f'"{name}"']), self.choice(['"', "'", ""])
+        name = self.choice([name, name, name.upper(), f'"{name}"'])
+        quote = self.choice(['"', "'", ""])
         return name + self.choice(["=", " = ", ": "]) + quote, value, quote
 
     def key(self) -> str:

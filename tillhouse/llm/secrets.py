@@ -25,7 +25,7 @@ TRAINING_EXAMPLES = 3_000
 # Each kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -93,7 +93,7 @@ def token_chain(texts: pa.Array) -> Chain:
 
 
 def _file_kinds(texts: pa.Array, chain: Chain) -> np.ndarray:
-    """For each token, whether its text has a private key's header, and whether it holds settings."""
+    """For each token, whether its text has a private key's header and whether it has settings."""
     opens, firsts = chain.characters.codes[chain.starts], chain.firsts()
     assigns = np.add.reduceat((opens == ord("=")) | (opens == ord(":")), firsts[:-1], dtype=int)
     has_key = np.asarray(pc.match_substring_regex(texts, "PRIVATE KEY-----"))
@@ -124,8 +124,8 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     """Return each row's `doc_id` and `spans`: the `kind`, `start` and `end` of its secrets.
 
     Places count code points, with the end excluded. Spans are sorted by start, then by kind in the
-    order of `PATTERNS`, with the tagger's last. Each pattern's matches all stay, and the tagger adds
-    what lies within none of them. Texts are scanned whole, and a null or empty one has no spans.
+    order of `PATTERNS`, with the tagger's last. All matches of the patterns stay, and the tagger
+    adds what lies within none of them. Texts are scanned whole, and a null or empty one has no spans.
     Repeated rows and null ids get their result like any other. No rows give no rows.
     """
 
@@ -133,10 +133,10 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
         found = [[] for _ in range(len(texts))]
         for kind, (pattern, shortest) in PATTERNS.items():
             # Arrow's automaton says quickly which texts match at all.
-            matching = pc.match_substring_regex(texts, pattern.replace("(?ai)", "(?i)"))
-            for row in np.flatnonzero(matching):
-                places = (m.span(m.lastindex) for m in re.finditer(pattern, texts[row].as_py()))
-                found[row] += [(kind, start, end) for start, end in places if end - start >= shortest]
+            for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
+                for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+                    if len(match[match.lastindex]) >= shortest:
+                        found[row].append((kind, *match.span(match.lastindex)))
         for spans, tagged in zip(found, tagged_spans(texts, tagger)):
             spans += [(TAGGED, *span) for span in tagged]
         return [[list(_without_known(spans)) for spans in found]]
@@ -154,7 +154,7 @@ def _without_known(spans: list[tuple[str, int, int]]):
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts by pattern, a digest of the patterns' spans, and all spans."""
+    """Every document's secrets: counts and a digest of the patterns' spans, and all spans."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

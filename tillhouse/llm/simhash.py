@@ -62,7 +62,7 @@ def find_near_copies(
 def link_fingerprints(
     nodes: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Links (`node`, `other`) that connect the fingerprints in `node` just as all close pairs do."""
+    """Links (`node`, `other`) that connect the fingerprints in `node` as all close pairs do."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys cover distances from 0 to {MAX_DISTANCE}, not {max_distance}")
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import documents_of
 from tillhouse.llm.exact_dedup import find_exact_copies
-from tillhouse.llm.language import UNDETERMINED, LanguageModel, document_evidence, identify_languages
+from tillhouse.llm.language import (
+    UNDETERMINED,
+    LanguageModel,
+    document_evidence,
+    identify_languages,
+)
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.simhash import find_near_copies
 
@@ -26,7 +31,8 @@ def in_known_languages(
     """
     verdicts = identify_languages(document_evidence(docs), model)
     known = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
-    return documents_of(docs, verdicts.where(known).select("key", "language").toDF("row_key", "lang"))
+    kept = verdicts.where(known).selectExpr("key AS row_key", "language AS lang")
+    return documents_of(docs, kept)
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
@@ -38,7 +44,8 @@ def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id, then `row_key`."""
     groups = find_near_copies(docs, **options)
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return documents_of(docs, leaders.groupBy("group").agg(F.min("row_key").alias("row_key")).drop("group"))
+    kept = leaders.groupBy("group").agg(F.min("row_key").alias("row_key"))
+    return documents_of(docs, kept.select("row_key"))
 
 
 def mixed_documents(docs: DataFrame, **recipe) -> DataFrame:
@@ -48,4 +55,5 @@ def mixed_documents(docs: DataFrame, **recipe) -> DataFrame:
     """
     uses = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
     taken = mix_sources(docs, **recipe).documents.where("taken > 0")
-    return documents_of(docs, taken.select(F.explode(F.array_repeat("row_key", uses)).alias("row_key")))
+    repeated = taken.select(F.explode(F.array_repeat("row_key", uses)).alias("row_key"))
+    return documents_of(docs, repeated)

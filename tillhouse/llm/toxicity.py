@@ -34,7 +34,7 @@ _ORDINARY_PASSAGES = 3_000
 
 
 def word_chain(texts: pa.Array) -> tuple[Chain, np.ndarray]:
-    """The words of some texts, and the hashes of their stems: a row per length, then whole words."""
+    """The words of some texts, and their stems' hashes: a row per length, then whole words."""
     characters = Characters(texts, lower=True)
     starts, ends = runs_of(_IS_WORD[characters.codes])
     closing = characters.bounds[1:]
@@ -184,13 +184,15 @@ def _explaining_stems(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return [[np.unique(rows, axis=0).tolist() for rows in own]]
 
     # For each sampled document, at most one word for each candidate.
-    found = map_texts(sample.where("toxic"), [], telling_words, "words array<array<long>>").collect()
+    schema = "words array<array<long>>"
+    found = map_texts(sample.where("toxic"), [], telling_words, schema).collect()
     rows = [(owner, *word) for owner, row in enumerate(sorted(found)) for word in row.words]
     owners, beginnings, *numbers = np.array(rows, np.int64).reshape(-1, len(STEM_LENGTHS) + 3).T
     numbers, weights = np.array(numbers), np.ones(len(found))
     chosen, explained = [], np.zeros(len(rows), bool)
     while (unexplained := (numbers >= 0) & ~explained).any():
-        stems, documents = np.divmod(np.unique((numbers * len(found) + owners)[unexplained]), len(found))
+        pairs = np.unique((numbers * len(found) + owners)[unexplained])
+        stems, documents = np.divmod(pairs, len(found))
         support = np.bincount(stems, weights[documents], len(stem_of))
         if support.max() < 1:
             break
