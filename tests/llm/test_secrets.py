@@ -42,7 +42,9 @@ def test_the_job_keeps_every_pattern_span_and_leaves_prose_alone(spark, sample_d
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
         assert set(listed) <= set(row.spans.split(","))
-    assert sum(row.n_tagged > 0 for row in rows) <= len(rows) / 200
+    assert sum(row.n_added > 0 for row in rows) <= len(rows) / 200
+    confirmed = [row.n_tagged > 0 for row in rows if row.n_assign or row.n_access]
+    assert sum(confirmed) >= 0.95 * len(confirmed) > 0
 
 
 def test_patterns_at_their_limits(spark, tagger):
@@ -74,7 +76,8 @@ def test_held_out_accuracy(tagger):
 
 
 def test_odd_rows(odd_docs, tagger):
-    assert tuples(scan_secrets(odd_docs, tagger)) == in_order((row[0], []) for row in odd_rows())
+    expected = in_order((row[0], [], []) for row in odd_rows())
+    assert tuples(scan_secrets(odd_docs, tagger)) == expected
 
 
 def test_no_rows(no_docs, tagger):

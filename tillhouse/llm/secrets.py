@@ -125,8 +125,10 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
 
     Places count code points, with the end excluded. Spans are sorted by start, then by kind in the
     order of `PATTERNS`, with the tagger's last. All matches of the patterns stay, and the tagger
-    adds what lies within none of them. Texts are scanned whole, and a null or empty one has no spans.
-    Repeated rows and null ids get their result like any other. No rows give no rows.
+    adds what lies within none of them; `tagged` has all of the tagger's spans.
+
+    Texts are scanned whole, and a null or empty one has no spans. Repeated rows and null ids get
+    their result like any other. No rows give no rows.
     """
 
     def scan(texts: pa.Array):
@@ -137,16 +139,16 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
                 for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                     if len(match[match.lastindex]) >= shortest:
                         found[row].append((kind, *match.span(match.lastindex)))
-        for spans, tagged in zip(found, tagged_spans(texts, tagger)):
-            spans += [(TAGGED, *span) for span in tagged]
-        return [[list(_without_known(spans)) for spans in found]]
+        tagged = tagged_spans(texts, tagger)
+        return [list(_combined(*spans)) for spans in zip(found, tagged)], tagged
 
-    schema = "spans array<struct<kind: string, start: long, end: long>>"
+    place = "start: long, end: long"
+    schema = f"spans array<struct<kind: string, {place}>>, tagged array<struct<{place}>>"
     return map_texts(docs, ["doc_id"], scan, schema)
 
 
-def _without_known(spans: list[tuple[str, int, int]]):
-    reach = 0
+def _combined(matched: list[tuple[str, int, int]], tagged: list[tuple[int, int]]):
+    spans, reach = matched + [(TAGGED, *span) for span in tagged], 0
     for kind, start, end in sorted(spans, key=lambda span: span[1]):
         if kind != TAGGED or end > reach:
             reach = max(reach, end)
@@ -168,5 +170,6 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        F.size(of_kind(TAGGED)).cast("long").alias("n_tagged"),
+        F.size("tagged").cast("long").alias("n_tagged"),
+        F.size(of_kind(TAGGED)).cast("long").alias("n_added"),
     )
