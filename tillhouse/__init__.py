@@ -4,4 +4,4 @@ CSV exports are published to a topic, the topic is streamed into bronze, silver
 and dashboards, audits, reports and models are served from those layers.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
