@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -10,14 +11,15 @@ from tillhouse.llm.crf import Crf
 from tillhouse.llm.secrets import token_chain
 
 
-def random_crf(seed: int) -> Crf:
-    draw = np.random.default_rng(seed)
-    return Crf(draw.normal(0, 0.4, (2, 1 << 19)), draw.normal(0, 1, (3, 3)))
+def random_crf(chain) -> Crf:
+    draw, features = np.random.default_rng(0), pd.Index(np.unique(chain.features))
+    return Crf(features, draw.normal(0, 0.4, (2, len(features) + 1)), draw.normal(0, 1, (3, 3)))
 
 
 @pytest.mark.parametrize("words", range(8))
 def test_inference_equals_enumeration(words):
-    crf, chain = random_crf(words), token_chain(pa.array([" ".join("abcdefg"[:words])]))
+    chain = token_chain(pa.array([" ".join("abcdefg"[:words])]))
+    crf = random_crf(chain)
     steps, places = crf.steps(chain), np.arange(words + 1)
     taggings = np.array([(*tags, 0) for tags in product(range(3), repeat=words)])
     weights = np.exp([steps[np.append(0, tags[:-1]), tags, places].sum() for tags in taggings])
@@ -27,6 +29,7 @@ def test_inference_equals_enumeration(words):
 
 
 def test_a_text_is_tagged_alike_whatever_shares_its_batch():
-    crf, texts = random_crf(9), ["a=b c", "", "x", "one two\nthree: 4 five six", " y"]
+    texts = ["a=b c", "", "x", "one two\nthree: 4 five six", " y"]
+    crf = random_crf(token_chain(pa.array(texts)))
     alone = [crf.marginals(token_chain(pa.array([text]))) for text in texts]
     assert crf.marginals(token_chain(pa.array(texts))) == pytest.approx(np.hstack(alone))

@@ -1,4 +1,4 @@
-"""Linear-chain conditional random fields over hashed features (Lafferty et al., ICML 2001).
+"""Linear-chain conditional random fields (Lafferty et al., ICML 2001).
 
 The texts of a batch form one chain. Each ends in a closing token that can only have tag 0, which
 makes them independent. The recurrences are products in a semiring, and are computed by pairing
@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tillhouse.llm.texts import Characters, mixed
 
 OUTSIDE = 0
 MOST_EXAMPLES = 12_000
-_SLOT_BITS = 19
+_LEAST_WEIGHT = 0.001
 _IMPOSSIBLE = -1e4
 _ROUNDS = 60
 
@@ -43,9 +44,9 @@ class Chain(NamedTuple):
         return moved
 
     def described(self, *templates: Sequence[np.ndarray]) -> "Chain":
-        """The chain with one feature for each template, a combination of token values."""
-        hashes = (mixed(number + 1, *parts) for number, parts in enumerate(templates))
-        return self._replace(features=[(h >> 64 - _SLOT_BITS).view(np.int64) for h in hashes])
+        """The chain with one feature for each template, the hash of some token values."""
+        hashes = [mixed(number + 1, *parts) for number, parts in enumerate(templates)]
+        return self._replace(features=hashes)
 
     def covered(self, spans_by_text: Iterable[Sequence[tuple[int, int]]]) -> Iterable[slice]:
         """The tokens that each (start, end) span of each text touches."""
@@ -57,16 +58,20 @@ class Chain(NamedTuple):
 
 
 class Crf(NamedTuple):
-    """Feature weights for each tag but the first, and a score for each step from tag to tag."""
+    """The `weights` of `features` for each tag but the first, and a score for each step of tags.
 
+    A last weight of zero serves all unknown features.
+    """
+
+    features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
 
     def steps(self, chain: Chain) -> np.ndarray:
         """The score of reaching each token, indexed by previous tag, tag and token."""
         scores = np.zeros((len(self.transitions), len(chain.starts)))
-        for score, weights in zip(scores[1:], self.weights):
-            score[:] = sum(weights.take(slots) for slots in chain.features)
+        for hashes in chain.features:
+            scores[1:] += self.weights.take(self.features.get_indexer(hashes), axis=1)
         scores[1:, chain.firsts()[1:] - 1] = _IMPOSSIBLE
         return self.transitions[:, :, None] + scores
 
@@ -95,32 +100,34 @@ def fit_crf(chain: Chain, tags: np.ndarray, allowed: np.ndarray, penalty: float)
 
     `allowed` says which tag may follow which.
     """
-    slots, numbers = np.unique(chain.features, return_inverse=True)
-    chain, count = chain._replace(features=numbers), len(allowed)
+    features, numbers = np.unique(chain.features, return_inverse=True)
+    chain, count, size = chain._replace(features=numbers), len(allowed), len(features)
     seen = np.zeros((count, count, len(tags)))
     seen[np.append(OUTSIDE, tags[:-1]), tags, np.arange(len(tags))] = 1
 
     def model(values: np.ndarray) -> Crf:
         transitions = np.where(allowed, values[: allowed.size].reshape(allowed.shape), _IMPOSSIBLE)
-        return Crf(values[allowed.size :].reshape(count - 1, -1), transitions)
+        return Crf(pd.RangeIndex(size), values[allowed.size :].reshape(-1, size), transitions)
 
-    values, previous = np.zeros((2, allowed.size + (count - 1) * len(slots)))
+    values, previous = np.zeros((2, allowed.size + (count - 1) * size))
     strides = np.full(len(values), 0.1)
     for _ in range(_ROUNDS):
         errors = seen - model(values).pair_marginals(chain)
-        by_slot = [
-            sum(np.bincount(row, error, len(slots)) for row in numbers)
+        by_feature = [
+            sum(np.bincount(row, error, size) for row in numbers)
             for error in errors.sum(axis=0)[1:]
         ]
-        uphill = np.sign(np.concatenate([errors.sum(axis=2).ravel(), *by_slot]) - penalty * values)
+        gradient = np.concatenate([errors.sum(axis=2).ravel(), *by_feature])
+        uphill = np.sign(gradient - penalty * values)
         turned = uphill * previous < 0
         strides = np.minimum(strides * np.select([turned, previous != 0], [0.5, 1.2], 1), 0.5)
         previous = np.where(turned, 0, uphill)
         values += previous * strides
 
-    weights = np.zeros((count - 1, 1 << _SLOT_BITS), np.float32)
-    weights[:, slots] = model(values).weights
-    return model(values)._replace(weights=weights)
+    _, weights, transitions = model(values)
+    telling = np.abs(weights).max(axis=0) >= _LEAST_WEIGHT
+    kept = np.pad(weights[:, telling], [(0, 0), (0, 1)])
+    return Crf(pd.Index(features[telling]), np.ascontiguousarray(kept), transitions)
 
 
 def sample_examples(passages: DataFrame, most_examples: int = MOST_EXAMPLES) -> list[Example]:

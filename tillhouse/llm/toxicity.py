@@ -76,10 +76,12 @@ def score_toxicity(docs: DataFrame, tagger: Crf) -> DataFrame:
     def score(texts: pa.Array):
         chain, _ = word_chain(texts)
         toxic = tagger.marginals(chain)[TOXIC]
-        scores = 1 - np.multiply.reduceat(1 - toxic**2, chain.firsts()[:-1])
+        harmless = np.add.reduceat(np.log1p(-np.minimum(toxic**2, 1 - 1e-15)), chain.firsts()[:-1])
         first, end = runs_of(toxic > 0.5)
-        found = chain.starts[first], chain.ends[end - 1], np.maximum.reduceat(toxic, first)
-        return scores.round(9), chain.characters.spans_by_text(*found[:2], found[2].round(9))
+        # Single precision hides the last bits, which depend on a text's place in its batch.
+        scores, peaks = map(np.float32, (0 - np.expm1(harmless), np.maximum.reduceat(toxic, first)))
+        spans = chain.characters.spans_by_text(chain.starts[first], chain.ends[end - 1], peaks)
+        return scores, spans
 
     schema = "score double, spans array<struct<start: long, end: long, probability: double>>"
     return map_texts(docs, ["doc_id"], score, schema)
