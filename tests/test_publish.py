@@ -1,11 +1,17 @@
 """Publishing exports, and the two kinds of topic."""
 
+import pickle
+from pathlib import Path
+
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import datasource
 
 from tests.rows import at, csv_line, export_file, frame, table_of
 from tests.support import tuples
 from tillhouse.ingest.loads import prepare_load, rejected_records
 from tillhouse.ingest.publish import csv_to_topic_publish, publish, publish_folder, published_orders
+from tillhouse.plans.layers import to_bronze
 from tillhouse.schemas import EXPORT_RECORD, MESSAGE, MESSAGE_ID, WIRE_NAMES
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 
@@ -45,7 +51,7 @@ def test_good_records_are_sent_and_bad_ones_quarantined(spark, records, topic, l
 
 def test_a_second_load_continues_each_partitions_offsets(spark, records, topic, lake):
     publish(records, topic, lake)
-    prepare_load(records, lake, "again").send(topic)
+    publish(records, topic, lake, "again")
     places = tuples(topic.read(spark), *MESSAGE_ID)
     assert len(set(places)) == 6
     assert all(offset == 0 or (partition, offset - 1) in places for partition, offset in places)
@@ -126,3 +132,38 @@ def test_kafka_records_take_the_shape_of_messages(spark):
     messages = from_kafka_records(records.withColumn("partition", records.partition.cast("int")))
     assert messages.schema == MESSAGE
     assert tuples(messages) == [(at(0), "orders", 2, 7, b"{}")]
+
+
+def test_messages_pass_through_a_connector_with_kafkas_columns(spark, records, lake, tmp_path):
+    sent_at = at(0)
+
+    class Exchange(datasource.DataSourceReader, datasource.DataSourceWriter):
+        def __init__(self, folder: str, topic: str):
+            self.folder = Path(folder, topic)
+
+        def write(self, rows):
+            self.folder.mkdir(exist_ok=True)
+            values = [row.value for row in rows if row.__fields__ == ["value", "headers"]]
+            (self.folder / str(TaskContext.get().partitionId())).write_bytes(pickle.dumps(values))
+            return datasource.WriterCommitMessage()
+
+        def read(self, partition):
+            for file in self.folder.iterdir():
+                for offset, value in enumerate(pickle.loads(file.read_bytes())):
+                    yield value, self.folder.name, int(file.name), offset, sent_at
+
+    class Recorder(datasource.DataSource):
+        def schema(self):
+            return "value binary, topic string, partition int, offset long, timestamp timestamp"
+
+        def reader(self, schema):
+            return Exchange(self.options["kafka.bootstrap.servers"], self.options["subscribe"])
+
+        def writer(self, schema, overwrite):
+            return Exchange(self.options["kafka.bootstrap.servers"], self.options["topic"])
+
+    spark.dataSource.register(Recorder)
+    topic = KafkaTopic(str(tmp_path), "orders", connector="Recorder")
+    publish(records, topic, lake)
+    received = tuples(to_bronze(topic.read(spark)), "topic", "quantity")
+    assert received == [("orders", None), ("orders", 2), ("orders", 2)]

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.loads import prepare_load, publish_log
-from tillhouse.ingest.publish import counts_per_file, start_publishing
+from tillhouse.ingest.loads import publish_log
+from tillhouse.ingest.publish import counts_per_file, publish, start_publishing
 from tillhouse.jobs import all_jobs, job_settings
 from tillhouse.maintenance.compaction import DEFAULT_FILE_BYTES, compact_silver
 from tillhouse.maintenance.partitions import backfill_year
@@ -70,7 +70,7 @@ def check_command(spark: SparkSession, args: Namespace) -> DataFrame:
 def publish_command(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV files to the topic, or resume their load, and quarantine their bad records."""
     lake, topic = Lake(spark, args.lake), open_topic(args.source, args.topic)
-    report = prepare_load(read_csv_records(spark, args.files), lake, args.load).send(topic)
+    report = publish(read_csv_records(spark, args.files), topic, lake, args.load)
     print(f"sent {report.sent}, rejected {report.rejected}")
 
 

@@ -113,15 +113,17 @@ def prepare_load(
     lake: Lake,
     name: str | None = None,
     *,
+    destination: str = "",
     parcel_records: int = PARCEL_RECORDS,
     least_parcels: int = 1,
 ) -> Load:
     """Parse records into an outbox, unless the lake has that load already.
 
-    By default a load is named after its contents, so the same records are the same load. Files are
-    laid end to end and cut into parcels of at most `parcel_records`; no record is shuffled for it.
+    By default a load is named after its contents and its `destination`, so the same records for the
+    same topic are the same load. Files are laid end to end and cut into parcels of at most
+    `parcel_records`; no record is shuffled for it.
     """
-    content = F.bit_xor(F.xxhash64(*RECORD_ID, "record_text")).alias("content")
+    content = F.bit_xor(F.xxhash64(F.lit(destination), *RECORD_ID, "record_text")).alias("content")
     length = (F.max("record_no") + 1).alias("length")
     files = written(records.groupBy("file_id").agg(content, length))
     digest, total = files.agg(F.hex(F.bit_xor("content")), F.sum("length")).first()

@@ -30,12 +30,13 @@ def lake_topic(lake: Lake) -> FolderTopic:
     return FolderTopic(lake.folder("topic"))
 
 
-def publish(records: DataFrame, topic: Topic, lake: Lake) -> PublishReport:
+def publish(records: DataFrame, topic: Topic, lake: Lake, load: str | None = None) -> PublishReport:
     """Send every acceptable record as one message, and quarantine the others in the lake.
 
-    Publishing the same records again only finishes what an earlier run has left undone.
+    Publishing the same records again only finishes what an earlier run has left undone, unless the
+    `load` gets a new name.
     """
-    return prepare_load(records, lake).send(topic)
+    return prepare_load(records, lake, load, destination=repr(topic)).send(topic)
 
 
 def start_publishing(
@@ -59,7 +60,7 @@ def publish_folder(folder: str, topic: Topic, lake: Lake) -> DataFrame:
     """
     if not storage.exists(lake.spark, folder):
         raise FileNotFoundError(f"the folder of CSV files is missing: nothing at {folder}")
-    load = prepare_load(read_csv_records(lake.spark, folder), lake)
+    load = prepare_load(read_csv_records(lake.spark, folder), lake, destination=repr(topic))
     load.send(topic)
     records = load.outbox().where(is_accepted() | is_rejected())
     named = Lookup(csv_file_ids(lake.spark, folder), "file_id").join(records)

@@ -34,6 +34,7 @@ class KafkaTopic:
 
     brokers: str
     name: str = DEFAULT_TOPIC
+    connector: str = "kafka"
 
     def read_options(self, tasks: int, max_per_batch: int | None = None) -> dict[str, str]:
         """Start at the oldest offsets, go on past expired ones, and split busy partitions."""
@@ -53,17 +54,17 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
         options = self.read_options(spark.sparkContext.defaultParallelism)
-        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+        return from_kafka_records(spark.read.load(format=self.connector, **options))
 
     def stream(self, spark: SparkSession, max_per_batch: int | None = None) -> DataFrame:
         """All messages as a stream, at most `max_per_batch` at a time."""
         options = self.read_options(spark.sparkContext.defaultParallelism, max_per_batch)
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(spark.readStream.load(format=self.connector, **options))
 
     def send(self, messages: DataFrame) -> None:
         """Publish messages without keys, each at least once."""
         records = messages.select(F.col("payload").alias("value"), "headers")
-        records.write.format("kafka").options(**self.write_options()).save()
+        records.write.save(format=self.connector, mode="append", **self.write_options())
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
