@@ -77,3 +77,9 @@ def test_odd_rows(odd_docs):
 
 def test_no_rows(no_docs):
     assert scan_licenses(no_docs).isEmpty()
+
+
+def test_bytes_that_are_not_utf8_part_words(spark):
+    # The stray byte is put there for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'x' || string(X'FF') || 'All rights reserved' AS text")
+    assert tuples(scan_licenses(docs), "matches.start") == [([2],)]

@@ -21,8 +21,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def whole_text() -> Column:
-    """The `text` column, empty where it is null."""
-    return F.coalesce("text", F.lit(""))
+    """The `text` column, empty where it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
 def row_key() -> Column:

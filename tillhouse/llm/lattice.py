@@ -9,6 +9,7 @@ for a path that grows backward from the end, so A-star search finishes paths in
 import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache, partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -17,6 +18,8 @@ import pyarrow as pa
 
 from tillhouse.llm.texts import CODE_POINTS, list_array
 
+_REMEMBERED_POSITIONS = 1024
+
 
 class Lattice:
     """Searches over `pieces`, which maps each piece's text to its id and its cost.
@@ -57,16 +60,15 @@ class Lattice:
 
     def paths(self, text: str) -> Iterator[tuple[int, list[int]]]:
         """Every path through a text as its cost and ids, the cheapest first."""
-        arriving, cheapest = [[]], [0]
+        cheapest, arriving = [0], lru_cache(_REMEMBERED_POSITIONS)(partial(self._edges, text))
         for end in range(1, len(text) + 1):
-            arriving.append(list(self._edges(text, end)))
-            cheapest.append(min(cheapest[start] + cost for start, _, cost in arriving[end]))
+            cheapest.append(min(cheapest[start] + cost for start, _, cost in arriving(end)))
 
         # Among equal estimates the path nearest to the start goes on, so ties never multiply work.
         queue, ticket = [(cheapest[-1], len(text), 0, None)], count(1)
         while queue:
             estimate, end, _, tail = heapq.heappop(queue)
-            for start, ids, cost in arriving[end]:
+            for start, ids, cost in arriving(end):
                 total = cheapest[start] + cost + estimate - cheapest[end]
                 heapq.heappush(queue, (total, start, next(ticket), (ids, tail)))
             if end == 0:
@@ -76,16 +78,17 @@ class Lattice:
                     path += ids
                 yield estimate, path
 
-    def _edges(self, text: str, end: int) -> Iterator[tuple[int, Sequence[int], int]]:
+    def _edges(self, text: str, end: int) -> list[tuple[int, Sequence[int], int]]:
         """The start, ids and cost of each piece that ends at `end`."""
-        start = end - 1
+        start, edges = end - 1, []
         if not self.endings.get(text[start]):
             spelled = self.byte_ids and [self.byte_ids[byte] for byte in text[start].encode()]
-            yield start, spelled or [self.unknown_id], self.unknown_cost
+            edges.append((start, spelled or [self.unknown_id], self.unknown_cost))
         while start >= 0 and (ending := text[start:end]) in self.endings:
             if piece := self.endings[ending]:
-                yield start, piece[:1], piece[1]
+                edges.append((start, piece[:1], piece[1]))
             start -= 1
+        return edges
 
     def best_paths(
         self, codes: np.ndarray, bounds: np.ndarray, longest: int
