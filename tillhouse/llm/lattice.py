@@ -81,7 +81,7 @@ class Lattice:
     def _edges(self, text: str, end: int) -> list[tuple[int, Sequence[int], int]]:
         """The start, ids and cost of each piece that ends at `end`."""
         start, edges = end - 1, []
-        if not self.endings.get(text[start]):
+        if end and not self.endings.get(text[start]):
             spelled = self.byte_ids and [self.byte_ids[byte] for byte in text[start].encode()]
             edges.append((start, spelled or [self.unknown_id], self.unknown_cost))
         while start >= 0 and (ending := text[start:end]) in self.endings:
