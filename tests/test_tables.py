@@ -76,6 +76,7 @@ def test_an_interrupted_change_of_places_loses_no_row(spark, table, monkeypatch,
         patch.setattr(storage, "move", move_until_the_crash)
         table.replace(amounts(spark, (2, 21), (3, 31)))
     assert [shop for shop, _ in tuples(table.read())] == shops
+    assert len(table.unused_folders()) == (shops == [2, 3])
     table.append(amounts(spark, (4, 41)))
     assert tuples(spark.read.parquet(table.path), *AMOUNTS.names) == [(2, 21), (3, 31), (4, 41)]
 

@@ -46,7 +46,8 @@ class VersionedFolder:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Ask only while no write is running."""
-        used = set(self.head()[1].get("folders", []))
+        _, record = self.head()
+        used = {*record.get("folders", []), record.get("draft")}
         names = storage.names_in(self.spark, self._inside("_versions"))
         unused = sorted(map(self._inside, {f"_versions/{name}" for name in names} - used))
         return [folder for folder in unused if storage.size_in_bytes(self.spark, folder)]

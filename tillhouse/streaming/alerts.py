@@ -67,7 +67,7 @@ def start_spike_alerts(
         counts.upsert(added, "topic", batch_no)
         raised = alerts.read().select(*_MINUTE_KEY, F.lit(True).alias("was_raised"))
         judged = (
-            _minutes_affected(counts.read())
+            _minutes_affected(counts.read().where(_is_near(added)))
             .join(_minutes_affected(added), _MINUTE_KEY, "semi")
             .groupBy(*_MINUTE_KEY)
             .agg(
@@ -84,6 +84,14 @@ def start_spike_alerts(
     return start(lake.spark, writer, lake.checkpoint("spike_alerts"), interval)
 
 
+def _is_near(changed: DataFrame) -> Column:
+    """A filter for the scan that keeps the minutes within ten of those that have changed."""
+    span = changed.select(F.unix_micros("window_start").alias("at")).agg(F.min("at"), F.max("at"))
+    first, last = (F.timestamp_micros(F.lit(micros or 0)) for micros in span.first())
+    reach = minutes(PACE_MINUTES)
+    return F.col("window_start").between(first - reach, last + reach)
+
+
 def _minutes_affected(counts: DataFrame) -> DataFrame:
     """Each count under its own minute and under the ten whose pace it is part of."""
     later = F.sequence("window_start", F.col("window_start") + minutes(PACE_MINUTES), minutes(1))

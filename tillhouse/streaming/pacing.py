@@ -8,6 +8,7 @@ this, and since files are tracked rather than offsets, a low offset may arrive a
 import json
 from collections.abc import Callable
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tillhouse.schemas import LONG, MESSAGE, schema_of
 from tillhouse.sources import storage
 from tillhouse.sources.tables import Table
 from tillhouse.sources.topics import KafkaTopic, Topic
-from tillhouse.streaming.runtime import start, start_on_new_files
+from tillhouse.streaming.runtime import FILES_PER_DELIVERY, start, start_on_new_files
 
 MOST_PER_BATCH = 1_000_000
 LEAST_BATCHES = 3
@@ -28,9 +29,13 @@ _SLICE_BITS = 14
 
 
 def default_pace(spark: SparkSession, topic: Topic) -> int:
-    """A million messages a batch, or fewer if that would take the backlog in under three."""
-    backlog = topic.read(spark).limit(LEAST_BATCHES * MOST_PER_BATCH).count()
-    return max(1, -(-backlog // LEAST_BATCHES))
+    """A million messages a batch, or a third of a folder's first thousand files if that is less."""
+    if isinstance(topic, KafkaTopic):
+        return MOST_PER_BATCH
+    files = topic.read(spark).inputFiles()[:FILES_PER_DELIVERY]
+    patterns = [storage.as_pattern(unquote(file)) for file in files]
+    backlog = spark.read.schema(MESSAGE).parquet(*patterns).count()
+    return min(MOST_PER_BATCH, max(1, -(-backlog // LEAST_BATCHES)))
 
 
 def start_paced(
@@ -62,7 +67,7 @@ def start_paced(
             plan = {"first": first, "next": first + len(starts), "starts": starts}
             storage.create_text(spark, path, json.dumps(plan))
         plan = plan_of(delivery_no)
-        onwards = [*(_from(*start) for start in plan["starts"]), F.lit(False)]
+        onwards = [*(_from(*place) for place in plan["starts"]), F.lit(False)]
         for batch_no, (begun, ended) in enumerate(pairwise(onwards), plan["first"]):
             handle(messages.where(begun & ~ended), batch_no)
 

@@ -20,6 +20,7 @@ from tillhouse.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
+FILES_PER_DELIVERY = 1000
 _POLL_SECONDS = 0.02
 _REPORT_SECONDS = 10
 _STARTING = Lock()
@@ -179,7 +180,7 @@ def start_on_new_files(
         handle([storage.as_pattern(file.path) for file in files.collect()], batch_no)
 
     # Without a long maximum age, a file copied in with its old date would be skipped.
-    options = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d", "recursiveFileLookup": True}
-    files = spark.readStream.load(path, "binaryFile", _FILE_COLUMNS, **options)
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_DELIVERY, maxFileAge="36500d")
+    files = reader.load(path, "binaryFile", _FILE_COLUMNS, recursiveFileLookup=True)
     writer = files.select("path").writeStream.foreachBatch(hand_over)
     return start(spark, writer, checkpoint, interval)
