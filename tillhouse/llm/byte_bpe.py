@@ -1,78 +1,83 @@
 """Encoding texts with the tokenizers library, which sees each different word of a batch once."""
 
-import os
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillhouse.llm.texts import joined_lists, list_array, offsets_of, raw_values, segments
+from tillhouse.llm.texts import joined_lists, list_array, raw_values, segments
 
-_WORDS_PER_CALL = 256
 # The bytes with which white space can begin in UTF-8, and the other control characters.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+# In a byte-level vocabulary these bytes stand for themselves, and the others count on from 256.
+_PRINTABLE = np.isin(range(256), [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
+_BYTE_LETTERS = np.where(_PRINTABLE, range(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 class BatchEncoder:
     """Gives the ids that a tokenizer file gives for whole texts without special tokens added.
 
-    A byte-level tokenizer never merges across a space that opens a word, so its texts are cut
-    there. Any other tokenizer gets them uncut.
+    A byte-level tokenizer merges neither across a space that opens a word nor past the end of a run
+    of letters, so its texts are cut there. Any other tokenizer gets them uncut.
     """
 
     def __init__(self, path: str | Path):
         self.tokenizer = Tokenizer.from_file(str(path))
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary, added = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
-        self.size = max(vocabulary.values()) + 1
+        self.size = max(self.tokenizer.get_vocab().values()) + 1
         self.dtype = np.min_scalar_type(self.size - 1)
-        self.token_bytes = np.zeros(self.size, np.int32)
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
 
-        splitter = self.tokenizer.pre_tokenizer
-        self.cuts_at_spaces = (
+        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder()
+        reserved = "".join(token.content for token in added.values()).encode()
+        self.cuts_words = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
-            and not any(" " in token.content or token.rstrip for token in added.values())
+            and not any(" " in t.content or t.rstrip or t.single_word for t in added.values())
         )
-        self.opens_word = np.ones(256, bool)
-        self.opens_word[[*_SPACE_LEADS, *(t.content.encode()[0] for t in added.values())]] = False
+        every, leads = np.arange(256), [token.content.encode()[0] for token in added.values()]
+        self.opens_word = ~np.isin(every, [*_SPACE_LEADS, *leads])
+        self.ends_word = (every < 0x80) & ~_is_letter(every) & ~np.isin(every, list(reserved))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each never-null text."""
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if not self.cuts_at_spaces:
-            ids = list(map(self._ids, texts.to_pylist()))
-            return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.dtype)))
         data, bounds = raw_values(texts)
-        cuts = self._word_spaces(data, bounds)
-        cuts[bounds[bounds < len(data)]] = True
-        starts = np.flatnonzero(cuts)
+        cuts = np.zeros(len(data) + 1, bool)
+        if self.cuts_words:
+            spaces = np.flatnonzero(data[:-1] == 0x20)
+            cuts[spaces] = self.opens_word[data[spaces + 1]]
+            cuts[bounds - 1] = False
+            letters = _is_letter(data)
+            after_letters = np.flatnonzero(letters[:-1] & ~letters[1:]) + 1
+            cuts[after_letters] |= self.ends_word[data[after_letters]]
+        cuts[bounds] = True
+        starts = np.flatnonzero(cuts[:-1])
         words = segments(data, starts).dictionary_encode()
-        ids = self._encode_words(*raw_values(words.dictionary))
+        ids = self._encode_words(words.dictionary.cast(pa.large_string()))
         return joined_lists(ids.take(words.indices), np.searchsorted(starts, bounds))
 
-    def _word_spaces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Which bytes are a space with a word right after it, between the same two bounds."""
-        opens = np.append(self.opens_word[data], False)
-        opens[bounds] = False
-        return (data == 0x20) & opens[1:]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A plain word needs no splitting, and goes straight to the tokenizer's merges."""
+        data, bounds = raw_values(words)
+        spelled, merge = _BYTE_LETTERS[data].tobytes().decode("utf-16-le"), self.tokenizer.model
+        plain = np.asarray(pc.match_substring_regex(words, _LATIN_WORD)) & self.cuts_words
+        ids, offsets = [], [0]
+        for is_plain, (start, end) in zip(plain.tolist(), pairwise(bounds.tolist())):
+            if is_plain:
+                ids += [token.id for token in merge.tokenize(spelled[start:end])]
+            else:
+                text = data[start:end].tobytes().decode()
+                ids += self.tokenizer.encode(text, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return list_array(offsets, np.array(ids, self.dtype))
 
-    def _encode_words(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """Words that open with their space are strung together; token lengths part them again."""
-        alone = ~self._word_spaces(data, bounds)[bounds[:-1]]
-        alone[::_WORDS_PER_CALL] = True
-        calls = pairwise([*bounds[:-1][alone], len(data)])
-        found = (self._ids(data[start:end].tobytes().decode()) for start, end in calls)
-        ids = np.fromiter(chain.from_iterable(found), self.dtype)
-        return list_array(np.searchsorted(offsets_of(self.token_bytes[ids]), bounds), ids)
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    lower = data | 0x20
+    return (lower >= ord("a")) & (lower <= ord("z"))
