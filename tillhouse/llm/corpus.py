@@ -47,9 +47,12 @@ def documents_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def training_sample(rows: DataFrame, most_rows: int) -> DataFrame:
     """The rows of the `most_rows` ids with the lowest hashes; the same ones on every run.
 
-    Only the ids are ranked, so no text is shuffled and the sample stays spread over the tasks.
+    Only hashes are ranked, and only the lowest of them, about twice as many as needed. No text is
+    shuffled, and the sample stays spread over the tasks.
     """
     draw = F.xxhash64("doc_id", F.lit("training"))
     known = rows.where(F.col("doc_id").isNotNull())
-    lowest = known.select(draw.alias("draw")).orderBy("draw").limit(most_rows)
+    share = (2 * most_rows + 100) / max(known.count(), 1)
+    low = known.select(draw.alias("draw")).where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    lowest = low.orderBy("draw").limit(most_rows)
     return known.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
