@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.documents import documents, odd_rows, prose, sample_rows
-from tests.support import in_order, tuples
+from tests.support import in_order, plan_of, tuples
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.language import (
     corpus_languages,
@@ -73,6 +73,12 @@ def test_a_text_does_not_vote_for_its_own_prior(spark, model):
     assert verdict.confidence == pytest.approx(odds[2] / odds.sum())
 
 
+def test_a_filter_on_the_verdict_does_not_repeat_the_fusion(spark, model):
+    verdicts = identify_languages(spark.createDataFrame([("a", "taxi", "", "")], EVIDENCE), model)
+    filtered = verdicts.where("language = 'de' AND confidence > 0.5")
+    assert plan_of(filtered).count("EXP(") == plan_of(verdicts).count("EXP(") <= 4
+
+
 def test_evidence_from_pages(spark):
     pages = [
         ("a", "https://u:p@Shop.example.de:8080/x", "<html class=a LANG='de-AT'><p>ja&amp;nein"),

@@ -161,14 +161,16 @@ def _host_priors(voters: DataFrame, count: int) -> DataFrame:
         return sums.where(F.col("summed_over") == (1 << len(_LEVELS) - depth) - 1)
 
     def path(depth: int) -> Column:
-        return F.concat_ws("/", F.lit(""), *_LEVELS[:depth]).alias("path")
-
-    known = level(0).withColumn("prior", F.lit([1 / count] * count))
-    for depth in range(len(_LEVELS)):
-        above = Lookup(known.select(path(depth), F.col("votes").alias("around"), "prior"), "path")
+        return F.concat_ws("/", *_LEVELS[:depth]).alias("path")
+
+    corpus = level(0).first()
+    around, even = corpus.votes if corpus else [0.0] * count, [1 / count] * count
+    known = level(1).withColumns({"around": F.lit(around), "prior": F.lit(even)})
+    for depth in range(1, len(_LEVELS)):
+        prior = _smoothed("around", "votes").alias("prior")
+        above = Lookup(known.select(path(depth), F.col("votes").alias("around"), prior), "path")
         known = above.join(level(depth + 1).select("*", path(depth)))
-        known = known.withColumn("prior", _smoothed("around", "votes"))
-    return known.select("host", "votes", "prior")
+    return known.select("host", "votes", _smoothed("around", "votes").alias("prior"))
 
 
 def _smoothed(votes: str, own: str) -> Column:
@@ -186,9 +188,11 @@ def _scaled(weights: Column, total: Column) -> Column:
 
 
 def _with_shares(rows: DataFrame, name: str, log_weights: Column, total: Column) -> DataFrame:
-    rows = rows.withColumn(name, log_weights).withColumn("highest", F.array_max(name))
+    """Add weights that sum to `total`. Out of generators, they are not recomputed at each use."""
+    rows = rows.withColumn(name, F.explode(F.array(log_weights)))
+    rows = rows.withColumn("highest", F.array_max(name))
     weights = F.transform(name, lambda value: F.exp(value - F.col("highest")))
-    return rows.withColumn(name, _scaled(weights, total))
+    return rows.withColumn(name, F.explode(F.array(_scaled(weights, total))))
 
 
 def _plus(left: Column, right: Column) -> Column:
