@@ -37,7 +37,7 @@ _COST_PER_NAT = 1_000_000
 _UNKNOWN_PENALTY = 10
 _RANK_OFFSET = 100
 _LONGEST_WORD = 48
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 _ENCODED = (
     "ids array<int>, score double, runners_up array<struct<score: double, "
     "edits: array<struct<at: int, replaces: int, ids: array<int>>>>>, round_trip boolean"
