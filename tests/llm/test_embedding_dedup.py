@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.documents import smallest_reachable
 from tests.support import in_order, tuples
+from tillhouse.llm.buckets import compare_in_tiles
 from tillhouse.llm.embedding_dedup import embedding_duplicates, find_similar_vectors, table_shape
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -25,6 +26,7 @@ def test_cliques_copies_and_chains_match_brute_force(spark, as_if_large):
     vectors += [turned(draw, vectors[0], 0.995) for _ in range(90)] + [vectors[0]] * 60
     for _ in range(20):
         vectors.append(turned(draw, vectors[-1] if len(vectors) > 250 else vectors[1], 0.96))
+    vectors += [turned(draw, vectors[0], 0.96) for _ in range(60)]
     labels = np.arange(len(vectors)) % 50 == 49
     ids = draw.permutation(len(vectors)).tolist()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -33,7 +35,17 @@ def test_cliques_copies_and_chains_match_brute_force(spark, as_if_large):
     expected = zip(ids, (close.sum(axis=1) - 1).tolist(), groups, np.equal(ids, groups).tolist())
 
     rows = spark.createDataFrame(zip(ids, np.array(vectors).tolist(), map(int, labels)), SCHEMA)
-    assert tuples(find_similar_vectors(rows, block_rows=16)) == in_order(expected)
+    assert tuples(find_similar_vectors(rows, 0.93, 1e-6, block_rows=16)) == in_order(expected)
+
+
+def test_a_clique_meets_only_the_other_rows_of_its_bucket(spark):
+    def sizes(rows, bounds):
+        return rows.from_pydict({"size": np.diff(bounds)})
+
+    columns = "id AS node", "id div 2000 AS bucket", "if(id < 10, NULL, 1) AS clique"
+    entries = spark.range(4000).selectExpr(*columns)
+    found = [size for (size,) in tuples(compare_in_tiles(entries, sizes, "size long", 100))]
+    assert (len(found), sum(found)) == (21, 1990 + 21 * 10)
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):

@@ -29,14 +29,21 @@ def compare_in_tiles(
 
     `rows` holds whole tiles, which lie between consecutive `bounds`. Its `side` is 0 in the tile of
     one block, and otherwise -1 for the first block's rows and 1 for the second's.
+
+    Entries may have a `clique`, null for most, whose members are known to be linked. The blocks of
+    a bucket's largest clique do not meet each other, so its cost grows only with its size.
     """
-    blocks = F.ceil(F.count("*") / block_rows).alias("blocks")
-    crowded = Lookup(entries.groupBy("bucket").agg(blocks).where("blocks > 1"), "bucket")
-    block, partner = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("partner")
+    in_core = F.col("clique") == F.col("core") if "clique" in entries.columns else F.lit(False)
+    loose, draw = F.col("loose_blocks"), F.xxhash64("node")
+    core_block = loose + F.pmod(draw, F.col("blocks") - loose)
+    partners = F.when(in_core, loose).otherwise(F.col("blocks"))
+    block, partner = F.col("block"), F.col("partner")
     tiled = (
-        crowded.join(entries, "left")
-        .fillna({"blocks": 1})
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        Lookup(_crowded(entries, block_rows), "bucket")
+        .join(entries, "left")
+        .fillna({"blocks": 1, "loose_blocks": 1})
+        .withColumn("block", F.when(in_core, core_block).otherwise(F.pmod(draw, loose)))
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .select(
             *entries.columns,
             (F.least(block, partner) * F.col("blocks") + F.greatest(block, partner)).alias("tile"),
@@ -52,6 +59,27 @@ def compare_in_tiles(
     return together.mapInArrow(run, schema)
 
 
+def _crowded(entries: DataFrame, block_rows: int) -> DataFrame:
+    """The buckets of several `blocks`, of which the first `loose_blocks` are not the `core`'s."""
+    if "clique" in entries.columns:
+        members = F.when(F.col("clique").isNotNull(), F.col("count")).otherwise(0)
+        sizes = (
+            entries.groupBy("bucket", "clique")
+            .count()
+            .groupBy("bucket")
+            .agg(F.sum("count"), F.max(members), F.max_by("clique", members))
+        )
+    else:
+        sizes = entries.groupBy("bucket").agg(F.count("*"), F.lit(0), F.lit(None).cast("int"))
+    loose = F.ceil((F.col("size") - F.col("core_size")) / block_rows)
+    blocks = loose + F.ceil(F.col("core_size") / block_rows)
+    return (
+        sizes.toDF("bucket", "size", "core_size", "core")
+        .where(F.col("size") > block_rows)
+        .select("bucket", "core", loose.alias("loose_blocks"), blocks.alias("blocks"))
+    )
+
+
 def _whole_tiles(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Hold each batch's last tile back, as it may go on in the next batch."""
     held = []

@@ -3,14 +3,20 @@
 After Charikar, "Similarity estimation techniques from rounding algorithms" (STOC 2002). Equal
 vectors become one weighted node first. A pair counts only in the first table in which it collides,
 so links are counted where they are found, and no list of pairs is ever shuffled.
+
+A huge group of near copies would still cost its square. But all vectors within half the threshold's
+angle of one pivot are linked by the triangle inequality, so such a clique is counted by its size,
+and its members are compared only with other vectors.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.buckets import BLOCK_ROWS, compare_in_tiles, unite, with_components
@@ -23,6 +29,7 @@ MIN_COSINE = 0.93
 MISS_PROBABILITY = 0.001
 _FEWEST_BITS = 8
 _VECTORS_PER_BUCKET = 64
+_PIVOT_SAMPLE = 2048
 
 
 def table_shape(vectors: int, min_cosine: float, miss_probability: float) -> tuple[int, int]:
@@ -51,26 +58,32 @@ def find_similar_vectors(
     finite. Vectors of different lengths never link. A repeated row is another vector and gets the
     same result. No rows give no rows.
     """
-    rows = vectors.select("vec_id", "label", "embedding", _digest().alias("digest"))
+    rows = _usable(vectors)
     distinct = (
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest")
+        rows.where(F.col("space").isNotNull())
+        .groupBy("digest", "space")
         .agg(
             F.min("vec_id").alias("first_id"),
             F.count("*").alias("copies"),
-            *(F.any_value(name).alias(name) for name in ("label", "embedding")),
+            F.any_value("embedding").alias("embedding"),
         )
     )
-    nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()))
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    clique = _clique_finder(rows, min_cosine, block_rows)("space", "embedding")
+    numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+    nodes = written(numbered.withColumn("clique", clique))
+    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     entries = _entries(nodes, *table_shape(largest, min_cosine, miss_probability), seed)
     verify, schema = partial(_verify, min_cosine=min_cosine), "node long, other long, links long"
     found = written(compare_in_tiles(entries, verify, schema, block_rows))
 
+    # At most one row for each sampled vector.
+    cliques = nodes.groupBy("clique").agg(F.min("node").alias("hub"), F.sum("copies").alias("size"))
+    nodes = nodes.join(F.broadcast(cliques), "clique", "left")
+    links = found.select("node", "other").union(nodes.select("node", "hub").dropna())
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    n_links = F.coalesce("size", "copies") - 1 + F.coalesce("links", F.lit(0))
     verdicts = (
-        with_components(nodes, found.select("node", "other"))
+        with_components(nodes, links)
         .join(counts, "node", "left")
         .select("digest", n_links.alias("n_links"), "component_id")
     )
@@ -87,15 +100,17 @@ def find_similar_vectors(
     )
 
 
-def _digest() -> Column:
-    """What equal vectors of one label share; null for a row that can link with nothing."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """Add the `space` of comparable vectors and the `digest` of equal ones, or else nulls."""
     usable = (
         F.col("vec_id").isNotNull()
         & F.col("label").isNotNull()
         & F.forall("embedding", lambda value: F.abs(value) < math.inf)
         & F.exists("embedding", lambda value: value != 0)
     )
-    return F.when(usable, F.sha2(F.to_json(F.struct("label", "embedding")), 256))
+    space = F.when(usable, F.concat_ws(":", F.size("embedding"), "label"))
+    digest = F.sha2(F.concat("space", F.to_json("embedding")), 256)
+    return vectors.select("vec_id", "embedding", space.alias("space")).withColumn("digest", digest)
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
@@ -104,6 +119,40 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
+def _units(embeddings: pa.ListArray) -> np.ndarray:
+    matrix = _matrix(embeddings)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _clique_finder(rows: DataFrame, min_cosine: float, block_rows: int) -> Callable:
+    """A function of space and vector that numbers the cliques larger than a block.
+
+    Their pivots come from a sample, which only decides how much work is saved.
+    """
+    near_pivot = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    fraction = min(1.0, _PIVOT_SAMPLE / max(rows.count(), 1))
+    sample = rows.sample(fraction, seed=0).select("space", "embedding").dropna().toArrow()
+    least, pivots = max(2, block_rows * fraction), {}
+    for space in sample["space"].unique().to_pylist():
+        units = _units(sample.filter(pc.field("space") == space)["embedding"].combine_chunks())
+        around = units @ units.T >= near_pivot
+        while (sizes := around.sum(axis=1)).max() >= least:
+            pivots.setdefault(space, []).append(units[sizes.argmax()])
+            around = around[:, ~around[sizes.argmax()]]
+
+    @F.arrow_udf("int")
+    def clique(spaces: pa.Array, embeddings: pa.Array) -> pa.Array:
+        found, first = np.full(len(spaces), -1, np.int32), 0
+        for space, own in pivots.items():
+            if (inside := np.asarray(pc.equal(spaces, space))).any():
+                near = _units(embeddings.filter(inside)) @ np.transpose(own) >= near_pivot
+                found[inside] = np.where(near.any(axis=1), first + near.argmax(axis=1), -1)
+            first += len(own)
+        return pa.array(found, mask=found < 0)
+
+    return clique
+
+
 def _entries(nodes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
     """One row for each node and table, with its bucket and its signatures in `earlier` tables."""
 
@@ -117,7 +166,7 @@ def _entries(nodes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
             found[lengths == length] = signs.reshape(-1, tables, bits) @ (1 << np.arange(bits))
         return list_array(np.arange(len(found) + 1) * tables, found.ravel())
 
-    bucket = F.concat_ws(":", "signature", "table", F.size("embedding"), "label")
+    bucket = F.concat_ws(":", "signature", "table", "space")
     return (
         nodes.withColumn("signatures", signatures("embedding"))
         .select("*", F.posexplode_outer("signatures").alias("table", "signature"))
@@ -125,6 +174,7 @@ def _entries(nodes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
             bucket.alias("bucket"),
             "node",
             "copies",
+            "clique",
             "embedding",
             F.slice("signatures", 1, F.col("table")).alias("earlier"),
         )
@@ -134,6 +184,7 @@ def _entries(nodes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
 def _verify(rows: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> pa.RecordBatch:
     """For each row with new links: how many rows they reach, and a node that it is connected to."""
     nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "copies", "side"))
+    cliques = rows["clique"].to_numpy(zero_copy_only=False)
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for tile in np.flatnonzero(np.diff(bounds) > 1):
         span = slice(bounds[tile], bounds[tile + 1])
@@ -141,7 +192,9 @@ def _verify(rows: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> pa.R
         if not len(left):
             continue
         size = span.stop - span.start
-        for signature in rows["earlier"][span].flatten().to_numpy().reshape(size, -1).T:
+        earlier = rows["earlier"][span].flatten().to_numpy().reshape(size, -1).T
+        # No clique is NaN here, which equals nothing.
+        for signature in (cliques[span], *earlier):
             is_new = signature[left] != signature[right]
             left, right = left[is_new], right[is_new]
         np.add.at(links[span], left, copies[span][right])
