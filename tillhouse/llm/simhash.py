@@ -17,7 +17,7 @@ from tillhouse.llm.corpus import read_table, row_key
 from tillhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tillhouse.llm.texts import map_texts
 from tillhouse.operators.lookup import Lookup
-from tillhouse.session import written
+from tillhouse.session import shuffle_partitions, written
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -83,7 +83,9 @@ def link_fingerprints(
         linked = root != np.arange(len(distinct))
         return pa.record_batch({"node": distinct[linked], "other": distinct[root[linked]]})
 
-    entries = nodes.select("node").mapInArrow(add_keys, "bucket long, node long")
+    # Each fingerprint becomes some 35 keys, so its few small files would make too few tasks.
+    spread = nodes.select("node").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    entries = spread.mapInArrow(add_keys, "bucket long, node long")
     return compare_in_tiles(entries, verify, "node long, other long", block_rows)
 
 
