@@ -19,7 +19,7 @@ from tillhouse.operators.ordered import SLICE, following, scan_slices, sum_befor
 from tillhouse.plans.messages import encode_orders
 from tillhouse.plans.records import is_accepted, is_rejected, judge_records
 from tillhouse.schemas import BINARY, LONG, RECORD_ID, TEXT, TIMESTAMP, schema_of
-from tillhouse.session import written
+from tillhouse.session import concurrently, written
 from tillhouse.sources import storage
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.tables import Table
@@ -90,13 +90,17 @@ class Load:
         """
         outbox, logbook = self.outbox(), publish_log(self.lake)
         counts = F.count_if(is_accepted()).alias("sent"), F.count_if(is_rejected()).alias("bad")
-        parcels = sorted(outbox.groupBy("parcel").agg(*counts).collect())
+        preparations = (
+            lambda: sorted(outbox.groupBy("parcel").agg(*counts).collect()),
+            lambda: written(_events(outbox).withColumn("load", F.lit(self.name))),
+            lambda: rejected_records(self.lake).append_once(rejects_of(outbox), self.name),
+        )
+        parcels, events, quarantine = concurrently(self.lake.spark, preparations)
         report = PublishReport(sum(row.sent for row in parcels), sum(row.bad for row in parcels))
         if report.rejected:
-            stored = rejected_records(self.lake).append_once(rejects_of(outbox), self.name)
-            log.warning("rejected %d records, see %s", report.rejected, stored.path)
+            log.warning("rejected %d records, see %s", report.rejected, quarantine.path)
 
-        events, sent = written(_events(outbox).withColumn("load", F.lit(self.name))), 0
+        sent = 0
         for parcel in parcels:
             own, entry = F.col("parcel") == parcel.parcel, f"{self.name}-{parcel.parcel}"
             sent += parcel.sent
