@@ -62,6 +62,16 @@ def test_offsets_point_at_the_insults_even_at_the_end_of_a_long_text(spark, tagg
     assert bad.score > 0.9 and good.score < 0.1 and not good.spans
 
 
+def test_three_documents_vouch_for_an_inflected_stem_but_not_for_a_repeated_word(spark):
+    abuse = ["groblas grobler groblix", "groblo groblum grobled", "grobly groblat groblen"]
+    rows = [(n, f"{prose(n, 20)} {words} {'teapot ' * 9}") for n, words in enumerate(abuse)]
+    rows += [(n, prose(n, 30)) for n in range(3, 30)]
+    labels = spark.createDataFrame([(n, int(n < 3)) for n in range(30)], LABELS)
+    passages = label_passages(documents(spark, rows), labels).collect()
+    labelled = {text[start:end] for text, spans in passages for start, end in spans or ()}
+    assert labelled == set(" ".join(abuse).split())
+
+
 def test_odd_rows(odd_docs, tagger):
     found = tuples(score_toxicity(odd_docs, tagger), "doc_id", "score")
     assert [row[:1] for row in found] == in_order(row[:1] for row in odd_rows())

@@ -28,6 +28,7 @@ _IS_WORD = character_table(np.char.isalnum)
 _PENALTY = 0.2
 # A stem's log-likelihood ratio must reach what chance gives to about one stem in 100,000.
 _LEAST_EVIDENCE = 11.5
+_STRONGEST_WITNESS = 4
 _MOST_CANDIDATES = 2_000
 _CONTEXT_WORDS = 2
 _ORDINARY_PASSAGES = 3_000
@@ -66,17 +67,19 @@ def fit_toxicity_tagger(examples: Sequence[Example]) -> Crf:
 def score_toxicity(docs: DataFrame, tagger: Crf) -> DataFrame:
     """Score whole texts from 0 to 1, and say where they offend.
 
-    The score is a noisy OR of the words' squared marginals; squaring keeps the tiny marginals of a
-    very long harmless text from adding up. `spans` has the runs of words that are more likely toxic
-    than not, in code points with the end excluded, each with its highest marginal. Every row gets a
-    result, repeated ones and null ids too. A text without words, or null, scores 0. No rows give no
-    rows.
+    The score is a noisy OR of the words' marginals, raised to a power that grows with the logarithm
+    of the text's length. So a long text is not condemned for the doubtful words that it holds by
+    chance, while a sure one counts anywhere. `spans` has the runs of words that are more likely
+    toxic than not, in code points with the end excluded, each with its highest marginal. Every row
+    gets a result, repeated ones and null ids too. A text without words, or null, scores 0. No rows
+    give no rows.
     """
 
     def score(texts: pa.Array):
         chain, _ = word_chain(texts)
-        toxic = tagger.marginals(chain)[TOXIC]
-        harmless = np.add.reduceat(np.log1p(-np.minimum(toxic**2, 1 - 1e-15)), chain.firsts()[:-1])
+        toxic, lengths = tagger.marginals(chain)[TOXIC], np.diff(chain.firsts())
+        damped = np.minimum(toxic ** np.repeat(1 + np.log(lengths), lengths), 1 - 1e-15)
+        harmless = np.add.reduceat(np.log1p(-damped), chain.firsts()[:-1])
         first, end = runs_of(toxic > 0.5)
         # Single precision hides the last bits, which depend on a text's place in its batch.
         scores, peaks = map(np.float32, (0 - np.expm1(harmless), np.maximum.reduceat(toxic, first)))
@@ -143,26 +146,40 @@ def _unlike_sample(docs: DataFrame, labels: DataFrame, most_documents: int) -> D
 
 
 def _telling_stems(sample: DataFrame) -> list:
-    """The stems whose documents are toxic far more often than chance, with their `evidence`."""
+    """The stems whose documents are toxic far more often than chance, with their `evidence`.
 
-    def distinct_stems(texts: pa.Array):
+    A document is a stronger witness the more different words it builds on a stem. That lets a few
+    documents vouch for a much inflected stem, while repeating one word adds nothing.
+    """
+
+    def count_forms(texts: pa.Array):
         chain, stems = word_chain(texts)
-        return [[np.unique(stems[:, first : end - 1]) for first, end in pairwise(chain.firsts())]]
+        is_new = np.diff(stems, axis=0, prepend=~stems[:1]) != 0
+        counted = []
+        for first, end in pairwise(chain.firsts()):
+            words = first + np.unique(stems[-1, first : end - 1], return_index=True)[1]
+            counted.append(np.unique(stems[:, words][is_new[:, words]], return_counts=True))
+        return list(zip(*counted))
 
-    tally = F.count_if("toxic").alias("marked"), F.count("*").alias("all")
-    marked, total = sample.agg(*tally).first()
-    usual, share = (marked + 1) / (total + 2), F.col("marked") / F.col("all")
+    marked, total = sample.agg(F.count_if("toxic"), F.count("*")).first()
+    usual, share = (marked + 1) / (total + 2), F.col("accusing") / F.col("all")
+    witness = F.least("forms", F.lit(_STRONGEST_WITNESS))
 
     def surprise(found: Column, expected: float) -> Column:
         return F.coalesce(F.col("all") * found * F.log(found / expected), F.lit(0.0))
 
     return (
-        map_texts(sample, ["toxic"], distinct_stems, "stems array<long>")
-        .select("toxic", F.explode("stems").alias("stem"))
+        map_texts(sample, ["toxic"], count_forms, "stem array<long>, forms array<long>")
+        .select("toxic", F.inline(F.arrays_zip("stem", "forms")))
         .groupBy("stem")
-        .agg(*tally)
+        .agg(
+            F.count_if("toxic").alias("marked"),
+            F.sum(witness * F.col("toxic").cast("int")).alias("accusing"),
+            F.sum(witness).alias("all"),
+        )
         .withColumn("evidence", surprise(share, usual) + surprise(1 - share, 1 - usual))
         .where((share > math.sqrt(usual)) & (F.col("evidence") >= _LEAST_EVIDENCE))
+        .where(F.col("marked") > 1)
         .orderBy(F.desc("evidence"), "stem")
         .take(_MOST_CANDIDATES)
     )
