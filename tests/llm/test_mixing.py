@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.documents import documents, odd_rows, prose, sample_rows, words_of
 from tests.support import in_order, tuples
-from tillhouse.llm.mixing import mix_sources, schedule, share_out, source_mix
+from tillhouse.llm.mixing import mix_sources, schedule, source_mix
 
 
 def targets_by_hand(sizes: dict) -> dict:
@@ -52,13 +52,29 @@ def test_no_rows(no_docs):
     assert all(table.isEmpty() for table in mix_sources(no_docs))
 
 
-def test_unweighted_sources_get_nothing_and_a_budget_may_go_unspent():
-    assert share_out({"a": 10, "b": 10}, {"a": 1}, 100, 2) == {"a": 20, "b": 0}
+def test_thousands_of_sources_beside_a_hot_one(spark, as_if_large):
+    names = [f"{'aZé😀～'[n % 5]}{n}" if n % 3 else "hot" for n in range(4500)]
+    rows = [(n, "on " * (n * 7 % 11), name) for n, name in enumerate(names)]
+    docs = documents(spark, [(doc_id, text, "en", name) for doc_id, text, name in rows])
+    assert_meets_targets(mix_sources(docs, block_words=4).documents, rows)
+
+
+def test_unweighted_sources_get_nothing_and_a_budget_may_go_unspent(spark):
+    docs = documents(spark, [(n, prose(n, 10), "en", name) for n, name in enumerate("ab")])
+    found = tuples(mix_sources(docs, {"a": 1}, budget=5).documents, "source", "target", "taken")
+    assert found == [("a", 20, 20), ("b", 0, 0)]
+
+
+@pytest.mark.parametrize("weights", [[], [1, -1], {"a": -1}])
+def test_missing_or_negative_weights_are_refused(no_docs, weights):
+    with pytest.raises(ValueError, match="weights"):
+        mix_sources(no_docs, weights)
 
 
 def test_every_beginning_of_the_schedule_is_in_proportion(spark):
     blocks = [5000, 0, 1999, 1, 3000]
-    found = tuples(schedule(spark, blocks), "slot", "source_no", "block")
+    wanted = spark.createDataFrame(list(enumerate(blocks)), "source_no long, blocks long")
+    found = tuples(schedule(wanted), "slot", "source_no", "block")
     slots, sources, ranks = np.array(found).T
     assert slots.tolist() == list(range(10_000))
     for source, count in enumerate(blocks):

@@ -4,30 +4,31 @@ The mix is a row of slots, each for one block of words. Golden-ratio points, map
 sources' cumulative shares, give every slot a source, so any stretch of the mix holds the sources in
 nearly their target proportions. A source's documents are shuffled anew for each pass over it, laid
 end to end and cut into blocks. Its n-th slot gets its n-th block. Only ids and sizes are shuffled.
+The sources stay in a table too, so there may be as many of them as there are hosts on the web.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_table, row_key
-from tillhouse.llm.ranges import range_of
 from tillhouse.llm.texts import map_texts, raw_values
-from tillhouse.operators.ordered import SLICE, rows_before, scan_slices, sum_before
+from tillhouse.operators.lookup import Lookup
+from tillhouse.operators.ordered import SLICE, cut_into_slices, rows_before, scan_slices, sum_before
 from tillhouse.session import shuffle_partitions, written
 
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_REPEATS = 2.0
 BLOCK_WORDS = 2048
-MOST_SOURCES = 100_000
 _SLICES_PER_PARTITION = 4
+_SOURCES_PER_SLICE = 1 << 16
+_POINTS_PER_CELL = 1024
 
 Source = str | None
 
@@ -60,30 +61,20 @@ def mix_sources(
 
     Null is a source of its own, the last. Null and blank texts have no words and are never taken; a
     long text spans several blocks. Repeated rows and null ids are documents like any other. No rows
-    give no rows, and the same rows always give the same mix. A recipe is a small table, so more
-    than `MOST_SOURCES` sources are refused.
+    give no rows, and the same rows always give the same mix.
     """
+    if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
+        raise ValueError("there must be weights, and none may be negative")
     keep = "doc_id", row_key(), F.col("source").cast("string")
     sized = map_texts(docs, keep, _count_words, "size long")
-    sized = written(sized.withColumn("row_no", F.monotonically_increasing_id()))
-    sizes = _source_sizes(sized)
-    if not isinstance(weights, Mapping):
-        weights = dict(zip(sizes, cycle(weights)))
-    targets = share_out(sizes, weights, budget * sum(sizes.values()), max_repeats)
-    quotas = [round(targets[source]) for source in sizes]
-
-    recipe = pa.table(
-        {
-            "name": pa.array(list(sizes), pa.string()),
-            "source_no": pa.array(range(len(sizes)), pa.int32()),
-            "source_size": pa.array(sizes.values(), pa.int64()),
-            "target": pa.array([targets[source] for source in sizes], pa.float64()),
-            "quota": pa.array(quotas, pa.int64()),
-        }
-    )
-    recipe = F.broadcast(docs.sparkSession.createDataFrame(recipe))
-    planned = sized.join(recipe, F.col("source").eqNullSafe(F.col("name")))
-    slots = schedule(docs.sparkSession, [-(-quota // block_words) for quota in quotas])
+    keys = {"row_no": F.monotonically_increasing_id(), "source_key": _source_key()}
+    sized = written(sized.withColumns(keys))
+    sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    targets = share_out(written(_weighted(sources, weights)), budget, max_repeats)
+    recipe = Lookup(targets.withColumn("quota", F.bround("target").cast("long")), "source_key")
+
+    planned = recipe.join(sized)
+    slots = schedule(recipe.entries.withColumn("blocks", F.ceil(F.col("quota") / block_words)))
     pieces = _blocks(planned, block_words, seed).join(slots, ["source_no", "block"])
 
     shared = "doc_id", "row_key", "source", "size"
@@ -95,34 +86,54 @@ def mix_sources(
     )
 
 
-def share_out(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], words: float, max_repeats: float
-) -> dict[Source, float]:
-    """Share `words` by weight, where no source gets more than `max_repeats` times its size."""
-    targets = dict.fromkeys(sizes, 0.0)
-    wanted = [source for source in sizes if weights.get(source, 0) > 0]
-    wanted.sort(key=lambda source: sizes[source] / weights[source])
-    weights_left = list(accumulate(weights[source] for source in reversed(wanted)))
-    for source in wanted:
-        share = words * weights[source] / weights_left.pop()
-        targets[source] = float(min(share, max_repeats * sizes[source]))
-        words -= targets[source]
-    return targets
+def share_out(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:
+    """Add each source's `target`: its share, by `weight`, of `budget` times all `source_size`s.
 
+    No target exceeds `max_repeats` times its source's size. Each pass shares the excess anew, which
+    is a Newton step towards the words that a unit of weight gets, so there are only a few passes.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    # Unlike a sum of doubles, a sum of decimals does not depend on the order of the rows.
+    exact_weight = weight.cast("decimal(38,18)")
+    level = 0.0
+    while True:
+        is_full = max_repeats * size <= level * weight
+        left = budget * F.sum(size) - max_repeats * F.sum(F.when(is_full, size).otherwise(0))
+        open_weight = F.sum(F.when(~is_full, exact_weight)).cast("double")
+        (higher,) = sources.agg(F.try_divide(left, open_weight)).first()
+        if higher is None or higher <= level:
+            return sources.withColumn("target", F.least(level * weight, max_repeats * size))
+        level = higher
+
+
+def schedule(sources: DataFrame) -> DataFrame:
+    """Give each `slot` a `source_no` and that source's next `block`, for its number of `blocks`.
+
+    A slot goes to the source in whose stretch of the cumulative blocks its point falls; points meet
+    stretches in cells of fixed width. The points form a lattice that visits every position once, so
+    the counts are met exactly.
+    """
+    spark, blocks = sources.sparkSession, F.col("blocks")
+    slots = sources.agg(F.sum(blocks)).first()[0] or 0
+    sliced = sources.where(blocks > 0).selectExpr(
+        "source_no", "blocks", f"source_no div {_SOURCES_PER_SLICE} AS {SLICE}"
+    )
+    stretches = scan_slices(sliced, [], ["source_no"], low=sum_before(blocks)).selectExpr(
+        "source_no", "low", "low + blocks - 1 AS high"
+    )
 
-def schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """Give each `slot` a `source_no` and that source's next `block`, for so many blocks of each.
+    def cell(position: str) -> Column:
+        return F.expr(f"{position} div {_POINTS_PER_CELL}")
 
-    The points form a lattice that visits every position once, so the counts are met exactly.
-    """
-    slots = sum(blocks)
     point = F.col("slot").cast("decimal(19,0)") * golden_stride(slots) % max(slots, 1)
-    slice_slots = slots // (_SLICES_PER_PARTITION * shuffle_partitions(spark)) + 1
     points = spark.range(slots).toDF("slot").withColumn("point", point.cast("long"))
-    drawn = points.select(
-        "slot",
-        range_of(F.col("point"), list(accumulate(blocks)), "long").alias("source_no"),
-        F.expr(f"slot div {slice_slots}").alias(SLICE),
+    owners = stretches.withColumn("cell", F.explode(F.sequence(cell("low"), cell("high"))))
+    slice_slots = slots // (_SLICES_PER_PARTITION * shuffle_partitions(spark)) + 1
+    drawn = (
+        points.withColumn("cell", cell("point"))
+        .join(owners, "cell")
+        .where("point BETWEEN low AND high")
+        .selectExpr("slot", "source_no", f"slot div {slice_slots} AS {SLICE}")
     )
     return scan_slices(drawn, ["source_no"], ["slot"], block=rows_before()).drop(SLICE)
 
@@ -152,11 +163,23 @@ def _count_words(texts: pa.Array):
     return [np.diff(np.searchsorted(np.flatnonzero(may_open[:-1] & ~blank), bounds))]
 
 
-def _source_sizes(sized: DataFrame) -> dict[Source, int]:
-    totals = sized.groupBy("source").agg(F.sum("size")).take(MOST_SOURCES + 1)
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"a mix takes at most {MOST_SOURCES} sources; group them first")
-    return dict(sorted(totals, key=lambda row: (row.source is None, row.source)))
+def _source_key() -> Column:
+    """A never-null stand-in for `source` that sorts by code point, with null last."""
+    return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+
+
+def _weighted(sources: DataFrame, weights: Mapping[Source, float] | Sequence[float]) -> DataFrame:
+    """Add each source's `source_no`, in order of `source_key`, and its `weight`."""
+    order = ["source_key"]
+    numbered = scan_slices(cut_into_slices(sources, [], order), [], order, source_no=rows_before())
+    numbered = numbered.drop(SLICE)
+    if not isinstance(weights, Mapping):
+        turn = (F.col("source_no") % len(weights)).cast("int")
+        return numbered.withColumn("weight", F.get(F.lit(list(map(float, weights))), turn))
+    rows = [(source, float(weight)) for source, weight in weights.items()]
+    given = sources.sparkSession.createDataFrame(rows, "source string, weight double")
+    keyed = given.select(_source_key().alias("source_key"), "weight")
+    return numbered.join(keyed, "source_key", "left").fillna({"weight": 0.0})
 
 
 def _blocks(planned: DataFrame, block_words: int, seed: int) -> DataFrame:
