@@ -9,7 +9,7 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 
-from tests.llm.documents import odd_rows, prose, sample_rows
+from tests.llm.documents import documents, odd_rows, prose, sample_rows
 from tests.support import in_order, tuples
 from tillhouse.llm.license_templates import TEMPLATES
 from tillhouse.llm.licenses import MIN_DICE, LicenseMatcher, license_findings, scan_licenses
@@ -70,6 +70,18 @@ def test_the_job_finds_the_notices_in_the_sample_and_nothing_else(spark, sample_
     }
 
 
+def test_long_licences_from_a_folder_are_told_apart_beside_the_common_ones(spark, tmp_path):
+    # Two versions of a licence that is made up for the test.
+    versions = [f"{prose(1, 5000)}\n{prose(number, 300)}" for number in (2, 3)]
+    (tmp_path / "texts").mkdir()
+    for name, wording in zip(["Long-1.0.txt", "Long-1.1"], versions):
+        (tmp_path / "texts" / name).write_text(wording)
+    texts = [*(f"Preface\n{wording[500:]}\nIndex" for wording in versions), "All rights reserved"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(license_findings(spark, tmp_path, f"{tmp_path}/texts"), "doc_id", "license")
+    assert found == [(0, "Long-1.0"), (1, "Long-1.1"), (2, "LicenseRef-All-Rights-Reserved")]
+
+
 def test_odd_rows(odd_docs):
     assert tuples(scan_licenses(odd_docs)) == in_order((r[0], None, None, []) for r in odd_rows())
     assert matches("") == matches("word") == [[]]

@@ -8,6 +8,7 @@ out nearly all pairs before any bigram is compared. Nothing is shuffled.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,15 @@ class LicenseMatcher:
                     yield unshared - shared, template, first[n], last[n], dice
 
 
+def read_templates(folder: str | Path) -> list[tuple[str, str]]:
+    """A template for each file of a folder of licence texts, such as the SPDX list publishes.
+
+    A licence is called as its file is, without an ending `.txt`.
+    """
+    files = sorted(file for file in Path(folder).iterdir() if file.is_file())
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8", "replace")) for file in files]
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
@@ -130,6 +140,9 @@ def scan_licenses(
     return map_texts(docs, ["doc_id"], scan, schema, _BATCH_BYTES)
 
 
-def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the licences that it states."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+def license_findings(
+    spark: SparkSession, data_dir: str, template_dir: str | None = None
+) -> DataFrame:
+    """Every document with the licences that it states: common ones, and those in `template_dir`."""
+    more = read_templates(template_dir) if template_dir else []
+    return scan_licenses(read_table(spark, data_dir, "documents"), [*TEMPLATES, *more])
