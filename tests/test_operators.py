@@ -142,3 +142,9 @@ def test_co_occurrences_equal_a_count_of_pairs(spark, dice, tile):
         pairs.update(combinations_with_replacement(sorted(basket), 2))
     found = co_occurrences(table_of(spark, basket=baskets), tile)
     assert tuples(found) == sorted((*pair, count) for pair, count in pairs.items())
+
+
+def test_a_salted_lookup_accepts_rows_with_maps(spark, as_if_large):
+    rows = spark.range(30).selectExpr("0L AS key", "id", "struct(map('a', id)) AS details")
+    entries = Lookup(spark.range(1).selectExpr("id AS key", "'found' AS note"), "key")
+    assert tuples(entries.join(rows), "id", "note") == [(n, "found") for n in range(30)]

@@ -1,6 +1,7 @@
 """Many-to-one joins that neither broadcast blindly nor pile a hot key onto one task."""
 
 import math
+import re
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,6 +17,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 _BYTES_PER_VALUE = 8
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 class Lookup:
@@ -42,8 +44,9 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.entries), self.key, how)
         ways = self._ways(rows if keys_like is None else keys_like)
+        hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
         # The task number separates exact copies. Unlike a random salt, it is the same on a retry.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
+        salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), ways)
         dealt = rows.withColumn(_SALT, F.when(ways > 1, salt).otherwise(0))
         repeated = self.entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
         return dealt.join(repeated.hint("merge"), [self.key, _SALT], how).drop(_SALT)
