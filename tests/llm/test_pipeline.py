@@ -3,10 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.documents import documents, prose, sample_rows, words_of
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -55,6 +56,19 @@ def test_a_near_copy_goes_and_a_wrong_language_is_corrected(spark, sample_dir):
     assert tuples(STAGES["language_id"](spark, docs, sample_dir), "lang") == [("en",)] * 3
 
 
+def test_the_language_stage_shuffles_no_text(spark, odd_docs, sample_dir):
+    assert ") Exchange" not in plan_of(STAGES["language_id"](spark, odd_docs, sample_dir))
+
+
+@pytest.mark.parametrize("name", list(STAGES)[:-1])
+def test_nested_columns_and_stray_bytes_pass_unchanged(spark, sample_dir, as_if_large, name):
+    # The stray byte is put there for the test.
+    more = {"text": F.expr("text || string(X'FF')"), "tags": F.expr("map('a', array(1, NULL))")}
+    docs = documents(spark, [(1, prose(1, 50), "en", "web")]).withColumns(more)
+    shown = F.hex("text"), F.to_json("tags")
+    assert set(tuples(STAGES[name](spark, docs, sample_dir), *shown)) == set(tuples(docs, *shown))
+
+
 def test_no_rows(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

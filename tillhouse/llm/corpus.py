@@ -34,14 +34,10 @@ def row_key() -> Column:
 def documents_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs` for each row of `chosen`, found by `row_key`.
 
-    Any other column of `chosen` replaces the column of that name. Of the rows that agree in id and
-    text, one stands for all.
+    Of the rows that agree in id and text, one stands for all.
     """
     packed = docs.select(row_key(), F.struct("*").alias("document")).dropDuplicates(["row_key"])
-    document = F.col("document")
-    for name in chosen.drop("row_key").columns:
-        document = document.withField(name, F.col(name))
-    return packed.join(chosen, "row_key").select(document.alias("document")).select("document.*")
+    return packed.join(chosen, "row_key").select("document.*")
 
 
 def training_sample(rows: DataFrame, most_rows: int) -> DataFrame:

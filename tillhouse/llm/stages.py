@@ -27,12 +27,13 @@ def in_known_languages(
 ) -> DataFrame:
     """Keep the documents in one of the model's languages, and set their `lang` to it.
 
-    Null texts and those without letters go. Repeats stay or go together.
+    Null texts and those without letters go. Repeats stay or go together. Each document stays beside
+    its evidence, so no text is shuffled as long as the hosts' priors can be broadcast.
     """
-    verdicts = identify_languages(document_evidence(docs), model)
+    verdicts = identify_languages(document_evidence(docs, key=F.struct("*")), model)
     known = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
-    kept = verdicts.where(known).selectExpr("key AS row_key", "language AS lang")
-    return documents_of(docs, kept)
+    document = F.col("key").withField("lang", F.col("language")).alias("document")
+    return verdicts.where(known).select(document).select("document.*")
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
