@@ -3,8 +3,8 @@
 The posterior of a language is the product of the text's likelihood, the likelihood of the language
 that the markup declares, that of the address suffix, and a prior for the host. The prior is counted
 from all other texts of the host and smoothed towards its domain, the domain's suffix and the whole
-corpus, so a short text on a small site still gets a sensible answer. Texts are read once, and only
-a few numbers for each are shuffled.
+corpus, so a short text on a small site still gets a sensible answer. Only a few numbers for each
+host are shuffled, unless there are too many hosts to broadcast their priors.
 """
 
 import math
@@ -115,23 +115,37 @@ def fit_language_model(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) ->
     return LanguageModel(languages, log_ratios)
 
 
-def identify_languages(evidence: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    evidence: DataFrame, model: LanguageModel, *, store_scores: bool = True
+) -> DataFrame:
     """Decide the language of rows with any `key`, a `text`, a `declared` tag and a `host`.
 
     Returns for every row, repeated ones too, `key`, `language`, its posterior as `confidence`, and
     `text_language`, for which the whole text alone speaks. A null text or one without letters is
     `UNDETERMINED` with confidence 0. A null or unknown declaration is no evidence, and null hosts
     count as one host. Of tied languages the model's earlier one wins. No rows give no rows.
+
+    The texts' scores are needed first for the priors and then for the verdicts. Without
+    `store_scores` they are computed twice, which suits keys as large as whole documents.
     """
     host = F.regexp_replace(F.lower(F.coalesce("host", F.lit(""))), r"\.$", "").alias("host")
-    keep = "key", _primary("declared").alias("declared"), host
-    scored = written(map_texts(evidence, keep, model.score, "letters long, by_text array<double>"))
-
     languages = F.lit(model.languages)
     declared = _favouring(languages, F.col("declared"), DECLARATION_ODDS)
-    voters = scored.withColumn("own", _plus(F.col("by_text"), declared))
-    voters = _with_shares(voters, "vote", F.col("own"), total=F.signum("letters"))
-    joined = Lookup(_host_priors(voters, len(model.languages)), "host").join(voters)
+
+    def scored(*more: str) -> DataFrame:
+        keep = *more, _primary("declared").alias("declared"), host
+        return map_texts(evidence, keep, model.score, "letters long, by_text array<double>")
+
+    def voting(scores: DataFrame) -> DataFrame:
+        own = scores.withColumn("own", _plus(F.col("by_text"), declared))
+        return _with_shares(own, "vote", F.col("own"), total=F.signum("letters"))
+
+    if store_scores:
+        counted = judged = hosts = written(scored("key"))
+    else:
+        counted, judged, hosts = scored(), scored("key"), evidence.select(host)
+    priors = Lookup(_host_priors(voting(counted), len(model.languages)), "host")
+    joined = priors.join(voting(judged), keys_like=hosts)
 
     prior = _smoothed("votes", "vote")
     by_suffix = _favouring(languages, _suffix_language(_suffix()), SUFFIX_ODDS)

@@ -28,9 +28,10 @@ def in_known_languages(
     """Keep the documents in one of the model's languages, and set their `lang` to it.
 
     Null texts and those without letters go. Repeats stay or go together. Each document stays beside
-    its evidence, so no text is shuffled as long as the hosts' priors can be broadcast.
+    its evidence, so no text is stored, nor shuffled as long as the hosts' priors can be broadcast.
     """
-    verdicts = identify_languages(document_evidence(docs, key=F.struct("*")), model)
+    evidence = document_evidence(docs, key=F.struct("*"))
+    verdicts = identify_languages(evidence, model, store_scores=False)
     known = (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
     document = F.col("key").withField("lang", F.col("language")).alias("document")
     return verdicts.where(known).select(document).select("document.*")
