@@ -5,8 +5,10 @@ import re
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
+import pyspark
 import pytest
 
 from tests.llm.documents import documents, odd_rows, prose, sample_rows
@@ -62,6 +64,27 @@ def test_several_notices_and_near_misses():
     assert none == [[]] * 4
 
 
+def test_a_licence_outweighs_the_reservation_in_its_copyright_line(spark):
+    wording = dict(reversed(TEMPLATES))["BSD-3-Clause"].replace("the copyright holder", "Example")
+    docs = documents(spark, [(1, f"Copyright (c) Example. All rights reserved.\n\n{wording}")])
+    found = scan_licenses(docs).first()
+    assert (found.license, len(found.matches)) == ("BSD-3-Clause", 2)
+    assert MIN_DICE < found.dice < 1
+
+
+def test_a_tag_counts_only_if_it_names_a_known_licence():
+    names = "MIT", "GPL-2.0-or-later", "LGPL-2.1-only", "BSD-4-Clause", "WTFPL"
+    found = matches(*(f"// SPDX-License-Identifier: {name}\nint x;" for name in names))
+    expected = [["MIT"], ["GPL-2.0"], ["LGPL-2.1"], [], []]
+    assert [[match[2] for match in own] for own in found] == expected
+
+
+def test_the_headers_of_real_source_files():
+    files = sorted(Path(pyspark.__file__).parent.glob("sql/*.py"))
+    found = matches(*(file.read_text("utf-8") for file in files))
+    assert {tuple(match[2] for match in own) for own in found} == {("Apache-2.0",)}
+
+
 def test_the_job_finds_the_notices_in_the_sample_and_nothing_else(spark, sample_dir):
     rows = license_findings(spark, sample_dir).collect()
     assert {row.doc_id: {match.license for match in row.matches} for row in rows} == {

@@ -1,4 +1,7 @@
-"""The published wording of common licences and of their notices, under their SPDX identifiers."""
+"""The published wording of common licences and of their notices, under their SPDX identifiers.
+
+A long licence is represented by its opening, and by the header that it prescribes for source files.
+"""
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -40,34 +43,71 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+_APACHE_HEADER = """{} under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
 writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
 WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+_APACHE_FOUNDATION = """Licensed to the Apache Software Foundation (ASF) under one or more
+contributor license agreements. See the NOTICE file distributed with this work for additional
+information regarding copyright ownership. The ASF licenses this file to You"""
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {0} as published by the Free Software Foundation, either version {1} of the License, or
 (at your option) any later version. This program is distributed in the hope that it will be useful,
 but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
 PARTICULAR PURPOSE. See the {0} for more details."""
 
-_MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v.
-2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
-http://mozilla.org/MPL/2.0/."""
+_HEADERS = {
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of
+        the Eclipse Public License 2.0 which is available at
+        http://www.eclipse.org/legal/epl-2.0""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1
+        (the "License"); you may not use this file except in compliance with the License. You may
+        obtain a copy of the License at http://www.mozilla.org/MPL/""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
+        2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+        http://mozilla.org/MPL/2.0/.""",
+}
 
-_UNLICENSE_GRANT = """This is free and unencumbered software released into the public domain. Anyone
-is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
-code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
-means."""
+_OPENINGS = {
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS
+        AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION 1. Definitions. "License" shall mean
+        the terms and conditions for use, reproduction, and distribution as defined by Sections 1
+        through 9 of this document.""",
+    "Artistic-1.0": """The "Artistic License" Preamble The intent of this document is to state the
+        conditions under which a Package may be copied, such that the Copyright Holder maintains
+        some semblance of artistic control over the development of the package""",
+    "BSL-1.0": """Boost Software License - Version 1.0 - August 17th, 2003 Permission is hereby
+        granted, free of charge, to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license""",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "PSF-2.0": """PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2 1. This LICENSE AGREEMENT is between
+        the Python Software Foundation ("PSF"), and the Individual or Organization ("Licensee")
+        accessing and otherwise using this software ("Python") in source or binary form and its
+        associated documentation.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone
+        is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial, and
+        by any means.""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no
+        event will the authors be held liable for any damages arising from the use of this software.
+        Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely""",
+}
 
+# Each one's title, version and date.
 _GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
 }
 _COMMONS_TERMS = {
     "BY": "Attribution",
@@ -94,16 +134,24 @@ _TITLES = [
     ),
 ]
 
-TEMPLATES = (
+_WORDINGS = (
     ("MIT", _MIT),
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD.format("")),
     ("BSD-3-Clause", _BSD.format(_BSD_THIRD_CLAUSE)),
-    ("Apache-2.0", _APACHE_HEADER),
-    ("MPL-2.0", _MOZILLA_HEADER),
-    ("Unlicense", _UNLICENSE_GRANT),
+    ("Apache-2.0", _APACHE_HEADER.format("Licensed")),
+    ("Apache-2.0", _APACHE_HEADER.format(_APACHE_FOUNDATION)),
+    *_HEADERS.items(),
     *((name, _GNU_HEADER.format(*gnu)) for name, gnu in _GNU_LICENSES.items()),
+    *_OPENINGS.items(),
+    *((name, "{} Version {}, {}".format(*gnu)) for name, gnu in _GNU_LICENSES.items()),
     *((name, f"Licensed under {title}") for name, title in _TITLES),
     *((name, f"Released under {title}") for name, title in _TITLES),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
+    # Without its "SPDX-", so that the words common to all tags are too few to match an unknown one.
+    *((name, f"License-Identifier: {name}") for name in dict(_WORDINGS)),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -124,22 +124,28 @@ def scan_licenses(
     """Find the licences in whole texts, whatever their case, punctuation and line breaks.
 
     Returns for every row, repeated ones and null ids too: `doc_id`, the `license` and `dice` of its
-    closest match, and all `matches` with their `start` and `end` in code points. Ties go to the
-    earlier passage and template. Without a match, as in a null or empty text, `license` and `dice`
-    are null. No rows give no rows.
+    main match, and all `matches` with their `start` and `end` in code points. The main match has
+    the most matching text, so a licence outweighs the "All rights reserved" of its copyright line.
+    Ties go to the earlier passage and template. Without a match, as in a null or empty text,
+    `license` and `dice` are null. No rows give no rows.
     """
     matcher = LicenseMatcher(templates, min_dice)
 
     def scan(texts: pa.Array):
         matches = matcher.matches(texts)
-        closest = [max(own, key=lambda match: match[3], default=[None] * 4) for own in matches]
-        return [match[2] for match in closest], [match[3] for match in closest], matches
+        main = [max(own, key=_matching_length, default=[None] * 4) for own in matches]
+        return [match[2] for match in main], [match[3] for match in main], matches
 
     match = "struct<start: long, end: long, license: string, dice: double>"
     schema = f"license string, dice double, matches array<{match}>"
     return map_texts(docs, ["doc_id"], scan, schema, _BATCH_BYTES)
 
 
+def _matching_length(match: tuple[int, int, str, float]) -> float:
+    start, end, _, dice = match
+    return (end - start) * dice
+
+
 def license_findings(
     spark: SparkSession, data_dir: str, template_dir: str | None = None
 ) -> DataFrame:
