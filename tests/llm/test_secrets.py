@@ -2,8 +2,10 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import pyarrow as pa
+import pyspark
 import pytest
 
 from tests.llm.documents import documents, odd_rows, prose, sample_rows
@@ -75,6 +77,20 @@ def test_held_out_accuracy(tagger):
     assert sum(right[::2]) >= 490 and sum(right[1::2]) >= 475
 
 
+def test_real_source_code_raises_few_alarms_and_hides_no_secret(tagger):
+    files = sorted(Path(pyspark.__file__).parent.glob("*/*.py"))
+    sources = [file.read_text("utf-8") for file in files]
+    alarms = sum(len(tagged_spans(pa.array([source]), tagger)[0]) for source in sources)
+    assert alarms <= sum(map(len, sources)) / 200_000
+
+    lines, caught = "".join(sources).splitlines(keepends=True), 0
+    for number, (passage, spans) in enumerate(made_up_examples(400, seed=98)[1::2]):
+        around = "".join(lines[500 * number :][:20])
+        (found,) = tagged_spans(pa.array([f"{around}{passage}\n{around}"]), tagger)
+        caught += tuple(len(around) + place for place in spans[0]) in found
+    assert caught >= 185
+
+
 def test_odd_rows(odd_docs, tagger):
     expected = in_order((row[0], [], []) for row in odd_rows())
     assert tuples(scan_secrets(odd_docs, tagger)) == expected

@@ -1,6 +1,7 @@
 """Labelled passages for the secret tagger. Every credential is drawn at random and not real."""
 
 import random
+import re
 import string
 
 from tillhouse.llm.crf import Example
@@ -29,15 +30,25 @@ PLAIN_NAMES = "name user host port id version path color mode title email timeou
 # Words of ordinary prose, some of which speak of secrets without giving one away.
 PROSE_WORDS = """the of and to a in is that for with was on de la le et der die und que el your my
     password secret token key reset forgot bearer private""".split()
+# Terms of programming that mix letters and digits, as secrets do.
+TECHNICAL_TERMS = """utf-8 utf8 UTF-16 latin1 ISO-8859-1 base64 b64encode sha256 SHA-1 md5 crc32
+    int32 uint8 float64 Int64 x86_64 arm64 win32 IPv4 IPv6 http2 s3 log4j i18n OAuth2 X509""".split()
+# Lines of source code, with N for a name and V for a value.
+CODE_LINES = (
+    *("N = V", "N.N = V", "N(V, N=V)", "N(N.N(V))", "V: V,", "N=V,", "[V, V, V]", "N[N-1] += V"),
+    *("if N == V:", "return N + N", "class N(N):", "def N(N, N):", "import N.N", "N = V  # N"),
+    *("const N = N(V);", "N: N = V", "N/N/N.N", "<N N=V>", "|V|V|", "`N` is V", "N*V-N/V"),
+)
 
 
 def made_up_examples(count: int, seed: int = 0) -> list[Example]:
-    """Passages of prose and of settings files: half hold a secret, the others a look-alike."""
+    """Passages of prose, settings and source code: half hold a secret, the others a look-alike."""
     draw = _Draw(seed)
     examples = []
     for number in range(count):
         lead, value, trail = draw.secret() if number % 2 else draw.look_alike()
-        filler, gap = draw.choice([(draw.prose, " "), (draw.prose, " "), (draw.settings, "\n")])
+        filler = draw.choice([draw.prose, draw.prose, draw.settings, draw.code, draw.code])
+        gap = " " if filler == draw.prose else "\n"
         before = draw.choice([filler() + gap] * 4 + [filler() + "\n", ""]) + lead
         after = trail + draw.choice([gap + filler()] * 4 + [". " + filler(), ",\n", ""])
         spans = [(len(before), len(before) + len(value))] if number % 2 else []
@@ -61,6 +72,30 @@ class _Draw(random.Random):
     def settings(self) -> str:
         return "".join(self.assigned(self.choice(PLAIN_NAMES), self.word()))
 
+    def identifier(self) -> str:
+        parts = [self.text(_LOWER + "aeeiounrt", 1, 9) for _ in range(self.randint(0, 3))]
+        plain = self.text(_LOWER, 1, 9)
+        numbered = plain + self.choice(["", "", "_"]) + self.text(_DIGITS, 1, 3)
+        part = self.choice([plain, numbered, self.choice(TECHNICAL_TERMS)])
+        parts.insert(self.randint(0, len(parts)), part)
+        snake, camel = "_".join(parts), "".join(part[0].upper() + part[1:] for part in parts)
+        return self.choice([part, snake, snake, snake.upper(), camel, plain + camel])
+
+    def literal(self) -> str:
+        quote, figures = self.choice("'\""), self.text(_HEX + "0" * 12, 2, 8)
+        quoted = quote + self.identifier().replace("_", self.choice("__-./")) + quote
+        decimal = f"{self.uniform(-99, 99):.{self.randint(0, 16)}{self.choice('fe')}}"
+        hexadecimal = "0x" + self.choice([figures, figures.upper()])
+        escaped = quote + "".join("\\x" + self.text(_HEX, 2) for _ in range(3)) + quote
+        return self.choice([quoted, self.identifier()] * 3 + [decimal, hexadecimal] * 2 + [escaped])
+
+    def code(self) -> str:
+        parts = {"N": self.identifier, "V": self.literal}
+        line = re.sub("[NV]", lambda part: parts[part[0]](), self.choice(CODE_LINES))
+        cell = self.choice("=-/#*_~.") * self.randint(4, 16) + self.choice(["", "+", " "])
+        pattern = "".join(self.choices(["[0-9]", "[a-zA-Z0-9_]", "\\d+", "(?:", ")|", "{2}"], k=3))
+        return self.choice([line] * 14 + ["# " + cell * self.randint(1, 3), f'r"{pattern}"'])
+
     def assigned(self, name: str, value: str) -> tuple[str, str, str]:
         name = self.choice([name, name, name.upper(), f'"{name}"'])
         quote = self.choice(['"', "'", ""])
@@ -114,4 +149,5 @@ class _Draw(random.Random):
         unset = self.choice(["", "null", "None", "...", f"${{{name.upper()}}}", f"<{name}>"])
         named = self.assigned(self.choice(PLAIN_NAMES), value)
         empty = self.assigned(self.choice(SECRET_NAMES), unset)
-        return self.choice([("", value, "")] * 5 + [named] * 3 + [empty])
+        fetched = f"{self.choice(SECRET_NAMES)} = ", f"{self.word()}.{self.identifier()}", "()"
+        return self.choice([("", value, "")] * 5 + [named] * 3 + [empty, fetched])

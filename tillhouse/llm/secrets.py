@@ -36,6 +36,7 @@ TAGGED = "tagged"
 _LOWER, _UPPER, _DIGIT, _NOT_HEX, _FOREIGN, _MARK = (1 << bit for bit in range(6))
 _CASES = _LOWER | _UPPER | _DIGIT
 _LENGTH_BANDS = np.searchsorted([2, 4, 6, 9, 13, 16, 20, 24, 32, 48], np.arange(49), "right")
+_KEY_MARKS = code_points("+/_.=-")
 _PENALTY = 0.1
 
 
@@ -70,11 +71,15 @@ def token_chain(texts: pa.Array) -> Chain:
     form = (_LENGTH_BANDS.take(lengths, mode="clip") * 8 + np.minimum(changes, 7)) * 64 + kinds
     shape = np.where(is_mark[starts], word, form.view(np.uint64))
 
-    # A chunk is a run of tokens without a blank between them.
+    # A chunk is a run of letters, digits and the marks that keys are written with.
     glued = (starts == near(ends, -1)) & (starts > 0)
-    chunk = np.cumsum(~glued) - 1
-    chunk_changes = np.bincount(chunk, changes).astype(np.int64)
-    disorder = _LENGTH_BANDS.take(chunk_changes, mode="clip")[chunk] * 2 + glued
+    in_chunk = ~is_mark[starts] | np.isin(chain.characters.codes[starts], _KEY_MARKS)
+    chunk = np.cumsum(~(glued & in_chunk & near(in_chunk, -1))) - 1
+    chunk_changes, chunk_length = (
+        _LENGTH_BANDS.take(np.bincount(chunk, values).astype(np.int64), mode="clip")[chunk]
+        for values in (changes, lengths)
+    )
+    disorder = chunk_changes * 2 + glued
     spaced = shape + glued
     before, after = near(spaced, -1), near(spaced, 1)
     has_digit = kinds & (_DIGIT | _MARK)
@@ -82,6 +87,7 @@ def token_chain(texts: pa.Array) -> Chain:
         [word],
         [spaced],
         [kinds, disorder],
+        [chunk_changes, chunk_length],
         [shape, _file_kinds(texts, chain)],
         [spaced, before],
         [has_digit, before],
