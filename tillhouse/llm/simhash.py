@@ -4,7 +4,7 @@ Texts are read once and never shuffled. Equal fingerprints become one node befor
 so a group of exact copies costs as much as one document.
 """
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,19 @@ from tillhouse.session import shuffle_partitions, written
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
+_SHINGLES_AT_ONCE = 1 << 14
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half of the shingles' XXH64 hashes, as a signed number."""
     words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     digests = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED))
-    bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    ones, count = np.zeros(64, np.int64), 0
+    while some := b"".join(islice(digests, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)
+        ones, count = ones + bits.sum(axis=0, dtype=np.uint16), count + len(bits)
+    return int.from_bytes(np.packbits(ones > count // 2).tobytes(), "big", signed=True)
 
 
 def find_near_copies(
