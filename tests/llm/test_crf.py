@@ -1,5 +1,6 @@
 """Forward-backward and Viterbi against the enumeration of all taggings."""
 
+import random
 from itertools import product
 
 import numpy as np
@@ -8,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tillhouse.llm.crf import Crf
-from tillhouse.llm.secrets import token_chain
+from tillhouse.llm.secrets import file_kinds, token_chain
+from tillhouse.llm.toxicity import word_chain
 
 
 def random_crf(chain) -> Crf:
@@ -16,20 +18,41 @@ def random_crf(chain) -> Crf:
     return Crf(features, draw.normal(0, 0.4, (2, len(features) + 1)), draw.normal(0, 1, (3, 3)))
 
 
+@pytest.mark.parametrize("block_tokens", [1, 3, 100])
 @pytest.mark.parametrize("words", range(8))
-def test_inference_equals_enumeration(words):
+def test_inference_equals_enumeration(monkeypatch, words, block_tokens):
+    monkeypatch.setattr("tillhouse.llm.crf.BLOCK_TOKENS", block_tokens)
     chain = token_chain(pa.array([" ".join("abcdefg"[:words])]))
     crf = random_crf(chain)
-    steps, places = crf.steps(chain), np.arange(words + 1)
+    scores, places = crf.scores(chain), np.arange(words + 1)
+    steps = crf.transitions[:, :, None] + scores
     taggings = np.array([(*tags, 0) for tags in product(range(3), repeat=words)])
     weights = np.exp([steps[np.append(0, tags[:-1]), tags, places].sum() for tags in taggings])
     expected = [weights @ (taggings == tag) / weights.sum() for tag in range(3)]
-    assert crf.marginals(chain) == pytest.approx(np.array(expected))
-    assert crf.best_tags(chain).tolist() == taggings[weights.argmax()].tolist()
+    assert crf.marginals(scores) == pytest.approx(np.array(expected))
+    assert crf.best_tags(scores).tolist() == taggings[weights.argmax()].tolist()
 
 
 def test_a_text_is_tagged_alike_whatever_shares_its_batch():
     texts = ["a=b c", "", "x", "one two\nthree: 4 five six", " y"]
     crf = random_crf(token_chain(pa.array(texts)))
-    alone = [crf.marginals(token_chain(pa.array([text]))) for text in texts]
-    assert crf.marginals(token_chain(pa.array(texts))) == pytest.approx(np.hstack(alone))
+    alone = [crf.marginals(crf.scores(token_chain(pa.array([text])))) for text in texts]
+    together = crf.marginals(crf.scores(token_chain(pa.array(texts))))
+    assert together == pytest.approx(np.hstack(alone))
+
+
+@pytest.mark.parametrize("window", [1, 17, 200, 10_000])
+@pytest.mark.parametrize("with_marks", [True, False])
+def test_reading_in_windows_equals_reading_in_one_piece(window, with_marks):
+    draw, parts = random.Random(window), [*"aB3İ😀_-=/:,\n", " ", " ", "  ", "word", "--- ..."]
+    lengths = 0, 900, 3, 60, 0, 400
+    texts = pa.array(["".join(draw.choices(parts, k=n)) for n in lengths] + ["x" * 300, " " * 300])
+    files = file_kinds(texts)
+
+    def describe(windows, owners):
+        return token_chain(windows, files[owners]) if with_marks else word_chain(windows)[0]
+
+    whole = describe(texts, np.arange(len(texts)))
+    crf = random_crf(whole)
+    _, *found = crf.read(texts, describe, window)
+    assert all(map(np.array_equal, found, (whole.starts, whole.ends, crf.scores(whole))))

@@ -2,25 +2,39 @@
 
 The texts of a batch form one chain. Each ends in a closing token that can only have tag 0, which
 makes them independent. The recurrences are products in a semiring, and are computed by pairing
-neighbours, so a chain of any length takes a logarithmic number of array operations.
+neighbours, so a block of tokens takes a logarithmic number of array operations.
+
+A long text is described in windows that overlap by more than any feature reaches, and each block
+starts in the state that the last one left. So it is tagged exactly as if in one piece, while only a
+few numbers are kept for each token.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import Characters, mixed
+from tillhouse.llm.texts import Characters, Layout, mixed, offsets_of
 
 OUTSIDE = 0
 MOST_EXAMPLES = 12_000
+WINDOW_CHARACTERS = 1 << 18
+BLOCK_TOKENS = 1 << 15
 _LEAST_WEIGHT = 0.001
 _IMPOSSIBLE = -1e4
 _ROUNDS = 60
 
+# The marks that keys and paths are written with; a window never ends among the words they join.
+JOINING_MARKS = "+/_.=-"
+_WORD_REST = rf"[\w{JOINING_MARKS}]*+"
+_CONTEXT = rf"(?:[\W_]++[^\W_]{_WORD_REST}){{5}}"
+_SEAM = re.compile(f"{_WORD_REST}({_CONTEXT}){_CONTEXT}")
+
 Example = tuple[str, Sequence[tuple[int, int]]]
 
 
@@ -57,6 +71,15 @@ class Chain(NamedTuple):
                 yield slice(first, np.searchsorted(self.starts, min(origin + end, closing)))
 
 
+class Reading(NamedTuple):
+    """The tokens of some texts, with the `scores` that their features give to each tag."""
+
+    layout: Layout
+    starts: np.ndarray
+    ends: np.ndarray
+    scores: np.ndarray
+
+
 class Crf(NamedTuple):
     """The `weights` of `features` for each tag but the first, and a score for each step of tags.
 
@@ -67,54 +90,86 @@ class Crf(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
-    def steps(self, chain: Chain) -> np.ndarray:
-        """The score of reaching each token, indexed by previous tag, tag and token."""
-        scores = np.zeros((len(self.transitions), len(chain.starts)))
-        for hashes in chain.features:
-            scores[1:] += self.weights.take(self.features.get_indexer(hashes), axis=1)
-        scores[1:, chain.firsts()[1:] - 1] = _IMPOSSIBLE
-        return self.transitions[:, :, None] + scores
-
-    def pair_marginals(self, chain: Chain) -> np.ndarray:
-        """By forward-backward, the probability of each previous tag and tag at each token."""
-        steps, tags = np.exp(self.steps(chain)), len(self.transitions)
-        forward = _states(np.eye(tags)[OUTSIDE], steps, _sum_product)
-        backward = _states(np.ones(tags), steps.transpose(1, 0, 2)[..., ::-1], _sum_product)
-        joint = forward[:, None] * steps * backward[None, :, ::-1]
-        return joint / joint.sum(axis=(0, 1))
-
-    def marginals(self, chain: Chain) -> np.ndarray:
+    def read(
+        self,
+        texts: pa.Array,
+        describe: Callable[[pa.Array, np.ndarray], Chain],
+        window: int = WINDOW_CHARACTERS,
+    ) -> Reading:
+        """Score all tokens of whole texts, holding the features of about one window at a time.
+
+        `describe` gets some windows, and for each the number of its text.
+        """
+        strings, found = texts.to_pylist(), []
+        layout = Layout(strings)
+        places = np.array([(n, *at) for n, s in enumerate(strings) for at in _windows(s, window)])
+        turns = offsets_of(places[:, -1] - places[:, 1])[:-1] // window
+        for group in np.split(places, np.flatnonzero(np.diff(turns)) + 1):
+            owners, begins, core_begins, core_ends, stops = group.T
+            parts = [strings[n][begin:stop] for n, begin, stop in zip(owners, begins, stops)]
+            chain = describe(pa.array(parts, pa.large_string()), owners)
+            own = np.repeat(np.arange(len(group)), np.diff(chain.firsts()))
+            in_text = chain.starts + (begins - chain.characters.bounds[:-1])[own]
+            in_core = (in_text >= core_begins[own]) & (in_text < core_ends[own])
+            starts = in_text + layout.bounds[owners][own]
+            columns = starts, starts + chain.ends - chain.starts, self.scores(chain)
+            found.append([column.compress(in_core, axis=-1) for column in columns])
+        return Reading(layout, *(np.concatenate(column, axis=-1) for column in zip(*found)))
+
+    def scores(self, chain: Chain) -> np.ndarray:
+        """What the features say for each tag at each token."""
+        return _summed(self.weights, map(self.features.get_indexer, chain.features), chain)
+
+    def pair_marginals(self, scores: np.ndarray) -> np.ndarray:
+        """The probability of each previous tag and tag at each token."""
+        return np.concatenate(list(self._forward_backward(scores)), axis=-1)
+
+    def marginals(self, scores: np.ndarray) -> np.ndarray:
         """The probability of each tag at each token."""
-        return self.pair_marginals(chain).sum(axis=0)
+        return np.hstack([pairs.sum(axis=0) for pairs in self._forward_backward(scores)])
 
-    def best_tags(self, chain: Chain) -> np.ndarray:
+    def best_tags(self, scores: np.ndarray) -> np.ndarray:
         """By Viterbi, the most probable sequence of tags."""
-        steps, tags = self.steps(chain), len(self.transitions)
-        best = _states((1 - np.eye(tags)[OUTSIDE]) * _IMPOSSIBLE, steps, _max_sum)
-        came_from = (best[:, None] + steps).argmax(axis=0).astype(np.int8)
+        first = (1 - np.eye(len(scores))[OUTSIDE]) * _IMPOSSIBLE
+        blocks = _carried(first, map(self._steps, _blocks(scores)), _max_sum)
+        came_from = np.hstack([np.int8((best[:, None] + step).argmax(0)) for best, step in blocks])
         return _states(np.int8([OUTSIDE]), came_from[:, None, ::-1], _follow)[0, ::-1]
 
+    def _steps(self, scores: np.ndarray) -> np.ndarray:
+        """The score of reaching each token, indexed by previous tag, tag and token."""
+        return self.transitions[:, :, None] + scores
+
+    def _forward_backward(self, scores: np.ndarray) -> Iterator[np.ndarray]:
+        turned = (np.exp(self._steps(part)).transpose(1, 0, 2) for part in _blocks(scores[:, ::-1]))
+        after = [states for states, _ in _carried(np.ones(len(scores)), turned, _sum_product)]
+        onward = (np.exp(self._steps(part)) for part in _blocks(scores))
+        before = _carried(np.eye(len(scores))[OUTSIDE], onward, _sum_product)
+        for (forward, steps), backward in zip(before, _blocks(np.hstack(after)[:, ::-1])):
+            joint = forward[:, None] * steps * backward
+            yield joint / joint.sum(axis=(0, 1))
+
 
 def fit_crf(chain: Chain, tags: np.ndarray, allowed: np.ndarray, penalty: float) -> Crf:
     """Maximise the likelihood of `tags`, less an L2 `penalty`, by resilient propagation.
 
     `allowed` says which tag may follow which.
     """
-    features, numbers = np.unique(chain.features, return_inverse=True)
-    chain, count, size = chain._replace(features=numbers), len(allowed), len(features)
+    numbers, features = pd.factorize(np.concatenate(chain.features))
+    numbers, count, size = numbers.reshape(-1, len(tags)), len(allowed), len(features)
     seen = np.zeros((count, count, len(tags)))
     seen[np.append(OUTSIDE, tags[:-1]), tags, np.arange(len(tags))] = 1
 
     def model(values: np.ndarray) -> Crf:
         transitions = np.where(allowed, values[: allowed.size].reshape(allowed.shape), _IMPOSSIBLE)
-        return Crf(pd.RangeIndex(size), values[allowed.size :].reshape(-1, size), transitions)
+        return Crf(pd.Index(features), values[allowed.size :].reshape(-1, size), transitions)
 
     values, previous = np.zeros((2, allowed.size + (count - 1) * size))
     strides = np.full(len(values), 0.1)
     for _ in range(_ROUNDS):
-        errors = seen - model(values).pair_marginals(chain)
+        so_far = model(values)
+        errors = seen - so_far.pair_marginals(_summed(so_far.weights, numbers, chain))
         by_feature = [
-            sum(np.bincount(row, error, size) for row in numbers)
+            np.bincount(numbers.ravel(), np.tile(error, len(numbers)), size)
             for error in errors.sum(axis=0)[1:]
         ]
         gradient = np.concatenate([errors.sum(axis=2).ravel(), *by_feature])
@@ -136,6 +191,38 @@ def sample_examples(passages: DataFrame, most_examples: int = MOST_EXAMPLES) ->
     return known.orderBy(F.xxhash64("text", "spans")).take(most_examples)
 
 
+def _windows(text: str, size: int) -> Iterator[tuple[int, int, int, int]]:
+    """Where each window and its core begin, and where the core and the window end.
+
+    The cores cover the text and its closing position once, with five words of context at each seam.
+    """
+    begin = core = 0
+    while seam := _SEAM.match(text, core + size):
+        yield begin, core, seam.end(1), seam.end()
+        begin, core = seam.span(1)
+    yield begin, core, len(text) + 1, len(text)
+
+
+def _summed(weights: np.ndarray, numbers: Iterable[np.ndarray], chain: Chain) -> np.ndarray:
+    scores = np.zeros((len(weights) + 1, len(chain.starts)))
+    for template in numbers:
+        scores[1:] += weights.take(template, axis=1)
+    scores[1:, chain.firsts()[1:] - 1] = _IMPOSSIBLE
+    return scores
+
+
+def _blocks(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(BLOCK_TOKENS, values.shape[-1], BLOCK_TOKENS), axis=-1)
+
+
+def _carried(first: np.ndarray, blocks: Iterable[np.ndarray], product: Callable) -> Iterator[tuple]:
+    """The states before the steps of each block, and those steps."""
+    for steps in blocks:
+        states = _states(first, steps, product)
+        first = product(states[None, :, -1:], steps[..., -1:])[0, :, 0]
+        yield states, steps
+
+
 def _states(first: np.ndarray, steps: np.ndarray, product: Callable) -> np.ndarray:
     """The state before each step, which is `first` times all earlier steps."""
     count = steps.shape[-1]

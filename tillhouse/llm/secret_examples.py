@@ -32,7 +32,8 @@ PROSE_WORDS = """the of and to a in is that for with was on de la le et der die
     password secret token key reset forgot bearer private""".split()
 # Terms of programming that mix letters and digits, as secrets do.
 TECHNICAL_TERMS = """utf-8 utf8 UTF-16 latin1 ISO-8859-1 base64 b64encode sha256 SHA-1 md5 crc32
-    int32 uint8 float64 Int64 x86_64 arm64 win32 IPv4 IPv6 http2 s3 log4j i18n OAuth2 X509""".split()
+    int32 uint8 float64 Int64 x86_64 arm64 win32 IPv4 IPv6 http2 s3 log4j i18n OAuth2
+    X509""".split()
 # Lines of source code, with N for a name and V for a value.
 CODE_LINES = (
     *("N = V", "N.N = V", "N(V, N=V)", "N(N.N(V))", "V: V,", "N=V,", "[V, V, V]", "N[N-1] += V"),

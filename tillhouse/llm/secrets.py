@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_table
-from tillhouse.llm.crf import Chain, Crf, Example, fit_crf
+from tillhouse.llm.crf import JOINING_MARKS, Chain, Crf, Example, fit_crf
 from tillhouse.llm.secret_examples import made_up_examples
 from tillhouse.llm.texts import Characters, character_table, code_points, map_texts
 
@@ -36,7 +36,8 @@ TAGGED = "tagged"
 _LOWER, _UPPER, _DIGIT, _NOT_HEX, _FOREIGN, _MARK = (1 << bit for bit in range(6))
 _CASES = _LOWER | _UPPER | _DIGIT
 _LENGTH_BANDS = np.searchsorted([2, 4, 6, 9, 13, 16, 20, 24, 32, 48], np.arange(49), "right")
-_KEY_MARKS = code_points("+/_.=-")
+_KEY_MARKS = code_points(JOINING_MARKS)
+_CHARACTERS_PER_SETTING = 40
 _PENALTY = 0.1
 
 
@@ -54,8 +55,12 @@ def _character_classes() -> np.ndarray:
 _CLASSES = _character_classes()
 
 
-def token_chain(texts: pa.Array) -> Chain:
-    """The tokens of some texts: runs of letters and digits, single marks, and line feeds."""
+def token_chain(texts: pa.Array, files: np.ndarray | None = None) -> Chain:
+    """The tokens of some texts: runs of letters and digits, single marks, and line feeds.
+
+    If the texts are only parts of files, `files` has the `file_kinds` of those.
+    """
+    files = file_kinds(texts) if files is None else files
     classes = _CLASSES[Characters(texts).codes]
     cases, is_mark = classes & _CASES, classes == _MARK
     goes_on = (cases != 0) & (np.roll(cases, 1) != 0)
@@ -88,7 +93,7 @@ def token_chain(texts: pa.Array) -> Chain:
         [spaced],
         [kinds, disorder],
         [chunk_changes, chunk_length],
-        [shape, _file_kinds(texts, chain)],
+        [shape, np.repeat(files, np.diff(chain.firsts()))],
         [spaced, before],
         [has_digit, before],
         [has_digit, after],
@@ -98,12 +103,11 @@ def token_chain(texts: pa.Array) -> Chain:
     )
 
 
-def _file_kinds(texts: pa.Array, chain: Chain) -> np.ndarray:
-    """For each token, whether its text has a private key's header and whether it has settings."""
-    opens, firsts = chain.characters.codes[chain.starts], chain.firsts()
-    assigns = np.add.reduceat((opens == ord("=")) | (opens == ord(":")), firsts[:-1], dtype=int)
+def file_kinds(texts: pa.Array) -> np.ndarray:
+    """For each text, whether it has a private key's header and whether it is full of settings."""
+    assigns = sum(np.asarray(pc.count_substring(texts, mark), np.int64) for mark in "=:")
     has_key = np.asarray(pc.match_substring_regex(texts, "PRIVATE KEY-----"))
-    return np.repeat(has_key * 2 + (assigns * 10 > np.diff(firsts)), np.diff(firsts))
+    return has_key * 2 + (assigns * _CHARACTERS_PER_SETTING > np.asarray(pc.utf8_length(texts)))
 
 
 def fit_secret_tagger(examples: Sequence[Example] | None = None) -> Crf:
@@ -120,10 +124,11 @@ def fit_secret_tagger(examples: Sequence[Example] | None = None) -> Crf:
 
 def tagged_spans(texts: pa.Array, tagger: Crf) -> list[list[tuple[int, int]]]:
     """The (start, end) spans in each text that the most probable tagging calls secrets."""
-    chain = token_chain(texts)
-    tags = tagger.best_tags(chain)
+    files = file_kinds(texts)
+    layout, starts, ends, scores = tagger.read(texts, lambda part, n: token_chain(part, files[n]))
+    tags = tagger.best_tags(scores)
     is_last = (tags > 0) & (np.roll(tags, -1) != INSIDE)
-    return chain.characters.spans_by_text(chain.starts[tags == BEGIN], chain.ends[is_last])
+    return layout.spans_by_text(starts[tags == BEGIN], ends[is_last])
 
 
 def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:

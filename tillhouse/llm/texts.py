@@ -112,27 +112,16 @@ def runs_of(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-class Characters:
-    """Several texts as one array of code points, with a line feed after each text."""
+class Layout:
+    """Where several texts lie when they are laid end to end, with one position after each."""
 
-    def __init__(self, texts: pa.Array, *, lower: bool = False):
-        strings = (pc.utf8_lower(texts) if lower else texts).to_pylist()
-        self.codes = code_points("\n".join([*strings, ""]))
+    def __init__(self, strings: Sequence[str]):
         self.bounds = offsets_of([len(text) + 1 for text in strings])
 
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text in which each position lies."""
         return np.searchsorted(self.bounds, positions, "right") - 1
 
-    def hasher(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A function that hashes stretches, given by starts and ends, in constant time each."""
-        size = len(self.codes)
-        powers = np.cumprod(np.full(size, _SPREAD, np.uint64))
-        inverses = np.cumprod(np.full(size, pow(_SPREAD, -1, 1 << 64), np.uint64))
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(powers * self.codes, out=sums[1:])
-        return lambda starts, ends: (sums[ends] - sums[starts]) * inverses[starts]
-
     def spans_by_text(self, starts: np.ndarray, ends: np.ndarray, *values) -> list[list[tuple]]:
         """For each text, its stretches as (start, end, *values), counted from its own start."""
         owners = self.text_of(starts)
@@ -141,3 +130,21 @@ class Characters:
         for owner, *span in zip(owners.tolist(), *(np.asarray(c).tolist() for c in columns)):
             spans[owner].append(tuple(span))
         return spans
+
+
+class Characters(Layout):
+    """Several texts as one array of code points, with a line feed after each text."""
+
+    def __init__(self, texts: pa.Array, *, lower: bool = False):
+        strings = (pc.utf8_lower(texts) if lower else texts).to_pylist()
+        super().__init__(strings)
+        self.codes = code_points("\n".join([*strings, ""]))
+
+    def hasher(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function that hashes stretches, given by starts and ends, in constant time each."""
+        size = len(self.codes)
+        powers = np.cumprod(np.full(size, _SPREAD, np.uint64))
+        inverses = np.cumprod(np.full(size, pow(_SPREAD, -1, 1 << 64), np.uint64))
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(powers * self.codes, out=sums[1:])
+        return lambda starts, ends: (sums[ends] - sums[starts]) * inverses[starts]

@@ -76,15 +76,15 @@ def score_toxicity(docs: DataFrame, tagger: Crf) -> DataFrame:
     """
 
     def score(texts: pa.Array):
-        chain, _ = word_chain(texts)
-        toxic, lengths = tagger.marginals(chain)[TOXIC], np.diff(chain.firsts())
+        layout, starts, ends, by_tag = tagger.read(texts, lambda part, _: word_chain(part)[0])
+        firsts = np.searchsorted(starts, layout.bounds)
+        toxic, lengths = tagger.marginals(by_tag)[TOXIC], np.diff(firsts)
         damped = np.minimum(toxic ** np.repeat(1 + np.log(lengths), lengths), 1 - 1e-15)
-        harmless = np.add.reduceat(np.log1p(-damped), chain.firsts()[:-1])
+        harmless = np.add.reduceat(np.log1p(-damped), firsts[:-1])
         first, end = runs_of(toxic > 0.5)
         # Single precision hides the last bits, which depend on a text's place in its batch.
         scores, peaks = map(np.float32, (0 - np.expm1(harmless), np.maximum.reduceat(toxic, first)))
-        spans = chain.characters.spans_by_text(chain.starts[first], chain.ends[end - 1], peaks)
-        return scores, spans
+        return scores, layout.spans_by_text(starts[first], ends[end - 1], peaks)
 
     schema = "score double, spans array<struct<start: long, end: long, probability: double>>"
     return map_texts(docs, ["doc_id"], score, schema)
