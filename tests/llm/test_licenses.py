@@ -57,6 +57,42 @@ def test_pruning_loses_no_match_and_scores_are_exact():
     assert 20 < matched < 90
 
 
+def bundled(wordings: list[str], parting: str) -> list[tuple]:
+    """The licence, Dice and words of each match in a file of line-wrapped licences."""
+    text = "".join(f"{parting}\n{textwrap.fill(wording, 70)}\n" for wording in wordings)
+    return [(*rest, re.findall(r"\w+", text[start:end])) for start, end, *rest in matches(text)[0]]
+
+
+# The copyright line is made up for the test.
+@pytest.mark.parametrize("parting", ["", "The", "Copyright (c) 2020 The Example Authors"])
+@pytest.mark.parametrize(
+    "names",
+    [
+        *([name] * copies for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause") for copies in (2, 3)),
+        ["BSD-2-Clause", "BSD-3-Clause", "BSD-2-Clause", "MIT", "ISC", "MIT"],
+    ],
+)
+def test_licences_that_follow_each_other_are_all_found(names, parting):
+    wordings = [dict(reversed(TEMPLATES))[name] for name in names]
+    expected = [(name, 1, re.findall(r"\w+", text)) for name, text in zip(names, wordings)]
+    assert bundled(wordings, parting) == expected
+
+
+def test_altered_copies_in_a_row_match_as_they_do_alone():
+    # The alterations are made up for the test. The best single passage straddles the first two.
+    words = dict(reversed(TEMPLATES))["MIT"].split()
+    altered = [
+        [*words[:10], *["other"] * 8, *words[18:]],
+        [*words[:140], *["other"] * 8, *words[148:]],
+        [*words[:80], *["other"] * 60, *words[80:]],
+        [*words[:30], *words[70:]],
+    ]
+    wordings = [" ".join(own) for own in altered]
+    alone = [match for wording in wordings for match in bundled([wording], "")]
+    assert len(alone) == 4
+    assert bundled(wordings, "") == alone
+
+
 def test_several_notices_and_near_misses():
     text = "😀 Released under the MIT Licence.\nAll rights reserved."
     both, *none = matches(text, "released under the", "mit license", "all rights\n", "reserved")

@@ -1,14 +1,17 @@
 """Licences in documents, by the Dice coefficient of word bigrams against templates.
 
-A licence is seldom a whole document, so passages are compared: the whole text, each line, and each
-stretch in which a template's bigrams follow each other closely. With a threshold t, a passage can
-match only if its number of bigrams is within a factor t / (2 - t) of the template's, which rules
-out nearly all pairs before any bigram is compared. Nothing is shuffled.
+A licence is seldom a whole document, and may directly follow another, so passages are compared. One
+may begin wherever a piece of a template's wording does, and end at any later bigram of it. With a
+threshold t, a passage can match only if its number of bigrams is within a factor t / (2 - t) of the
+template's. A window of the greatest such length slides over the text and rules out nearly all
+beginnings before any passage is scored. Nothing is shuffled.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,47 @@ def _bigrams(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1], words[1:])
 
 
+class _Passage(NamedTuple):
+    """The words from `first` to `last` that match a template. Passages sort by their ends."""
+
+    last: int
+    first: int
+    template: int
+    worth: float
+    dice: float
+
+
+def _counts_from(numbers: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """For each hit, the earliest one since which its bigram has come at most `allowed` times."""
+    order = np.argsort(numbers, kind="stable")
+    ranked, earliest = numbers[order], np.empty_like(order)
+    back = np.arange(len(order)) - allowed[ranked]
+    is_repeat = (back >= 0) & (ranked.take(back, mode="clip") == ranked)
+    earliest[order] = np.where(is_repeat, order.take(back, mode="clip") + 1, 0)
+    return earliest
+
+
+def _best_apart(found: Iterable[_Passage]) -> list[_Passage]:
+    """In order, the passages that are worth most together without sharing a bigram.
+
+    Taking the best one first would not do: the end of one copy of a licence and the beginning of
+    the next can match better than either copy, and would displace both.
+    """
+    passages = sorted(found)
+    lasts = [passage.last for passage in passages]
+    totals, chains = [(0, 0)], [None]
+    for passage in passages:
+        before = bisect_right(lasts, passage.first)
+        total = totals[before][0] + passage.worth, totals[before][1] - passage.template
+        chains.append((passage, before) if total > totals[-1] else chains[-1])
+        totals.append(max(total, totals[-1]))
+    chosen, before = [], len(passages)
+    while chains[before]:
+        passage, before = chains[before]
+        chosen.append(passage)
+    return chosen[::-1]
+
+
 class LicenseMatcher:
     """Compares passages with (licence, wording) templates. A repeated bigram counts each time."""
 
@@ -55,12 +99,12 @@ class LicenseMatcher:
         if not bigrams or not all(map(len, bigrams)):
             raise ValueError("there must be templates, and each needs at least two words")
         self.known = np.unique(np.concatenate(bigrams))
-        self.bags = [Counter(np.searchsorted(self.known, own).tolist()) for own in bigrams]
+        self.wordings = [np.searchsorted(self.known, own) for own in bigrams]
 
     def matches(self, texts: pa.Array) -> list[list[tuple[int, int, str, float]]]:
         """For each text, in order, the (start, end, licence, Dice) of its matching passages.
 
-        Of overlapping passages, the one with the most shared bigrams less unshared ones stays.
+        Of overlapping passages, those stay that together have most shared bigrams less unshared.
         """
         characters, starts, ends, words = _words(texts)
         bigrams = _bigrams(words)
@@ -68,45 +112,52 @@ class LicenseMatcher:
         is_known = self.known.take(numbers, mode="clip") == bigrams
         text_firsts = np.searchsorted(starts, characters.bounds)
         hits = np.setdiff1d(np.flatnonzero(is_known), text_firsts - 1)
-        line_firsts = np.searchsorted(starts, np.flatnonzero(characters.codes == ord("\n")))
-        firsts = np.concatenate([text_firsts[:-1], [0], line_firsts[:-1]])
-        lasts = np.concatenate([text_firsts[1:], line_firsts]) - 1
-
-        found = self._compare(numbers[hits], hits, characters.text_of(starts[hits]), firsts, lasts)
-        taken, chosen = np.zeros(len(words), bool), []
-        for _, template, first, last, dice in sorted(found):
-            if not taken[first:last].any():
-                taken[first:last] = True
-                chosen.append((starts[first], ends[last], self.names[template], dice))
+        limits = text_firsts[characters.text_of(starts[hits]) + 1]
+
+        chosen = [
+            (starts[found.first], ends[found.last], self.names[found.template], found.dice)
+            for found in _best_apart(self._compare(numbers[hits], hits, limits))
+        ]
         if not chosen:
             return [[] for _ in range(len(texts))]
-        return characters.spans_by_text(*map(np.array, zip(*sorted(chosen))))
+        return characters.spans_by_text(*map(np.array, zip(*chosen)))
 
-    def _compare(self, numbers, hits, owners, firsts, lasts) -> Iterator[tuple]:
-        """Hold passages, given by their first and last word, against every template.
+    def _compare(self, numbers, hits, limits) -> Iterator[_Passage]:
+        """Search the texts for every template.
 
-        `hits` are the words at which a known bigram begins, with its number and its text's.
+        `hits` are the words at which a known bigram begins, with its number and its text's end.
         """
-        for template, bag in enumerate(self.bags):
-            size, in_bag = bag.total(), np.zeros(len(self.known), bool)
-            in_bag[list(bag)] = True
-            own = np.flatnonzero(in_bag[numbers])
-            if not len(own):
-                continue
-            at = hits[own]
-            apart = (np.diff(at) > 3 + size // 10) | (np.diff(owners[own]) > 0)
-            first = np.concatenate([firsts, at[np.append(True, apart)]])
-            last = np.concatenate([lasts, at[np.append(apart, True)] + 1])
-
-            sizes = np.maximum(last - first, 0)
-            fits = 2 * np.minimum(sizes, size) / (sizes + size) >= self.min_dice
-            first, last, sizes = first[fits], last[fits], sizes[fits]
-            low, high = np.searchsorted(at, first), np.searchsorted(at, last)
-            for n in np.flatnonzero(2 * (high - low) / (sizes + size) >= self.min_dice):
-                shared = (Counter(numbers[own[low[n] : high[n]]].tolist()) & bag).total()
-                dice, unshared = 2 * shared / (sizes[n] + size), sizes[n] + size - 2 * shared
-                if dice >= self.min_dice:
-                    yield unshared - shared, template, first[n], last[n], dice
+        for template, wording in enumerate(self.wordings):
+            allowed = np.bincount(wording, minlength=len(self.known))
+            own = np.flatnonzero((allowed > 0)[numbers])
+            yield from self._search(template, allowed, numbers[own], hits[own], limits[own])
+
+    def _search(self, template: int, allowed, numbers, at, limits) -> Iterator[_Passage]:
+        """One template's matching passages, except those that gain nothing by ending later."""
+        wording, index = self.wordings[template], np.arange(len(at))
+        size = len(wording)
+
+        def could_match(shared: np.ndarray) -> np.ndarray:
+            return 2 * shared / (shared + size) >= self.min_dice
+
+        longest = math.ceil(size * (2 / self.min_dice - 1)) if self.min_dice > 0 else math.inf
+        reach = np.searchsorted(at, np.minimum(at + longest, limits))
+        if not could_match(reach - index).any():
+            return
+        earliest = _counts_from(numbers, allowed)
+        enters = np.maximum(earliest, np.searchsorted(reach, index, "right"))
+        in_window = np.cumsum(np.bincount(enters, minlength=len(at))) - index
+        in_order = np.isin(mixed(numbers[:-1], numbers[1:]), mixed(wording[:-1], wording[1:]))
+        begins = np.append(True, (np.diff(at) > 1) | ~in_order) | (numbers == wording[0])
+
+        for low in np.flatnonzero(begins & could_match(in_window)):
+            first, lasts = int(at[low]), at[low : reach[low]] + 1
+            shared, both = np.cumsum(earliest[low : reach[low]] <= low), lasts - first + size
+            dice, unshared = 2 * shared / both, both - 2 * shared
+            # Under a low threshold, a match with more unshared bigrams is still better than none.
+            worth = np.maximum(shared - unshared, dice) * (dice >= self.min_dice)
+            for n in np.flatnonzero(np.diff(np.maximum.accumulate(worth), prepend=0)):
+                yield _Passage(int(lasts[n]), first, template, float(worth[n]), float(dice[n]))
 
 
 def read_templates(folder: str | Path) -> list[tuple[str, str]]:
