@@ -1,5 +1,8 @@
 """Text likelihoods on held-out data, and what each further kind of evidence adds."""
 
+from itertools import product
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +11,14 @@ from tests.llm.documents import documents, odd_rows, prose, sample_rows
 from tests.support import in_order, plan_of, tuples
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.language import (
+    _sample_by_language,
     corpus_languages,
     document_evidence,
     fit_language_model,
     identify_languages,
     page_evidence,
 )
+from tillhouse.llm.stages import in_known_languages
 
 EVIDENCE = "key string, text string, declared string, host string"
 # Two made-up languages, which share the word "taxi".
@@ -38,6 +43,30 @@ def test_held_out_accuracy_of_the_text_alone(spark, sample_dir):
     assert np.mean([a == b for a, b in tuples(found, "key", "language")]) >= 0.98
 
 
+def test_languages_too_rare_for_a_uniform_sample_keep_their_documents(spark):
+    rows = [(n, spoken("de", n), "de") for n in range(2000)]
+    rows += [(n, spoken("fr", n), "fr") for n in (5000, 5001)]
+    rows += [(None, prose(0, 60, "ов ни ка ст ра"), "ru")]
+    docs = documents(spark, rows)
+    kept = in_known_languages(docs, fit_language_model(docs, most_documents=20))
+    assert tuples(kept.groupBy("lang").count()) == [("de", 2000), ("fr", 2), ("ru", 1)]
+
+
+def test_hundreds_of_languages_are_all_learned(spark):
+    tags = ["".join(letters) for letters in product(ascii_lowercase, repeat=2)][:300]
+    docs = documents(spark, [(n, chr(0x4E00 + n) * 30, tag) for n, tag in enumerate(tags)])
+    kept = in_known_languages(docs, fit_language_model(docs))
+    assert tuples(kept, "doc_id", "lang") == list(enumerate(tags))
+
+
+def test_the_languages_share_a_bounded_sample(spark):
+    sizes = {"de": 900, "en": 300, "fr": 4}
+    tags = [tag for tag, size in sizes.items() for _ in range(size)]
+    docs = documents(spark, [(n, "taxi", tag) for n, tag in enumerate(tags)])
+    sample = _sample_by_language(docs, sizes, 50)
+    assert tuples(sample.groupBy("lang").count()) == [("de", 23), ("en", 23), ("fr", 4)]
+
+
 def test_the_job_covers_documents_and_pages(spark, sample_dir):
     expected = {(row["doc_id"], None): row["lang"] for row in sample_rows(sample_dir)}
     for page in sample_rows(sample_dir, "pages"):

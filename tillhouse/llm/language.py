@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import read_table, row_key, training_sample, whole_text
+from tillhouse.llm.corpus import read_table, row_key, whole_text
 from tillhouse.llm.texts import Characters, by_bytes, character_table, map_texts
 from tillhouse.operators.lookup import Lookup
 from tillhouse.session import written
 
 UNDETERMINED = "und"
 MOST_DOCUMENTS = 20_000
-MOST_LANGUAGES = 256
 # How many times likelier a declaration or a country's suffix is if it names the true language.
 DECLARATION_ODDS, SUFFIX_ODDS = 30.0, 8.0
 # The number of texts whose weight a host, a domain or a suffix gives to the level above it.
@@ -86,12 +85,47 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (((state >> 16) + 1) * is_letter).astype(np.intp), characters.bounds
 
 
+def _quotas(sizes: dict[str, int], most_documents: int) -> dict[str, int]:
+    """Even shares of at least one document; what a rare language leaves goes to the others."""
+    quotas, left = {}, most_documents
+    for language in sorted(sizes, key=sizes.get):
+        quotas[language] = min(sizes[language], max(1, left // (len(sizes) - len(quotas))))
+        left -= quotas[language]
+    return quotas
+
+
+def _sample_by_language(docs: DataFrame, sizes: dict[str, int], most_documents: int) -> DataFrame:
+    """Each language's quota of documents, those with the lowest hashes, and their repeats.
+
+    Only hashes are ranked, about twice as many as needed, so no text is shuffled.
+    """
+    if not sizes:
+        return docs
+
+    def own(values: dict) -> Column:
+        return F.create_map(*(F.lit(part) for item in values.items() for part in item))[docs.lang]
+
+    quotas, draw = _quotas(sizes, most_documents), F.xxhash64("doc_id", "text")
+    share = own({language: (2 * quotas[language] + 100) / size for language, size in sizes.items()})
+    low = F.collect_list(F.when(F.col("draw") / 2.0**64 + 0.5 <= share, F.col("draw")))
+    drawn = docs.withColumn("draw", draw).groupBy("lang").agg(low, F.min("draw"))
+    highest = {
+        language: max(sorted(draws)[: quotas[language]], default=lowest)
+        for language, draws, lowest in drawn.collect()
+    }
+    return docs.where(draw <= own(highest))
+
+
 def fit_language_model(docs: DataFrame, most_documents: int = MOST_DOCUMENTS) -> LanguageModel:
-    """Count the trigrams of at most `most_documents` of the documents whose `lang` is known."""
+    """Count trigrams for every language that the `lang` of any document names, however rare.
+
+    The languages share a sample of `most_documents` evenly, and each gets at least one document.
+    """
     labelled = docs.select("doc_id", _primary("lang").alias("lang"), whole_text().alias("text"))
-    sample = training_sample(labelled.where(F.col("lang") != UNDETERMINED), most_documents)
-    common = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MOST_LANGUAGES)
-    languages = [UNDETERMINED, *(row.lang for row in common)]
+    labelled = labelled.where(F.col("lang") != UNDETERMINED)
+    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect())
+    sample = _sample_by_language(labelled, sizes, most_documents)
+    languages = [UNDETERMINED, *sizes]
     width = _BUCKETS + 1
 
     def count(batches):
