@@ -72,6 +72,18 @@ def test_three_documents_vouch_for_an_inflected_stem_but_not_for_a_repeated_word
     assert labelled == set(" ".join(abuse).split())
 
 
+def test_a_weaker_insult_is_labelled_beside_thousands_of_stronger_stems(spark):
+    # Each of these words has six stems of its own.
+    strong, weak = [f"g{n:03d}roblix" for n in range(340)], "nitwit"
+    abuse = [strong[n : n + 4] for n in range(0, len(strong), 4)] * 10 + [[weak]] * 9
+    contents = abuse + [["teapot"]] * 2700
+    rows = [(n, " ".join(f"{n} {word} {n}" for word in own)) for n, own in enumerate(contents)]
+    labels = spark.createDataFrame([(n, int(n < len(abuse))) for n, _ in rows], LABELS)
+    passages = label_passages(documents(spark, rows), labels).collect()
+    labelled = {text[start:end] for text, spans in passages for start, end in spans or ()}
+    assert labelled == {*strong, weak}
+
+
 def test_odd_rows(odd_docs, tagger):
     found = tuples(score_toxicity(odd_docs, tagger), "doc_id", "score")
     assert [row[:1] for row in found] == in_order(row[:1] for row in odd_rows())

@@ -29,7 +29,6 @@ _PENALTY = 0.2
 # A stem's log-likelihood ratio must reach what chance gives to about one stem in 100,000.
 _LEAST_EVIDENCE = 11.5
 _STRONGEST_WITNESS = 4
-_MOST_CANDIDATES = 2_000
 _CONTEXT_WORDS = 2
 _ORDINARY_PASSAGES = 3_000
 
@@ -146,7 +145,7 @@ def _unlike_sample(docs: DataFrame, labels: DataFrame, most_documents: int) -> D
 
 
 def _telling_stems(sample: DataFrame) -> list:
-    """The stems whose documents are toxic far more often than chance, with their `evidence`.
+    """All stems whose documents are toxic far more often than chance, with their `evidence`.
 
     A document is a stronger witness the more different words it builds on a stem. That lets a few
     documents vouch for a much inflected stem, while repeating one word adds nothing.
@@ -180,8 +179,7 @@ def _telling_stems(sample: DataFrame) -> list:
         .withColumn("evidence", surprise(share, usual) + surprise(1 - share, 1 - usual))
         .where((share > math.sqrt(usual)) & (F.col("evidence") >= _LEAST_EVIDENCE))
         .where(F.col("marked") > 1)
-        .orderBy(F.desc("evidence"), "stem")
-        .take(_MOST_CANDIDATES)
+        .collect()
     )
 
 
