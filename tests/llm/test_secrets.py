@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pyspark
 import pytest
 
@@ -23,7 +24,7 @@ def tagger():
 
 def patterns_by_hand(text: str) -> list[tuple]:
     assignments = re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
-    found = [("assign", *m.span(2)) for m in assignments if len(m[2]) > 5]
+    found = [("assign", *m.span()) for m in assignments if len(m[2]) > 5]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) > 19]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) > 23]
     return sorted(found, key=lambda span: span[1])
@@ -59,6 +60,26 @@ def test_patterns_at_their_limits(spark, tagger):
         assert [span for span in spans if span[0] != "tagged"] == patterns_by_hand(text)
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("token=abcdef", (1, 0, 0), "assign:0:12"),
+        ("😀é PassWord': 'hunter42'", (1, 0, 0), "assign:3:23"),
+        ("api_key = " + "0f" * 12, (1, 0, 1), "assign:0:34,hex:10:34"),
+        ("secret:AKIA" + "7" * 16, (1, 1, 0), "assign:0:27,access:7:27"),
+        ("0" * 23 + "apikey=abcdef", (1, 0, 1), "hex:0:24,assign:23:36"),
+        ("password = abcde", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    table = pa.table({"doc_id": range(len(cases)), "text": [text for text, *_ in cases]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    for row, (_, counts, listed) in zip(rows, cases, strict=True):
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("tagged")) == listed
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_the_tagger_adds_secrets_that_no_pattern_lists(spark, tagger):
     cases = [
         ("clone it with {} today", "ghp_u8Jq2LxV0aZr5TmB7nYc4KdE9sWf1HgP3oXi"),

@@ -138,6 +138,9 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
     order of `PATTERNS`, with the tagger's last. All matches of the patterns stay, and the tagger
     adds what lies within none of them; `tagged` has all of the tagger's spans.
 
+    A pattern's span is its whole match, so an assignment's runs from the keyword to the end of the
+    value. The least length applies to the value alone.
+
     Texts are scanned whole, and a null or empty one has no spans. Repeated rows and null ids get
     their result like any other. No rows give no rows.
     """
@@ -149,7 +152,7 @@ def scan_secrets(docs: DataFrame, tagger: Crf) -> DataFrame:
             for row in np.flatnonzero(pc.match_substring_regex(texts, pattern)):
                 for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
                     if len(match[match.lastindex]) >= shortest:
-                        found[row].append((kind, *match.span(match.lastindex)))
+                        found[row].append((kind, *match.span()))
         tagged = tagged_spans(texts, tagger)
         return [list(_combined(*spans)) for spans in zip(found, tagged)], tagged
 
